@@ -1,0 +1,60 @@
+"""A document collection on plain files that can be updated by key."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hamsift.sources.store import Store, Table, Transform
+from hamsift.sources.tables import DOCUMENT_FIELDS, DOCUMENT_SCHEMA
+
+# What decides between two states of a document. Nulls sort first, so any write beats a starting
+# document, and the revision lets a rewritten document beat a replay of the write it came from.
+_PRECEDENCE = ("written_at", "write_id", "revision")
+
+
+def _newest_per_key(documents: DataFrame) -> DataFrame:
+    newest = F.max(F.struct(*_PRECEDENCE, *DOCUMENT_FIELDS))
+    return documents.groupBy("_id").agg(newest.alias("newest")).select("_id", "newest.*")
+
+
+DOCUMENTS = Table(
+    "documents",
+    f"{DOCUMENT_SCHEMA}, written_at timestamp_ntz, write_id bigint, revision int",
+    _newest_per_key,
+)
+
+
+class KeyedCollection:
+    """Documents by ``_id``, where the newest write wins whatever the order of saving.
+
+    Saving costs as much as the writes, not as the collection, and a save that stops midway
+    leaves the collection as it was.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.store = Store(spark, path)
+
+    @classmethod
+    def create(cls, documents: DataFrame, path: str) -> "KeyedCollection":
+        """Start a collection from documents with distinct keys."""
+        collection = cls(documents.sparkSession, path)
+        if collection.store.version:
+            raise FileExistsError(f"There already is a collection at {path}.")
+        never_written = {"written_at": F.lit(None), "write_id": F.lit(None), "revision": F.lit(0)}
+        collection.store.replace({DOCUMENTS: documents.withColumns(never_written)})
+        return collection
+
+    def read(self) -> DataFrame:
+        """One row per key; ``last_write_id`` is null for an untouched starting document."""
+        return self.store.read(DOCUMENTS).select(
+            "_id", *DOCUMENT_FIELDS, F.col("write_id").alias("last_write_id")
+        )
+
+    def upsert(self, writes: DataFrame, batch_id: int | None = None) -> None:
+        """Replace or insert whole documents: latest ``written_at``, then greatest ``write_id``."""
+        winners = _newest_per_key(writes.withColumn("revision", F.lit(0)))
+        self.store.merge({DOCUMENTS: winners}, batch_id)
+
+    def rewrite(self, change: Transform) -> None:
+        """Replace every document by its changed form. ``change`` must keep all columns."""
+        changed = change(self.store.read(DOCUMENTS))
+        self.store.replace({DOCUMENTS: changed.withColumn("revision", F.col("revision") + 1)})
