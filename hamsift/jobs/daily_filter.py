@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.operators.scoring import Scorer
-from hamsift.operators.traffic import distinct_messages, received_day, with_verdict
-from hamsift.runtime import map_concurrently
-from hamsift.sources.files import Files
+from hamsift.operators.traffic import distinct_messages, with_verdict
 from hamsift.sources.models import LinearModels
+from hamsift.sources.store import Store, Table
 from hamsift.sources.tables import SCHEMAS
 
-_DAY_FOLDER = "received_day="
-_FILED = (
+FILED = Table(
+    "messages",
     f"{SCHEMAS['incoming_sms']}, model_name string, margin double, "
-    "received_day date, verdict string"
+    "received_day date, verdict string",
+    partition_by=("received_day", "verdict"),
 )
 
 
@@ -28,37 +28,22 @@ def filter_days(
 ) -> None:
     """File each message received from ``first_day`` to ``last_day`` under its day and verdict.
 
-    Days that were not filed before are written together in one pass. A day that was is replaced
-    as a whole, so that no verdict folder of the earlier run outlives it. Other days stay as
-    they are.
+    These days replace what an earlier run filed for them, with all their verdict folders and
+    only once the run has succeeded. Other days stay as they are.
     """
-    spark = deliveries.sparkSession
-    scorer = Scorer(models)
-
-    def judged(chosen: DataFrame) -> DataFrame:
-        # Rebalancing splits a busy day and merges quiet ones, which keeps the files well sized.
-        verdicts = with_verdict(distinct_messages(chosen), scorer)
-        return verdicts.hint("rebalance", "received_day", "verdict")
-
-    def refile(day: date) -> None:
-        verdicts = judged(_received_between(deliveries, day, day)).drop("received_day")
-        folder = f"{output_path}/{_DAY_FOLDER}{day}"
-        verdicts.write.parquet(folder, mode="overwrite", partitionBy="verdict")
-
-    filed = [day for day in _filed_days(spark, output_path) if first_day <= day <= last_day]
-    unfiled = _received_between(deliveries, first_day, last_day).where(~received_day().isin(filed))
-    judged(unfiled).write.parquet(output_path, "append", partitionBy=["received_day", "verdict"])
-    map_concurrently(spark, refile, filed)
+    messages = distinct_messages(_received_between(deliveries, first_day, last_day))
+    verdicts = with_verdict(messages, Scorer(models))
+    if first_day < last_day:
+        # Otherwise every task would write a small file for every day. Busy days are split.
+        verdicts = verdicts.hint("rebalance", *FILED.partition_by)
+    Store(deliveries.sparkSession, output_path).replace_partitions(
+        FILED, verdicts, lambda day: first_day <= date.fromisoformat(day) <= last_day
+    )
 
 
 def read_filed_messages(spark: SparkSession, output_path: str) -> DataFrame:
     """All messages filed so far."""
-    return spark.read.schema(_FILED).parquet(output_path)
-
-
-def _filed_days(spark: SparkSession, output_path: str) -> list[date]:
-    folders = [name for name in Files(spark).names(output_path) if name.startswith(_DAY_FOLDER)]
-    return [date.fromisoformat(name.removeprefix(_DAY_FOLDER)) for name in folders]
+    return Store(spark, output_path).read(FILED)
 
 
 def _received_between(deliveries: DataFrame, first_day: date, last_day: date) -> DataFrame:

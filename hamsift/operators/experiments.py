@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.functions.labels import SPAM, SPLIT_SEED, draw, is_training
+from hamsift.functions.labels import HAM, SPAM, SPLIT_SEED, draw, is_training
 from hamsift.functions.logistic import prediction
 from hamsift.functions.vectors import entries
 from hamsift.operators.evaluation import cell_counts, with_accuracy, with_rates
@@ -24,6 +24,8 @@ from hamsift.sources.models import LinearModels
 INVERSE_PENALTIES = (10, 100, 1000)
 TRAIN_PERCENTS = (10, 20, 40, 60)
 MAX_TREE_TERMS = 256
+# A light penalty, so that the model can be sure about anything at all.
+SELF_TRAINING_FIT = FitSettings(l2=0.001, intercept=True, tolerance=1e-3)
 
 
 def cross_validate(
@@ -126,7 +128,7 @@ def self_train(
     traffic: DataFrame,
     n_iterations: int = 2,
     confidence: float = 0.95,
-    settings: FitSettings = FitSettings.ridge(),
+    settings: FitSettings = SELF_TRAINING_FIT,
     min_count: int = MIN_COUNT,
 ) -> tuple[DataFrame, LinearModels]:
     """Refit on the training rows plus the ``traffic`` that the previous model is sure about.
@@ -135,31 +137,52 @@ def self_train(
     Each iteration labels the traffic afresh, which lets it take back earlier mistakes. Returns
     the test results per ``iteration``, 0 being the labelled rows alone, and the last model.
     """
-    unlabeled = traffic.select("sms_text")
-    everything = messages.unionByName(unlabeled, allowMissingColumns=True)
+    everything = messages.unionByName(traffic.select("sms_text"), allowMissingColumns=True)
     corpus = Corpus.from_messages(everything, min_count=min_count)
-    pool = corpus.examples.where(F.col("target").isNull())
-    sure = F.abs("margin") >= math.log(confidence / (1 - confidence))
+    unlabeled = corpus.examples.where(F.col("target").isNull())
+    n_labeled = count_classes(corpus.training)
+    is_sure = F.abs("margin") >= math.log(confidence / (1 - confidence))
+    guess = prediction(F.col("margin"))
 
     summaries = []
-    adopted = pool.limit(0)
+    guessed = unlabeled.limit(0)
     for iteration in range(n_iterations + 1):
-        n_ham, n_spam = count_classes(adopted)
-        fit = fit_logistic(corpus.training.union(adopted), corpus.vocabulary.size, settings)
-        sizes = {"n_train": fit.n_train, "n_added_ham": n_ham, "n_added_spam": n_spam}
+        n_guessed = count_classes(guessed)
+        examples = corpus.training.union(_weigh_guesses(guessed, n_guessed, n_labeled))
+        fit = fit_logistic(examples, corpus.vocabulary.size, settings)
+        sizes = {
+            "n_labeled": sum(n_labeled),
+            "n_added_ham": n_guessed[HAM],
+            "n_added_spam": n_guessed[SPAM],
+        }
         summaries.append(
             _test_summary(
                 fit.with_margin(corpus.test),
-                prediction(F.col("margin")),
+                guess,
                 F.lit(iteration).alias("iteration"),
                 *(F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()),
             )
         )
-        guessed = fit.with_margin(pool).where(sure).withColumn("target", prediction(F.col("margin")))
-        adopted = guessed.drop("margin")
+        guessed = fit.with_margin(unlabeled).where(is_sure).withColumn("target", guess)
+        guessed = guessed.drop("margin")
     return reduce(DataFrame.union, summaries), fit.by_word(corpus.vocabulary, "self_trained")
 
 
+def _weigh_guesses(
+    guessed: DataFrame, n_guessed: tuple[int, int], n_labeled: tuple[int, int]
+) -> DataFrame:
+    """Scale guesses down until they have the labels' class balance and at most their weight.
+
+    A model is sure about ham far more often than about spam, so unweighted guesses would push
+    it further towards ham in every iteration.
+    """
+    if not all(n_guessed):
+        return guessed.limit(0)
+    share = min(1, *(n_guessed[target] / n_labeled[target] for target in (HAM, SPAM)))
+    weights = [share * n_labeled[target] / n_guessed[target] for target in (HAM, SPAM)]
+    return guessed.withColumn("n", F.col("n") * F.get(F.lit(weights), F.col("target")))
+
+
 def _test_summary(examples: DataFrame, predicted: Column, *headings: Column) -> DataFrame:
     cells = examples.agg(*cell_counts(predicted, multiplicity=F.col("n")))
     return with_accuracy(with_rates(cells.select(*headings, "*")))

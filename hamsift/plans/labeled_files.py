@@ -108,8 +108,8 @@ def write_tf_tsv(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "matrix")
     vocabulary = inputs.word_list(spark, sf_dir, inputs.CORE_LIST)
     corpus = inputs.stage_corpus(spark, sf_dir, folder)
-    export.export_matrix(spark, corpus, f"{folder}/matrix", vocabulary)
-    return spark.read.text(f"{folder}/matrix").toDF("tsv_line")
+    matrix = export.export_matrix(spark, corpus, f"{folder}/output", vocabulary)
+    return spark.read.text(matrix).toDF("tsv_line")
 
 
 WRITE_TF_TSV_SQL = f"""

@@ -54,10 +54,10 @@ class LinearModels:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModels":
-        """The models last saved at ``path``."""
+        """The models last saved at ``path``, or else those in the folder of tables there."""
         store = Store(spark, path)
         if not store.version:
-            raise FileNotFoundError(f"No model has been saved at {path}.")
+            return cls.from_tables(spark, path)
         return cls(store.read(MODELS), store.read(WEIGHTS))
 
     def save(self, path: str) -> None:

@@ -1,4 +1,4 @@
-"""Parquet tables that jobs update load by load, all at once or not at all.
+"""Tables on plain files that jobs update load by load, all at once or not at all.
 
 Each update writes only its own rows, to new folders, and then publishes a numbered manifest that
 lists the folders of every table. Readers follow the latest manifest, so a job that stops midway
@@ -39,6 +39,8 @@ class Table:
     name: str
     schema: str
     combine: Transform = _unchanged
+    file_format: str = "parquet"
+    partition_by: tuple[str, ...] = ()
 
     @classmethod
     def of_sums(cls, name: str, keys: str, amounts: Sequence[str]) -> "Table":
@@ -59,40 +61,57 @@ class Store:
         self.path = path
         self._max_folders = max_folders
         self._files = Files(spark)
-        self.version = self._latest_version()
+
+        published = self._files.names(f"{path}/manifests")
+        self.version = max((int(name.removesuffix(".json")) for name in published), default=0)
         manifest = {"batch_id": None, "folders": {}}
         if self.version:
-            manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
+            manifest = json.loads(self._files.read_text(f"{path}/manifests/{self.version}.json"))
         self.last_batch_id: int | None = manifest["batch_id"]
         self._folders: dict[str, list[str]] = manifest["folders"]
 
+    def folders(self, table: Table) -> list[str]:
+        """The paths of the folders that now make up the table."""
+        return [f"{self.path}/{folder}" for folder in self._listed(table)]
+
     def read(self, table: Table, narrow: Transform = _unchanged) -> DataFrame:
         """The table's current rows. ``narrow`` can rule out keys before loads are combined."""
-        return self._read(table, self._folders.get(table.name, []), narrow)
+        return self._read(table, self._listed(table), narrow)
 
     def merge(self, loads: Mapping[Table, DataFrame], batch_id: int | None = None) -> None:
         """Merge one load into each table. A load must hold at most one row per key."""
-        self._update(loads, batch_id, keep_rows=True)
+        written = self._write_all(loads)
+        self._publish(
+            {table: self._compact(table, [*self._listed(table), written[table]]) for table in loads},
+            batch_id,
+        )
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace all rows of each table."""
-        self._update(contents, None, keep_rows=False)
+        self._publish({table: [folder] for table, folder in self._write_all(contents).items()})
 
-    def _update(
-        self, loads: Mapping[Table, DataFrame], batch_id: int | None, keep_rows: bool
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, is_replaced: Callable[[str], bool]
     ) -> None:
-        def new_folders(table: Table) -> tuple[str, list[str]]:
-            kept = self._folders.get(table.name, []) if keep_rows else []
-            return table.name, self._compact(table, [*kept, self._write(table, loads[table])])
-
-        folders = self._folders | dict(map_concurrently(self.spark, new_folders, loads))
+        """Put ``rows`` in place of the top-level partitions whose value ``is_replaced``."""
+        kept = [old for old in self._listed(table) if not is_replaced(old.rpartition("=")[2])]
+        folder = self._write(table, rows)
+        written = [f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}")]
+        self._publish({table: kept + written})
+
+    def _listed(self, table: Table) -> list[str]:
+        return self._folders.get(table.name, [])
+
+    def _publish(self, changes: Mapping[Table, list[str]], batch_id: int | None = None) -> None:
+        version = self.version + 1
+        folders = self._folders | {table.name: listed for table, listed in changes.items()}
         batch_id = self.last_batch_id if batch_id is None else batch_id
         manifest = json.dumps({"batch_id": batch_id, "folders": folders}, indent=1)
-        self._files.publish_text(self._manifest_path(self.version + 1), manifest)
-        self.version, self.last_batch_id, self._folders = self.version + 1, batch_id, folders
+        self._files.publish_text(f"{self.path}/manifests/{version}.json", manifest)
+        self.version, self.last_batch_id, self._folders = version, batch_id, folders
 
     def _compact(self, table: Table, folders: list[str]) -> list[str]:
-        """Fold the newer folders into one when there are too many.
+        """Fold the newer half of the folders into one when there are too many.
 
         An older folder joins only if it is no larger than those after it, so small loads never
         cause a large table to be rewritten.
@@ -109,18 +128,18 @@ class Store:
         if not folders:
             return local_frame(self.spark, [], table.schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        rows = narrow(self.spark.read.schema(table.schema).parquet(*paths))
+        root = f"{self.path}/{table.name}"
+        stored = self.spark.read.load(paths, table.file_format, table.schema, basePath=root)
+        rows = narrow(stored.drop("update"))
         return rows if len(folders) == 1 else table.combine(rows).select(rows.columns)
 
+    def _write_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, str]:
+        folders = map_concurrently(self.spark, lambda item: self._write(*item), contents.items())
+        return dict(zip(contents, folders, strict=True))
+
     def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{self.version + 1}-{uuid.uuid4().hex}"
-        columns = [rows[f.name].cast(f.dataType) for f in StructType.fromDDL(table.schema)]
-        rows.select(columns).write.parquet(f"{self.path}/{folder}")
+        folder = f"{table.name}/update={self.version + 1}-{uuid.uuid4().hex}"
+        fields = StructType.fromDDL(table.schema)
+        writer = rows.select([rows[field.name].cast(field.dataType) for field in fields]).write
+        writer.save(f"{self.path}/{folder}", table.file_format, partitionBy=table.partition_by)
         return folder
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/manifests/{version}.json"
-
-    def _latest_version(self) -> int:
-        names = self._files.names(f"{self.path}/manifests")
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
