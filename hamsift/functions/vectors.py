@@ -85,10 +85,10 @@ def parse_vector(text: Column) -> Column:
     return F.split(text, VECTOR_SEPARATOR).cast("array<double>")
 
 
-def dot(numbers: Column, weights: Column) -> Column:
-    """The inner product of two arrays of equal length."""
-    return F.aggregate(F.zip_with(numbers, weights, lambda x, w: x * w), F.lit(0.0), _add)
+def array_sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _add(total: Column, term: Column) -> Column:
-    return total + term
+def dot(numbers: Column, weights: Column) -> Column:
+    """The inner product of two arrays of equal length."""
+    return array_sum(F.zip_with(numbers, weights, lambda number, weight: number * weight))

@@ -9,7 +9,14 @@ from hamsift.operators.evaluation import CELLS, RATES, summarize_models
 from hamsift.operators.reports import reported_messages
 from hamsift.operators.scoring import Scorer
 from hamsift.operators.traffic import within_last_days
-from hamsift.operators.training import Corpus, Fit, FitSettings, fit_logistic, label_and_split
+from hamsift.operators.training import (
+    DEFAULT_FIT,
+    Corpus,
+    Fit,
+    FitSettings,
+    fit_logistic,
+    label_and_split,
+)
 from hamsift.operators.word_counts import MIN_COUNT
 from hamsift.runtime import checkpoint, local_frame
 from hamsift.sources.labeled_text import read_labeled_tsv
@@ -29,7 +36,7 @@ _RETRAINING = (
 def train_classifier(
     messages: DataFrame,
     model_path: str,
-    settings: FitSettings = FitSettings(),
+    settings: FitSettings = DEFAULT_FIT,
     min_count: int = MIN_COUNT,
 ) -> tuple[Fit, Corpus]:
     """Fit the rows with ``is_training`` and save the model together with its words."""
@@ -41,9 +48,9 @@ def train_classifier(
 
 def describe_fit(fit: Fit, corpus: Corpus) -> DataFrame:
     """One row per word, and for a fitted intercept, with the ``objective`` and ``n_train``."""
-    weights = fit.word_weights(corpus.vocabulary)
+    weights = corpus.vocabulary.name_weights(fit.weights)
     if fit.settings.intercept:
-        intercept = [(INTERCEPT_WORD, -1, fit.model.intercept)]
+        intercept = [(INTERCEPT_WORD, -1, fit.intercept)]
         weights = weights.union(local_frame(weights.sparkSession, intercept, weights.schema))
     return weights.withColumns(
         {
@@ -87,7 +94,7 @@ def retrain_from_reports(
     new_name: str = "retrained",
     incumbent: str = STANDARD_MODEL,
     holdout_days: int = 4,
-    settings: FitSettings = FitSettings.ridge(0.001),
+    penalty: float = 0.001,
     min_count: int = MIN_COUNT,
 ) -> DataFrame:
     """Train on the corpus plus reported traffic, and publish the model if it is an improvement.
@@ -104,7 +111,7 @@ def retrain_from_reports(
         .withColumn("is_training", F.lit(True))
     )
     corpus = Corpus.from_messages(training, min_count=min_count)
-    fit = fit_logistic(corpus.training, corpus.vocabulary.size, settings)
+    fit = fit_logistic(corpus.training, corpus.vocabulary.size, FitSettings.ridge(penalty))
     candidate = fit.by_word(corpus.vocabulary, new_name)
 
     new, old = _test_side_by_side(reported.where("held_out"), candidate, models.only(incumbent))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.functions.logistic import log_loss
-from hamsift.operators.newton import fit_newton
+from hamsift.operators.newton import fit_with_errors
 from hamsift.runtime import checkpoint, local_frame
 
 
@@ -20,10 +20,11 @@ def calibrate(scored: DataFrame, names: list[str], penalty: float = 0.05) -> Dat
     points = margins.where("is_training").withColumns(
         {
             "group": F.array_position(F.lit(names), F.col("model_name")) - 1,
-            "features": F.array("margin"),
+            "indices": F.lit([0]),
+            "values": F.array("margin"),
         }
     )
-    fits = fit_newton(points, n_features=1, penalty=penalty, n_groups=len(names))
+    fits = fit_with_errors(points, n_features=1, penalty=penalty, n_groups=len(names))
     scalings = local_frame(
         scored.sparkSession,
         [(name, *fit.coefficients) for name, fit in zip(names, fits, strict=True)],

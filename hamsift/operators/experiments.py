@@ -16,6 +16,7 @@ from hamsift.functions.labels import HAM, SPAM, SPLIT_SEED, draw, is_training
 from hamsift.functions.logistic import prediction
 from hamsift.functions.vectors import entries
 from hamsift.operators.evaluation import cell_counts, with_accuracy, with_rates
+from hamsift.operators.scoring import with_prediction
 from hamsift.operators.training import Corpus, FitSettings, count_classes, fit_logistic
 from hamsift.operators.word_counts import MIN_COUNT
 from hamsift.runtime import local_frame, map_concurrently
@@ -72,7 +73,7 @@ def trace_learning_curve(
     messages: DataFrame,
     key: str,
     percents: Sequence[int] = TRAIN_PERCENTS,
-    settings: FitSettings = FitSettings.ridge(),
+    penalty: float = 0.01,
     min_count: int = MIN_COUNT,
 ) -> DataFrame:
     """Training and test log loss when only ``percents`` of all rows are trained on.
@@ -86,7 +87,7 @@ def trace_learning_curve(
 
     def fit_share(percent: int) -> tuple[int, int, float, float | None]:
         training = corpus.training.where(F.col("percent") <= percent)
-        fit = fit_logistic(training, corpus.vocabulary.size, settings)
+        fit = fit_logistic(training, corpus.vocabulary.size, FitSettings.ridge(penalty))
         return percent, fit.n_train, fit.mean_log_loss(training), fit.mean_log_loss(corpus.test)
 
     return local_frame(
@@ -108,18 +109,22 @@ def compare_model_families(corpus: Corpus, max_tree_terms: int = MAX_TREE_TERMS)
     selector = VectorSlicer(inputCol="features", outputCol="selected", indices=telling)
     forest = RandomForestClassifier(numTrees=30, maxDepth=12, **trees)
     boosting = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, **trees)
-    trainers = {
-        "logistic_regression": lambda rows: fit_logistic(rows, corpus.vocabulary.size).model,
-        "linear_svm": LinearSVC(regParam=0.01, maxIter=40, tol=1e-4, **columns).fit,
-        "random_forest": Pipeline(stages=[selector, forest]).fit,
-        "boosted_trees": Pipeline(stages=[selector, boosting]).fit,
+    rivals = {
+        "linear_svm": LinearSVC(regParam=0.01, maxIter=40, tol=1e-4, **columns),
+        "random_forest": Pipeline(stages=[selector, forest]),
+        "boosted_trees": Pipeline(stages=[selector, boosting]),
     }
 
     def train_and_test(name: str) -> DataFrame:
-        predicted = trainers[name](corpus.training).transform(corpus.test)
+        if name in rivals:
+            predicted = rivals[name].fit(corpus.training).transform(corpus.test)
+        else:
+            fit = fit_logistic(corpus.training, corpus.vocabulary.size)
+            predicted = with_prediction(fit.with_margin(corpus.test))
         return _test_summary(predicted, F.col("prediction"), F.lit(name).alias("classifier"))
 
-    summaries = map_concurrently(corpus.examples.sparkSession, train_and_test, trainers)
+    names = ["logistic_regression", *rivals]
+    summaries = map_concurrently(corpus.examples.sparkSession, train_and_test, names)
     return reduce(DataFrame.union, summaries)
 
 

@@ -2,13 +2,15 @@
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.functions.cleaning import tokenize
-from hamsift.operators.training import FitSettings, fit_logistic, merge_equal_examples
+from hamsift.functions.labels import SPAM
+from hamsift.operators.training import fit_pipeline_stage, merge_equal_examples
 
 N_SLOTS = 2**18
 
@@ -33,7 +35,7 @@ class TermExtractor(
 
 
 def fit_hashed_classifier(
-    messages: DataFrame, n_slots: int = N_SLOTS, settings: FitSettings = FitSettings.ridge()
+    messages: DataFrame, n_slots: int = N_SLOTS, penalty: float = 0.01
 ) -> PipelineModel:
     """Fit rows of ``sms_text`` and ``target``. The result scores raw text without a word list."""
     stages = [
@@ -41,4 +43,10 @@ def fit_hashed_classifier(
         HashingTF(numFeatures=n_slots, inputCol="terms", outputCol="features"),
     ]
     examples = merge_equal_examples(PipelineModel(stages).transform(messages))
-    return PipelineModel([*stages, fit_logistic(examples, n_slots, settings).model])
+    return PipelineModel([*stages, fit_pipeline_stage(examples, n_slots, penalty)])
+
+
+def score_hashed(model: PipelineModel, messages: DataFrame) -> DataFrame:
+    """Add the ``margin`` that a fitted or loaded model gives ``sms_text``."""
+    margin = vector_to_array(F.col("rawPrediction"))[SPAM]
+    return model.transform(messages).select(*messages.columns, margin.alias("margin"))

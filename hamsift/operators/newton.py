@@ -1,11 +1,16 @@
-"""Newton's method for logistic regressions with few, dense features.
+"""Newton's method for the logistic regressions that MLlib cannot fit exactly.
 
-It reaches the exact optimum in about ten passes, fits many groups in the same passes, and yields
-the Hessian for standard errors. MLlib can do neither the last two nor penalise the intercept.
+Each pass sums loss, gradient and Hessian within the tasks and then by a Spark aggregate, so only
+one small matrix per model leaves the executors. About a dozen passes reach the optimum.
+
+*Points* are rows of ``target``, the multiplicity ``n``, and the features as two arrays,
+``indices`` and ``values``. They are read once per pass, so they should be checkpointed. Arrays
+of coefficients start with the intercept.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +22,15 @@ from hamsift.errors import TooLargeError
 MAX_HESSIAN_ENTRIES = 5_000_000
 
 _MAX_PASSES = 200
-_TOLERANCE = 1e-12
+_MAX_SWEEPS = 300
+_OBJECTIVE_TOLERANCE = 1e-12
+_SLOPE_TOLERANCE = 1e-6
+_MIN_NEW_FEATURES = 200
 
 
 @dataclass(frozen=True)
 class NewtonFit:
-    """One group's optimum. Both arrays start with the intercept's entry."""
+    """One group's optimum."""
 
     coefficients: np.ndarray
     std_errors: np.ndarray
@@ -30,34 +38,37 @@ class NewtonFit:
     n_rows: int
 
 
-def fit_newton(
+class _Sums(NamedTuple):
+    n_rows: np.ndarray
+    loss: np.ndarray
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+
+def fit_with_errors(
     points: DataFrame, n_features: int, penalty: float, n_groups: int = 1
 ) -> list[NewtonFit]:
-    """Per group, minimise summed log loss + ``penalty`` * sum of squares, intercept included.
+    """Minimise summed log loss + ``penalty`` * sum of squares, intercept included.
 
-    ``points`` has ``group`` (from 0), ``features`` (an array of doubles), ``target`` and the
-    multiplicity ``n``. It is read once per pass, so it should be checkpointed.
+    Points also have a ``group``, numbered from 0, and all groups are fitted in the same passes.
+    MLlib can neither penalise the intercept nor give standard errors for this objective.
     """
     width = n_features + 1
-    if n_groups * width**2 > MAX_HESSIAN_ENTRIES:
-        raise TooLargeError(f"{n_features:,} features are too many for exact standard errors.")
-
-    accepted = np.zeros((n_groups, width))
+    trial = accepted = np.zeros((n_groups, width))
     accepted_objective = np.full(n_groups, np.inf)
-    trial = accepted
     for _ in range(_MAX_PASSES):
-        n_rows, loss, gradient, hessian = _sum_derivatives(points, trial)
-        objective = loss + penalty * (trial**2).sum(axis=1)
-        gradient = gradient + 2 * penalty * trial
+        sums = _sum_derivatives(points, width, np.arange(width), trial)
+        objective = sums.loss + penalty * (trial**2).sum(axis=1)
+        gradient = sums.gradient + 2 * penalty * trial
         # Not ``inv``: OpenBLAS's threaded LU can deadlock in a process that has forked a JVM.
-        covariance = np.linalg.pinv(hessian + 2 * penalty * np.eye(width), 0, hermitian=True)
+        covariance = np.linalg.pinv(sums.hessian + 2 * penalty * np.eye(width), 0, hermitian=True)
         step = np.einsum("gij,gj->gi", covariance, gradient)
 
-        negligible = _TOLERANCE * (1 + objective)
-        if ((gradient * step).sum(axis=1) <= negligible).all():
+        negligible = _OBJECTIVE_TOLERANCE * (1 + objective)
+        if ((gradient * step).sum(axis=1) <= np.minimum(negligible, 1e-4)).all():
             std_errors = np.sqrt(np.einsum("gii->gi", covariance))
             return [
-                NewtonFit(trial[g], std_errors[g], float(objective[g]), round(n_rows[g]))
+                NewtonFit(trial[g], std_errors[g], float(objective[g]), round(sums.n_rows[g]))
                 for g in range(n_groups)
             ]
 
@@ -69,29 +80,104 @@ def fit_newton(
     raise ArithmeticError(f"The fit did not converge in {_MAX_PASSES} passes.")
 
 
-def _sum_derivatives(points: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row count, log loss, gradient and Hessian per group, summed in the tasks and then by Spark."""
-    n_groups, width = coefficients.shape
-    shape = (n_groups, 2 + width + width**2)
+def fit_lasso(points: DataFrame, n_features: int, penalty: float, prior: float) -> np.ndarray:
+    """Minimise mean log loss + ``penalty`` * sum of absolute weights, from the intercept ``prior``.
+
+    MLlib's solver for this objective stalls short of the minimum when a few messages are very
+    long. Few weights end up non-zero, so the Hessian is needed only for those in use and those
+    whose slope beats the penalty, while the gradient over all features proves the optimum.
+    """
+    penalties = np.array([0, *[penalty] * n_features])
+    trial = accepted = np.array([prior, *[0.0] * n_features])
+    accepted_objective = np.inf
+    working = np.array([0])
+    for _ in range(_MAX_PASSES):
+        sums = _sum_derivatives(
+            points.withColumn("group", F.lit(0)), len(trial), working, trial[None, working]
+        )
+        _, loss, gradient, hessian = (total[0] / sums.n_rows[0] for total in sums)
+        objective = loss + penalties @ abs(trial)
+        if objective > accepted_objective + _OBJECTIVE_TOLERANCE:
+            trial = (accepted + trial) / 2
+            continue
+        accepted, accepted_objective = trial, objective
+
+        unbalanced = np.where(
+            trial == 0, abs(gradient) - penalties, abs(gradient + penalties * np.sign(trial))
+        )
+        if unbalanced.max() <= _SLOPE_TOLERANCE:
+            return trial
+        trial = np.zeros_like(accepted)
+        trial[working] = _descend(accepted[working], gradient[working], hessian, penalties[working])
+
+        in_use = np.union1d([0], np.flatnonzero((trial != 0) | (accepted != 0)))
+        steepest = np.argsort(-unbalanced)[: 2 * len(in_use) + _MIN_NEW_FEATURES]
+        working = np.union1d(in_use, steepest[unbalanced[steepest] > -penalty / 2])
+    raise ArithmeticError(f"The fit did not converge in {_MAX_PASSES} passes.")
+
+
+def _descend(
+    start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalties: np.ndarray
+) -> np.ndarray:
+    """Minimise the quadratic model of the loss plus the absolute penalty, one weight at a time."""
+    weights, slopes = start.copy(), gradient.copy()
+    curvatures = hessian.diagonal() + _OBJECTIVE_TOLERANCE
+    for _ in range(_MAX_SWEEPS):
+        before = weights.copy()
+        for nth, (curvature, penalty) in enumerate(zip(curvatures, penalties, strict=True)):
+            pull = curvature * weights[nth] - slopes[nth]
+            weight = (max(pull - penalty, 0) + min(pull + penalty, 0)) / curvature
+            if weight != weights[nth]:
+                slopes += hessian[nth] * (weight - weights[nth])
+                weights[nth] = weight
+        if (abs(weights - before) * curvatures).max() <= _SLOPE_TOLERANCE / 10:
+            break
+    return weights
+
+
+def _sum_derivatives(
+    points: DataFrame, width: int, working: np.ndarray, coefficients: np.ndarray
+) -> _Sums:
+    """Per group, the log loss with its gradient and, for the ``working`` positions, its Hessian.
+
+    ``coefficients`` has one row per group and one column per working position; all others are 0.
+    """
+    n_groups, n_working = coefficients.shape
+    if n_groups * n_working**2 > MAX_HESSIAN_ENTRIES:
+        raise TooLargeError(f"{n_working:,} coefficients in use are too many for an exact fit.")
+    shape = (n_groups, 2 + width + n_working**2)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
+        column_of = np.full(width, -1)
+        column_of[working] = range(n_working)
         for batch in batches:
-            groups, targets, counts = (batch[name].to_numpy() for name in ("group", "target", "n"))
-            features = batch["features"].flatten().to_numpy().reshape(len(batch), width - 1)
-            design = np.hstack([np.ones((len(batch), 1)), features])
+            groups = batch["group"].to_numpy()
             for group in np.unique(groups):
-                x, y, n = (values[groups == group] for values in (design, targets, counts))
-                margin = x @ coefficients[group]
+                part = batch.filter(groups == group)
+                targets, n = part["target"].to_numpy(), part["n"].to_numpy()
+                rows = part["indices"].value_parent_indices().to_numpy()
+                positions = part["indices"].flatten().to_numpy() + 1
+                values = part["values"].flatten().to_numpy()
+
+                design = np.zeros((len(part), n_working))
+                design[:, 0] = 1
+                used = column_of[positions] > 0
+                design[rows[used], column_of[positions[used]]] = values[used]
+
+                margin = design @ coefficients[group]
                 ham_loss, spam_loss = np.logaddexp(0, margin), np.logaddexp(0, -margin)
-                loss = n @ np.where(y == 1, spam_loss, ham_loss)
-                gradient = x.T @ (n * (np.exp(-spam_loss) - y))
-                hessian = (x.T * (n * np.exp(-ham_loss - spam_loss))) @ x
-                sums[group] += np.concatenate([[n.sum(), loss], gradient, hessian.ravel()])
+                loss = (n * np.where(targets == 1, spam_loss, ham_loss)).sum()
+                residuals = n * (np.exp(-spam_loss) - targets)
+                slopes = np.bincount(positions, residuals[rows] * values, width)[1:]
+                design *= np.sqrt(n * np.exp(-ham_loss - spam_loss))[:, None]
+                sums[group] += np.hstack(
+                    [n.sum(), loss, residuals.sum(), slopes, (design.T @ design).ravel()]
+                )
         slots = np.flatnonzero(sums)
         yield pa.record_batch({"slot": slots, "value": sums.ravel()[slots]})
 
-    partial = points.select("group", "features", "target", "n").mapInArrow(
+    partial = points.select("group", "indices", "values", "target", "n").mapInArrow(
         sum_partition, "slot bigint, value double"
     )
     summed = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
@@ -99,4 +185,5 @@ def _sum_derivatives(points: DataFrame, coefficients: np.ndarray) -> tuple[np.nd
     sums.flat[summed["slot"].to_numpy()] = summed["value"].to_numpy()
     if not np.isfinite(sums).all():
         raise ArithmeticError("The features hold numbers too large to fit.")
-    return sums[:, 0], sums[:, 1], sums[:, 2 : 2 + width], sums[:, 2 + width :].reshape(-1, width, width)
+    hessians = sums[:, 2 + width :].reshape(n_groups, n_working, n_working)
+    return _Sums(sums[:, 0], sums[:, 1], sums[:, 2 : 2 + width], hessians)

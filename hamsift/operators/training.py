@@ -1,19 +1,23 @@
-"""Fit logistic regressions on term-frequency vectors with MLlib.
+"""Fit logistic regressions on term-frequency vectors.
 
 *Examples* are rows of ``features``, ``target`` and ``n``, the number of messages that share them.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.errors import MissingClassError, TooLargeError
 from hamsift.functions.labels import HAM, SPAM, SPLIT_SEED, TRAIN_SHARE, encode_label, is_training
 from hamsift.functions.logistic import log_loss
+from hamsift.functions.vectors import array_sum
+from hamsift.operators.newton import fit_lasso
 from hamsift.operators.vocabulary import Vocabulary, tokenized_once
 from hamsift.operators.word_counts import MIN_COUNT
 from hamsift.runtime import checkpoint
@@ -43,16 +47,19 @@ class FitSettings:
     @classmethod
     def ridge(cls, penalty: float = 0.01) -> "FitSettings":
         """Finite, repeatable weights."""
-        return cls(l2=penalty, intercept=True, max_iterations=500, tolerance=1e-5)
+        return cls(l2=penalty, intercept=True, max_iterations=500, tolerance=1e-6)
 
     @classmethod
     def sparse(cls, penalty: float = 0.002) -> "FitSettings":
-        """Weights of exactly 0 for the words that do not help."""
-        return cls(l1=penalty, intercept=True, max_iterations=500, tolerance=1e-5)
+        """Weights of exactly 0 for the words that do not help. Always runs to the optimum."""
+        return cls(l1=penalty, intercept=True)
 
-    def penalty_of(self, model: LogisticRegressionModel) -> float:
-        weights = model.coefficients.toArray()
-        return float(self.l2 / 2 * (weights @ weights) + self.l1 * abs(weights).sum())
+    def __post_init__(self) -> None:
+        if self.l1 and (self.l2 or not self.intercept):
+            raise ValueError("An absolute-value penalty needs an intercept and no squared penalty.")
+
+
+DEFAULT_FIT = FitSettings()
 
 
 @dataclass(frozen=True)
@@ -111,23 +118,20 @@ def count_classes(examples: DataFrame) -> tuple[int, int]:
     return n_ham or 0, n_spam or 0
 
 
-def with_model_margin(model: Transformer, rows: DataFrame) -> DataFrame:
-    """Add the ``margin`` that an MLlib logistic model, or a pipeline ending in one, gives."""
-    margin = vector_to_array(F.col("rawPrediction"))[SPAM]
-    return model.transform(rows).select(*rows.columns, margin.alias("margin"))
-
-
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model and the number of messages that it learned from."""
+    """Fitted weights by vector position, and the number of messages that they were learned from."""
 
-    model: LogisticRegressionModel
+    intercept: float
+    weights: np.ndarray
     settings: FitSettings
     n_train: int
 
     def with_margin(self, examples: DataFrame) -> DataFrame:
         """Add the ``margin`` of ``features``."""
-        return with_model_margin(self.model, examples)
+        weigh = ElementwiseProduct(scalingVec=self.weights, inputCol="features", outputCol="margin")
+        margin = self.intercept + array_sum(F.unwrap_udt("margin")["values"])
+        return weigh.transform(examples).withColumn("margin", margin)
 
     def mean_log_loss(self, examples: DataFrame) -> float | None:
         """None if there are no examples."""
@@ -136,61 +140,84 @@ class Fit:
 
     def objective(self, examples: DataFrame) -> float:
         """The penalised loss that the fit minimises."""
-        return self.mean_log_loss(examples) + self.settings.penalty_of(self.model)
-
-    def word_weights(self, vocabulary: Vocabulary) -> DataFrame:
-        """``word``, ``term_index`` and ``weight``."""
-        return vocabulary.name_weights(self.model.coefficients.toArray())
+        penalty = self.settings.l2 / 2 * self.weights**2 + self.settings.l1 * abs(self.weights)
+        return self.mean_log_loss(examples) + float(penalty.sum())
 
     def by_word(self, vocabulary: Vocabulary, name: str) -> LinearModels:
         """The model in the form that is saved and scores raw text; weights of 0 are left out."""
-        weights = self.word_weights(vocabulary).where(F.col("weight") != 0)
-        return LinearModels.from_word_weights(name, self.model.intercept, weights)
-
-
-def fit_logistic(examples: DataFrame, n_features: int, settings: FitSettings = FitSettings()) -> Fit:
-    """Fit with distributed L-BFGS. Only coefficients and gradient sums leave the executors."""
+        weights = vocabulary.name_weights(self.weights).where(F.col("weight") != 0)
+        return LinearModels.from_word_weights(name, self.intercept, weights)
+
+
+def fit_logistic(examples: DataFrame, n_features: int, settings: FitSettings = DEFAULT_FIT) -> Fit:
+    """Fit the examples where they lie. Only coefficients and sums of derivatives travel."""
+    n_ham, n_spam = _check_trainable(examples, n_features, settings)
+    if settings.l1:
+        points = examples.withColumn("features", F.unwrap_udt("features")).select("*", "features.*")
+        coefficients = fit_lasso(points, n_features, settings.l1, prior=math.log(n_spam / n_ham))
+        intercept, weights = float(coefficients[0]), coefficients[1:]
+    else:
+        model = _run_lbfgs(examples, n_features, settings, n_ham + n_spam)
+        intercept, weights = model.intercept, model.coefficients.toArray()
+    return Fit(intercept, weights, settings, n_ham + n_spam)
+
+
+def fit_pipeline_stage(
+    examples: DataFrame, n_features: int, penalty: float
+) -> LogisticRegressionModel:
+    """A ridge fit as an MLlib model, to be used as the last stage of a pipeline."""
+    settings = FitSettings.ridge(penalty)
+    n_messages = sum(_check_trainable(examples, n_features, settings))
+    return _run_lbfgs(examples, n_features, settings, n_messages)
+
+
+def _check_trainable(
+    examples: DataFrame, n_features: int, settings: FitSettings
+) -> tuple[int, int]:
+    """The class sizes, if a finite model of acceptable size can be fitted."""
     if n_features > MAX_FEATURES:
         raise TooLargeError(
             f"{n_features:,} features exceed the limit of {MAX_FEATURES:,}. "
             "Raise the minimum count, or train on hashed features."
         )
     n_ham, n_spam = count_classes(examples)
-    if not (n_ham and n_spam) and (settings.intercept or not n_ham + n_spam):
+    if not (n_ham and n_spam if settings.intercept else n_ham or n_spam):
         raise MissingClassError(
             f"Training needs both classes, but there are {n_ham} ham and {n_spam} spam rows."
         )
+    return n_ham, n_spam
+
 
-    rows = examples.select("features", "target", F.col("n").cast("double"))
-    if settings.l2:
-        rows = rows.union(_ballast(examples, n_features, n_ham + n_spam, settings.l2))
-    penalty = settings.l1 + settings.l2
+def _run_lbfgs(
+    examples: DataFrame, n_features: int, settings: FitSettings, n_messages: int
+) -> LogisticRegressionModel:
     estimator = LogisticRegression(
         family="binomial",
         labelCol="target",
         weightCol="n",
         fitIntercept=settings.intercept,
-        regParam=penalty,
-        elasticNetParam=settings.l1 / penalty if penalty else 0.0,
+        regParam=settings.l2,
         standardization=False,
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
     )
-    return Fit(estimator.fit(rows), settings, n_ham + n_spam)
+    ballast = _ballast(examples.sparkSession, n_features, n_messages, settings.l2)
+    return estimator.fit(examples.select("features", "target", "n").union(ballast))
 
 
-def _ballast(examples: DataFrame, n_features: int, n_messages: int, l2: float) -> DataFrame:
-    """One almost weightless row that preconditions a fit with a squared penalty.
+def _ballast(spark: SparkSession, n_features: int, n_messages: int, l2: float) -> DataFrame:
+    """One almost weightless example that preconditions the fit.
 
-    MLlib always solves in units of each feature's standard deviation. In those units the penalty
-    on a rare word is enormous, and the solver needs many times more passes. This row adds
-    ``l2 / curvature`` to every variance, which evens the problem out. Variance grows with the
-    square of the row's values and loss only in proportion, so the row moves no weight by more
-    than about 1e-5.
+    MLlib always solves in units of each feature's standard deviation. It drops features that
+    have none, and the squared penalty on a rare word becomes so large in those units that the
+    solver needs many times more passes. This row adds a little to every variance, which cures
+    both. Variance grows with the square of the row's values but loss only in proportion, so the
+    optimum moves by no more than about 1e-5.
     """
-    added_variance = l2 / _TYPICAL_CURVATURE
-    return examples.sparkSession.range(1, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE), n_features)),
+    added_variance = l2 / _TYPICAL_CURVATURE + 1 / n_messages
+    # The length comes from a column so that the array is not folded into the plan as a literal.
+    return spark.range(n_features, n_features + 1, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE), F.col("id").cast("int"))),
         F.lit(HAM),
         F.lit(n_messages * added_variance / _BALLAST_VALUE**2),
     )

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from hamsift.jobs import classify
 from hamsift.operators import experiments
-from hamsift.operators.hashing import fit_hashed_classifier
+from hamsift.operators.hashing import fit_hashed_classifier, score_hashed
 from hamsift.operators.naive_bayes import fit_naive_bayes
 from hamsift.operators.scoring import Scorer, with_prediction
 from hamsift.operators.traffic import distinct_messages
-from hamsift.operators.training import Corpus, FitSettings, with_model_margin
+from hamsift.operators.training import Corpus, FitSettings
 from hamsift.plans import inputs, sql
 from hamsift.runtime import new_work_folder
 from hamsift.sources.models import LinearModels
@@ -60,7 +60,7 @@ def train_hashed_bigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
     messages = inputs.split_messages(spark, sf_dir)
     model = fit_hashed_classifier(messages.where("is_training"))
     model.save(new_work_folder(spark, "hashed-model"))
-    return _predictions(with_model_margin(model, _test_rows(messages)))
+    return _predictions(score_hashed(model, _test_rows(messages)))
 
 
 def naive_bayes_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:

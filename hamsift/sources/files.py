@@ -1,9 +1,21 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import secrets
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends ``rows`` and nothing else.
+
+    Hadoop commits all finished tasks that it finds under a job's attempt number, which Spark
+    always leaves at 0. A number of its own keeps this write from also committing the leftovers
+    of an earlier one that was killed.
+    """
+    attempt = 1 + secrets.randbelow(2**30)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
 class Files:

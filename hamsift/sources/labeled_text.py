@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hamsift.errors import MalformedLineError
 from hamsift.functions.cleaning import strip_blanks
 from hamsift.runtime import spread
+from hamsift.sources.files import appender
 
 LINE_SCHEMA = "raw_line string"
 KEPT = "kept"
@@ -25,8 +26,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(LINE_SCHEMA).text(path))
 
 
-def write_lines(rows: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
-    """Write a string column as text files from which ``read_lines`` gets the same lines back.
+def write_lines(rows: DataFrame, column: str, path: str) -> None:
+    """Add a string column to a folder of text files; ``read_lines`` gets the same lines back.
 
     Readers skip a byte order mark at the start of a file, so a first line that begins with one
     is given a second.
@@ -34,7 +35,7 @@ def write_lines(rows: DataFrame, column: str, path: str, mode: str = "errorifexi
     line = F.col(column)
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_BITS) == 0
     guard = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    rows.select(F.concat(guard, line)).write.mode(mode).text(path)
+    appender(rows.select(F.concat(guard, line))).text(path)
 
 
 def is_well_formed(line: Column) -> Column:
