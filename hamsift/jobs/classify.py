@@ -77,9 +77,8 @@ def classify_and_compare(
     corpus = Corpus.from_messages(messages, min_count=min_count)
     fit = fit_logistic(corpus.training, corpus.vocabulary.size)
 
-    new, old = _test_side_by_side(
-        messages.where(~F.col("is_training")), fit.by_word(corpus.vocabulary, TRAINED_MODEL), supplied
-    )
+    trained = fit.by_word(corpus.vocabulary, TRAINED_MODEL)
+    new, old = _test_both(messages.where(~F.col("is_training")), trained, supplied)
     sizes = (fit.n_train, sum(new[cell] for cell in CELLS), corpus.vocabulary.size)
     rows = [(metric, new[metric], old[metric], *sizes) for metric in (*CELLS, *RATES)]
     return local_frame(spark, rows, _COMPARISON)
@@ -104,7 +103,9 @@ def retrain_from_reports(
     takes over live traffic once it is given an ``active_from``. Returns one row on the outcome.
     """
     held_out = within_last_days(deliveries, holdout_days).alias("held_out")
-    reported = checkpoint(reported_messages(deliveries, reports).select("sms_text", "target", held_out))
+    reported = checkpoint(
+        reported_messages(deliveries, reports).select("sms_text", "target", held_out)
+    )
     training = (
         labeled.select("sms_text", encode_label(F.col("label")).alias("target"))
         .unionByName(reported.where(~F.col("held_out")).drop("held_out"))
@@ -114,7 +115,7 @@ def retrain_from_reports(
     fit = fit_logistic(corpus.training, corpus.vocabulary.size, FitSettings.ridge(penalty))
     candidate = fit.by_word(corpus.vocabulary, new_name)
 
-    new, old = _test_side_by_side(reported.where("held_out"), candidate, models.only(incumbent))
+    new, old = _test_both(reported.where("held_out"), candidate, models.only(incumbent))
     new_errors, old_errors = new.n01 + new.n10, old.n01 + old.n10
     published = new_errors < old_errors
     if published:
@@ -125,10 +126,11 @@ def retrain_from_reports(
     return local_frame(labeled.sparkSession, [outcome], _RETRAINING)
 
 
-def _test_side_by_side(messages: DataFrame, new: LinearModels, old: LinearModels) -> tuple[Row, Row]:
+def _test_both(messages: DataFrame, new: LinearModels, old: LinearModels) -> tuple[Row, Row]:
     """The cells and rates of two single models, from one pass over the messages."""
     scorer = Scorer(new.renamed("new").union(old.renamed("old")))
     if scorer.names != ["new", "old"]:
         raise InputError(f"Expected one model to compare with, but got {len(scorer.names) - 1}.")
-    new_summary, old_summary = sorted(summarize_models(scorer.score(messages), scorer.names).collect())
+    summaries = summarize_models(scorer.score(messages), scorer.names)
+    new_summary, old_summary = sorted(summaries.collect())
     return new_summary, old_summary

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hamsift.operators.lookup import lookup_join
 from hamsift.operators.reports import combine_resolutions, reported_messages
 from hamsift.operators.word_counts import MIN_COUNT, occurrences, with_tokens
-from hamsift.runtime import cached, checkpoint
+from hamsift.runtime import checkpoint
 from hamsift.sources.dump import parse_dump_lines
 from hamsift.sources.labeled_text import (
     line_verdict,
@@ -53,18 +53,23 @@ class WordCountTable:
 
         Counts and file names are published together, so a stop can neither lose nor double a file.
         """
-        merged = self._store.read(self._FILES).withColumn("is_merged", F.lit(True))
-        new = lookup_join(lines, merged, "file_name", "left").where(F.col("is_merged").isNull())
+        merged = self._store.read(self._FILES)
+        offered = lines.select("file_name").distinct()
+        new_files = checkpoint(offered.join(merged, "file_name", "left_anti"))
+        if new_files.isEmpty():
+            return
+        messages = parse_labeled_lines(lookup_join(lines, new_files, "file_name"))
         counts = (
-            occurrences(with_tokens(parse_labeled_lines(new)), "file_name")
+            occurrences(with_tokens(messages), "file_name")
             .groupBy("word")
             .agg(F.count("*").alias("freq"), F.count_distinct("file_name").alias("n_files"))
         )
-        self._store.merge({self._COUNTS: counts, self._FILES: new.select("file_name").distinct()})
+        self._store.merge({self._COUNTS: counts, self._FILES: new_files})
 
     def read(self, min_count: int = MIN_COUNT) -> DataFrame:
         """``word``, ``freq``, ``n_files`` and whether the word is ``in_vocabulary``."""
-        return self._store.read(self._COUNTS).withColumn("in_vocabulary", F.col("freq") >= min_count)
+        counts = self._store.read(self._COUNTS)
+        return counts.withColumn("in_vocabulary", F.col("freq") >= min_count)
 
 
 class LabelTable:
@@ -91,7 +96,8 @@ class LabelTable:
         and count then if their message has arrived in the meantime.
         """
         counted = self._store.read(self._COUNTED)
-        new = checkpoint(reports.dropDuplicates(["report_id"]).join(counted, "report_id", "left_anti"))
+        offered = reports.dropDuplicates(["report_id"])
+        new = checkpoint(offered.join(counted, "report_id", "left_anti"))
         labels = checkpoint(reported_messages(deliveries.select("msg_id", "sms_text"), new))
 
         known = labels.select("msg_id", F.lit(True).alias("is_known"))

@@ -46,4 +46,4 @@ def calibrate(scored: DataFrame, names: list[str], penalty: float = 0.05) -> Dat
             )
         )
     )
-    return scalings.join(losses, "model_name", "left").select("model_name", "slope", "shift", *versions)
+    return scalings.select("model_name", "slope", "shift").join(losses, "model_name", "left")

@@ -6,7 +6,7 @@ the share of spam let through and the true positive rate the share of ham kept.
 """
 
 import zlib
-from itertools import combinations, product
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,7 @@ from hamsift.functions.logistic import prediction, probability
 from hamsift.operators.scoring import MAX_MODELS, Scorer
 from hamsift.runtime import collect_bounded, local_frame
 
-CELLS = {f"n{actual}{predicted}": (actual, predicted) for actual, predicted in product((HAM, SPAM), repeat=2)}
+CELLS = {"n00": (HAM, HAM), "n01": (HAM, SPAM), "n10": (SPAM, HAM), "n11": (SPAM, SPAM)}
 RATES = ("false_positive_rate", "true_positive_rate")
 
 _INTERVALS = (
@@ -60,7 +60,10 @@ def with_rates(cells: DataFrame) -> DataFrame:
 
 def rates_by_positive_class(summaries: DataFrame) -> DataFrame:
     """Both rates of each model's summary, once for each choice of ``positive_class``."""
-    views = [F.struct(F.lit(chosen).alias("positive_class"), *rates(chosen)) for chosen in (HAM, SPAM)]
+    views = [
+        F.struct(F.lit(positive_class).alias("positive_class"), *rates(positive_class))
+        for positive_class in (HAM, SPAM)
+    ]
     return summaries.select("model_name", F.inline(F.array(*views)))
 
 
@@ -85,14 +88,18 @@ def summarize_models(scored: DataFrame, names: list[str]) -> DataFrame:
 def confusion_cells(summaries: DataFrame) -> DataFrame:
     """The four cells of each model's summary as rows of ``actual``, ``predicted`` and ``n``."""
     cells = [
-        F.struct(F.lit(actual).alias("actual"), F.lit(predicted).alias("predicted"), F.col(name).alias("n"))
+        F.struct(
+            F.lit(actual).alias("actual"),
+            F.lit(predicted).alias("predicted"),
+            F.col(name).alias("n"),
+        )
         for name, (actual, predicted) in CELLS.items()
     ]
     return summaries.select("model_name", F.inline(F.array(*cells)))
 
 
 def rates_by_segment(scored: DataFrame, names: list[str], segment: str) -> DataFrame:
-    """Class sizes, rates and accuracy per model and ``segment`` value, and under '(all)' overall."""
+    """Class sizes, rates and accuracy per model and ``segment`` value, and for '(all)'."""
     value = F.coalesce(segment, F.lit("(none)")).alias(segment)
     per_segment = scored.groupBy("model_name", value).agg(*cell_counts())
     cells = (
@@ -119,6 +126,7 @@ def compare_models(messages: DataFrame, scorer: Scorer) -> DataFrame:
     """
     right = F.transform("margins", lambda margin: prediction(margin) == F.col("target"))
     patterns = scorer.score_side_by_side(messages).groupBy(right.alias("right")).count()
+    no_pattern = local_frame(messages.sparkSession, [(None, 0)], "right array<boolean>, count long")
 
     model_pairs = constant(
         [
@@ -134,11 +142,14 @@ def compare_models(messages: DataFrame, scorer: Scorer) -> DataFrame:
         "only_b_right": ~a_right & b_right,
         "both_wrong": ~a_right & ~b_right,
     }
+    totals = [F.sum(F.when(hit, F.col("count")).otherwise(0)) for hit in outcomes.values()]
     only_a, only_b = F.col("only_a_right"), F.col("only_b_right")
     return (
-        patterns.select("*", F.inline(model_pairs))
+        patterns.union(no_pattern)
+        .select("*", F.inline(model_pairs))
         .groupBy("model_a", "model_b")
-        .agg(*(F.sum(F.col("count") * hit.cast("int")).alias(name) for name, hit in outcomes.items()))
+        .agg(*totals)
+        .toDF("model_a", "model_b", *outcomes)
         .withColumn("mcnemar", F.try_divide((only_a - only_b) ** 2, only_a + only_b))
     )
 

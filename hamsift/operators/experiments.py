@@ -80,10 +80,9 @@ def trace_learning_curve(
 
     Each training set holds the smaller ones, and the vocabulary and test rows stay the same.
     """
-    smallest_set = F.coalesce(*(F.when(is_training(F.col(key), p / 100), p) for p in sorted(percents)))
-    corpus = Corpus.from_messages(
-        messages.withColumn("percent", smallest_set), "percent", min_count=min_count
-    )
+    sets = [F.when(is_training(F.col(key), percent / 100), percent) for percent in sorted(percents)]
+    with_smallest_set = messages.withColumn("percent", F.coalesce(*sets))
+    corpus = Corpus.from_messages(with_smallest_set, "percent", min_count=min_count)
 
     def fit_share(percent: int) -> tuple[int, int, float, float | None]:
         training = corpus.training.where(F.col("percent") <= percent)

@@ -110,7 +110,7 @@ def associate_words_with_classes(messages: DataFrame, min_count: int = MIN_COUNT
 
 
 def compare_raw_and_cleaned(messages: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """For each frequent word, its count in cleaned and in raw text, and in how many rows they differ."""
+    """Per frequent word, its count in cleaned and raw text, and in how many rows they differ."""
     texts = messages.select("sms_text", F.col("sms_text").alias("raw_text"))
     with tokenized_once(texts) as tokenized:
         vocabulary = Vocabulary.from_corpus(tokenized, min_count)
@@ -122,7 +122,7 @@ def compare_raw_and_cleaned(messages: DataFrame, min_count: int = MIN_COUNT) ->
         side_by_side = F.map_zip_with(
             F.map_from_entries(entries(F.col("cleaned"))),
             F.map_from_entries(entries(F.col("raw"))),
-            lambda _, cleaned, raw: F.struct(_count(cleaned).alias("cleaned"), _count(raw).alias("raw")),
+            _both_counts,
         )
         per_term = checkpoint(
             vectors.select(F.explode(side_by_side).alias("term_index", "tf"))
@@ -137,5 +137,8 @@ def compare_raw_and_cleaned(messages: DataFrame, min_count: int = MIN_COUNT) ->
     return named.select("word", "cleaned_freq", "raw_freq", "n_differing")
 
 
-def _count(tf: Column) -> Column:
-    return F.coalesce(tf.cast("bigint"), F.lit(0))
+def _both_counts(_: Column, cleaned: Column, raw: Column) -> Column:
+    return F.struct(
+        F.zeroifnull(cleaned.cast("bigint")).alias("cleaned"),
+        F.zeroifnull(raw.cast("bigint")).alias("raw"),
+    )

@@ -23,22 +23,20 @@ def with_running_totals(
         rows.repartitionByRange(*group_by, order_by).withColumn(_RANGE, F.spark_partition_id())
     )
 
-    ranges = Window.partitionBy(*group_by or [F.lit(0)]).orderBy(_RANGE)
-    whole_group = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = (
-        ranged.groupBy(*group_by, _RANGE)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            *group_by,
-            _RANGE,
-            *((F.sum(name).over(ranges) - F.col(name)).alias(f"running_{name}") for name in amounts),
-            *(F.sum(name).over(whole_group).alias(f"total_{name}") for name in amounts),
-        )
+    # One row per range and group, so these windows are bounded by the number of partitions.
+    range_sums = ranged.groupBy(*group_by, _RANGE).agg(*(F.sum(n).alias(n) for n in amounts))
+    group = Window.partitionBy(*group_by)
+    earlier = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = range_sums.select(
+        *group_by,
+        _RANGE,
+        *(F.sum(name).over(earlier).alias(f"running_{name}") for name in amounts),
+        *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
     )
 
     within_range = Window.partitionBy(*group_by, _RANGE).orderBy(order_by)
     running = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(within_range)
+        f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(name).over(within_range)
         for name in amounts
     }
     return ranged.join(starts, [*group_by, _RANGE]).withColumns(running).drop(_RANGE)

@@ -34,8 +34,8 @@ class Scorer:
             raise InputError("There is no model to score with; check the model's name.")
         self.names = [model.model_name for model in self.models]
 
-        weights = models.weights.where(F.col("model_name").isin(self.names) & (F.col("weight") != 0))
-        self._weights = weights.select("model_name", "word", "weight")
+        matters = F.col("model_name").isin(self.names) & (F.col("weight") != 0)
+        self._weights = models.weights.where(matters).select("model_name", "word", "weight")
         self._inline = collect_if_small(self._weights, max_inline_weights // len(self.names))
 
     def score(self, messages: DataFrame, tokens: Column | None = None) -> DataFrame:
@@ -95,12 +95,12 @@ class Scorer:
 
     def _look_up_by_join(self, messages: DataFrame, tokens: Column) -> DataFrame:
         per_model = [F.max(F.when(F.col("model_name") == n, F.col("weight"))) for n in self.names]
-        by_word = checkpoint(self._weights.groupBy("word").agg(F.array(*per_model).alias("weights")))
+        by_word = self._weights.groupBy("word").agg(F.array(*per_model).alias("weights"))
 
         def times_tf(match: Column) -> Column:
             return F.transform(match["weights"], lambda weight: weight * match["tf"])
 
-        matched = with_matched_words(messages, tokens, by_word, _FOUND)
+        matched = with_matched_words(messages, tokens, checkpoint(by_word), _FOUND)
         return matched.withColumn(_FOUND, F.transform(_FOUND, times_tf))
 
 
@@ -120,8 +120,12 @@ def score_vectors(documents: DataFrame, models: LinearModels) -> DataFrame:
     if n_weights > MAX_VECTOR_WEIGHTS:
         raise TooLargeError(f"{n_weights:,} positional weights; score fewer models at a time.")
     described = [
-        {"name": m.model_name, "intercept": m.intercept, "weights": [w or 0.0 for w in m.vector_weights]}
-        for m in collect_bounded(positional, MAX_MODELS, "models")
+        {
+            "name": model.model_name,
+            "intercept": model.intercept,
+            "weights": [weight or 0.0 for weight in model.vector_weights],
+        }
+        for model in collect_bounded(positional, MAX_MODELS, "models")
     ]
     all_models = constant(
         described, "array<struct<name: string, intercept: double, weights: array<double>>>"

@@ -68,9 +68,10 @@ def estimate_dominant_words(deliveries: DataFrame, min_share: float = 0.0015) ->
         .groupBy(F.pmod(F.hash("word"), F.lit(_WORD_SHARDS)))
         .agg(top.alias("top"), F.count("*").alias("n_tokens"))
     )
+    candidates = F.flatten(F.collect_list("top"))
     return (
-        shards.agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("n_tokens").alias("n_tokens"))
-        .select(F.inline("top").alias("word", "approx_freq"), "n_tokens")
+        shards.agg(candidates.alias("candidates"), F.sum("n_tokens").alias("n_tokens"))
+        .select(F.inline("candidates").alias("word", "approx_freq"), "n_tokens")
         .where(F.col("approx_freq") >= min_share * F.col("n_tokens"))
     )
 
@@ -80,10 +81,11 @@ def estimate_margin_percentiles(
 ) -> DataFrame:
     """Per day and ``pct``, a margin that occurs and whose rank is close to that percentile."""
     margins = F.percentile_approx("margin", [pct / 100 for pct in percentiles], _RANK_ACCURACY)
+    labeled_margins = F.arrays_zip(F.lit(list(percentiles)), "margins")
     return (
         distinct_messages(scored_deliveries)
         .groupBy(received_day())
         .agg(F.count("*").alias("n_messages"), margins.alias("margins"))
-        .select("*", F.inline(F.arrays_zip(F.lit(list(percentiles)), "margins")).alias("pct", "margin"))
+        .select("*", F.inline(labeled_margins).alias("pct", "margin"))
         .select("received_day", "pct", "n_messages", "margin")
     )

@@ -38,13 +38,13 @@ def within_last_days(deliveries: DataFrame, n_days: int) -> Column:
 
 
 def with_verdict(messages: DataFrame, scorer: Scorer) -> DataFrame:
-    """Judge each row by the model in force on arrival: 'spam', 'ham' or, if none, 'unscored'."""
+    """Add the day and the verdict of the model then in force: 'spam', 'ham' or 'unscored'."""
     verdict = F.when(is_spam(), "spam").when(~is_spam(), "ham").otherwise("unscored")
     scored = scorer.score_as_of(messages, F.col("received_at"))
     return scored.select("*", received_day(), verdict.alias("verdict"))
 
 
-def judge_days(deliveries: DataFrame, labels: DataFrame, scorer: Scorer) -> DataFrame:
+def rate_days(deliveries: DataFrame, labels: DataFrame, scorer: Scorer) -> DataFrame:
     """Cells and rates of the live filter per day and model, against ``labels`` by ``msg_id``."""
     verdicts = with_verdict(deliveries, scorer).where(F.col("model_name").isNotNull())
     cells = (
@@ -120,7 +120,7 @@ def measure_coverage(deliveries: DataFrame, vocabulary: Vocabulary) -> DataFrame
 
 
 def _count_terms_by_day(deliveries: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Occurrences per day and term. Each message's own counts ride on its first term, or on null."""
+    """Occurrences per day and term. A message itself counts under its first term, or null."""
     messages = with_tokens(distinct_messages(deliveries))
     if vocabulary.size:
         messages = vocabulary.vectorize(messages, F.col("tokens"))
@@ -129,8 +129,8 @@ def _count_terms_by_day(deliveries: DataFrame, vocabulary: Vocabulary) -> DataFr
         known = F.array().cast("array<struct<term_index: int, tf: double>>")
     once = F.coalesce("position", F.lit(0)) == 0
     return (
-        messages.select(received_day(), F.array_size("tokens").alias("n_tokens"), known.alias("known"))
-        .select("received_day", "n_tokens", F.posexplode_outer("known").alias("position", "entry"))
+        messages.withColumns({"n_tokens": F.array_size("tokens"), "known": known})
+        .select(received_day(), "n_tokens", F.posexplode_outer("known").alias("position", "entry"))
         .groupBy("received_day", "entry.term_index")
         .agg(
             F.sum("entry.tf").alias("tf"),

@@ -70,7 +70,9 @@ class Corpus:
     examples: DataFrame
 
     @classmethod
-    def from_messages(cls, messages: DataFrame, *strata: str, min_count: int = MIN_COUNT) -> "Corpus":
+    def from_messages(
+        cls, messages: DataFrame, *strata: str, min_count: int = MIN_COUNT
+    ) -> "Corpus":
         """Vectorize rows of ``sms_text``, ``target`` and ``is_training`` over their frequent words.
 
         The vocabulary is counted over all rows, test rows included; it uses no label. ``strata``

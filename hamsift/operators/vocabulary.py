@@ -43,7 +43,8 @@ class Vocabulary:
         max_broadcast_words: int = MAX_BROADCAST_WORDS,
     ) -> "Vocabulary":
         """The words that occur at least ``min_count`` times in the ``tokens`` column."""
-        return cls._number(checkpoint(count_frequent_words(tokenized, min_count)), max_broadcast_words)
+        frequent = checkpoint(count_frequent_words(tokenized, min_count))
+        return cls._number(frequent, max_broadcast_words)
 
     @classmethod
     def from_words(
@@ -70,8 +71,8 @@ class Vocabulary:
         )
         return cls(terms, len(rows), [row.word for row in rows])
 
-    def save(self, path: str, mode: str = "errorifexists") -> None:
-        self.terms.write.mode(mode).parquet(path)
+    def save(self, path: str) -> None:
+        self.terms.write.parquet(path)
 
     def require_words(self) -> None:
         if not self.size:

@@ -42,7 +42,7 @@ FROM {sql.with_counts("labeled_sms", sql.tokens("sms_text"), sql.listed_words("c
 def from_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unpack the stored documents into records, and list their vectors' non-zero numbers."""
     folder = new_work_folder(spark, "unpack")
-    documents = read_table(spark, sf_dir, "stored_docs")
+    documents = read_texts(spark, sf_dir, "stored_docs")
     records = collections.unpack_documents(documents, f"{folder}/records", f"{folder}/quarantine")
     return nonzero_terms(records)
 
@@ -97,7 +97,8 @@ def append_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the labelled messages to the stored collection under fresh keys, and read it back."""
     collection = inputs.stage_collection(spark, sf_dir, new_work_folder(spark, "append"))
     collection.append(to_documents(spark, sf_dir).drop("sms_id"))
-    return _with_stored_key(spark, sf_dir, collection.read(spark)).select("old_id", *DOCUMENT_FIELDS)
+    documents = _with_stored_key(spark, sf_dir, collection.read(spark))
+    return documents.select("old_id", *DOCUMENT_FIELDS)
 
 
 APPEND_DOCUMENTS_SQL = f"""
@@ -128,7 +129,7 @@ FROM {sql.UPSERTED_DOCS}"""
 
 def refresh_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the stored collection's cleaned texts and vectors under the same keys."""
-    stored = read_table(spark, sf_dir, "stored_docs")
+    stored = read_texts(spark, sf_dir, "stored_docs")
     collection = KeyedCollection.create(stored, new_work_folder(spark, "refresh"))
     collections.refresh_collection(collection, inputs.word_list(spark, sf_dir, inputs.CORE_LIST))
     rebuilt = F.col("original_text").isNotNull().alias("rebuilt")
@@ -173,7 +174,8 @@ def score_stored_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 SCORE_STORED_VECTORS_SQL = f"""
 SELECT _id, model_name,
        CASE WHEN numbers IS NULL THEN 'bad_vector'
-            WHEN len(numbers) <> len(vector_weights) THEN 'wrong_length' ELSE 'scored' END AS status,
+            WHEN len(numbers) <> len(vector_weights) THEN 'wrong_length'
+            ELSE 'scored' END AS status,
        CASE WHEN status = 'scored' THEN intercept + list_sum(list_transform(
            numbers, lambda x, i: x * coalesce(vector_weights[i], 0))) END AS margin,
        (margin > 0)::INT AS prediction

@@ -53,7 +53,7 @@ FREQUENT_WORDS_SQL = f"SELECT word, freq FROM {sql.FREQUENT_WORDS}"
 
 
 def vocabulary_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The vector position of each word in each caller's list. Empty lists are logged as rejected."""
+    """The position of each word in each caller's list. Empty lists are logged as rejected."""
     word_lists = read_table(spark, sf_dir, "word_lists")
     for rejected in empty_word_lists(word_lists).toLocalIterator():
         logger.warning("Word list %r is rejected because it has no words.", rejected.list_name)

@@ -78,7 +78,7 @@ def with_margins(rows: str, key: str) -> str:
 
 
 def _unquote(field: str) -> str:
-    return f"""CASE WHEN {field} LIKE '"%"' THEN replace({field}[2:-2], '""', '"') ELSE {field} END"""
+    return f"""if({field} LIKE '"%"', replace({field}[2:-2], '""', '"'), {field})"""
 
 
 TARGET = "(CASE WHEN label = 'ham' THEN 0 ELSE 1 END)"
@@ -102,7 +102,8 @@ SPLIT_LINES = """(
                chr(10)) AS fields
     FROM corpus_lines)"""
 KEPT_LINES = f"""(
-    SELECT file_name, raw_line, {_unquote("fields[1]")} AS label, {_unquote("fields[2]")} AS sms_text
+    SELECT file_name, raw_line,
+           {_unquote("fields[1]")} AS label, {_unquote("fields[2]")} AS sms_text
     FROM {SPLIT_LINES} WHERE quotes_closed AND len(fields) = 2)"""
 LINE_WORDS = f"(SELECT *, unnest({tokens('sms_text')}) AS word FROM {KEPT_LINES})"
 

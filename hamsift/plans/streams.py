@@ -66,7 +66,8 @@ FROM {sql.MESSAGE_WORDS} GROUP BY word HAVING count(*) >= 136"""
 def stream_filter_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver each message once to the inbox or the spam folder, and read both back."""
     feed, store = _feed(spark, sf_dir, "incoming_sms"), _new_store(spark, "folders")
-    replay(traffic.deliver_messages(feed.stream, inputs.standard_scorer(spark, sf_dir), store), feed)
+    scorer = inputs.standard_scorer(spark, sf_dir)
+    replay(traffic.deliver_messages(feed.stream, scorer, store), feed)
     return traffic.read_delivered(store).select("msg_id", "sender", "margin", "folder")
 
 
@@ -78,7 +79,8 @@ FROM {sql.STANDARD_MESSAGES}"""
 def stream_hourly_spam_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Traffic and spam share per hour of sending."""
     feed, store = _feed(spark, sf_dir, "incoming_sms"), _new_store(spark, "hours")
-    replay(traffic.track_hourly_spam(feed.stream, inputs.standard_scorer(spark, sf_dir), store), feed)
+    scorer = inputs.standard_scorer(spark, sf_dir)
+    replay(traffic.track_hourly_spam(feed.stream, scorer, store), feed)
     return traffic.read_hours(store)
 
 
@@ -95,7 +97,8 @@ GROUP BY 1"""
 def stream_spam_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alert per burst of spam from one sender."""
     feed, store = _feed(spark, sf_dir, "incoming_sms"), _new_store(spark, "bursts")
-    replay(traffic.alert_on_bursts(feed.stream, inputs.standard_scorer(spark, sf_dir), store), feed)
+    scorer = inputs.standard_scorer(spark, sf_dir)
+    replay(traffic.alert_on_bursts(feed.stream, scorer, store), feed)
     return store.read(traffic.ALERTS)
 
 

@@ -83,7 +83,7 @@ QUALIFY row_number() OVER (message ORDER BY reported_at DESC, report_id DESC) =
 
 def daily_error_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live filter's cells and rates per day and model, judged by recipients' reports."""
-    return traffic.judge_days(
+    return traffic.rate_days(
         read_texts(spark, sf_dir, "incoming_sms"),
         resolve_reports(read_table(spark, sf_dir, "label_reports")),
         inputs.all_models_scorer(spark, sf_dir),

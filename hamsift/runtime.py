@@ -73,7 +73,9 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of local rows, passed through Arrow so that reading it needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -80,11 +80,11 @@ class Store:
 
     def merge(self, loads: Mapping[Table, DataFrame], batch_id: int | None = None) -> None:
         """Merge one load into each table. A load must hold at most one row per key."""
-        written = self._write_all(loads)
-        self._publish(
-            {table: self._compact(table, [*self._listed(table), written[table]]) for table in loads},
-            batch_id,
-        )
+        changes = {
+            table: self._compact(table, [*self._listed(table), folder])
+            for table, folder in self._write_all(loads).items()
+        }
+        self._publish(changes, batch_id)
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace all rows of each table."""

@@ -64,20 +64,20 @@ def track_confusion(
         F.col("reported_at").alias("time"),
         encode_label(F.col("label")).alias("class"),
     )
-    events = first_deliveries(arrivals.unionByName(verdicts, allowMissingColumns=True), "is_report", "id")
+    events = arrivals.unionByName(verdicts, allowMissingColumns=True)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         classified = F.coalesce("class", prediction(F.col("margin"))).alias("class")
         new = checkpoint(scorer.score(batch).select("is_report", "msg_id", "time", classified))
         old = store.read(_EVENTS).where(near(new, "time", "time", max_delay))
-        both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-        store.merge({_EVENTS: new, CELLS: _count_new_matches(both, max_delay)}, batch_id)
+        store.merge({_EVENTS: new, CELLS: _count_new_matches(old, new, max_delay)}, batch_id)
 
-    return StreamJob.into_store(events, store, match)
+    return StreamJob.into_store(first_deliveries(events, "is_report", "id"), store, match)
 
 
-def _count_new_matches(events: DataFrame, max_delay: timedelta) -> DataFrame:
+def _count_new_matches(old: DataFrame, new: DataFrame, max_delay: timedelta) -> DataFrame:
     """A match is counted in the batch that brings the later of its two sides."""
+    events = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
     messages = events.where(~F.col("is_report")).select(
         "msg_id",
         F.col("time").alias("received_at"),
@@ -112,8 +112,11 @@ def learn_from_reports(
         texts = deliveries.select("msg_id", "sms_text").join(batch, "msg_id", "left_semi")
         examples = texts.dropDuplicates(["msg_id"]).join(batch, "msg_id")
         results, learned = online.score_then_learn(store.read(_MODEL), examples)
-        stamp = {"batch_id": F.lit(batch_id)}
-        store.merge({BATCH_RESULTS: results.withColumns(stamp), _MODEL: learned.withColumns(stamp)}, batch_id)
+        loads = {
+            BATCH_RESULTS: results.withColumn("batch_id", F.lit(batch_id)),
+            _MODEL: learned.withColumn("batch_id", F.lit(batch_id)),
+        }
+        store.merge(loads, batch_id)
 
     return StreamJob.into_store(first_deliveries(labels, "msg_id", "target"), store, learn)
 

@@ -1,6 +1,7 @@
 """What all streaming jobs share: file sources, de-duplication and exactly-once batch handling."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,13 +14,8 @@ from hamsift.sources.store import Store
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State on disk instead of the heap, for sessions that have not chosen otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -58,15 +54,8 @@ class StreamJob:
         writer = self.rows.writeStream.foreachBatch(self.handle_batch).outputMode(self.output_mode)
         if trigger:
             writer = writer.trigger(**trigger)
-        conf = self.rows.sparkSession.conf
-        unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, _STATE_DEFAULTS[name])
+        with _state_defaults(self.rows.sparkSession):
             return writer.start(checkpointLocation=self.progress_path)
-        finally:
-            for name in unset:
-                conf.unset(name)
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -102,5 +91,29 @@ def first_deliveries(stream: DataFrame, *keys: str) -> DataFrame:
     return stream.mapInArrow(drop_nearby_repeats, stream.schema).dropDuplicates(list(keys))
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the queries started inside the block, where the session has chosen none.
+
+    State is kept on disk instead of the heap, in one partition per core. The number of
+    partitions is fixed for good by the first run, so a cluster gets room to grow.
+    """
+    context = spark.sparkContext
+    min_partitions = 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        "spark.sql.shuffle.partitions": max(context.defaultParallelism, min_partitions),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _read_through(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()

@@ -37,7 +37,8 @@ def deliver_messages(deliveries: DataFrame, scorer: Scorer, store: Store) -> Str
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         scored = checkpoint(scorer.score(batch))
-        store.merge({INBOX: scored.where(~is_spam()), SPAM_FOLDER: scored.where(is_spam())}, batch_id)
+        folders = {INBOX: scored.where(~is_spam()), SPAM_FOLDER: scored.where(is_spam())}
+        store.merge(folders, batch_id)
 
     return StreamJob.into_store(first_deliveries(deliveries, "msg_id"), store, deliver)
 
@@ -48,7 +49,9 @@ def read_delivered(store: Store) -> DataFrame:
     return inbox.union(spam)
 
 
-def track_frequent_words(deliveries: DataFrame, store: Store, min_count: int = MIN_COUNT) -> StreamJob:
+def track_frequent_words(
+    deliveries: DataFrame, store: Store, min_count: int = MIN_COUNT
+) -> StreamJob:
     """Keep ``WORD_LIST`` at the words that have reached ``min_count`` occurrences.
 
     The counts of all words live in Spark's state; only listed words that changed are written.

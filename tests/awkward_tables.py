@@ -59,7 +59,8 @@ ODD_LINES = [
     "ham\t" + "free " * 140,
 ]
 
-ODD_VECTORS = [None, "", "NA", "1", "[1.0, 0.0]", "1.0,0.0", "1.0, ", "1.0, 0.0\n", "-0.0, 1.0E0, -2E-1"]
+BROKEN_VECTORS = [None, "", "NA", "[1.0, 0.0]", "1.0,0.0", "1.0, ", "1.0, 0.0\n"]
+ODD_VECTORS = [*BROKEN_VECTORS, "1", "-0.0, 1.0E0, -2E-1"]
 
 BAD_DUMP_LINES = [
     "",
@@ -151,7 +152,8 @@ def _message(chance: random.Random) -> tuple[str, str]:
 def _labeled_messages(chance: random.Random) -> list[dict]:
     messages = [_message(chance) for _ in range(450)] + [("ham", "?!")] * 140
     messages += [(chance.choice(["ham", *ODD_LABELS]), text) for text in [None, *ODD_TEXTS] * 2]
-    rows = [(nth - 5, chance.choice(["a", "A", "", None]), *row) for nth, row in enumerate(messages)]
+    feeds = ["a", "A", "", None]
+    rows = [(nth - 5, chance.choice(feeds), *row) for nth, row in enumerate(messages)]
     return _rows("sms_id feed label sms_text", *rows, (2**62, "spam_only", "spam", "win"))
 
 
@@ -165,7 +167,7 @@ def _lines(chance: random.Random) -> list[dict]:
 def _deliveries(chance: random.Random) -> list[dict]:
     messages = []
     for text in [None, *ODD_TEXTS, *(_message(chance)[1] for _ in range(400))]:
-        received = START + timedelta(days=chance.choice([0, 2, 3, 9]), minutes=chance.randrange(300))
+        received = START + timedelta(chance.choice([0, 2, 3, 9]), minutes=chance.randrange(300))
         delay = chance.choice([timedelta(0), timedelta(hours=1), timedelta(hours=1) + MICROSECOND])
         sent = chance.choice([received - delay] * 8 + [received + delay, None])
         messages.append((chance.choice(["bulk", "bulk", "Bulk", "", None]), sent, received, text))

@@ -26,7 +26,8 @@ def tables(request):
 
 def many_rare_words(spark, n_messages):
     """Each message has one word of its own; a third, 1 in 100 and 1 in 900 have a shared one."""
-    shared = (F.when(F.col("id") % n == 0, word) for word, n in [("hot", 3), ("ok", 100), ("no", 900)])
+    periods = {"hot": 3, "ok": 100, "no": 900}
+    shared = (F.when(F.col("id") % period == 0, word) for word, period in periods.items())
     own = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
     return spark.range(n_messages).select(
         F.col("id").alias("msg_id"),
@@ -52,7 +53,8 @@ def test_distinct_words_per_day_week_and_so_far(spark, tables):
 
 
 def test_dominant_words(spark, tables):
-    counts = Counter(word for (word,) in run_sql(tables, f"SELECT word FROM {sql.MESSAGE_WORDS}")[1])
+    _, exact = run_sql(tables, f"SELECT word, count(*) FROM {sql.MESSAGE_WORDS} GROUP BY word")
+    counts = Counter(dict(exact))
     total = counts.total()
 
     rows = traffic.approx_frequent_words(spark, tables).collect()
@@ -68,15 +70,24 @@ def test_sketches_hold_their_bounds_when_words_outnumber_their_slots(spark):
     deliveries = many_rare_words(spark, 540_000)
 
     dominant = sketches.estimate_dominant_words(deliveries).collect()
-    day = sketches.sketch_daily_words(deliveries).select("*", F.hll_sketch_estimate("sketch")).first()
+    daily = sketches.sketch_daily_words(deliveries)
+    day = daily.withColumn("n_words", F.hll_sketch_estimate("sketch")).first()
 
     assert {row.word: row.approx_freq for row in dominant} == pytest.approx(
         {"hot": 180_000, "ok": 5_400}, abs=0.0005 * day.n_tokens
     )
-    assert day[-1] == pytest.approx(540_003, rel=0.05)
+    assert day.n_words == pytest.approx(540_003, rel=0.05)
     assert len(day.sketch) < 40_000
 
 
+def test_sketches_count_the_empty_word(spark):
+    deliveries = many_rare_words(spark, 3).withColumn("sms_text", F.lit("?"))
+    days = sketches.estimate_distinct_words(sketches.sketch_daily_words(deliveries))
+
+    assert_same_rows(sketches.estimate_dominant_words(deliveries), [("", 3, 3)])
+    assert_same_rows(days.drop("received_day"), [(3, 1, 1, 1)])
+
+
 def test_margin_percentiles(spark, tables):
     margins = defaultdict(list)
     query = f"SELECT received_day, margin FROM {sql.STANDARD_MESSAGES} ORDER BY margin"
@@ -139,7 +150,9 @@ def test_absent_classes_and_unused_models_give_zeros_and_nulls(spark):
     names = ["unused", "used"]
     summaries = evaluation.summarize_models(scored, names)
 
-    assert_same_rows(summaries, [("unused", 0, 0, 0, 0, None, None), ("used", 0, 0, 1, 1, 0.5, None)])
+    assert_same_rows(
+        summaries, [("unused", 0, 0, 0, 0, None, None), ("used", 0, 0, 1, 1, 0.5, None)]
+    )
     assert_same_rows(
         ranking.rate_rankings(scored, names),
         [("unused", None, None, None), ("used", None, 1.0, 500.0)],

@@ -17,6 +17,7 @@ from hamsift.sources.collection import Collection
 from hamsift.sources.files import Files
 from hamsift.sources.keyed_collection import KeyedCollection
 from hamsift.sources.labeled_text import read_labeled_tsv, read_lines
+from hamsift.sources.models import LinearModels
 from hamsift.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import BAD_DUMP_LINES
 from tests.helpers import assert_same_rows, linear_model, run_sql
@@ -198,7 +199,7 @@ def test_unpacking_accounts_for_every_document(spark, folder, documents):
     assert bad.drop("problem").exceptAll(documents).isEmpty()
 
 
-def test_word_counts_survive_a_stop_and_overlapping_loads(spark, awkward_tables, folder, monkeypatch):
+def test_word_counts_survive_stops_and_overlaps(spark, awkward_tables, folder, monkeypatch):
     lines = read_table(spark, awkward_tables, "corpus_lines")
     intake.WordCountTable(spark, folder).merge(lines.where("file_name = 'a.tsv'"))
     stop_before_publishing(monkeypatch, lambda: intake.WordCountTable(spark, folder).merge(lines))
@@ -234,7 +235,7 @@ def test_refiling_a_day_replaces_all_of_it_and_nothing_else(spark, folder):
     deliveries = local_frame(spark, rows * 2, SCHEMAS["incoming_sms"])
     idle = linear_model(spark, 0.0, free=1.0)
     since = F.lit("2025-01-01").cast("timestamp_ntz")
-    live = type(idle)(idle.models.withColumn("active_from", since), idle.weights)
+    live = LinearModels(idle.models.withColumn("active_from", since), idle.weights)
 
     filter_days(deliveries, idle, folder)
     filter_days(deliveries, live, folder, date(2025, 3, 2), date(2025, 3, 2))

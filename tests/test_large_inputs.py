@@ -34,7 +34,8 @@ def many_partitions(spark):
 
 def test_running_totals_carry_over_from_range_to_range(spark, many_partitions):
     chance = random.Random(1)
-    groups = {name: chance.choices(range(9), k=n) for name, n in [("big", 900), ("one", 1), ("z", 60)]}
+    sizes = {"big": 900, "one": 1, "small": 60}
+    groups = {name: chance.choices(range(9), k=size) for name, size in sizes.items()}
     rows = [(name, nth, amount) for name in groups for nth, amount in enumerate(groups[name])]
     frame = local_frame(spark, chance.sample(rows, len(rows)), "name string, nth int, amount int")
 
@@ -80,8 +81,8 @@ def test_joined_weights_score_like_inlined_ones(spark, awkward_tables):
     deliveries = read_table(spark, awkward_tables, "incoming_sms")
 
     assert_same_rows(joined.score(deliveries), inlined.score(deliveries))
-    arrival = F.col("received_at")
-    assert_same_rows(joined.score_as_of(deliveries, arrival), inlined.score_as_of(deliveries, arrival))
+    time = F.col("received_at")
+    assert_same_rows(joined.score_as_of(deliveries, time), inlined.score_as_of(deliveries, time))
 
 
 def test_coverage_with_a_distributed_vocabulary(spark, awkward_tables):
@@ -93,7 +94,8 @@ def test_coverage_with_a_distributed_vocabulary(spark, awkward_tables):
 
 def test_the_sweep_is_exact_when_words_reach_the_top_threshold(spark, awkward_tables):
     _, expected = run_sql(awkward_tables, features.VOCABULARY_THRESHOLD_SWEEP_SQL)
-    sweep = sweep_thresholds(read_table(spark, awkward_tables, "labeled_sms"), "sms_id", [2, 17, 136])
+    messages = read_table(spark, awkward_tables, "labeled_sms")
+    sweep = sweep_thresholds(messages, "sms_id", [2, 17, 136])
     assert_same_rows(sweep, [row for row in expected if row[0] in (2, 17, 136)])
 
 

@@ -3,9 +3,8 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from hamsift.functions.cleaning import tokenize
+from hamsift.operators.word_counts import with_tokens
 from hamsift.plans import collections, evaluation, features, text, traffic
 from hamsift.sources.tables import read_table
 from tests.helpers import physical_plan
@@ -50,7 +49,7 @@ def test_row_by_row_queries_need_no_keyed_shuffle_and_no_python(spark, tiny_tabl
 
 @for_each(CLEANING_QUERIES)
 def test_text_is_cleaned_only_once(spark, tiny_tables, query):
-    once = read_table(spark, tiny_tables, "labeled_sms").select(tokenize(F.col("sms_text")).alias("t"))
+    once = with_tokens(read_table(spark, tiny_tables, "labeled_sms"))
     plan = physical_plan(query(spark, tiny_tables))
 
     assert plan.count("[0-9]+") == physical_plan(once).count("[0-9]+")

@@ -67,8 +67,9 @@ def test_training_refuses_what_it_cannot_fit(spark, awkward_tables, folder):
         fit_logistic(only_ham.limit(0), 1)
     with pytest.raises(TooLargeError):
         fit_logistic(only_ham, MAX_FEATURES + 1)
+    messages = inputs.split_messages(spark, awkward_tables)
     with pytest.raises(EmptyVocabularyError):
-        classify.train_classifier(inputs.split_messages(spark, awkward_tables), folder, min_count=10**9)
+        classify.train_classifier(messages, folder, min_count=10**9)
 
 
 def test_the_default_fit_comes_close_to_the_lowest_loss(spark, small_tables, small):
@@ -155,8 +156,9 @@ def test_the_main_job_evaluates_both_models_on_the_same_lines(spark, small_table
 
 def test_the_main_job_names_a_missing_model(spark, awkward_tables, folder):
     missing = LinearModels.from_tables(spark, awkward_tables).only("missing")
+    corpus = inputs.stage_corpus(spark, awkward_tables, folder)
     with pytest.raises(InputError, match="model"):
-        classify.classify_and_compare(spark, inputs.stage_corpus(spark, awkward_tables, folder), missing)
+        classify.classify_and_compare(spark, corpus, missing)
 
 
 def test_cross_validation(spark, awkward_tables, awkward):
@@ -189,8 +191,8 @@ def test_learning_curve(spark, awkward_tables, awkward):
 def test_hashing_agrees_with_one_slot_per_term(spark, awkward_tables, awkward):
     documents = [[*words, *map(" ".join, zip(words, words[1:]))] for words in awkward.documents]
     features = brute_force.count_matrix(documents, brute_force.frequent_words(documents, 1))
-    weights, _ = brute_force.ridge(features[awkward.training], awkward.targets[awkward.training], 0.01)
     test = ~awkward.training
+    weights, _ = brute_force.ridge(features[~test], awkward.targets[~test], 0.01)
 
     result = training.train_hashed_bigrams(spark, awkward_tables)
 
@@ -236,7 +238,7 @@ def retrain(spark, tables, models, path, reports=None):
     return classify.retrain_from_reports(labeled, deliveries, reports, models, path).first()
 
 
-def test_retraining_holds_out_the_last_days_and_publishes_a_winner(spark, small_tables, small, folder):
+def test_retraining_holds_out_the_last_days(spark, small_tables, small, folder):
     _, reported = run_sql(
         small_tables,
         f"""SELECT r.sms_text, target,
@@ -276,7 +278,8 @@ def test_only_a_strictly_better_model_is_published(spark, awkward_tables, folder
 
 def test_coefficients_and_standard_errors_of_stored_vectors(spark, small_tables):
     _, usable = run_sql(
-        small_tables, f"SELECT numbers, {sql.TARGET} FROM {sql.PARSED_DOCS} WHERE len(numbers) = 102"
+        small_tables,
+        f"SELECT numbers, {sql.TARGET} FROM {sql.PARSED_DOCS} WHERE len(numbers) = 102",
     )
     features, targets = map(np.array, zip(*usable, strict=True))
     weights, minimum, covariance = brute_force.minimise(
@@ -287,7 +290,7 @@ def test_coefficients_and_standard_errors_of_stored_vectors(spark, small_tables)
 
     assert [row.term_index for row in rows] == list(range(-1, 102))
     assert [row.coefficient for row in rows] == pytest.approx(weights, abs=1e-4)
-    assert [row.std_error for row in rows] == pytest.approx(np.sqrt(covariance.diagonal()), rel=1e-4)
+    assert [row.std_error for row in rows] == pytest.approx(np.diag(covariance) ** 0.5, rel=1e-4)
     assert (rows[0].objective, rows[0].n_docs) == (pytest.approx(minimum), len(targets))
 
 
@@ -327,7 +330,8 @@ def test_calibration(spark, awkward_tables):
 
     assert sorted(row.model_name for row in rows) == sorted(set(names))
     for row in rows:
-        fitted, test = (names == row.model_name) & is_training, (names == row.model_name) & ~is_training
+        own = names == row.model_name
+        fitted, test = own & is_training, own & ~is_training
         design = brute_force.with_ones(margins[fitted])
         (shift, slope), _, _ = brute_force.minimise(design, targets[fitted], np.full(2, 0.1))
         before = brute_force.log_losses(margins[test], targets[test]).mean()

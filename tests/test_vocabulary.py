@@ -115,8 +115,10 @@ def test_vectors_are_written_in_plain_digits_and_parse_back(spark):
     assert [row.parsed for row in rows] == counts
 
 
-@pytest.mark.parametrize(("share", "seed", "n_partitions"), [(0.6, 11, 1), (0.6, 11, 7), (0.2, 5, 3)])
+@pytest.mark.parametrize("n_partitions", [1, 7])
+@pytest.mark.parametrize(("share", "seed"), [(0.6, 11), (0.2, 5)])
 def test_the_split_depends_on_key_seed_and_share_alone(spark, share, seed, n_partitions):
-    chosen = spark.range(500, numPartitions=n_partitions).where(is_training(F.col("id"), share, seed))
+    keys = spark.range(500, numPartitions=n_partitions)
+    chosen = keys.where(is_training(F.col("id"), share, seed))
     expected = [key for key in range(500) if brute_force.draw(key, seed) / 2**32 < share]
     assert [row.id for row in chosen.collect()] == expected
