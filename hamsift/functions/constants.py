@@ -20,8 +20,10 @@ def dictionary(entries: Mapping[str, Any], value_type: str) -> Callable[[Column]
     Spark searches a map key by key, so the entries are spread over many tiny maps and a
     checksum of the word picks the only one that can hold it.
     """
-    buckets: list[dict[str, Any]] = [{} for _ in range(max(len(entries), 1))]
+    mask = 2 ** len(entries).bit_length() - 1
+    buckets: dict[int, dict[str, Any]] = {}
     for word, value in entries.items():
-        buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
-    table = constant(buckets, f"array<map<string, {value_type}>>")
-    return lambda word: table[F.pmod(F.crc32(word), F.lit(len(buckets))).cast("int")][word]
+        buckets.setdefault(zlib.crc32(word.encode()) & mask, {})[word] = value
+    maps = [buckets.get(checksum) for checksum in range(mask + 1)]
+    table = constant(maps, f"array<map<string, {value_type}>>")
+    return lambda word: F.get(table, F.crc32(word).bitwiseAND(mask).cast("int"))[word]

@@ -1,5 +1,7 @@
 """Apply linear models to raw text or to stored vectors."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from hamsift.errors import InputError, TooLargeError
 from hamsift.functions.cleaning import tokenize
 from hamsift.functions.constants import constant, dictionary
 from hamsift.functions.logistic import prediction
-from hamsift.functions.vectors import dot, is_valid_vector, parse_vector
+from hamsift.functions.vectors import array_sum, dot, is_valid_vector, parse_vector
 from hamsift.operators.lookup import with_matched_words
 from hamsift.runtime import checkpoint, collect_bounded, collect_if_small
 from hamsift.sources.models import LinearModels
@@ -16,8 +18,6 @@ MAX_MODELS = 200
 MAX_INLINE_WEIGHTS = 100_000
 MAX_VECTOR_WEIGHTS = 2_000_000
 
-_FOUND = "_found"
-
 
 class Scorer:
     """Gives messages their margins: a model's intercept plus its weight for every token.
@@ -29,10 +29,11 @@ class Scorer:
 
     def __init__(self, models: LinearModels, max_inline_weights: int = MAX_INLINE_WEIGHTS):
         headers = models.models.select("model_name", "intercept", "active_from")
-        self.models = sorted(collect_bounded(headers, MAX_MODELS, "models"))
-        if not self.models:
+        self._models = sorted(collect_bounded(headers, MAX_MODELS, "models"))
+        if not self._models:
             raise InputError("There is no model to score with; check the model's name.")
-        self.names = [model.model_name for model in self.models]
+        self.names = [model.model_name for model in self._models]
+        self._fields = [f"model_{nth}" for nth in range(len(self.names))]
 
         matters = F.col("model_name").isin(self.names) & (F.col("weight") != 0)
         self._weights = models.weights.where(matters).select("model_name", "word", "weight")
@@ -43,13 +44,13 @@ class Scorer:
 
         ``tokens`` defaults to those of ``sms_text``, which is cleaned once for all models.
         """
-        found, margins = self._margins(messages, tokens)
-        return self._emit(found, F.arrays_zip(F.lit(self.names), margins))
+        rows, margins = self._margins(messages, tokens)
+        return rows.select(*messages.columns, _as_rows(F.arrays_zip(F.lit(self.names), margins)))
 
-    def score_side_by_side(self, messages: DataFrame, tokens: Column | None = None) -> DataFrame:
+    def score_side_by_side(self, messages: DataFrame) -> DataFrame:
         """One row per message, with ``margins`` holding one per model in the order of ``names``."""
-        found, margins = self._margins(messages, tokens)
-        return found.select(*messages.columns, F.explode(F.array(margins)).alias("margins"))
+        rows, margins = self._margins(messages)
+        return rows.select(*messages.columns, F.explode(F.array(margins)).alias("margins"))
 
     def score_as_of(self, messages: DataFrame, time: Column) -> DataFrame:
         """Score each message with the model in force at ``time``; both new columns null if none.
@@ -57,51 +58,55 @@ class Scorer:
         That is the model with the latest ``active_from`` up to then, and of those the one with
         the greatest name.
         """
-        position = F.lit(None).cast("int")
-        schedule = [(m.active_from, nth) for nth, m in enumerate(self.models) if m.active_from]
-        for active_from, nth in sorted(schedule):
-            start = F.lit(active_from.isoformat()).cast("timestamp_ntz")
-            position = F.when(time >= start, nth).otherwise(position)
-
-        found, margins = self._margins(messages, None)
+        schedule = [(m.active_from, nth) for nth, m in enumerate(self._models) if m.active_from]
+        in_force = [
+            F.when(time >= F.lit(active_from.isoformat()).cast("timestamp_ntz"), nth)
+            for active_from, nth in sorted(schedule, reverse=True)
+        ]
+        position = F.coalesce(*in_force, F.lit(None).cast("int"))
+
+        rows, margins = self._margins(messages)
         chosen = F.struct(F.get(F.lit(self.names), position), F.get(margins, position))
-        return self._emit(found, F.array(chosen))
+        return rows.select(*messages.columns, _as_rows(F.array(chosen)))
 
-    @staticmethod
-    def _emit(found: DataFrame, scores: Column) -> DataFrame:
-        # Spark pushes no filter on a generator's output below it, so callers can filter on the
-        # margin without having the text cleaned a second time.
-        return found.select("*", F.inline(scores).alias("model_name", "margin")).drop(_FOUND)
-
-    def _margins(self, messages: DataFrame, tokens: Column | None) -> tuple[DataFrame, Column]:
-        """``messages`` with the weights found for their tokens, and the margins that these give."""
+    def _margins(
+        self, messages: DataFrame, tokens: Column | None = None
+    ) -> tuple[DataFrame, Column]:
+        """The messages, possibly with a helper column, and the array of their margins."""
         tokens = tokenize(F.col("sms_text")) if tokens is None else tokens
         look_up = self._look_up_by_join if self._inline is None else self._look_up_inline
+        rows, contributions = look_up(messages, tokens)
 
-        def margin(intercept: Column, nth: Column) -> Column:
-            return F.aggregate(
-                _FOUND, intercept, lambda total, found: total + F.coalesce(found[nth], F.lit(0.0))
-            )
+        def add_up(found: Column) -> Column:
+            models = zip(self._models, self._fields, strict=True)
+            return F.array(*(model.intercept + array_sum(found[field]) for model, field in models))
 
-        intercepts = F.lit([model.intercept for model in self.models])
-        return look_up(messages, tokens), F.transform(intercepts, margin)
+        # Passing the lookup through a lambda evaluates it once, however many models read it.
+        return rows, F.transform(F.array(contributions), add_up)[0]
 
-    def _look_up_inline(self, messages: DataFrame, tokens: Column) -> DataFrame:
-        by_word: dict[str, list[float]] = {}
+    def _look_up_inline(self, messages: DataFrame, tokens: Column) -> tuple[DataFrame, Column]:
+        field_of = dict(zip(self.names, self._fields, strict=True))
+        by_word = defaultdict(lambda: dict.fromkeys(self._fields, 0.0))
         for name, word, weight in self._inline:
-            by_word.setdefault(word, [0.0] * len(self.names))[self.names.index(name)] = weight
-        weights_of = dictionary(by_word, "array<double>")
-        return messages.withColumn(_FOUND, F.transform(F.coalesce(tokens, F.array()), weights_of))
+            by_word[word][field_of[name]] = weight
+        struct = ", ".join(f"{field}: double" for field in self._fields)
+        weights_of = dictionary(by_word, f"struct<{struct}>")
+        return messages, F.array_compact(F.transform(F.coalesce(tokens, F.array()), weights_of))
 
-    def _look_up_by_join(self, messages: DataFrame, tokens: Column) -> DataFrame:
-        per_model = [F.max(F.when(F.col("model_name") == n, F.col("weight"))) for n in self.names]
-        by_word = self._weights.groupBy("word").agg(F.array(*per_model).alias("weights"))
+    def _look_up_by_join(self, messages: DataFrame, tokens: Column) -> tuple[DataFrame, Column]:
+        pivoted = self._weights.groupBy("word").pivot("model_name", self.names).sum("weight")
+        by_word = checkpoint(pivoted.toDF("word", *self._fields).fillna(0.0))
 
         def times_tf(match: Column) -> Column:
-            return F.transform(match["weights"], lambda weight: weight * match["tf"])
+            return F.struct(*((match[field] * match["tf"]).alias(field) for field in self._fields))
+
+        matched = with_matched_words(messages, tokens, by_word, "_matches")
+        return matched, F.transform("_matches", times_tf)
+
 
-        matched = with_matched_words(messages, tokens, checkpoint(by_word), _FOUND)
-        return matched.withColumn(_FOUND, F.transform(_FOUND, times_tf))
+def _as_rows(scores: Column) -> Column:
+    """Spark pushes no filter below a generator, so filtering on the margin repeats no cleaning."""
+    return F.inline(scores).alias("model_name", "margin")
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
