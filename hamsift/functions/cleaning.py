@@ -14,8 +14,9 @@ CURRENCY_SYMBOLS = "$€£"
 HTML_ENTITIES = ("lt", "gt", "amp", "cent", "pound", "yen", "euro", "copy", "reg")
 PUNCTUATION = '.,:-!?\n\t%#*|=()"></'
 URL_PATTERN = r"(?:https?://)?www\.\w++\.(?:de|com|co.uk)"
-# Matches what \w+[.-]*\w+@.*\.(com|de|uk) matches, without its cubic backtracking on long words.
-EMAIL_PATTERN = r"(?<!\w)(?:\w++[.-]++\w++|\w{2,}+)@.*\.(?:com|de|uk)"
+# Finds what \w+[.-]*\w+@.*\.(com|de|uk) finds, but in linear time: it never backtracks into a word
+# and tries only the first address of a line. Group 1 is the part of the line before the match.
+EMAIL_PATTERN = r"(?m)^(?>(.*?)(?<!\w)(?:\w++[.-]++\w++|\w{2,}+)@).*\.(?:com|de|uk)"
 
 # The words put in place of matches. Models know them by these spellings.
 EMOTICON_WORD = "normalizedemonicon"
@@ -54,7 +55,7 @@ def normalize_emails(text: Column) -> Column:
 
     This makes a feature. It misses many addresses and must not be used for redaction.
     """
-    return normalize_pattern(text, EMAIL_PATTERN, f" {EMAIL_WORD} ")
+    return normalize_pattern(text, EMAIL_PATTERN, f"$1 {EMAIL_WORD} ")
 
 
 def normalize_currency(text: Column) -> Column:

@@ -11,6 +11,7 @@ from hamsift.functions.constants import constant, dictionary
 from hamsift.functions.logistic import prediction
 from hamsift.functions.vectors import array_sum, dot, is_valid_vector, parse_vector
 from hamsift.operators.lookup import with_matched_words
+from hamsift.operators.vocabulary import Vocabulary
 from hamsift.runtime import checkpoint, collect_bounded, collect_if_small
 from hamsift.sources.models import LinearModels
 
@@ -114,6 +115,13 @@ def with_prediction(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", prediction(F.col("margin")))
 
 
+def name_positional_weights(model: LinearModels, vocabulary: Vocabulary) -> LinearModels:
+    """Make one model that was fitted to the vectors of ``vocabulary`` able to score raw text."""
+    (fitted,) = collect_bounded(model.models, 1, "model")
+    weights = vocabulary.name_weights(fitted.vector_weights or [])
+    return LinearModels.from_word_weights(fitted.model_name, fitted.intercept, weights)
+
+
 def score_vectors(documents: DataFrame, models: LinearModels) -> DataFrame:
     """Score each ``tf_vector`` string under each model that has positional weights.
 

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from hamsift.jobs import collections
 from hamsift.jobs.intake import load_dump
 from hamsift.operators.documents import build_documents, nonzero_terms, reconcile
-from hamsift.operators.scoring import score_vectors, with_prediction
+from hamsift.operators.evaluation import summarize_models
+from hamsift.operators.scoring import (
+    Scorer,
+    name_positional_weights,
+    score_vectors,
+    with_prediction,
+)
 from hamsift.plans import inputs, sql
 from hamsift.runtime import new_work_folder
 from hamsift.sources.collection import Collection
@@ -70,16 +76,14 @@ WHERE json_type(doc, '/_id/$oid') = 'VARCHAR'"""
 
 def write_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each labelled message as a document keyed by its id, and read the collection back."""
-    keyed = to_documents(spark, sf_dir).select(
-        F.format_string("%024x", "sms_id").alias("_id"), *DOCUMENT_FIELDS
-    )
+    key = F.col("sms_id").cast("string").alias("_id")
     collection = Collection.json_lines(new_work_folder(spark, "keyed-export"))
-    collection.write(keyed)
+    collection.write(to_documents(spark, sf_dir).select(key, *DOCUMENT_FIELDS))
     return collection.read(spark)
 
 
 WRITE_COLLECTION_SQL = f"""
-SELECT lpad(lower(hex(sms_id)), 24, '0') AS _id, * EXCLUDE (sms_id) FROM ({TO_DOCUMENTS_SQL})"""
+SELECT sms_id::VARCHAR AS _id, * EXCLUDE (sms_id) FROM ({TO_DOCUMENTS_SQL})"""
 
 
 def copy_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -191,3 +195,25 @@ def fit_stored_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return collections.fit_collection(
         spark, collection, STORED_VECTOR_LENGTH, f"{folder}/model", f"{folder}/quarantine"
     )
+
+
+def evaluate_exported_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole exchange with a statistics tool, ending in the test cells and rates of its model.
+
+    The training messages are exported over the core word list and fitted by vector position. The
+    weights then get their words back and score the raw test texts.
+    """
+    folder = new_work_folder(spark, "exchange")
+    vocabulary = inputs.word_list(spark, sf_dir, inputs.CORE_LIST)
+    messages = inputs.split_messages(spark, sf_dir)
+
+    exported = Collection.json_lines(f"{folder}/collection")
+    documents = build_documents(messages.where("is_training"), vocabulary)
+    exported.append(documents.select(*DOCUMENT_FIELDS))
+    collections.fit_collection(
+        spark, exported, vocabulary.size, f"{folder}/model", f"{folder}/quarantine"
+    )
+
+    positional = LinearModels.load(spark, f"{folder}/model")
+    scorer = Scorer(name_positional_weights(positional, vocabulary))
+    return summarize_models(scorer.score(messages.where(~F.col("is_training"))), scorer.names)

@@ -88,7 +88,8 @@ FROM {sql.LINE_WORDS} GROUP BY word"""
 def preprocess_and_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export every line as a document, setting refused lines aside, and read the documents back."""
     folder = new_work_folder(spark, "export")
-    collection = Collection.json_lines(f"{folder}/collection")
+    # The vector strings are nearly all zeros, and they grow with the word list.
+    collection = Collection.json_lines(f"{folder}/collection", compression="gzip")
     corpus = inputs.stage_corpus(spark, sf_dir, folder)
     export.export_documents(spark, corpus, collection, quarantine_path=f"{folder}/quarantine")
     return collection.read(spark).select(*DOCUMENT_FIELDS)

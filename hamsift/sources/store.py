@@ -2,9 +2,9 @@
 
 Each update writes only its own rows, to new folders, and then publishes a numbered manifest that
 lists the folders of every table. Readers follow the latest manifest, so a job that stops midway
-leaves the tables as they were. Nothing is ever overwritten or deleted; folders that the latest
-manifest does not list can be left to the storage's retention rules. A store has one writer at a
-time.
+leaves the tables as they were. Nothing is ever overwritten or deleted; data folders that the
+latest manifest does not list can be left to the storage's retention rules. A store has one writer
+at a time.
 """
 
 import json

@@ -103,6 +103,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
         "spark.sql.shuffle.partitions": max(context.defaultParallelism, min_partitions),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

@@ -294,6 +294,20 @@ def test_coefficients_and_standard_errors_of_stored_vectors(spark, small_tables)
     assert (rows[0].objective, rows[0].n_docs) == (pytest.approx(minimum), len(targets))
 
 
+def test_positional_weights_come_back_under_the_right_words(spark, awkward_tables, awkward):
+    _, words = run_sql(awkward_tables, f"FROM {sql.listed_words('core')} ORDER BY word")
+    counts = brute_force.count_matrix(awkward.documents, [word for (word,) in words])
+    design, test = brute_force.with_ones(counts), ~awkward.training
+    penalties = np.full(len(words) + 1, 0.1)
+    weights, _, _ = brute_force.minimise(design[~test], awkward.targets[~test], penalties)
+    cells = np.bincount((2 * awkward.targets + (design @ weights > 0))[test], minlength=4)
+
+    summary = collections.evaluate_exported_fit(spark, awkward_tables)
+
+    assert list(summary.select("n00", "n01", "n10", "n11").first()) == cells.tolist()
+    assert cells.all()
+
+
 def test_fitting_a_collection_saves_the_model_and_sets_misfits_aside(spark, awkward_tables, folder):
     collection = inputs.stage_collection(spark, awkward_tables, folder)
     rows = fit_collection(spark, collection, 3, f"{folder}/model", f"{folder}/bad").collect()
