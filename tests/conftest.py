@@ -15,6 +15,11 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On tiny inputs, the time goes into warming up the JVM and into describing plans.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
+        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         # A zone with daylight saving time, which must not show in any result.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

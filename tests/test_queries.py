@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state must agree with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_same_rows, queries_with_sql, run_sql
@@ -7,15 +9,35 @@ from tests.helpers import assert_same_rows, queries_with_sql, run_sql
 QUERIES = queries_with_sql()
 
 
+@pytest.fixture(scope="module")
+def folders(awkward_tables, tiny_tables):
+    return {"awkward": awkward_tables, "tiny": tiny_tables}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Runs the selected cases a few at a time, as each spends most of its time on planning."""
+
+    def run(tables, name):
+        query, _ = QUERIES[name]
+        result = query(spark, folders[tables])
+        return result.columns, result.collect()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["awkward_tables", "tiny_tables"])
-def test_query_agrees_with_its_sql(spark, request, tables, name):
-    query, sql = QUERIES[name]
-    path = request.getfixturevalue(tables)
-    columns, expected = run_sql(path, sql)
+@pytest.mark.parametrize("tables", ["awkward", "tiny"])
+def test_query_agrees_with_its_sql(results, folders, tables, name):
+    _, sql = QUERIES[name]
+    expected_columns, expected_rows = run_sql(folders[tables], sql)
 
-    result = query(spark, path)
+    columns, rows = results[tables, name].result()
 
-    assert result.columns == columns
-    assert_same_rows(result, expected)
-    assert expected or tables == "tiny_tables"
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
+    assert rows or tables == "tiny"
