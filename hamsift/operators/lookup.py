@@ -21,16 +21,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a narrow ``table`` that has one row per ``key``.
 
-    A table within ``max_broadcast_rows`` is broadcast. Of a larger one, only the rows for that
-    many most frequent keys are. The other keys go through a shuffle, in which none of them can
-    hold more than one row in ``max_broadcast_rows``. Both inputs are read more than once.
+    A table within ``max_broadcast_rows`` is broadcast. Of a larger one, only the frequent keys
+    are: those with more than one row in ``max_broadcast_rows``, of which there can be no more
+    than that many. The rare keys go through a shuffle. Both inputs are read more than once.
     """
-    if table.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if table.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(table), key, how)
 
     keyed = rows.where(F.col(key).isNotNull())
-    by_frequency = keyed.groupBy(key).count().where(F.col("count") > 1).orderBy(F.desc("count"))
-    frequent = F.broadcast(checkpoint(by_frequency.limit(max_broadcast_rows).select(key)))
+    counts = keyed.groupBy(key).count()
+    fair_share = F.ceil(counts.agg(F.sum("count")).scalar() / max_broadcast_rows)
+    frequent = F.broadcast(checkpoint(counts.where(F.col("count") > fair_share).select(key)))
     head = keyed.join(frequent, key, "left_semi").unionByName(rows.where(F.col(key).isNull()))
     tail = keyed.join(frequent, key, "left_anti")
     head_table = F.broadcast(table.join(frequent, key, "left_semi"))

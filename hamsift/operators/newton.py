@@ -24,6 +24,8 @@ MAX_HESSIAN_ENTRIES = 5_000_000
 _MAX_PASSES = 200
 _MAX_SWEEPS = 300
 _OBJECTIVE_TOLERANCE = 1e-12
+# How far from the optimum a coefficient may end, in its own standard errors.
+_MAX_STD_ERRORS = 0.01
 _SLOPE_TOLERANCE = 1e-6
 _MIN_NEW_FEATURES = 200
 
@@ -65,7 +67,7 @@ def fit_with_errors(
         step = np.einsum("gij,gj->gi", covariance, gradient)
 
         negligible = _OBJECTIVE_TOLERANCE * (1 + objective)
-        if ((gradient * step).sum(axis=1) <= np.minimum(negligible, 1e-4)).all():
+        if ((gradient * step).sum(axis=1) <= np.minimum(negligible, _MAX_STD_ERRORS**2)).all():
             std_errors = np.sqrt(np.einsum("gii->gi", covariance))
             return [
                 NewtonFit(trial[g], std_errors[g], float(objective[g]), round(sums.n_rows[g]))

@@ -43,7 +43,10 @@ def score_then_learn(state: DataFrame, examples: DataFrame) -> tuple[DataFrame,
     Returns one row with the errors and log loss of the current and the starting model, and the
     state rows of the batch's words.
     """
-    terms = checkpoint(_weighted_terms(state, examples))
+    # The intercept is treated as a word of every example.
+    words = F.array_append(F.coalesce(tokenize(F.col("sms_text")), F.array()), INTERCEPT_WORD)
+    occurrences = checkpoint(examples.select("msg_id", "target", F.explode(words).alias("word")))
+    terms = checkpoint(_weighted_terms(state, occurrences))
 
     spam_chance = probability(F.col("margin"))
     moves = checkpoint(
@@ -70,10 +73,8 @@ def score_then_learn(state: DataFrame, examples: DataFrame) -> tuple[DataFrame,
     return results, learned
 
 
-def _weighted_terms(state: DataFrame, examples: DataFrame) -> DataFrame:
-    """One row per example and word, the intercept being a word of every example."""
-    words = F.array_append(F.coalesce(tokenize(F.col("sms_text")), F.array()), INTERCEPT_WORD)
-    occurrences = examples.select("msg_id", "target", F.explode(words).alias("word"))
+def _weighted_terms(state: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """One row per example and word, with the word's state and the example's margins."""
     example = Window.partitionBy("msg_id", "target")
     return (
         lookup_join(occurrences, state.select("word", *_UNKNOWN_WORD), "word", "left")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.functions.labels import encode_label
-from hamsift.operators.traffic import distinct_messages
+from hamsift.operators.traffic import pick_messages
+from hamsift.runtime import checkpoint
 
 
 def resolve_reports(reports: DataFrame) -> DataFrame:
@@ -40,4 +41,4 @@ def combine_resolutions(resolutions: DataFrame, *message_columns: str) -> DataFr
 
 def reported_messages(deliveries: DataFrame, reports: DataFrame) -> DataFrame:
     """Each distinct message that has a labelled report, with its resolution."""
-    return distinct_messages(deliveries).join(resolve_reports(reports), "msg_id")
+    return pick_messages(deliveries, checkpoint(resolve_reports(reports)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hamsift.functions.vectors import entries
 from hamsift.operators.evaluation import cell_counts, with_rates
-from hamsift.operators.lookup import lookup_join
+from hamsift.operators.lookup import MAX_BROADCAST_ROWS, lookup_join
 from hamsift.operators.scoring import Scorer
 from hamsift.operators.vocabulary import Vocabulary
 from hamsift.operators.word_counts import occurrences, with_tokens
@@ -31,6 +31,18 @@ def distinct_messages(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["msg_id"])
 
 
+def pick_messages(
+    deliveries: DataFrame, wanted: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join the distinct messages to a narrow table that has one row per wanted ``msg_id``.
+
+    If few are wanted, the others are dropped in the scan and never shuffled.
+    """
+    if wanted.count() <= max_broadcast_rows:
+        return distinct_messages(deliveries.join(F.broadcast(wanted), "msg_id"))
+    return distinct_messages(deliveries).join(wanted, "msg_id")
+
+
 def within_last_days(deliveries: DataFrame, n_days: int) -> Column:
     """Whether ``received_at`` lies in the last ``n_days`` calendar days of ``deliveries``."""
     latest = deliveries.agg(F.max("received_at").cast("date")).first()[0]

@@ -1 +1 @@
-"""Structured Streaming jobs whose results do not depend on batching, order or restarts."""
+"""Structured Streaming jobs that take every row exactly once, however late or often it comes."""

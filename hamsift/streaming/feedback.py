@@ -10,7 +10,7 @@ from hamsift.functions.logistic import prediction
 from hamsift.operators import online
 from hamsift.operators.lookup import lookup_join
 from hamsift.operators.scoring import Scorer
-from hamsift.operators.traffic import received_day
+from hamsift.operators.traffic import pick_messages, received_day
 from hamsift.runtime import checkpoint
 from hamsift.sources.models import LinearModels
 from hamsift.sources.store import Store, Table
@@ -109,8 +109,8 @@ def learn_from_reports(
     )
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        texts = deliveries.select("msg_id", "sms_text").join(batch, "msg_id", "left_semi")
-        examples = texts.dropDuplicates(["msg_id"]).join(batch, "msg_id")
+        targets = batch.groupBy("msg_id").agg(F.collect_set("target").alias("targets"))
+        examples = pick_messages(deliveries, targets).withColumn("target", F.explode("targets"))
         results, learned = online.score_then_learn(store.read(_MODEL), examples)
         loads = {
             BATCH_RESULTS: results.withColumn("batch_id", F.lit(batch_id)),

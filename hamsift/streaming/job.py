@@ -69,10 +69,11 @@ def watch_folder(
     file_format: str = "parquet",
     max_batch_bytes: int = 2**38,
 ) -> DataFrame:
-    """The files that land anywhere under ``folder``, as a stream in batches of bounded size."""
-    return spark.readStream.load(
-        folder, file_format, schema, recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes
+    """The files of any age that land under ``folder``, as a stream in batches of bounded size."""
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes
     )
+    return reader.load(folder, file_format, schema)
 
 
 def first_deliveries(stream: DataFrame, *keys: str) -> DataFrame:

@@ -13,7 +13,7 @@ from hamsift.operators.feature_reports import sweep_thresholds
 from hamsift.operators.lookup import lookup_join
 from hamsift.operators.ordering import with_position, with_running_totals
 from hamsift.operators.scoring import Scorer
-from hamsift.operators.traffic import measure_coverage
+from hamsift.operators.traffic import measure_coverage, pick_messages
 from hamsift.operators.vocabulary import Vocabulary
 from hamsift.operators.word_counts import with_tokens
 from hamsift.plans import evaluation, features, inputs, traffic
@@ -70,11 +70,18 @@ def test_a_split_lookup_equals_a_plain_join(spark, how):
     known = ["hot", "unused", *(f"k{n}" for n in range(0, 40, 2))]
     table = local_frame(spark, enumerate(known), "value int, key string")
 
-    joined = lookup_join(rows, table, "key", how, max_broadcast_rows=3)
+    joined = lookup_join(rows, table, "key", how, max_broadcast_rows=5)
 
     assert_same_rows(joined, rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("limit", [1, 1000], ids=["shuffled", "broadcast"])
+def test_each_wanted_message_is_picked_once(spark, awkward_tables, limit):
+    deliveries = read_table(spark, awkward_tables, "incoming_sms")
+    expected = deliveries.where("sender = 'metronome'").distinct()
+    assert_same_rows(pick_messages(deliveries, expected.select("msg_id"), limit), expected)
+
+
 def test_joined_weights_score_like_inlined_ones(spark, awkward_tables):
     models = LinearModels.from_tables(spark, awkward_tables)
     joined, inlined = Scorer(models, max_inline_weights=0), Scorer(models)
