@@ -1,4 +1,4 @@
-"""Run the batch jobs from the command line. Master and resources come from ``spark-submit``."""
+"""Run the batch jobs from the command line. Master and resources come from spark-submit."""
 
 import argparse
 import importlib

@@ -68,7 +68,7 @@ def stream_filter_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     feed, store = _feed(spark, sf_dir, "incoming_sms"), _new_store(spark, "folders")
     scorer = inputs.standard_scorer(spark, sf_dir)
     replay(traffic.deliver_messages(feed.stream, scorer, store), feed)
-    return traffic.read_delivered(store).select("msg_id", "sender", "margin", "folder")
+    return store.read(traffic.DELIVERED).select("msg_id", "sender", "margin", "folder")
 
 
 STREAM_FILTER_MESSAGES_SQL = f"""

@@ -72,7 +72,7 @@ def track_confusion(
         old = store.read(_EVENTS).where(near(new, "time", "time", max_delay))
         store.merge({_EVENTS: new, CELLS: _count_new_matches(old, new, max_delay)}, batch_id)
 
-    return StreamJob.into_store(first_deliveries(events, "is_report", "id"), store, match)
+    return StreamJob(first_deliveries(events, "is_report", "id"), store, match)
 
 
 def _count_new_matches(old: DataFrame, new: DataFrame, max_delay: timedelta) -> DataFrame:
@@ -118,7 +118,7 @@ def learn_from_reports(
         }
         store.merge(loads, batch_id)
 
-    return StreamJob.into_store(first_deliveries(labels, "msg_id", "target"), store, learn)
+    return StreamJob(first_deliveries(labels, "msg_id", "target"), store, learn)
 
 
 def read_online_model(store: Store, name: str = "online") -> LinearModels:

@@ -9,58 +9,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hamsift.runtime import cached
+from hamsift.runtime import cached, local_frame
 from hamsift.sources.store import Store
 
-BatchHandler = Callable[[DataFrame, int], None]
-
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MIN_CLUSTER_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and where its progress is saved."""
+    """A stream whose batches are each merged into a store exactly once.
+
+    ``merge_batch`` takes a batch and its id, and must end in one ``store.merge`` with that id.
+    The stream's progress is saved beside the store's tables.
+    """
 
     rows: DataFrame
-    handle_batch: BatchHandler
-    progress_path: str
+    store: Store
+    merge_batch: Callable[[DataFrame, int], None]
     output_mode: str = "append"
 
-    @classmethod
-    def into_store(
-        cls, rows: DataFrame, store: Store, merge_batch: BatchHandler, output_mode: str = "append"
-    ) -> "StreamJob":
-        """A job whose ``merge_batch`` ends in one ``store.merge`` with the batch's id.
-
-        After a stop, Spark repeats the last batch unless it had noted its end. If the store has
-        it already, the batch is only read through, which Spark needs to rebuild its own state.
-        """
-
-        def merge_once(batch: DataFrame, batch_id: int) -> None:
-            if store.last_batch_id is None or batch_id > store.last_batch_id:
-                with cached(batch):
-                    _read_through(batch)
-                    merge_batch(batch, batch_id)
-            elif batch_id == store.last_batch_id:
-                _read_through(batch)
-            else:
-                raise RuntimeError(f"The tables in {store.path} are ahead of the saved progress.")
-
-        return cls(rows, merge_once, f"{store.path}/progress", output_mode)
-
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from saved progress. Takes the arguments of Spark's ``trigger``."""
-        writer = self.rows.writeStream.foreachBatch(self.handle_batch).outputMode(self.output_mode)
+        writer = self.rows.writeStream.foreachBatch(self._merge_once).outputMode(self.output_mode)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _state_defaults(self.rows.sparkSession):
-            return writer.start(checkpointLocation=self.progress_path)
+        with _state_defaults(self.store.spark):
+            return writer.start(checkpointLocation=f"{self.store.path}/progress")
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def _merge_once(self, batch: DataFrame, batch_id: int) -> None:
+        """After a stop, Spark repeats the last batch unless it had noted its end.
+
+        If the store has that batch already, it is only read through, which Spark needs to
+        rebuild its own state.
+        """
+        last_merged = self.store.last_batch_id
+        if last_merged is None or batch_id > last_merged:
+            with cached(_in_session(self.store.spark, batch)) as new_rows:
+                _read_through(new_rows)
+                self.merge_batch(new_rows, batch_id)
+        elif batch_id == last_merged:
+            _read_through(batch)
+        else:
+            raise RuntimeError(f"The tables in {self.store.path} are ahead of the saved progress.")
+
 
 def watch_folder(
     spark: SparkSession,
@@ -117,5 +113,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """A stream's own session has adaptive execution off, which would leave many tiny files."""
+    return local_frame(spark, [], batch.schema).union(batch)
+
+
 def _read_through(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()

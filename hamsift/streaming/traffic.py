@@ -15,8 +15,9 @@ from hamsift.sources.tables import SCHEMAS
 from hamsift.streaming.job import StreamJob, first_deliveries
 from hamsift.streaming.time_range import near
 
-INBOX = Table("inbox", f"{SCHEMAS['incoming_sms']}, margin double")
-SPAM_FOLDER = Table("spam", INBOX.schema)
+DELIVERED = Table(
+    "messages", f"{SCHEMAS['incoming_sms']}, margin double, folder string", partition_by=("folder",)
+)
 
 WORD_LIST = Table(
     "word_list",
@@ -33,20 +34,13 @@ ALERTS = Table("alerts", bursts.RUN_SCHEMA, bursts.drop_outgrown_runs)
 
 
 def deliver_messages(deliveries: DataFrame, scorer: Scorer, store: Store) -> StreamJob:
-    """Put each message into ``INBOX`` or ``SPAM_FOLDER`` by one model's verdict."""
+    """Add each message to ``DELIVERED``, under 'inbox' or 'spam' by one model's verdict."""
+    folder = F.when(is_spam(), "spam").otherwise("inbox")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        scored = checkpoint(scorer.score(batch))
-        folders = {INBOX: scored.where(~is_spam()), SPAM_FOLDER: scored.where(is_spam())}
-        store.merge(folders, batch_id)
-
-    return StreamJob.into_store(first_deliveries(deliveries, "msg_id"), store, deliver)
-
+        store.merge({DELIVERED: scorer.score(batch).withColumn("folder", folder)}, batch_id)
 
-def read_delivered(store: Store) -> DataFrame:
-    """The messages of both folders, with the ``folder``'s name."""
-    inbox, spam = (store.read(t).withColumn("folder", F.lit(t.name)) for t in (INBOX, SPAM_FOLDER))
-    return inbox.union(spam)
+    return StreamJob(first_deliveries(deliveries, "msg_id"), store, deliver)
 
 
 def track_frequent_words(
@@ -67,7 +61,7 @@ def track_frequent_words(
     def update(changed: DataFrame, batch_id: int) -> None:
         store.merge({WORD_LIST: changed.hint("rebalance")}, batch_id)
 
-    return StreamJob.into_store(listed, store, update, output_mode="update")
+    return StreamJob(listed, store, update, output_mode="update")
 
 
 def track_hourly_spam(
@@ -93,7 +87,7 @@ def track_hourly_spam(
         )
         store.merge({HOURS: hours}, batch_id)
 
-    return StreamJob.into_store(first_deliveries(deliveries.drop("sender"), "msg_id"), store, count)
+    return StreamJob(first_deliveries(deliveries.drop("sender"), "msg_id"), store, count)
 
 
 def read_hours(store: Store) -> DataFrame:
@@ -124,4 +118,4 @@ def alert_on_bursts(
         store.merge({RUNS: runs, ALERTS: runs.where(F.col("n_spam") >= min_size)}, batch_id)
 
     attributable = deliveries.dropna(subset=["sender", "sent_at"]).drop("received_at")
-    return StreamJob.into_store(first_deliveries(attributable, "msg_id"), store, extend_runs)
+    return StreamJob(first_deliveries(attributable, "msg_id"), store, extend_runs)
