@@ -5,9 +5,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.runtime import checkpoint
-
-MAX_BROADCAST_ROWS = 500_000
+from hamsift.runtime import MAX_BROADCAST_ROWS, checkpoint
 
 _ROW = "_row"
 

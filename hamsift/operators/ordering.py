@@ -34,7 +34,8 @@ def with_running_totals(
         *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
     )
 
-    within_range = Window.partitionBy(*group_by, _RANGE).orderBy(order_by)
+    in_order = Window.partitionBy(*group_by, _RANGE).orderBy(order_by)
+    within_range = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {
         f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(name).over(within_range)
         for name in amounts

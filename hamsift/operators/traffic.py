@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from hamsift.functions.vectors import entries
 from hamsift.operators.evaluation import cell_counts, with_rates
-from hamsift.operators.lookup import MAX_BROADCAST_ROWS, lookup_join
+from hamsift.operators.lookup import lookup_join
 from hamsift.operators.scoring import Scorer
 from hamsift.operators.vocabulary import Vocabulary
 from hamsift.operators.word_counts import occurrences, with_tokens
-from hamsift.runtime import checkpoint
+from hamsift.runtime import MAX_BROADCAST_ROWS, checkpoint
 from hamsift.sources.models import LinearModels
 
 

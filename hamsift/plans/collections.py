@@ -26,12 +26,6 @@ from hamsift.sources.tables import DOCUMENT_FIELDS, read_table, read_texts
 STORED_VECTOR_LENGTH = 102
 
 
-def _with_stored_key(spark: SparkSession, sf_dir: str, documents: DataFrame) -> DataFrame:
-    """Add ``old_id``: the document's ``_id`` if ``stored_docs`` has it, else null."""
-    keys = read_table(spark, sf_dir, "stored_docs").select("_id", F.col("_id").alias("old_id"))
-    return documents.join(keys, "_id", "left")
-
-
 def to_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every labelled message as the four stored fields, with a vector over the core word list."""
     vocabulary = inputs.word_list(spark, sf_dir, inputs.CORE_LIST)
@@ -98,11 +92,14 @@ COPY_COLLECTION_SQL = "SELECT * FROM stored_docs"
 
 
 def append_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Add the labelled messages to the stored collection under fresh keys, and read it back."""
+    """Add the labelled messages to the stored collection under fresh keys, and read it back.
+
+    ``old_id`` is the key of a document that was stored before, and null for a new one.
+    """
     collection = inputs.stage_collection(spark, sf_dir, new_work_folder(spark, "append"))
     collection.append(to_documents(spark, sf_dir).drop("sms_id"))
-    documents = _with_stored_key(spark, sf_dir, collection.read(spark))
-    return documents.select("old_id", *DOCUMENT_FIELDS)
+    keys = read_table(spark, sf_dir, "stored_docs").select("_id", F.col("_id").alias("old_id"))
+    return collection.read(spark).join(keys, "_id", "left").select("old_id", *DOCUMENT_FIELDS)
 
 
 APPEND_DOCUMENTS_SQL = f"""
@@ -115,13 +112,7 @@ def upsert_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = read_table(spark, sf_dir, "stored_docs")
     collection = KeyedCollection.create(stored, new_work_folder(spark, "upsert"))
     collection.upsert(read_table(spark, sf_dir, "doc_writes"))
-    outcome = (
-        F.when(F.col("last_write_id").isNull(), "kept")
-        .when(F.col("old_id").isNull(), "inserted")
-        .otherwise("replaced")
-    )
-    documents = _with_stored_key(spark, sf_dir, collection.read())
-    return documents.select("_id", *DOCUMENT_FIELDS, outcome.alias("outcome"))
+    return collection.read().drop("last_write_id")
 
 
 UPSERT_COLLECTION_SQL = f"""

@@ -45,7 +45,7 @@ def stream_sync_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = read_table(spark, sf_dir, "stored_docs")
     collection = KeyedCollection.create(stored, new_work_folder(spark, "synced"))
     replay(collections.sync_collection(feed.stream, collection), feed)
-    return collection.read()
+    return collection.read().drop("outcome")
 
 
 STREAM_SYNC_COLLECTION_SQL = f"SELECT * FROM {sql.UPSERTED_DOCS}"

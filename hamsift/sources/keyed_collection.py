@@ -13,13 +13,19 @@ _PRECEDENCE = ("written_at", "write_id", "revision")
 
 def _newest_per_key(documents: DataFrame) -> DataFrame:
     newest = F.max(F.struct(*_PRECEDENCE, *DOCUMENT_FIELDS))
-    return documents.groupBy("_id").agg(newest.alias("newest")).select("_id", "newest.*")
+    return (
+        documents.groupBy("_id")
+        .agg(newest.alias("newest"), F.bool_or("is_starting_key").alias("is_starting_key"))
+        .select("_id", "newest.*", "is_starting_key")
+    )
 
 
 DOCUMENTS = Table(
     "documents",
-    f"{DOCUMENT_SCHEMA}, written_at timestamp_ntz, write_id bigint, revision int",
+    f"{DOCUMENT_SCHEMA}, written_at timestamp_ntz, write_id bigint, revision int, "
+    "is_starting_key boolean",
     _newest_per_key,
+    key="_id",
 )
 
 
@@ -39,20 +45,30 @@ class KeyedCollection:
         collection = cls(documents.sparkSession, path)
         if collection.store.version:
             raise FileExistsError(f"There already is a collection at {path}.")
-        never_written = {"written_at": F.lit(None), "write_id": F.lit(None), "revision": F.lit(0)}
-        collection.store.replace({DOCUMENTS: documents.withColumns(never_written)})
+        history = {"written_at": None, "write_id": None, "revision": 0, "is_starting_key": True}
+        starting = documents.withColumns({name: F.lit(value) for name, value in history.items()})
+        collection.store.replace({DOCUMENTS: starting})
         return collection
 
     def read(self) -> DataFrame:
-        """One row per key; ``last_write_id`` is null for an untouched starting document."""
-        return self.store.read(DOCUMENTS).select(
-            "_id", *DOCUMENT_FIELDS, F.col("write_id").alias("last_write_id")
+        """One row per key, with the ``last_write_id`` and the ``outcome`` of all writes so far.
+
+        A starting document was 'kept' or 'replaced'; any other was 'inserted'.
+        """
+        outcome = (
+            F.when(F.col("write_id").isNull(), "kept")
+            .when(F.col("is_starting_key"), "replaced")
+            .otherwise("inserted")
+        )
+        documents = self.store.read(DOCUMENTS).withColumns(
+            {"last_write_id": F.col("write_id"), "outcome": outcome}
         )
+        return documents.select("_id", *DOCUMENT_FIELDS, "last_write_id", "outcome")
 
     def upsert(self, writes: DataFrame, batch_id: int | None = None) -> None:
         """Replace or insert whole documents: latest ``written_at``, then greatest ``write_id``."""
-        winners = _newest_per_key(writes.withColumn("revision", F.lit(0)))
-        self.store.merge({DOCUMENTS: winners}, batch_id)
+        versions = writes.withColumns({"revision": F.lit(0), "is_starting_key": F.lit(False)})
+        self.store.merge({DOCUMENTS: _newest_per_key(versions)}, batch_id)
 
     def rewrite(self, change: Transform) -> None:
         """Replace every document by its changed form. ``change`` must keep all columns."""

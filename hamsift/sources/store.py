@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hamsift.runtime import local_frame, map_concurrently
+from hamsift.runtime import MAX_BROADCAST_ROWS, local_frame, map_concurrently
 from hamsift.sources.files import Files
 
 MAX_FOLDERS = 32
@@ -33,12 +33,14 @@ class Table:
     """A stored table.
 
     ``combine`` folds the rows of several loads into one row per key, and must give the same
-    result however the loads are grouped. By default, loads simply add rows.
+    result however the loads are grouped. By default, loads simply add rows. Naming the ``key``
+    of a large table lets reads skip the shuffle for all rows that recent loads left alone.
     """
 
     name: str
     schema: str
     combine: Transform = _unchanged
+    key: str | None = None
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
 
@@ -127,11 +129,20 @@ class Store:
     def _read(self, table: Table, folders: list[str], narrow: Transform = _unchanged) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], table.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        root = f"{self.path}/{table.name}"
-        stored = self.spark.read.load(paths, table.file_format, table.schema, basePath=root)
-        rows = narrow(stored.drop("update"))
-        return rows if len(folders) == 1 else table.combine(rows).select(rows.columns)
+
+        def scan(chosen: list[str]) -> DataFrame:
+            paths, root = [f"{self.path}/{name}" for name in chosen], f"{self.path}/{table.name}"
+            stored = self.spark.read.load(paths, table.file_format, table.schema, basePath=root)
+            return narrow(stored.drop("update"))
+
+        if len(folders) == 1:
+            return scan(folders)
+        if table.key and (recent := scan(folders[1:])).count() <= MAX_BROADCAST_ROWS:
+            oldest, keys = scan(folders[:1]), F.broadcast(recent.select(table.key))
+            touched = table.combine(oldest.join(keys, table.key, "left_semi").unionByName(recent))
+            return oldest.join(keys, table.key, "left_anti").unionByName(touched)
+        rows = scan(folders)
+        return table.combine(rows).select(rows.columns)
 
     def _write_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, str]:
         folders = map_concurrently(self.spark, lambda item: self._write(*item), contents.items())

@@ -164,7 +164,7 @@ def test_a_stopped_upsert_leaves_the_collection_and_a_rerun_finishes(
     collection = KeyedCollection.create(documents, folder)
 
     stop_before_publishing(monkeypatch, lambda: collection.upsert(writes))
-    assert_same_rows(KeyedCollection(spark, folder).read().drop("last_write_id"), documents)
+    assert_same_rows(KeyedCollection(spark, folder).read().select(documents.columns), documents)
 
     KeyedCollection(spark, folder).upsert(writes)
     once = KeyedCollection(spark, folder).read().collect()
@@ -175,6 +175,16 @@ def test_a_stopped_upsert_leaves_the_collection_and_a_rerun_finishes(
         KeyedCollection.create(documents, folder)
 
 
+def test_many_writes_merge_like_few(spark, awkward_tables, folder, documents, monkeypatch):
+    collection = KeyedCollection.create(documents, folder)
+    collection.upsert(read_table(spark, awkward_tables, "doc_writes"))
+    with_broadcast_keys = collection.read()
+
+    monkeypatch.setattr("hamsift.sources.store.MAX_BROADCAST_ROWS", 1)
+
+    assert_same_rows(collection.read(), with_broadcast_keys)
+
+
 def test_neither_a_second_refresh_nor_a_replayed_write_undoes_a_refresh(
     spark, awkward_tables, folder, documents, vocabulary
 ):
