@@ -17,7 +17,8 @@ from hamsift.operators.training import (
     fit_logistic,
     label_and_split,
 )
-from hamsift.operators.word_counts import MIN_COUNT
+from hamsift.operators.vocabulary import tokenized_once
+from hamsift.operators.word_counts import MIN_COUNT, with_tokens
 from hamsift.runtime import checkpoint, local_frame
 from hamsift.sources.labeled_text import read_labeled_tsv
 from hamsift.sources.models import INTERCEPT_WORD, STANDARD_MODEL, LinearModels
@@ -40,7 +41,7 @@ def train_classifier(
     min_count: int = MIN_COUNT,
 ) -> tuple[Fit, Corpus]:
     """Fit the rows with ``is_training`` and save the model together with its words."""
-    corpus = Corpus.from_messages(messages, min_count=min_count)
+    corpus = Corpus.from_messages(messages, min_count=min_count, keep_test=False)
     fit = fit_logistic(corpus.training, corpus.vocabulary.size, settings)
     fit.by_word(corpus.vocabulary, TRAINED_MODEL).save(model_path)
     return fit, corpus
@@ -73,12 +74,14 @@ def classify_and_compare(
     Lines are split by their content, so copies of a line never sit on both sides. Returns one
     row per cell and rate, with a column for each model.
     """
+    _require_one_model(supplied)
     messages = label_and_split(read_labeled_tsv(spark, input_path), "raw_line", train_share, seed)
-    corpus = Corpus.from_messages(messages, min_count=min_count)
-    fit = fit_logistic(corpus.training, corpus.vocabulary.size)
+    with tokenized_once(messages.select("sms_text", "target", "is_training")) as tokenized:
+        corpus = Corpus.from_tokens(tokenized, min_count=min_count, keep_test=False)
+        fit = fit_logistic(corpus.training, corpus.vocabulary.size)
+        trained = fit.by_word(corpus.vocabulary, TRAINED_MODEL)
+        new, old = _test_both(tokenized.where(~F.col("is_training")), trained, supplied)
 
-    trained = fit.by_word(corpus.vocabulary, TRAINED_MODEL)
-    new, old = _test_both(messages.where(~F.col("is_training")), trained, supplied)
     sizes = (fit.n_train, sum(new[cell] for cell in CELLS), corpus.vocabulary.size)
     rows = [(metric, new[metric], old[metric], *sizes) for metric in (*CELLS, *RATES)]
     return local_frame(spark, rows, _COMPARISON)
@@ -102,6 +105,7 @@ def retrain_from_reports(
     model makes fewer errors on them than ``incumbent``, it is saved together with ``models``; it
     takes over live traffic once it is given an ``active_from``. Returns one row on the outcome.
     """
+    _require_one_model(models.only(incumbent))
     held_out = within_last_days(deliveries, holdout_days).alias("held_out")
     reported = checkpoint(
         reported_messages(deliveries, reports).select("sms_text", "target", held_out)
@@ -115,7 +119,8 @@ def retrain_from_reports(
     fit = fit_logistic(corpus.training, corpus.vocabulary.size, FitSettings.ridge(penalty))
     candidate = fit.by_word(corpus.vocabulary, new_name)
 
-    new, old = _test_both(reported.where("held_out"), candidate, models.only(incumbent))
+    holdout = with_tokens(reported.where("held_out"))
+    new, old = _test_both(holdout, candidate, models.only(incumbent))
     new_errors, old_errors = new.n01 + new.n10, old.n01 + old.n10
     published = new_errors < old_errors
     if published:
@@ -126,11 +131,15 @@ def retrain_from_reports(
     return local_frame(labeled.sparkSession, [outcome], _RETRAINING)
 
 
-def _test_both(messages: DataFrame, new: LinearModels, old: LinearModels) -> tuple[Row, Row]:
+def _require_one_model(models: LinearModels) -> None:
+    """Checked first, so that a misspelt name does not cost a whole training run."""
+    if (n_models := models.models.count()) != 1:
+        raise InputError(f"Expected one model to compare with, but got {n_models}.")
+
+
+def _test_both(tokenized: DataFrame, new: LinearModels, old: LinearModels) -> tuple[Row, Row]:
     """The cells and rates of two single models, from one pass over the messages."""
     scorer = Scorer(new.renamed("new").union(old.renamed("old")))
-    if scorer.names != ["new", "old"]:
-        raise InputError(f"Expected one model to compare with, but got {len(scorer.names) - 1}.")
-    summaries = summarize_models(scorer.score(messages), scorer.names)
-    new_summary, old_summary = sorted(summaries.collect())
-    return new_summary, old_summary
+    scored = scorer.score(tokenized, F.col("tokens"))
+    summaries = {row.model_name: row for row in summarize_models(scored, scorer.names).collect()}
+    return summaries["new"], summaries["old"]

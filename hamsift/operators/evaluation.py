@@ -102,9 +102,10 @@ def rates_by_segment(scored: DataFrame, names: list[str], segment: str) -> DataF
     """Class sizes, rates and accuracy per model and ``segment`` value, and for '(all)'."""
     value = F.coalesce(segment, F.lit("(none)")).alias(segment)
     per_segment = scored.groupBy("model_name", value).agg(*cell_counts())
+    counted_under = F.array_union(F.array_compact(F.array(segment)), F.lit(["(all)"]))
     cells = (
         including_unused_models(per_segment, names)
-        .withColumn(segment, F.explode(F.array_compact(F.array(segment, F.lit("(all)")))))
+        .withColumn(segment, F.explode(counted_under))
         .groupBy("model_name", segment)
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in CELLS))
     )
@@ -126,6 +127,7 @@ def compare_models(messages: DataFrame, scorer: Scorer) -> DataFrame:
     """
     right = F.transform("margins", lambda margin: prediction(margin) == F.col("target"))
     patterns = scorer.score_side_by_side(messages).groupBy(right.alias("right")).count()
+    # Lists every two models even if there is no message.
     no_pattern = local_frame(messages.sparkSession, [(None, 0)], "right array<boolean>, count long")
 
     model_pairs = constant(

@@ -42,7 +42,7 @@ def cross_validate(
     loss wins, and of equal ones the stronger penalty.
     """
     folded = messages.withColumn("fold", draw(F.col(key)) % n_folds)
-    corpus = Corpus.from_messages(folded, "fold", min_count=min_count)
+    corpus = Corpus.from_messages(folded, "fold", min_count=min_count, keep_test=False)
     size = corpus.vocabulary.size
 
     def hold_out(trial: tuple[int, int]) -> tuple[int, int, int, float | None]:
@@ -149,7 +149,7 @@ def self_train(
     guess = prediction(F.col("margin"))
 
     summaries = []
-    guessed = unlabeled.limit(0)
+    guessed = unlabeled.where(F.lit(False))
     for iteration in range(n_iterations + 1):
         n_guessed = count_classes(guessed)
         examples = corpus.training.union(_weigh_guesses(guessed, n_guessed, n_labeled))
@@ -181,7 +181,7 @@ def _weigh_guesses(
     it further towards ham in every iteration.
     """
     if not all(n_guessed):
-        return guessed.limit(0)
+        return guessed.where(F.lit(False))
     share = min(1, *(n_guessed[target] / n_labeled[target] for target in (HAM, SPAM)))
     weights = [share * n_labeled[target] / n_guessed[target] for target in (HAM, SPAM)]
     return guessed.withColumn("n", F.col("n") * F.get(F.lit(weights), F.col("target")))

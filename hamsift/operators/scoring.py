@@ -23,9 +23,9 @@ MAX_VECTOR_WEIGHTS = 2_000_000
 class Scorer:
     """Gives messages their margins: a model's intercept plus its weight for every token.
 
-    Unknown words and null weights add nothing, so null text scores the intercept. Models with up
-    to ``max_inline_weights`` weights in all travel with the plan, and scoring is then a
-    projection without any shuffle. Larger models stay distributed and are joined by word.
+    Unknown words and null weights add nothing, so null text scores the intercept. While the table
+    of words by models is sure to stay within ``max_inline_weights``, it travels with the plan and
+    scoring needs no shuffle. Larger models stay distributed and are joined by word.
     """
 
     def __init__(self, models: LinearModels, max_inline_weights: int = MAX_INLINE_WEIGHTS):

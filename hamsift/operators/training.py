@@ -71,18 +71,26 @@ class Corpus:
 
     @classmethod
     def from_messages(
-        cls, messages: DataFrame, *strata: str, min_count: int = MIN_COUNT
+        cls, messages: DataFrame, *strata: str, min_count: int = MIN_COUNT, keep_test: bool = True
     ) -> "Corpus":
-        """Vectorize rows of ``sms_text``, ``target`` and ``is_training`` over their frequent words.
+        """Like ``from_tokens``, for rows with ``sms_text``, which is cleaned only once."""
+        needed = messages.select("sms_text", "target", "is_training", *strata)
+        with tokenized_once(needed) as tokenized:
+            return cls.from_tokens(tokenized, *strata, min_count=min_count, keep_test=keep_test)
 
-        The vocabulary is counted over all rows, test rows included; it uses no label. ``strata``
-        names further columns, such as a fold, that the examples keep.
+    @classmethod
+    def from_tokens(
+        cls, tokenized: DataFrame, *strata: str, min_count: int = MIN_COUNT, keep_test: bool = True
+    ) -> "Corpus":
+        """Vectorize rows of ``tokens``, ``target`` and ``is_training`` over their frequent words.
+
+        The vocabulary uses no label and is counted over all rows, even if the test rows are not
+        kept as examples. ``strata`` names further columns, such as a fold, for the examples.
         """
-        kept = ("is_training", *strata)
-        with tokenized_once(messages.select("sms_text", "target", *kept)) as tokenized:
-            vocabulary = Vocabulary.from_corpus(tokenized, min_count)
-            vectors = vocabulary.vectorize(tokenized, F.col("tokens"))
-            return cls(vocabulary, merge_equal_examples(vectors, *kept))
+        vocabulary = Vocabulary.from_corpus(tokenized, min_count)
+        kept = tokenized if keep_test else tokenized.where("is_training")
+        vectors = vocabulary.vectorize(kept, F.col("tokens"))
+        return cls(vocabulary, merge_equal_examples(vectors, "is_training", *strata))
 
     @property
     def training(self) -> DataFrame:

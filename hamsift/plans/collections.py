@@ -141,7 +141,7 @@ FROM {sql.with_counts("stored_docs", sql.tokens("original_text"), sql.listed_wor
 
 def reconcile_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents the dump lacks, adds or changes against the stored collection."""
-    dump = read_table(spark, sf_dir, "collection_dump").withColumnRenamed("doc_json", "raw_line")
+    dump = read_texts(spark, sf_dir, "collection_dump").withColumnRenamed("doc_json", "raw_line")
     copy = parse_dump_lines(dump).where("is_document")
     return reconcile(read_table(spark, sf_dir, "stored_docs"), copy)
 

@@ -86,7 +86,8 @@ def local_frame(
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits; large inputs pass unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    leaves_cores_idle = scan.rdd.getNumPartitions() <= 0.75 * cores
+    return scan.repartition(cores) if leaves_cores_idle else scan
 
 
 def map_concurrently(
