@@ -1,5 +1,6 @@
 """What all streaming jobs share: file sources, de-duplication and exactly-once batch handling."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,8 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from hamsift.runtime import cached, local_frame
 from hamsift.sources.store import Store
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk instead of the heap, unless the session has chosen otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_CLUSTER_PARTITIONS = 200
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -29,17 +39,21 @@ class StreamJob:
     merge_batch: Callable[[DataFrame, int], None]
     output_mode: str = "append"
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start, or resume from saved progress. Takes the arguments of Spark's ``trigger``."""
+    def start(self, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start, or resume from saved progress. Takes the arguments of Spark's ``trigger``.
+
+        The first run fixes ``state_partitions`` for good. The default is one per core, with room
+        to grow on a cluster; the session's shuffle partitions are usually far too many for state.
+        """
         writer = self.rows.writeStream.foreachBatch(self._merge_once).outputMode(self.output_mode)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _state_defaults(self.store.spark):
+        with _state_settings(self.store.spark, state_partitions):
             return writer.start(checkpointLocation=f"{self.store.path}/progress")
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
     def _merge_once(self, batch: DataFrame, batch_id: int) -> None:
         """After a stop, Spark repeats the last batch unless it had noted its end.
@@ -89,28 +103,23 @@ def first_deliveries(stream: DataFrame, *keys: str) -> DataFrame:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for the queries started inside the block, where the session has chosen none.
-
-    State is kept on disk instead of the heap, in one partition per core. The number of
-    partitions is fixed for good by the first run, so a cluster gets room to grow.
-    """
+def _state_settings(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
+    """Change the session's settings just long enough for a starting query to copy them."""
     context = spark.sparkContext
-    min_partitions = 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-        "spark.sql.shuffle.partitions": max(context.defaultParallelism, min_partitions),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    at_least = 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS
+    with _STARTING:
+        before = {name: spark.conf.get(name, None) for name in (*_STATE_DEFAULTS, _PARTITIONS)}
+        try:
+            for name, default in _STATE_DEFAULTS.items():
+                spark.conf.set(name, before[name] or default)
+            spark.conf.set(_PARTITIONS, n_partitions or max(context.defaultParallelism, at_least))
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
