@@ -11,16 +11,20 @@ _RANGE = "_range"
 
 
 def with_running_totals(
-    rows: DataFrame, order_by: str, amounts: Sequence[str], group_by: Sequence[str] = ()
+    rows: DataFrame,
+    order_by: str | Sequence[str],
+    amounts: Sequence[str],
+    group_by: Sequence[str] = (),
 ) -> DataFrame:
     """For each amount add ``running_<amount>``, its sum up to this row, and ``total_<amount>``.
 
-    ``order_by`` must be distinct within a group, and group keys must not be null. The rows are
+    Rows that tie in ``order_by`` are added in any order; group keys must not be null. The rows are
     cut into sorted ranges of even size; each range sums on its own and starts from the totals of
     the ranges before it. The checkpoint pins the ranges, whose bounds come from a sample.
     """
+    order = [order_by] if isinstance(order_by, str) else order_by
     ranged = checkpoint(
-        rows.repartitionByRange(*group_by, order_by).withColumn(_RANGE, F.spark_partition_id())
+        rows.repartitionByRange(*group_by, *order).withColumn(_RANGE, F.spark_partition_id())
     )
 
     # One row per range and group, so these windows are bounded by the number of partitions.
@@ -34,7 +38,7 @@ def with_running_totals(
         *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
     )
 
-    in_order = Window.partitionBy(*group_by, _RANGE).orderBy(order_by)
+    in_order = Window.partitionBy(*group_by, _RANGE).orderBy(*order)
     within_range = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {
         f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(name).over(within_range)

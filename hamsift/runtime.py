@@ -10,6 +10,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,6 +51,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block and release them afterwards."""
@@ -60,6 +72,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow table for broadcast if it has at most ``max_rows`` rows."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
     """All rows if there are at most ``max_rows``, else None."""
     collected = rows.limit(max_rows + 1).collect()
