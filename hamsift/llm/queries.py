@@ -1,14 +1,26 @@
 """Ready-made queries of ``(spark, sf_dir)``: each operator on its whole table, as in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.llm.exact_duplicates import find_exact_duplicates
 from hamsift.llm.mixing import Mix, mix_sources, repeating_weights
+from hamsift.llm.near_duplicates import find_near_duplicates
 from hamsift.llm.piece_codec import encode_and_decode, load_codec
+from hamsift.llm.pii import pii_spans
+from hamsift.llm.pii_patterns import PATTERN_KINDS
+from hamsift.llm.pii_training import label_by_patterns, train_pii_tagger
+from hamsift.llm.quality import judge_quality, learn_quality_rules
 from hamsift.llm.sharding import assign_shards
-from hamsift.llm.tables import read_documents, read_table, tokenizer_file
+from hamsift.llm.tables import (
+    is_held_out,
+    read_documents,
+    read_table,
+    tokenizer_file,
+    training_labels,
+)
 from hamsift.llm.token_files import read_token_files, write_token_files
+from hamsift.llm.toxicity import THRESHOLD, train_toxicity_model
 from hamsift.runtime import new_work_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -40,6 +52,50 @@ WINDOW copies AS (PARTITION BY content)
 """
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near copies, at a weighted similarity of 0.8 on five words."""
+    return find_near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those by pattern."""
+    tagger = train_pii_tagger(label_by_patterns(read_table(spark, sf_dir, "documents")))
+    found = read_documents(spark, sf_dir).select("doc_id", pii_spans("text", tagger).alias("spans"))
+    by_pattern = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of those held out."""
+    labels = training_labels(spark, sf_dir, "toxic")
+    model = train_toxicity_model(read_table(spark, sf_dir, "documents"), labels)
+    scored = read_documents(spark, sf_dir).select(
+        "doc_id", is_held_out().alias("held_out"), model.score("text").alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's statistics, whether it is kept, and the learned rule that it fails."""
+    labels = training_labels(spark, sf_dir, "quality")
+    rules = learn_quality_rules(read_table(spark, sf_dir, "documents"), labels)
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = judge_quality(read_documents(spark, sf_dir), rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
+
+
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token files; read back each document's place, length and checksum."""
     folder = new_work_folder(spark, "tokens")
