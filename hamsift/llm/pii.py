@@ -8,7 +8,7 @@ from pyspark.sql import Column
 
 from hamsift.llm.arrays import code_points
 from hamsift.llm.frames import map_texts
-from hamsift.llm.pii_patterns import KINDS, Span, has_plausible_digits, in_text_order, pattern_spans
+from hamsift.llm.pii_patterns import KINDS, Span, in_text_order, is_plausible, pattern_spans
 from hamsift.llm.tagger import Tagger, character_codes, tag_texts
 
 # Nothing that the tagger is meant to find is shorter than an IP address of single digits.
@@ -65,7 +65,7 @@ def _find(tagger: Tagger | None, texts: pa.Array) -> list[dict[Span, bool]]:
     tags = tag_texts(tagger, character_codes(points), offsets)
     for row in np.unique(np.searchsorted(offsets, np.flatnonzero(tags), side="right") - 1):
         for span in _tagged_spans(tags[offsets[row] : offsets[row + 1]], list(found[row])):
-            if has_plausible_digits(span.kind, strings[row][span.start : span.end]):
+            if is_plausible(span.kind, strings[row][span.start : span.end]):
                 found[row][span] = False
     return found
 

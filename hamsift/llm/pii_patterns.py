@@ -14,6 +14,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_MORE_THAN_WORDS = re.compile(r"[0-9@]|[(\[]at")
 # A number as long as a card's, a cloud access key id, and a value assigned to a credential.
 _SHAPES = (
     ("card", re.compile(r"\b([0-9]{13,19})\b")),
@@ -54,9 +55,10 @@ def shape_spans(text: str) -> list[Span]:
     return in_text_order({*pattern_spans(text), *shaped})
 
 
-def has_plausible_digits(kind: str, value: str) -> bool:
-    """Whether a card or phone number in any notation is valid; other kinds always are."""
-    return {"card": _is_card, "phone": _is_phone}.get(kind, bool)(value)
+def is_plausible(kind: str, value: str) -> bool:
+    """Whether a card or phone number in any notation is valid, or another kind no mere word."""
+    check = {"card": _is_card, "phone": _is_phone}.get(kind, _MORE_THAN_WORDS.search)
+    return bool(check(value))
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -73,7 +75,7 @@ def _emails(text: str) -> Iterator[Span]:
 
 
 def _digits(match: str) -> list[int]:
-    return [int(character) for character in match if character.isdigit()]
+    return [int(character) for character in match if character in string.digits]
 
 
 def _is_ip(match: str) -> bool:

@@ -140,7 +140,7 @@ def _draw_window(snippet: Snippet, random: Random) -> np.ndarray:
 
 def _vary(text: str, tag: int, random: Random) -> Snippet:
     if not tag:
-        return [(text, tag)]
+        return [(text.upper() if random.random() < 0.1 else text, tag)]
     draw = random.random()
     if draw < 0.2:
         notation, tag = random.choice(HARMLESS_NOTATIONS), 0

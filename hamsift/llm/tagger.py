@@ -15,15 +15,17 @@ from hamsift.llm.arrays import offsets_of, run_indices
 OTHER_CHARACTER = 128
 PADDING = 129
 EMBEDDING_SIZE = 8
-HIDDEN_SIZE = 10
+HIDDEN_SIZE = 8
 
 # A window decides the characters of its core, and reads a margin on either side as context.
-WINDOW_CORE = 256
+WINDOW_CORE = 384
 WINDOW_MARGIN = 32
-WINDOWS_AT_ONCE = 768
+WINDOWS_AT_ONCE = 1024
 
 LEARNING_RATE = 0.03
 
+_ROUNDING = 0.1
+
 
 class Tagger(NamedTuple):
     """The weights. Gates are in the order input, forget, output, candidate."""
@@ -71,7 +73,8 @@ def tag_texts(tagger: Tagger, codes: np.ndarray, offsets: np.ndarray) -> np.ndar
         scores = emissions(tagger, line[places])
         undecided = ~_is_all_outside(scores, tagger.transitions)
         if undecided.any():
-            tags[places[core, undecided]] = viterbi(scores[..., undecided], tagger.transitions)[core]
+            paths = viterbi(scores.compress(undecided, axis=2), tagger.transitions)
+            tags[places[core, undecided]] = paths[core]
     return tags[is_text]
 
 
@@ -189,10 +192,15 @@ def _steps(tagger: Tagger, codes: np.ndarray) -> Iterator[_Step]:
 
 
 def _is_all_outside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Windows in which tag 0 leads everywhere by more than any transition could make up for."""
+    """Windows whose best path is all 0: no stretch of other tags gains, even at best transitions."""
     gains = transitions - transitions[0, 0]
-    most = max(0, gains.max(), gains[0, 1:].max() + gains[1:, 0].max())
-    return (scores[:, 0] - scores[:, 1:].max(axis=1)).min(axis=0) > most
+    enter, stay, leave = gains[0, 1:].max(), gains[1:, 1:].max(), gains[1:, 0].max()
+    lead = scores[:, 1:].max(axis=1) - scores[:, 0] + stay
+    closing = np.cumsum(lead, axis=0)
+    opening = lead - closing - stay
+    opening[1:] += enter
+    closing[:-1] += leave
+    return (np.maximum.accumulate(opening) + closing).max(axis=0) < -_ROUNDING
 
 
 def _crf_loss(
