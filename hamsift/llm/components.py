@@ -13,7 +13,9 @@ from hamsift.runtime import checkpoint
 MAX_LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
+def connected_components(
+    links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK
+) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id of its component, for all ids but that one.
 
     ``links`` has two columns of ids. In each round every document hooks onto its smallest
@@ -29,9 +31,10 @@ def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_P
             return edges.toDF("doc_id", "class_id")
         moves = moves.select("high", "parent", F.coalesce("above", "parent").alias("target"))
         others = lookup_join(edges, moves, "high").where(F.col("low") != F.col("parent"))
-        others = lookup_join(others, moves.select("high", "target").toDF("low", "up"), "low", "left")
-        moved = others.select("target", F.coalesce("up", "low")).union(moves.select("target", "high"))
-        edges = checkpoint(_edges(moved.toDF("a", "b"), F.col("a"), F.col("b")).distinct())
+        low_moves = moves.select(F.col("high").alias("low"), F.col("target").alias("low_target"))
+        others = lookup_join(others, low_moves, "low", "left")
+        across = _edges(others, F.col("target"), F.coalesce("low_target", "low"))
+        edges = checkpoint(across.union(moves.select("high", "target")).distinct())
     return checkpoint(edges.coalesce(1).mapInArrow(_finish, "doc_id long, class_id long"))
 
 

@@ -31,8 +31,9 @@ class Trie:
     """Terms, each with the number of edits that it tolerates. Nodes are in breadth-first order."""
 
     def __init__(self, edits: Mapping[str, int]):
-        if not all(0 < len(t) <= MAX_TERM_LETTERS and 0 <= n <= MAX_EDITS for t, n in edits.items()):
-            raise ValueError(f"Terms need 1 to {MAX_TERM_LETTERS} letters, 0 to {MAX_EDITS} edits.")
+        for term, n_edits in edits.items():
+            if not (0 < len(term) <= MAX_TERM_LETTERS and 0 <= n_edits <= MAX_EDITS):
+                raise ValueError(f"The term {term!r} is empty, too long or has too many edits.")
         self.terms = sorted(edits)
         prefixes = {term[:end] for term in edits for end in range(1, len(term) + 1)}
         nodes = ["", *sorted(prefixes, key=lambda prefix: (len(prefix), prefix))]
@@ -64,8 +65,10 @@ class Trie:
             found += (np.stack([block[w], t, d]) for w, t, d in self._walk(masks, lengths[block]))
         return Matches(*np.hstack(found))
 
-    def _letter_masks(self, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Per word and letter, the bits of its places; the last column takes all foreign letters."""
+    def _letter_masks(
+        self, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Per word and letter, the bits of its places; the last column takes foreign letters."""
         masks = np.zeros((len(starts), len(self._alphabet) + 1), np.int64)
         for place in range(lengths.max()):
             words = np.flatnonzero(lengths > place)
@@ -80,10 +83,12 @@ class Trie:
             origins = np.repeat(np.arange(len(words)), n_children)
             words, nodes = words[origins], run_indices(self._children[nodes], n_children)
             length = lengths[words]
-            fits = np.flatnonzero((length >= self._shortest[nodes]) & (length <= self._longest[nodes]))
+            shortest, longest = self._shortest[nodes], self._longest[nodes]
+            fits = np.flatnonzero((length >= shortest) & (length <= longest))
             words, nodes, length = words[fits], nodes[fits], length[fits]
 
-            states = _read_letter(states.take(origins[fits], axis=1), masks[words, self._letters[nodes]])
+            places = masks[words, self._letters[nodes]]
+            states = _read_letter(states.take(origins[fits], axis=1), places)
             widest = states[self._edits[nodes], np.arange(len(words))]
             alive = np.flatnonzero(widest & ((2 << length) - 1))
             words, nodes, states = words[alive], nodes[alive], states.take(alive, axis=1)

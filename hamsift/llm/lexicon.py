@@ -28,7 +28,9 @@ LETTERS_FOR_EDITS = (4, 7)
 # How likely a match at 0, 1 and 2 edits is abusive before any is seen, worth two observations.
 PRIOR_PRECISION = (0.9, 0.7, 0.4)
 PRIOR_STRENGTH = 2
-MIN_TERM_PRECISION = 0.7
+# The least share of toxic uses: of a candidate, of it with its misspellings, and of these alone.
+MIN_CANDIDATE_PRECISION = 0.7
+MIN_TERM_PRECISION = 0.5
 MIN_MISSPELLING_PRECISION = 0.35
 
 _TO_SPACES = bytes.maketrans(SEPARATORS.encode(), b" " * len(SEPARATORS))
@@ -97,10 +99,11 @@ def learn_lexicon(examples: DataFrame, max_terms: int, seed_terms: Sequence[str]
     seeds = {term.lower() for term in seed_terms}
     candidates = seeds | _most_telling(counts, max_terms)
     trie = Trie({term: sum(len(term) >= n for n in LETTERS_FOR_EDITS) for term in candidates})
-    neighbours = counts.mapInArrow(
-        partial(_neighbours, trie), "word string, toxic long, clean long, term string, edits long"
-    ).toArrow().to_pandas()
-    terms = seeds | _significant(neighbours, base_rate, math.log(n_words + 1))
+    schema = "word string, toxic long, clean long, term string, edits long"
+    neighbours = counts.mapInArrow(partial(_neighbours, trie), schema).toArrow().to_pandas()
+    neighbours["is_ordinary"] = (neighbours.clean >= 2) & (neighbours.clean > neighbours.toxic)
+    unusual = neighbours[~neighbours.is_ordinary]
+    terms = seeds | _significant(unusual, base_rate, math.log(n_words + 1))
     return _weighted(terms, neighbours[neighbours.term.isin(terms)])
 
 
@@ -113,7 +116,7 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, firsts = np.unique(owners << 32 | codes, return_index=True)
             is_toxic = batch["label"][rows].to_numpy()[owners[firsts]] == 1
             toxic_uses = firsts[is_toxic]
-            previous = np.where(toxic_uses > offsets[owners[toxic_uses]], toxic_uses - 1, toxic_uses)
+            previous = np.maximum(toxic_uses - 1, offsets[owners[toxic_uses]])
             yield pa.record_batch(
                 {
                     "word": distinct.take(codes[toxic_uses]),
@@ -132,7 +135,7 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _most_telling(counts: DataFrame, max_terms: int) -> set[str]:
     toxic, clean = F.col("toxic"), F.col("clean")
-    surplus = toxic - MIN_TERM_PRECISION * (toxic + clean)
+    surplus = toxic - MIN_CANDIDATE_PRECISION * (toxic + clean)
     plausible = counts.where(
         (toxic >= 2) & (surplus >= 0) & F.length("word").between(1, MAX_TERM_LETTERS)
     )
@@ -162,7 +165,7 @@ def _significant(neighbours: pd.DataFrame, base_rate: float, least_evidence: flo
 def _weighted(terms: set[str], neighbours: pd.DataFrame) -> Lexicon:
     """Weigh each distance from a term by the share of toxic uses among the words seen there."""
     is_term = neighbours.word.isin(terms)
-    is_harmless = ~is_term & (neighbours.clean >= 2) & (neighbours.clean > neighbours.toxic)
+    is_harmless = ~is_term & neighbours.is_ordinary
     telling = neighbours[(neighbours.edits == 0) | ~(is_term | is_harmless)]
     rings = telling.groupby(["term", "edits"])[["toxic", "clean"]].sum()
     seen = dict(zip(rings.index, rings.to_numpy().tolist(), strict=True))
@@ -172,7 +175,8 @@ def _weighted(terms: set[str], neighbours: pd.DataFrame) -> Lexicon:
         weights[term] = []
         for edits in range(1 + sum(len(term) >= n for n in LETTERS_FOR_EDITS)):
             toxic, clean = seen.get((term, edits), (0, 0))
-            share = (toxic + PRIOR_STRENGTH * PRIOR_PRECISION[edits]) / (toxic + clean + PRIOR_STRENGTH)
+            assumed = PRIOR_STRENGTH * PRIOR_PRECISION[edits]
+            share = (toxic + assumed) / (toxic + clean + PRIOR_STRENGTH)
             if edits and share < MIN_MISSPELLING_PRECISION:
                 break
             weights[term].append(min([share, *weights[term]]))

@@ -43,7 +43,7 @@ class Mix:
     schedule: DataFrame
 
     def usage(self) -> DataFrame:
-        """``sizes`` with ``copies`` and ``taken``: how often the mix takes it, and how many words."""
+        """``sizes`` with the ``copies`` that the mix takes, and the words ``taken`` by that."""
         copies = self.schedule.groupBy("doc_id").agg(F.count("*").alias("copies"))
         counted = self.sizes.join(copies, "doc_id", "left").fillna({"copies": 0})
         return counted.withColumn("taken", F.col("copies") * F.col("size"))
@@ -118,7 +118,11 @@ def _schedule(sizes: DataFrame, budget: float, max_repeats: int, seed: int) -> D
     queued = with_running_totals(shuffled, ["draw", "doc_id"], ["size"], ["queue"])
     served = F.col("repeat") * F.col("source_size") + F.col("running_size")
     visits = queued.withColumn("repeat", F.explode(F.lit(list(range(max_repeats))))).select(
-        "doc_id", "repeat", "size", (served / F.col("target")).alias("finish"), F.lit(1).alias("rows")
+        "doc_id",
+        "repeat",
+        "size",
+        (served / F.col("target")).alias("finish"),
+        F.lit(1).alias("rows"),
     )
     in_order = with_running_totals(visits, ["finish", "doc_id"], ["size", "rows"])
     return in_order.where(F.col("running_size") <= budget).select(

@@ -56,7 +56,12 @@ class MinHashSettings:
             raise ValueError("The threshold must be above 0 and at most 1.")
 
 
-def find_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
+DEFAULT_SETTINGS = MinHashSettings()
+
+
+def find_near_duplicates(
+    docs: DataFrame, settings: MinHashSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """For each document ``doc_id``, ``class_id`` (the smallest id of its class) and ``kept``.
 
     Case and the kind of white space do not matter. A text shorter than a shingle matches only
@@ -86,7 +91,9 @@ def find_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     return classed.select("doc_id", class_id).withColumn("kept", F.expr("doc_id = class_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: MinHashSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """One row of ``docs``, with all its columns, for each class of near duplicates."""
     return keep_documents(docs, find_near_duplicates(docs, settings))
 
@@ -127,7 +134,8 @@ def _sketch(settings: MinHashSettings, vectors: Vectors) -> pa.Table:
 
 def _shared_buckets(representatives: DataFrame) -> DataFrame:
     """The members of buckets of two or more; the more company a document has, the more central."""
-    entries = representatives.select("doc_id", "weight", "reach", F.explode("bands").alias("bucket"))
+    bucket = F.explode("bands").alias("bucket")
+    entries = representatives.select("doc_id", "weight", "reach", bucket)
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members = lookup_join(entries, checkpoint(sizes), "bucket").withColumns(
         {

@@ -16,7 +16,9 @@ MIN_TAGGED_LENGTH = 7
 
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 _SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+    )
 )
 
 

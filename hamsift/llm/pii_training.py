@@ -37,8 +37,9 @@ NOTATIONS = {
     "secret": ("AKIA" + "^" * 16, "?" * 20, "?" * 32, "?" * 40),
 }
 HARMLESS_NOTATIONS = (
-    "#", "##", "###", "19##", "20##", "#####", "#.#", "##.##", "#.#.#", "#,###", "###,###", "$##.##",
-    "##%", "(#)", "(20##)", "##:##", "20##-0#-1#", "##/##/20##", "19##-20##", "#, ##, ###", "~#", "~",
+    "#", "##", "###", "19##", "20##", "#####", "#.#", "##.##", "#.#.#", "#,###", "###,###",
+    "$##.##", "##%", "(#)", "(20##)", "##:##", "20##-0#-1#", "##/##/20##", "19##-20##",
+    "#, ##, ###", "~#", "~",
 )
 
 _ALPHABETS = {
@@ -51,7 +52,7 @@ _SURROUNDINGS = (("", ","), ("", "."), ("", ";"), ("", "!"), ("(", ")"), ("<", "
 _UNUSUAL = re.compile(r"[0-9@=+|#*&!]|[A-Z]{4}")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
-# A snippet is a list of stretches: a text with its tag, which is 0 or one more than its kind's place.
+# Stretches of text with their tags: 0, or one more than the place of their kind in KINDS.
 Snippet = list[tuple[str, int]]
 
 
@@ -67,7 +68,10 @@ def label_by_patterns(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Da
 
 
 def train_pii_tagger(
-    labelled: DataFrame, max_snippets: int = MAX_SNIPPETS, n_steps: int = TRAINING_STEPS, seed: int = 0
+    labelled: DataFrame,
+    max_snippets: int = MAX_SNIPPETS,
+    n_steps: int = TRAINING_STEPS,
+    seed: int = 0,
 ) -> Tagger | None:
     """Fit a tagger to ``text`` and ``spans`` (an array of ``kind``, ``start`` and ``end``).
 

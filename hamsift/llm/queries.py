@@ -67,7 +67,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        worded = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(worded, ",")
 
     return found.select(
         "doc_id",
@@ -112,7 +113,7 @@ def piece_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def piece_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``token_ids`` of each row."""
+    """Per row ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``token_ids``."""
     codec = load_codec(tokenizer_file(PIECE_MODEL))
     ids = F.col("pieces.token_ids")
     return docs.select("doc_id", encode_and_decode("text", codec).alias("pieces")).select(
@@ -146,5 +147,5 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """A mix as large as ``docs``, with weights 5, 2, 1 in turn and no document above three times."""
+    """A mix as large as ``docs``, with weights 5, 2, 1 in turn and at most three repeats."""
     return mix_sources(docs, repeating_weights(*SOURCE_WEIGHTS), budget_share=1.0, max_repeats=3)

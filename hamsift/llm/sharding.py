@@ -153,5 +153,6 @@ def _interval_of(value: Column, starts: list[int], low: int, high: int) -> Colum
     if high - low == 1:
         return F.lit(low)
     middle = (low + high) // 2
-    below, above = _interval_of(value, starts, low, middle), _interval_of(value, starts, middle, high)
+    below = _interval_of(value, starts, low, middle)
+    above = _interval_of(value, starts, middle, high)
     return F.when(value < starts[middle], below).otherwise(above)

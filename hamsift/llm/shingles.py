@@ -25,6 +25,7 @@ BLOCK_BYTES = 6 * MEGABYTE
 # about a million shingles at any corpus size, so about one in a million shares another's count.
 KEY_BYTES = 5
 
+_ADDRESS = "sender long, bucket long"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,7 +63,8 @@ def map_tfidf_vectors(
     sizes = texts.select("doc_id", (F.octet_length("text") + 8 * n_words).alias("size"))
     n_docs, n_bytes = sizes.agg(F.count_distinct("doc_id"), F.zeroifnull(F.sum("size"))).first()
     n_blocks = max(n_bytes // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).groupBy("block")
+    block_of_text = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
+    blocks = texts.withColumn("block", block_of_text).groupBy("block")
 
     def report(block: pa.Table) -> pa.Table:
         return _report(_count_shingles(block, n_words), block["block"][0].as_py(), n_blocks)
@@ -70,8 +72,8 @@ def map_tfidf_vectors(
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
         return function(_weigh(_count_shingles(block, n_words), answers, n_docs))
 
-    reports = blocks.applyInArrow(report, "sender long, bucket long, keys binary, counts binary")
-    answers = reports.groupBy("bucket").applyInArrow(_answer, "sender long, bucket long, totals binary")
+    reports = blocks.applyInArrow(report, f"{_ADDRESS}, keys binary, counts binary")
+    answers = reports.groupBy("bucket").applyInArrow(_answer, f"{_ADDRESS}, totals binary")
     return blocks.cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)
 
 
@@ -87,7 +89,8 @@ def _count_shingles(block: pa.Table, n_words: int) -> _Counts:
     hashes, per_text = _hash_shingles(docs["text_min"].combine_chunks(), n_words)
     distinct, codes = np.unique(hashes, return_inverse=True)
     text_keys = np.arange(len(docs) + 1) << 32
-    entries, occurrences = np.unique(np.repeat(text_keys[:-1], per_text) | codes, return_counts=True)
+    text_and_code = np.repeat(text_keys[:-1], per_text) | codes
+    entries, occurrences = np.unique(text_and_code, return_counts=True)
     offsets = np.searchsorted(entries, text_keys)
     return _Counts(docs["doc_id"].to_numpy(), offsets, distinct, entries & 0xFFFFFFFF, occurrences)
 
@@ -138,4 +141,5 @@ def _weigh(counts: _Counts, answers: pa.Table, n_docs: int) -> Vectors:
     rarity = 1 + np.log((1 + n_docs) / (1 + frequencies.astype(np.float64)))
     weights = (counts.occurrences * rarity[counts.codes]).astype(np.float32)
     is_shared = (frequencies > 1)[counts.codes]
-    return Vectors(counts.doc_ids, counts.offsets, counts.distinct[counts.codes], weights, is_shared)
+    hashes = counts.distinct[counts.codes]
+    return Vectors(counts.doc_ids, counts.offsets, hashes, weights, is_shared)

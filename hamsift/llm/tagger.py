@@ -103,7 +103,7 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
 
 def train_tagger(
-    draw_batch: Callable[[], tuple[np.ndarray, np.ndarray]], n_tags: int, n_steps: int, seed: int = 0
+    draw_batch: Callable[[], tuple[np.ndarray, np.ndarray]], n_tags: int, n_steps: int, seed: int
 ) -> Tagger:
     """Fit by Adam to batches of character codes and their tags."""
     tagger = initial_tagger(n_tags, seed)
@@ -135,7 +135,7 @@ def initial_tagger(n_tags: int, seed: int) -> Tagger:
 
 
 def loss_and_gradients(tagger: Tagger, codes: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
-    """The negative log-likelihood of ``tags``, and its gradient by propagation back through time."""
+    """The negative log-likelihood of ``tags``, and its gradient by going back through time."""
     trace = []
     scores = emissions(tagger, codes, trace)
     loss, d_scores, d_transitions = _crf_loss(scores, tagger.transitions, tags)
@@ -158,7 +158,8 @@ def loss_and_gradients(tagger: Tagger, codes: np.ndarray, tags: np.ndarray) -> t
         d_hidden, d_cell = d_inputs[time, :, EMBEDDING_SIZE:-1], d_cell * retain[time]
 
     d_embedded = d_inputs[:, 0, :EMBEDDING_SIZE] + d_inputs[::-1, 1, :EMBEDDING_SIZE]
-    d_embedding = [np.bincount(codes.ravel(), d.ravel(), PADDING + 1) for d in d_embedded.swapaxes(0, 1)]
+    by_feature = d_embedded.swapaxes(0, 1).reshape(EMBEDDING_SIZE, -1)
+    d_embedding = [np.bincount(codes.ravel(), own, PADDING + 1) for own in by_feature]
     return loss, Tagger(
         np.array(d_embedding),
         (d_gates @ inputs.swapaxes(2, 3)).sum(axis=0),
@@ -170,7 +171,8 @@ def loss_and_gradients(tagger: Tagger, codes: np.ndarray, tags: np.ndarray) -> t
 
 def _steps(tagger: Tagger, codes: np.ndarray) -> Iterator[_Step]:
     hidden = cell = np.zeros((2, HIDDEN_SIZE, codes.shape[1]), tagger.gates.dtype)
-    admit, retain, emit, candidate = (np.s_[:, i * HIDDEN_SIZE : (i + 1) * HIDDEN_SIZE] for i in range(4))
+    gate_starts = range(0, 4 * HIDDEN_SIZE, HIDDEN_SIZE)
+    admit, retain, emit, candidate = (np.s_[:, row : row + HIDDEN_SIZE] for row in gate_starts)
     for ahead, behind in zip(codes, codes[::-1], strict=True):
         inputs = np.empty((2, EMBEDDING_SIZE + HIDDEN_SIZE + 1, codes.shape[1]), cell.dtype)
         tagger.embedding.take(ahead, axis=1, out=inputs[0, :EMBEDDING_SIZE], mode="clip")
@@ -192,7 +194,7 @@ def _steps(tagger: Tagger, codes: np.ndarray) -> Iterator[_Step]:
 
 
 def _is_all_outside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Windows whose best path is all 0: no stretch of other tags gains, even at best transitions."""
+    """Windows whose best path is all 0, as no stretch of other tags could gain anything."""
     gains = transitions - transitions[0, 0]
     enter, stay, leave = gains[0, 1:].max(), gains[1:, 1:].max(), gains[1:, 0].max()
     lead = scores[:, 1:].max(axis=1) - scores[:, 0] + stay

@@ -51,11 +51,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_bytes = 2 if largest_id < 2**16 else 4
 
-    in_order = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     write = partial(_write_file, files.uri(folder), definition, end_id, id_bytes)
     earlier_files = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
     start = F.zeroifnull(F.sum("n_tokens").over(earlier_files))
-    in_order.mapInArrow(write, _FILES).withColumn("start", start).write.parquet(f"{folder}/manifest")
+    ranges.mapInArrow(write, _FILES).withColumn("start", start).write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(

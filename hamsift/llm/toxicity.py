@@ -129,8 +129,10 @@ def _context_factors(
         return back, np.where(upcoming < ends, upcoming - hits, np.inf)
 
     marked = pc.utf8_trim(tokens.written.distinct, SYMBOLS)
-    opened, _ = nearest(tokens.written, pc.not_equal(pc.utf8_ltrim(marked, QUOTATION_MARKS), marked))
-    closed, closes = nearest(tokens.written, pc.not_equal(pc.utf8_rtrim(marked, QUOTATION_MARKS), marked))
+    has_opening = pc.not_equal(pc.utf8_ltrim(marked, QUOTATION_MARKS), marked)
+    has_closing = pc.not_equal(pc.utf8_rtrim(marked, QUOTATION_MARKS), marked)
+    opened, _ = nearest(tokens.written, has_opening)
+    closed, closes = nearest(tokens.written, has_closing)
     is_still_open = (closed > opened) | (closed == 0)
     is_quoted = is_still_open & (np.maximum(opened, closes) <= QUOTATION_WINDOW)
 

@@ -52,7 +52,8 @@ def canonical_url(url: Column) -> Column:
     host = F.regexp_replace(url_host(url), _HOST_DECORATION, "")
     parameters = F.filter(F.split(_part(url, 3), "&"), _is_meaningful)
     query = F.array_join(F.sort_array(parameters), "&")
-    return F.concat(F.nullif(host, F.lit("")), F.rtrim(url_path(url), F.lit("/")), F.lit("?"), query)
+    path = F.rtrim(url_path(url), F.lit("/"))
+    return F.concat(F.nullif(host, F.lit("")), path, F.lit("?"), query)
 
 
 def judge_urls(

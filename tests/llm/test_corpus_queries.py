@@ -81,7 +81,8 @@ def test_piece_digests_are_those_of_the_library(spark, small_tables):
 
 
 def test_toxicity_on_held_out_documents(spark, large_tables):
-    labels, rows = labels_of(large_tables, "toxic"), queries.toxicity_scores(spark, large_tables).collect()
+    labels = labels_of(large_tables, "toxic")
+    rows = queries.toxicity_scores(spark, large_tables).collect()
     assert all(row[1::2] == (is_held_out(row.doc_id), row.score >= 0.3) for row in rows)
     cells = Counter((labels.get(row.doc_id), row.predicted) for row in rows if row.held_out)
     assert cells[1, 1] / (cells[1, 1] + cells[1, 0]) > 0.9
@@ -93,7 +94,8 @@ def test_quality_on_held_out_documents(spark, small_tables):
     rows = queries.quality_verdicts(spark, small_tables).select("doc_id", *BASE_COLUMNS, "kept")
     rows = rows.collect()
 
-    assert {row.doc_id: row[1:-1] for row in rows} == {n: plain_statistics(t) for n, t in texts.items()}
+    expected = {doc_id: plain_statistics(text) for doc_id, text in texts.items()}
+    assert {row.doc_id: row[1:-1] for row in rows} == expected
     unseen = [r for r in rows if is_held_out(r.doc_id) and r.doc_id in labels and not r.base_failed]
     assert np.mean([row.kept == labels[row.doc_id] for row in unseen]) > 0.98
     assert not all(row.kept for row in unseen)

@@ -2,7 +2,6 @@ import random
 from collections import Counter
 from itertools import accumulate
 
-import pytest
 from pyspark.sql import functions as F
 
 from hamsift.llm.mixing import mix_sources, named_weights, repeating_weights
@@ -41,7 +40,8 @@ def test_the_schedule_is_that_of_a_plain_fair_queue(spark, many_tasks):
     visits.sort()
     budget = 0.9 * sum(doc.size for doc in docs)
     n_taken = sum(total <= budget for total in accumulate(visit[3] for visit in visits))
-    assert_same_rows(mix.schedule, [(nth, *visit[1:3]) for nth, visit in enumerate(visits[:n_taken])])
+    expected = [(position, *visit[1:3]) for position, visit in enumerate(visits[:n_taken])]
+    assert_same_rows(mix.schedule, expected)
     assert any(repeat for _, _, repeat, _ in visits[:n_taken])
 
 

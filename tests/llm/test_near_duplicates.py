@@ -33,7 +33,8 @@ def classes_by_all_pairs(texts, threshold):
     totals = [sum(vector.values()) for vector in vectors]
 
     def similarity(a, b):
-        common = sum(min(vectors[a][key], vectors[b][key]) for key in vectors[a].keys() & vectors[b])
+        keys = vectors[a].keys() & vectors[b].keys()
+        common = sum(min(vectors[a][key], vectors[b][key]) for key in keys)
         return common / (totals[a] + totals[b] - common)
 
     pairs = combinations(range(len(texts)), 2)
@@ -56,7 +57,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, many_tasks, monkeypat
         chain.append(edited(chance, chain[-1], 3))
     family = [edited(chance, base, chance.randrange(7)) for _ in range(60)]
     sharing = [passage + prose(chance, chance.randrange(1, 30)) for _ in range(40)]
-    lists = [*family, *family[:15], *chain, *sharing, *sharing[:15], base[:170], base[:120], base * 2]
+    cut_and_doubled = [base[:170], base[:120], base * 2]
+    lists = [*family, *family[:15], *chain, *sharing, *sharing[:15], *cut_and_doubled]
     texts = [" ".join(words) for words in lists] + ["\n".join(base).upper(), *ODD_TEXTS]
     chance.shuffle(texts)
 

@@ -45,7 +45,8 @@ def test_control_ids_and_stray_bytes_decode_as_by_the_library(codec, library):
     marks = [library.piece_to_id(piece) for piece in ("▁", "▁▁", "<0xC3>", "<0xA9>", "<0x20>")]
     for _ in range(500):
         ids = chance.choices([0, 1, 2, *marks, chance.randrange(32_000)], k=chance.randrange(6))
-        assert codec.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
+        (text,) = codec.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist()
+        assert text == library.decode(ids)
 
 
 def test_columns_of_odd_and_repeated_texts(spark, many_tasks, codec, library):

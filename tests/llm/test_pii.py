@@ -130,7 +130,8 @@ def test_clean_and_odd_texts_have_no_spans(spark, tagger):
 def test_redaction_covers_overlapping_spans_at_the_end_of_a_long_text(spark, tagger):
     start = "😀 an be " * 20_000
     texts = [f"{start}{CARD}@example.com or 192.0.2.1", None]
-    assert evaluate(spark, lambda text: redact(text, tagger), texts) == [f"{start}[EMAIL] or [IP]", ""]
+    redacted = evaluate(spark, lambda text: redact(text, tagger), texts)
+    assert redacted == [f"{start}[EMAIL] or [IP]", ""]
 
 
 def test_without_usable_spans_only_patterns_apply(spark):
@@ -138,5 +139,6 @@ def test_without_usable_spans_only_patterns_apply(spark):
     spans = [None, ("name", 0, 1), ("ip", None, 1), ("ip", 2, 2), ("ip", 0, 99)]
     assert train_pii_tagger(local_frame(spark, [("text", spans), (None, None)], schema)) is None
     assert train_pii_tagger(label_by_patterns(documents(spark, []))) is None
-    assert evaluate(spark, lambda text: pii_spans(text, None), ["a@b.c"]) == [[("email", 0, 5, True)]]
+    (spans,) = evaluate(spark, lambda text: pii_spans(text, None), ["a@b.c"])
+    assert spans == [("email", 0, 5, True)]
     assert evaluate(spark, lambda text: pii_spans(text, None), []) == []

@@ -11,7 +11,7 @@ from hamsift.runtime import local_frame
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
-BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE_COLUMNS = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -19,7 +19,8 @@ def plain_statistics(text):
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[start : start + 3]) for start in range(len(words) - 2)]
     seen = Counter(windows)
-    repeated = {start + i for start, window in enumerate(windows) if seen[window] > 1 for i in range(3)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -33,7 +34,7 @@ def plain_statistics(text):
 def test_statistics_equal_plain_counting(spark, many_tasks):
     chance, distinct = random.Random(1), [f"w{nth}" for nth in range(50)]
     texts = ["".join(chance.choices("ab  \n\r#<é\x1c", k=chance.randrange(30))) for _ in range(300)]
-    borderline = [distinct, distinct[1:], distinct[:45] + distinct[:15], distinct[:45] + distinct[:16]]
+    borderline = [distinct, distinct[1:], *(distinct[:45] + distinct[:end] for end in (15, 16))]
     texts += [*ODD_TEXTS, "a b", "c", "a b", "c", "a a a a", *map(" ".join, borderline)]
 
     judged = judge_quality(with_clashing_columns(documents(spark, texts)), [])

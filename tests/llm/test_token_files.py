@@ -41,7 +41,7 @@ def test_the_encoder_gives_the_ids_of_the_library(name):
         assert as_lists(*encode(pa.array(texts))).to_pylist() == library_ids(path, texts)
 
 
-def test_files_hold_all_ids_in_the_order_of_the_documents(spark, many_tasks, folder, tokenizer_path):
+def test_files_hold_all_ids_in_document_order(spark, many_tasks, folder, tokenizer_path):
     texts = ODD_TEXTS + [f"text {nth}" for nth in range(50)]
     docs = with_clashing_columns(documents(spark, texts)).repartition(5)
     write_token_files(docs, f"{folder}/a b", tokenizer_path, end_id=0)
@@ -67,7 +67,8 @@ def test_repeated_rows_wide_ids_and_an_existing_folder(spark, folder, tokenizer_
     write_token_files(docs, folder, tokenizer_path, end_id=70_000)
 
     end = (70_000).to_bytes(4, "little")
-    assert_same_rows(read_token_files(spark, folder, packed=True), [(-5, 0, 1, end), (-5, 1, 1, end)])
+    expected = [(-5, 0, 1, end), (-5, 1, 1, end)]
+    assert_same_rows(read_token_files(spark, folder, packed=True), expected)
     with pytest.raises(FileExistsError):
         write_token_files(docs, folder, tokenizer_path, end_id=0)
 

@@ -25,7 +25,7 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
     long_path = "/" + "x" * 100_000
     cases = {
         "http://M.Example.COM/en/1?a": ("m.example.com", "/en/1", "example.com/en/", "block"),
-        "x://a.www.example.com/en/#b": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "://a.www.example.com/en/#": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?/en/": ("example.com", "", None, "allow"),
@@ -39,7 +39,7 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    blocklist = pages(spark, ["http://bad.test/a", "http://bad.test/a", "http://listed.com", "", None])
+    blocklist = pages(spark, [*["http://bad.test/a"] * 2, "http://listed.com", "", None])
 
     judged = judge_urls(pages(spark, cases), blocklist, RULES).drop("page_id")
 
