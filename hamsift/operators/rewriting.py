@@ -19,14 +19,17 @@ _QUOTATION_OR_ESCAPE = re.compile(r"\\Q.*?(?:\\E|\Z)|\\.", re.DOTALL)
 _GROUP_BEFORE_DIGIT = re.compile(r"(?<!\\)(\$[0-9])(?=[0-9])")
 
 
-def apply_rewrite_rules(messages: DataFrame, rules: DataFrame) -> DataFrame:
+def apply_rewrite_rules(
+    messages: DataFrame, rules: DataFrame, max_rules: int = MAX_RULES
+) -> DataFrame:
     """Apply each rule on its own to ``sms_text``; one row per message and rule that matches it.
 
     ``rules`` has ``rule_name``, ``regex`` and ``replacement``. The rules become literals of one
-    projection, so the corpus is scanned once and each pattern is compiled once per task.
+    projection, so the corpus is scanned once and each pattern is compiled once per task. More
+    than ``max_rules`` are refused, as they would make that projection slow to plan.
     """
     outcomes = [
-        _outcome(F.col("sms_text"), rule) for rule in collect_bounded(rules, MAX_RULES, "rules")
+        _outcome(F.col("sms_text"), rule) for rule in collect_bounded(rules, max_rules, "rules")
     ]
     tried = messages.select("*", F.inline(F.array(*outcomes).cast(f"array<{_OUTCOME}>")))
     return tried.where(F.col("n_matches") > 0)

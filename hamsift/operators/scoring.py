@@ -1,44 +1,56 @@
 """Apply linear models to raw text or to stored vectors."""
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.errors import InputError, TooLargeError
 from hamsift.functions.cleaning import tokenize
-from hamsift.functions.constants import constant, dictionary
+from hamsift.functions.constants import constant
 from hamsift.functions.logistic import prediction
-from hamsift.functions.vectors import array_sum, dot, is_valid_vector, parse_vector
-from hamsift.operators.lookup import with_matched_words
+from hamsift.functions.vectors import dot, is_valid_vector, parse_vector
 from hamsift.operators.vocabulary import Vocabulary
-from hamsift.runtime import checkpoint, collect_bounded, collect_if_small
+from hamsift.operators.weight_sums import (
+    MAX_BROADCAST_BYTES,
+    MAX_INLINE_WEIGHTS,
+    JoinedSums,
+    choose_weight_sums,
+)
+from hamsift.runtime import collect_bounded
 from hamsift.sources.models import LinearModels
 
 MAX_MODELS = 200
-MAX_INLINE_WEIGHTS = 100_000
 MAX_VECTOR_WEIGHTS = 2_000_000
 
 
 class Scorer:
     """Gives messages their margins: a model's intercept plus its weight for every token.
 
-    Unknown words and null weights add nothing, so null text scores the intercept. While the table
-    of words by models is sure to stay within ``max_inline_weights``, it travels with the plan and
-    scoring needs no shuffle. Larger models stay distributed and are joined by word.
+    Unknown words and null weights add nothing, so null text scores the intercept. A table of words
+    by models within ``max_inline_weights`` travels with the plan, and one within
+    ``max_broadcast_bytes`` is broadcast; scoring then needs no shuffle. Larger models stay
+    distributed and are joined by word. Margins are the same to the last bit either way. Each model
+    adds to the plan, so more than ``max_models`` are refused.
     """
 
-    def __init__(self, models: LinearModels, max_inline_weights: int = MAX_INLINE_WEIGHTS):
+    def __init__(
+        self,
+        models: LinearModels,
+        max_inline_weights: int = MAX_INLINE_WEIGHTS,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        max_models: int = MAX_MODELS,
+    ):
         headers = models.models.select("model_name", "intercept", "active_from")
-        self._models = sorted(collect_bounded(headers, MAX_MODELS, "models"))
+        self._models = sorted(collect_bounded(headers, max_models, "models"))
         if not self._models:
             raise InputError("There is no model to score with; check the model's name.")
         self.names = [model.model_name for model in self._models]
-        self._fields = [f"model_{nth}" for nth in range(len(self.names))]
 
         matters = F.col("model_name").isin(self.names) & (F.col("weight") != 0)
-        self._weights = models.weights.where(matters).select("model_name", "word", "weight")
-        self._inline = collect_if_small(self._weights, max_inline_weights // len(self.names))
+        weights = models.weights.where(matters).select("model_name", "word", "weight")
+        self._sums = choose_weight_sums(
+            weights, self.names, max_inline_weights, max_broadcast_bytes
+        )
+        self.rereads_messages = isinstance(self._sums, JoinedSums)
 
     def score(self, messages: DataFrame, tokens: Column | None = None) -> DataFrame:
         """One row per message and model, with ``model_name`` and ``margin`` added.
@@ -66,43 +78,22 @@ class Scorer:
         ]
         position = F.coalesce(*in_force, F.lit(None).cast("int"))
 
-        rows, margins = self._margins(messages)
-        chosen = F.struct(F.get(F.lit(self.names), position), F.get(margins, position))
+        rows, margins = self._margins(messages.withColumn("_model", position), only=F.col("_model"))
+        chosen = F.struct(F.get(F.lit(self.names), "_model"), margins[0])
         return rows.select(*messages.columns, _as_rows(F.array(chosen)))
 
     def _margins(
-        self, messages: DataFrame, tokens: Column | None = None
+        self, messages: DataFrame, tokens: Column | None = None, only: Column | None = None
     ) -> tuple[DataFrame, Column]:
-        """The messages, possibly with a helper column, and the array of their margins."""
+        """The messages, possibly with helper columns, and their margins under all models or one."""
         tokens = tokenize(F.col("sms_text")) if tokens is None else tokens
-        look_up = self._look_up_by_join if self._inline is None else self._look_up_inline
-        rows, contributions = look_up(messages, tokens)
-
-        def add_up(found: Column) -> Column:
-            models = zip(self._models, self._fields, strict=True)
-            return F.array(*(model.intercept + array_sum(found[field]) for model, field in models))
-
-        # Passing the lookup through a lambda evaluates it once, however many models read it.
-        return rows, F.transform(F.array(contributions), add_up)[0]
-
-    def _look_up_inline(self, messages: DataFrame, tokens: Column) -> tuple[DataFrame, Column]:
-        field_of = dict(zip(self.names, self._fields, strict=True))
-        by_word = defaultdict(lambda: dict.fromkeys(self._fields, 0.0))
-        for name, word, weight in self._inline:
-            by_word[word][field_of[name]] = weight
-        struct = ", ".join(f"{field}: double" for field in self._fields)
-        weights_of = dictionary(by_word, f"struct<{struct}>")
-        return messages, F.array_compact(F.transform(F.coalesce(tokens, F.array()), weights_of))
-
-    def _look_up_by_join(self, messages: DataFrame, tokens: Column) -> tuple[DataFrame, Column]:
-        pivoted = self._weights.groupBy("word").pivot("model_name", self.names).sum("weight")
-        by_word = checkpoint(pivoted.toDF("word", *self._fields).fillna(0.0))
+        rows, sums = self._sums(messages, tokens, only)
+        intercepts = F.lit([model.intercept for model in self._models])
 
-        def times_tf(match: Column) -> Column:
-            return F.struct(*((match[field] * match["tf"]).alias(field) for field in self._fields))
+        def margin(total: Column, nth: Column) -> Column:
+            return F.get(intercepts, nth if only is None else only) + total
 
-        matched = with_matched_words(messages, tokens, by_word, "_matches")
-        return matched, F.transform("_matches", times_tf)
+        return rows, F.transform(sums, margin)
 
 
 def _as_rows(scores: Column) -> Column:
@@ -122,23 +113,29 @@ def name_positional_weights(model: LinearModels, vocabulary: Vocabulary) -> Line
     return LinearModels.from_word_weights(fitted.model_name, fitted.intercept, weights)
 
 
-def score_vectors(documents: DataFrame, models: LinearModels) -> DataFrame:
+def score_vectors(
+    documents: DataFrame,
+    models: LinearModels,
+    max_weights: int = MAX_VECTOR_WEIGHTS,
+    max_models: int = MAX_MODELS,
+) -> DataFrame:
     """Score each ``tf_vector`` string under each model that has positional weights.
 
     Adds ``model_name``, ``status`` and ``margin``. A broken vector is a 'bad_vector' and one
-    that does not fit the model a 'wrong_length'; only 'scored' rows have a margin.
+    that does not fit the model a 'wrong_length'; only 'scored' rows have a margin. The models
+    become part of the plan, which ``max_weights`` and ``max_models`` keep in bounds.
     """
     positional = models.models.where(F.col("vector_weights").isNotNull())
     n_weights = positional.agg(F.sum(F.size("vector_weights"))).first()[0] or 0
-    if n_weights > MAX_VECTOR_WEIGHTS:
-        raise TooLargeError(f"{n_weights:,} positional weights; score fewer models at a time.")
+    if n_weights > max_weights:
+        raise TooLargeError(f"{n_weights:,} weights; raise max_weights or score fewer models.")
     described = [
         {
             "name": model.model_name,
             "intercept": model.intercept,
             "weights": [weight or 0.0 for weight in model.vector_weights],
         }
-        for model in collect_bounded(positional, MAX_MODELS, "models")
+        for model in collect_bounded(positional, max_models, "models")
     ]
     all_models = constant(
         described, "array<struct<name: string, intercept: double, weights: array<double>>>"

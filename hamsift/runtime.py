@@ -87,7 +87,7 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that is small by nature; more than ``max_rows`` is an error."""
     collected = collect_if_small(rows, max_rows)
     if collected is None:
-        raise TooLargeError(f"More than {max_rows:,} {what}; process them in several runs.")
+        raise TooLargeError(f"More than {max_rows:,} {what}; raise the limit or use several runs.")
     return collected
 
 

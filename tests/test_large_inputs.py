@@ -1,7 +1,10 @@
 """The code paths that only large inputs take, forced here by tiny limits."""
 
 import random
-from itertools import accumulate
+import re
+from functools import reduce
+from itertools import accumulate, permutations
+from operator import add
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from hamsift.plans import evaluation, features, inputs, traffic
 from hamsift.runtime import local_frame
 from hamsift.sources.models import LinearModels
 from hamsift.sources.tables import read_table
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, linear_model, physical_plan, run_sql
 
 
 @pytest.fixture
@@ -82,14 +85,41 @@ def test_each_wanted_message_is_picked_once(spark, awkward_tables, limit):
     assert_same_rows(pick_messages(deliveries, expected.select("msg_id"), limit), expected)
 
 
-def test_joined_weights_score_like_inlined_ones(spark, awkward_tables):
+@pytest.mark.parametrize("max_bytes", [0, 10**6], ids=["joined", "broadcast"])
+def test_large_models_score_like_inlined_ones(spark, awkward_tables, max_bytes):
     models = LinearModels.from_tables(spark, awkward_tables)
-    joined, inlined = Scorer(models, max_inline_weights=0), Scorer(models)
+    large, inlined = Scorer(models, 0, max_bytes), Scorer(models)
     deliveries = read_table(spark, awkward_tables, "incoming_sms")
 
-    assert_same_rows(joined.score(deliveries), inlined.score(deliveries))
+    assert_same_rows(large.score(deliveries), inlined.score(deliveries))
     time = F.col("received_at")
-    assert_same_rows(joined.score_as_of(deliveries, time), inlined.score_as_of(deliveries, time))
+    assert_same_rows(large.score_as_of(deliveries, time), inlined.score_as_of(deliveries, time))
+
+
+@pytest.mark.parametrize("limits", [(9, 0), (0, 999), (0, 0)], ids=["inline", "broadcast", "join"])
+def test_margins_are_equal_to_the_last_bit_at_any_model_size(spark, limits):
+    weights = {"a": 0.1, "b": 0.2, "c": 0.3, "d": -0.6}
+    orders = [*permutations(weights), "a" * 10, "adxada", "x"]
+    messages = local_frame(spark, zip(map(" ".join, orders)), "sms_text string")
+
+    scored = Scorer(linear_model(spark, 0.0, **weights), *limits).score(messages)
+
+    expected = {" ".join(own): reduce(add, (weights.get(w, 0.0) for w in own)) for own in orders}
+    assert dict(scored.select("sms_text", "margin").collect()) == expected
+    assert expected["c b a d"] == 0 < expected["a b c d"]
+
+
+def test_a_million_words_need_no_shuffle_or_checkpoint_of_the_corpus(spark, tiny_tables):
+    word = F.translate(F.col("id").cast("string"), "0123456789", "qxzjkvwyfg").alias("word")
+    weights = spark.range(10**6).select(word, (F.col("id") + 1.0).alias("weight"))
+    scorer = Scorer(LinearModels.from_word_weights("large", -1.0, weights))
+
+    plan = physical_plan(scorer.score(read_table(spark, tiny_tables, "labeled_sms")))
+
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    assert not re.search("Exchange|ExistingRDD", plan)
+    probe = local_frame(spark, [("GGGGGG x",)], "sms_text string")
+    assert scorer.score(probe).first().margin == 10**6 + 1
 
 
 def test_coverage_with_a_distributed_vocabulary(spark, awkward_tables):
