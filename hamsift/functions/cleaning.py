@@ -83,11 +83,29 @@ def strip_blanks(text: Column) -> Column:
     return F.btrim(text, F.lit(_BLANKS))
 
 
+# The rules in the order in which they apply.
+CLEANING_RULES = {
+    "emoticons": normalize_emoticons,
+    "urls": normalize_urls,
+    "emails": normalize_emails,
+    "currency": normalize_currency,
+    "entities": remove_html_entities,
+    "numbers": normalize_numbers,
+    "punctuation": remove_punctuation,
+}
+
+
 def clean_text(text: Column) -> Column:
     """Lower-case, insert all placeholders, remove entities and punctuation, and strip the ends."""
     return strip_blanks(remove_punctuation(_insert_placeholders(text)))
 
 
+def clean_without(text: Column, left_out: str) -> Column:
+    """Like ``clean_text``, but without the one of the ``CLEANING_RULES`` that has this name."""
+    rules = [rule for name, rule in CLEANING_RULES.items() if name != left_out]
+    return strip_blanks(_apply(rules, F.lower(text)))
+
+
 def tokenize(text: Column) -> Column:
     """The tokens of a raw text: its cleaned form split at each space.
 
@@ -116,14 +134,7 @@ def _insert_placeholders(text: Column) -> Column:
     Each rule is a pass over the text, and most messages need few of them. Substring tests,
     which cost a fraction of a pass, pick the shortest chain that gives the same result.
     """
-    rules = [
-        normalize_emoticons,
-        normalize_urls,
-        normalize_emails,
-        normalize_currency,
-        remove_html_entities,
-        normalize_numbers,
-    ]
+    rules = [rule for rule in CLEANING_RULES.values() if rule is not remove_punctuation]
     without_emails = [rule for rule in rules if rule is not normalize_emails]
     lowered = F.lower(text)
     return (

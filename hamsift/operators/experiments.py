@@ -2,29 +2,27 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import product
 from statistics import fmean
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hamsift.functions.cleaning import CLEANING_RULES, clean_text, clean_without
 from hamsift.functions.labels import HAM, SPAM, SPLIT_SEED, draw, is_training
 from hamsift.functions.logistic import prediction
-from hamsift.functions.vectors import entries
 from hamsift.operators.evaluation import cell_counts, with_accuracy, with_rates
 from hamsift.operators.scoring import with_prediction
 from hamsift.operators.training import Corpus, FitSettings, count_classes, fit_logistic
 from hamsift.operators.word_counts import MIN_COUNT
-from hamsift.runtime import local_frame, map_concurrently
+from hamsift.runtime import cached, checkpoint, local_frame, map_concurrently
 from hamsift.sources.models import LinearModels
 
 INVERSE_PENALTIES = (10, 100, 1000)
 TRAIN_PERCENTS = (10, 20, 40, 60)
-MAX_TREE_TERMS = 256
 # A light penalty, so that the model can be sure about anything at all.
 SELF_TRAINING_FIT = FitSettings(l2=0.001, intercept=True, tolerance=1e-3)
 
@@ -96,22 +94,45 @@ def trace_learning_curve(
     )
 
 
-def compare_model_families(corpus: Corpus, max_tree_terms: int = MAX_TREE_TERMS) -> DataFrame:
+def ablate_cleaning_rules(
+    messages: DataFrame, penalty: float = 0.01, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """What each cleaning rule is worth: vocabulary and ridge fit are made again without it.
+
+    Per rule ``left_out``, and for 'none', returns how many cleaned texts change, the size of the
+    vocabulary and the test log loss. Equal messages are cleaned only once per variant.
+    """
+    texts = messages.groupBy("sms_text", "target", "is_training").agg(F.count("*").alias("n"))
+    texts = checkpoint(texts.withColumn("usual", clean_text(F.col("sms_text"))))
+
+    def leave_out(rule: str) -> tuple[str, int, int, float | None]:
+        cleaned = texts.withColumn("cleaned", clean_without(F.col("sms_text"), rule))
+        changed = F.when(F.col("cleaned") != F.col("usual"), F.col("n")).alias("changed")
+        with cached(cleaned.select("cleaned", "target", "is_training", "n", changed)) as variant:
+            n_changed = variant.agg(F.sum("changed")).first()[0] or 0
+            tokenized = variant.withColumn("tokens", F.split("cleaned", " "))
+            corpus = Corpus.from_tokens(tokenized, min_count=min_count, copies="n")
+        fit = fit_logistic(corpus.training, corpus.vocabulary.size, FitSettings.ridge(penalty))
+        return rule, n_changed, corpus.vocabulary.size, fit.mean_log_loss(corpus.test)
+
+    return local_frame(
+        messages.sparkSession,
+        map_concurrently(messages.sparkSession, leave_out, ["none", *CLEANING_RULES]),
+        "left_out string, n_changed bigint, n_words bigint, test_log_loss double",
+    )
+
+
+def compare_model_families(corpus: Corpus) -> DataFrame:
     """Test cells and rates of logistic regression, a linear SVM, a forest and boosted trees.
 
-    MLlib's trees hold every row densely, so they split only on the ``max_tree_terms`` vector
-    positions that differ most between the classes in the training rows.
+    All four learn from the same rows and from every position of the same vectors.
     """
     columns = {"labelCol": "target", "weightCol": "n"}
-    trees = columns | {"featuresCol": "selected", "maxBins": 8, "seed": SPLIT_SEED}
-    telling = _most_telling_terms(corpus.training, max_tree_terms)
-    selector = VectorSlicer(inputCol="features", outputCol="selected", indices=telling)
-    forest = RandomForestClassifier(numTrees=30, maxDepth=12, **trees)
-    boosting = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, **trees)
+    trees = columns | {"maxBins": 8, "seed": SPLIT_SEED}
     rivals = {
         "linear_svm": LinearSVC(regParam=0.01, maxIter=40, tol=1e-4, **columns),
-        "random_forest": Pipeline(stages=[selector, forest]),
-        "boosted_trees": Pipeline(stages=[selector, boosting]),
+        "random_forest": RandomForestClassifier(numTrees=30, maxDepth=12, **trees),
+        "boosted_trees": GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, **trees),
     }
 
     def train_and_test(name: str) -> DataFrame:
@@ -139,7 +160,8 @@ def self_train(
 
     The vocabulary covers the traffic too, so words that the labelled rows lack can gain weight.
     Each iteration labels the traffic afresh, which lets it take back earlier mistakes. Returns
-    the test results per ``iteration``, 0 being the labelled rows alone, and the last model.
+    the test results per ``iteration``, 0 being the labelled rows alone, and the last model. The
+    reported numbers of added messages are those that the fit used.
     """
     everything = messages.unionByName(traffic.select("sms_text"), allowMissingColumns=True)
     corpus = Corpus.from_messages(everything, min_count=min_count)
@@ -152,8 +174,12 @@ def self_train(
     guessed = unlabeled.where(F.lit(False))
     for iteration in range(n_iterations + 1):
         n_guessed = count_classes(guessed)
-        examples = corpus.training.union(_weigh_guesses(guessed, n_guessed, n_labeled))
-        fit = fit_logistic(examples, corpus.vocabulary.size, settings)
+        weights = _guess_weights(n_guessed, n_labeled)
+        adopted = guessed.withColumn("n", F.col("n") * F.get(F.lit(weights), F.col("target")))
+        # The loss is a mean, so with the same penalty, easy guesses would drown out the labels.
+        added = weights[HAM] * n_guessed[HAM] + weights[SPAM] * n_guessed[SPAM]
+        lighter = replace(settings, l2=settings.l2 / (1 + added / max(1, sum(n_labeled))))
+        fit = fit_logistic(corpus.training.union(adopted), corpus.vocabulary.size, lighter)
         sizes = {
             "n_labeled": sum(n_labeled),
             "n_added_ham": n_guessed[HAM],
@@ -172,35 +198,17 @@ def self_train(
     return reduce(DataFrame.union, summaries), fit.by_word(corpus.vocabulary, "self_trained")
 
 
-def _weigh_guesses(
-    guessed: DataFrame, n_guessed: tuple[int, int], n_labeled: tuple[int, int]
-) -> DataFrame:
-    """Scale guesses down until they have the labels' class balance and at most their weight.
+def _guess_weights(n_guessed: tuple[int, int], n_labeled: tuple[int, int]) -> list[float]:
+    """A weight per class that gives guesses the labels' class balance, and at most their weight.
 
     A model is sure about ham far more often than about spam, so unweighted guesses would push
-    it further towards ham in every iteration.
+    it further towards ham in every iteration. Guesses of a single class are used as well.
     """
-    if not all(n_guessed):
-        return guessed.where(F.lit(False))
-    share = min(1, *(n_guessed[target] / n_labeled[target] for target in (HAM, SPAM)))
-    weights = [share * n_labeled[target] / n_guessed[target] for target in (HAM, SPAM)]
-    return guessed.withColumn("n", F.col("n") * F.get(F.lit(weights), F.col("target")))
+    sizes = list(zip(n_guessed, n_labeled, strict=True))
+    share = min([1, *(guessed / labeled for guessed, labeled in sizes if guessed)])
+    return [share * labeled / guessed if guessed else 0.0 for guessed, labeled in sizes]
 
 
 def _test_summary(examples: DataFrame, predicted: Column, *headings: Column) -> DataFrame:
     cells = examples.agg(*cell_counts(predicted, multiplicity=F.col("n")))
     return with_accuracy(with_rates(cells.select(*headings, "*")))
-
-
-def _most_telling_terms(examples: DataFrame, limit: int) -> list[int]:
-    """The positions whose number of spam messages departs most from chance, by Pearson's test."""
-    n_ham, n_spam = count_classes(examples)
-    expected = F.sum("n") * (n_spam + 1) / (n_ham + n_spam + 2)
-    observed = F.sum(F.when(F.col("target") == SPAM, F.col("n")).otherwise(0))
-    ranked = (
-        examples.select("target", F.col("n").cast("double"), F.inline(entries(F.col("features"))))
-        .groupBy("term_index")
-        .agg(((observed - expected) ** 2 / expected).alias("surprise"))
-        .orderBy(F.desc("surprise"), "term_index")
-    )
-    return sorted(row.term_index for row in ranked.take(limit))

@@ -1,4 +1,4 @@
-"""Newton's method for the logistic regressions that MLlib cannot fit exactly.
+"""Newton's method for logistic regressions with standard errors.
 
 Each pass sums loss, gradient and Hessian within the tasks and then by a Spark aggregate, so only
 one small matrix per model leaves the executors. About a dozen passes reach the optimum.
@@ -8,7 +8,7 @@ one small matrix per model leaves the executors. About a dozen passes reach the
 of coefficients start with the intercept.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,12 +22,9 @@ from hamsift.errors import TooLargeError
 MAX_HESSIAN_ENTRIES = 5_000_000
 
 _MAX_PASSES = 200
-_MAX_SWEEPS = 300
 _OBJECTIVE_TOLERANCE = 1e-12
 # How far from the optimum a coefficient may end, in its own standard errors.
 _MAX_STD_ERRORS = 0.01
-_SLOPE_TOLERANCE = 1e-6
-_MIN_NEW_FEATURES = 200
 
 
 @dataclass(frozen=True)
@@ -48,7 +45,11 @@ class _Sums(NamedTuple):
 
 
 def fit_with_errors(
-    points: DataFrame, n_features: int, penalty: float, n_groups: int = 1
+    points: DataFrame,
+    n_features: int,
+    penalty: float,
+    n_groups: int = 1,
+    max_hessian_entries: int = MAX_HESSIAN_ENTRIES,
 ) -> list[NewtonFit]:
     """Minimise summed log loss + ``penalty`` * sum of squares, intercept included.
 
@@ -56,10 +57,12 @@ def fit_with_errors(
     MLlib can neither penalise the intercept nor give standard errors for this objective.
     """
     width = n_features + 1
+    if n_groups * width**2 > max_hessian_entries:
+        raise TooLargeError(f"{width:,} standard errors need a higher max_hessian_entries.")
     trial = accepted = np.zeros((n_groups, width))
     accepted_objective = np.full(n_groups, np.inf)
     for _ in range(_MAX_PASSES):
-        sums = _sum_derivatives(points, width, np.arange(width), trial)
+        sums = _sum_derivatives(points, trial)
         objective = sums.loss + penalty * (trial**2).sum(axis=1)
         gradient = sums.gradient + 2 * penalty * trial
         # Not ``inv``: OpenBLAS's threaded LU can deadlock in a process that has forked a JVM.
@@ -82,110 +85,49 @@ def fit_with_errors(
     raise ArithmeticError(f"The fit did not converge in {_MAX_PASSES} passes.")
 
 
-def fit_lasso(points: DataFrame, n_features: int, penalty: float, prior: float) -> np.ndarray:
-    """Minimise mean log loss + ``penalty`` * sum of absolute weights, from the intercept ``prior``.
-
-    MLlib's solver for this objective stalls short of the minimum when a few messages are very
-    long. Few weights end up non-zero, so the Hessian is needed only for those in use and those
-    whose slope beats the penalty, while the gradient over all features proves the optimum.
-    """
-    penalties = np.array([0, *[penalty] * n_features])
-    trial = accepted = np.array([prior, *[0.0] * n_features])
-    accepted_objective = np.inf
-    working = np.array([0])
-    for _ in range(_MAX_PASSES):
-        sums = _sum_derivatives(
-            points.withColumn("group", F.lit(0)), len(trial), working, trial[None, working]
-        )
-        _, loss, gradient, hessian = (total[0] / sums.n_rows[0] for total in sums)
-        objective = loss + penalties @ abs(trial)
-        if objective > accepted_objective + _OBJECTIVE_TOLERANCE:
-            trial = (accepted + trial) / 2
-            continue
-        accepted, accepted_objective = trial, objective
-
-        unbalanced = np.where(
-            trial == 0, abs(gradient) - penalties, abs(gradient + penalties * np.sign(trial))
-        )
-        if unbalanced.max() <= _SLOPE_TOLERANCE:
-            return trial
-        trial = np.zeros_like(accepted)
-        trial[working] = _descend(accepted[working], gradient[working], hessian, penalties[working])
-
-        in_use = np.union1d([0], np.flatnonzero((trial != 0) | (accepted != 0)))
-        steepest = np.argsort(-unbalanced)[: 2 * len(in_use) + _MIN_NEW_FEATURES]
-        working = np.union1d(in_use, steepest[unbalanced[steepest] > -penalty / 2])
-    raise ArithmeticError(f"The fit did not converge in {_MAX_PASSES} passes.")
+def _sum_derivatives(points: DataFrame, coefficients: np.ndarray) -> _Sums:
+    """The log loss with its gradient and Hessian, for each group's row of ``coefficients``."""
+    n_groups, width = coefficients.shape
+
+    def add_batch(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        groups = batch["group"].to_numpy()
+        for group in np.unique(groups):
+            part = batch.filter(groups == group)
+            targets, n = part["target"].to_numpy(), part["n"].to_numpy()
+            rows = part["indices"].value_parent_indices().to_numpy()
+            design = np.zeros((len(part), width))
+            design[:, 0] = 1
+            design[rows, part["indices"].flatten().to_numpy() + 1] = part["values"].flatten()
+
+            margin = design @ coefficients[group]
+            ham_loss, spam_loss = np.logaddexp(0, margin), np.logaddexp(0, -margin)
+            loss = (n * np.where(targets == 1, spam_loss, ham_loss)).sum()
+            slopes = (n * (np.exp(-spam_loss) - targets)) @ design
+            design *= np.sqrt(n * np.exp(-ham_loss - spam_loss))[:, None]
+            sums[group] += np.hstack([n.sum(), loss, slopes, (design.T @ design).ravel()])
+
+    needed = points.select("group", "indices", "values", "target", "n")
+    sums = sum_arrays(needed, (n_groups, 2 + width + width**2), add_batch)
+    hessians = sums[:, 2 + width :].reshape(n_groups, width, width)
+    return _Sums(sums[:, 0], sums[:, 1], sums[:, 2 : 2 + width], hessians)
 
 
-def _descend(
-    start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalties: np.ndarray
+def sum_arrays(
+    rows: DataFrame, shape: tuple[int, ...], add_batch: Callable[[np.ndarray, pa.RecordBatch], None]
 ) -> np.ndarray:
-    """Minimise the quadratic model of the loss plus the absolute penalty, one weight at a time."""
-    weights, slopes = start.copy(), gradient.copy()
-    curvatures = hessian.diagonal() + _OBJECTIVE_TOLERANCE
-    for _ in range(_MAX_SWEEPS):
-        before = weights.copy()
-        for nth, (curvature, penalty) in enumerate(zip(curvatures, penalties, strict=True)):
-            pull = curvature * weights[nth] - slopes[nth]
-            weight = (max(pull - penalty, 0) + min(pull + penalty, 0)) / curvature
-            if weight != weights[nth]:
-                slopes += hessian[nth] * (weight - weights[nth])
-                weights[nth] = weight
-        if (abs(weights - before) * curvatures).max() <= _SLOPE_TOLERANCE / 10:
-            break
-    return weights
-
-
-def _sum_derivatives(
-    points: DataFrame, width: int, working: np.ndarray, coefficients: np.ndarray
-) -> _Sums:
-    """Per group, the log loss with its gradient and, for the ``working`` positions, its Hessian.
-
-    ``coefficients`` has one row per group and one column per working position; all others are 0.
-    """
-    n_groups, n_working = coefficients.shape
-    if n_groups * n_working**2 > MAX_HESSIAN_ENTRIES:
-        raise TooLargeError(f"{n_working:,} coefficients in use are too many for an exact fit.")
-    shape = (n_groups, 2 + width + n_working**2)
+    """Let each task add its batches into an array, and sum those arrays by a Spark aggregate."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        column_of = np.full(width, -1)
-        column_of[working] = range(n_working)
         for batch in batches:
-            groups = batch["group"].to_numpy()
-            for group in np.unique(groups):
-                part = batch.filter(groups == group)
-                targets, n = part["target"].to_numpy(), part["n"].to_numpy()
-                rows = part["indices"].value_parent_indices().to_numpy()
-                positions = part["indices"].flatten().to_numpy() + 1
-                values = part["values"].flatten().to_numpy()
-
-                design = np.zeros((len(part), n_working))
-                design[:, 0] = 1
-                used = column_of[positions] > 0
-                design[rows[used], column_of[positions[used]]] = values[used]
-
-                margin = design @ coefficients[group]
-                ham_loss, spam_loss = np.logaddexp(0, margin), np.logaddexp(0, -margin)
-                loss = (n * np.where(targets == 1, spam_loss, ham_loss)).sum()
-                residuals = n * (np.exp(-spam_loss) - targets)
-                slopes = np.bincount(positions, residuals[rows] * values, width)[1:]
-                design *= np.sqrt(n * np.exp(-ham_loss - spam_loss))[:, None]
-                sums[group] += np.hstack(
-                    [n.sum(), loss, residuals.sum(), slopes, (design.T @ design).ravel()]
-                )
+            add_batch(sums, batch)
         slots = np.flatnonzero(sums)
         yield pa.record_batch({"slot": slots, "value": sums.ravel()[slots]})
 
-    partial = points.select("group", "indices", "values", "target", "n").mapInArrow(
-        sum_partition, "slot bigint, value double"
-    )
+    partial = rows.mapInArrow(sum_partition, "slot bigint, value double")
     summed = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    sums = np.zeros(shape)
-    sums.flat[summed["slot"].to_numpy()] = summed["value"].to_numpy()
-    if not np.isfinite(sums).all():
+    totals = np.zeros(shape)
+    totals.flat[summed["slot"].to_numpy()] = summed["value"].to_numpy()
+    if not np.isfinite(totals).all():
         raise ArithmeticError("The features hold numbers too large to fit.")
-    hessians = sums[:, 2 + width :].reshape(n_groups, n_working, n_working)
-    return _Sums(sums[:, 0], sums[:, 1], sums[:, 2 : 2 + width], hessians)
+    return totals

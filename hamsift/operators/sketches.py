@@ -22,7 +22,7 @@ _RANK_ACCURACY = 5_000
 
 def sketch_daily_words(deliveries: DataFrame) -> DataFrame:
     """Per day, the exact ``n_tokens`` and a HyperLogLog ``sketch`` of the distinct words."""
-    words = with_tokens(distinct_messages(deliveries)).select(
+    words = with_tokens(distinct_messages(deliveries, "received_at", "sms_text")).select(
         received_day(), F.explode_outer("tokens").alias("word")
     )
     # The sketch skips empty strings, so a prefix keeps the empty word in the count.
@@ -64,7 +64,7 @@ def estimate_dominant_words(deliveries: DataFrame, min_share: float = 0.0015) ->
     n_candidates = int(1 / (min_share - _COUNT_ERROR)) + 1
     top = F.call_function("approx_top_k", F.col("word"), F.lit(n_candidates), F.lit(_TRACKED_WORDS))
     shards = (
-        occurrences(with_tokens(distinct_messages(deliveries)))
+        occurrences(with_tokens(distinct_messages(deliveries, "sms_text")))
         .groupBy(F.pmod(F.hash("word"), F.lit(_WORD_SHARDS)))
         .agg(top.alias("top"), F.count("*").alias("n_tokens"))
     )

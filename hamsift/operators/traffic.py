@@ -26,8 +26,13 @@ def is_spam() -> Column:
     return F.col("margin") > 0
 
 
-def distinct_messages(deliveries: DataFrame) -> DataFrame:
-    """One row per ``msg_id``. Each task drops its own repeats before the shuffle."""
+def distinct_messages(deliveries: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``msg_id``. Each task drops its own repeats before the shuffle.
+
+    Repeats are equal throughout, so naming the needed ``columns`` lets Spark hash instead of sort.
+    """
+    if columns:
+        return deliveries.select("msg_id", *columns).distinct()
     return deliveries.dropDuplicates(["msg_id"])
 
 
@@ -60,7 +65,7 @@ def rate_days(deliveries: DataFrame, labels: DataFrame, scorer: Scorer) -> DataF
     """Cells and rates of the live filter per day and model, against ``labels`` by ``msg_id``."""
     verdicts = with_verdict(deliveries, scorer).where(F.col("model_name").isNotNull())
     cells = (
-        distinct_messages(verdicts)
+        distinct_messages(verdicts, "received_day", "model_name", "margin")
         .join(labels.select("msg_id", "target"), "msg_id", "left")
         .groupBy("received_day", "model_name")
         .agg(F.count("*").alias("n_messages"), *cell_counts())
@@ -133,7 +138,7 @@ def measure_coverage(deliveries: DataFrame, vocabulary: Vocabulary) -> DataFrame
 
 def _count_terms_by_day(deliveries: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Occurrences per day and term. A message itself counts under its first term, or null."""
-    messages = with_tokens(distinct_messages(deliveries))
+    messages = with_tokens(distinct_messages(deliveries, "received_at", "sms_text"))
     if vocabulary.size:
         messages = vocabulary.vectorize(messages, F.col("tokens"))
         known = entries(F.col("features"))
@@ -158,9 +163,10 @@ def find_emerging_words(
 ) -> DataFrame:
     """The ``limit`` words whose use grew most in the last ``n_days``, and if a model knows them."""
     is_recent = within_last_days(deliveries, n_days).alias("is_recent")
+    messages = distinct_messages(deliveries, "received_at", "sms_text")
     order = [F.desc("growth"), "word"]
     rising = (
-        occurrences(with_tokens(distinct_messages(deliveries)), is_recent)
+        occurrences(with_tokens(messages), is_recent)
         .groupBy("word")
         .agg(
             F.count_if("is_recent").alias("recent_freq"),

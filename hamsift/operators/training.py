@@ -17,13 +17,12 @@ from hamsift.errors import MissingClassError, TooLargeError
 from hamsift.functions.labels import HAM, SPAM, SPLIT_SEED, TRAIN_SHARE, encode_label, is_training
 from hamsift.functions.logistic import log_loss
 from hamsift.functions.vectors import array_sum
-from hamsift.operators.newton import fit_lasso
+from hamsift.operators.lasso import fit_lasso
 from hamsift.operators.vocabulary import Vocabulary, tokenized_once
 from hamsift.operators.word_counts import MIN_COUNT
 from hamsift.runtime import checkpoint
 from hamsift.sources.models import LinearModels
 
-# The solver keeps about 25 vectors of this length in one process: 2 GB at the limit.
 MAX_FEATURES = 10_000_000
 
 _TYPICAL_CURVATURE = 0.02
@@ -36,6 +35,7 @@ class FitSettings:
 
     The intercept is never penalised. The defaults fit neither an intercept nor a penalty, so a
     word seen in one class only gets an arbitrarily large weight; prefer ``ridge`` for new work.
+    A fit refuses more than ``max_features``, for which the solver needs 200 bytes each.
     """
 
     l2: float = 0.0
@@ -43,6 +43,7 @@ class FitSettings:
     intercept: bool = False
     max_iterations: int = 100
     tolerance: float = 1e-4
+    max_features: int = MAX_FEATURES
 
     @classmethod
     def ridge(cls, penalty: float = 0.01) -> "FitSettings":
@@ -80,17 +81,23 @@ class Corpus:
 
     @classmethod
     def from_tokens(
-        cls, tokenized: DataFrame, *strata: str, min_count: int = MIN_COUNT, keep_test: bool = True
+        cls,
+        tokenized: DataFrame,
+        *strata: str,
+        min_count: int = MIN_COUNT,
+        keep_test: bool = True,
+        copies: str | None = None,
     ) -> "Corpus":
         """Vectorize rows of ``tokens``, ``target`` and ``is_training`` over their frequent words.
 
         The vocabulary uses no label and is counted over all rows, even if the test rows are not
-        kept as examples. ``strata`` names further columns, such as a fold, for the examples.
+        kept as examples. ``strata`` names further columns, such as a fold, for the examples,
+        and ``copies`` one that says how many messages a row stands for.
         """
-        vocabulary = Vocabulary.from_corpus(tokenized, min_count)
+        vocabulary = Vocabulary.from_corpus(tokenized, min_count, copies=copies)
         kept = tokenized if keep_test else tokenized.where("is_training")
         vectors = vocabulary.vectorize(kept, F.col("tokens"))
-        return cls(vocabulary, merge_equal_examples(vectors, "is_training", *strata))
+        return cls(vocabulary, merge_equal_examples(vectors, "is_training", *strata, copies=copies))
 
     @property
     def training(self) -> DataFrame:
@@ -113,12 +120,13 @@ def label_and_split(
     )
 
 
-def merge_equal_examples(vectors: DataFrame, *strata: str) -> DataFrame:
+def merge_equal_examples(vectors: DataFrame, *strata: str, copies: str | None = None) -> DataFrame:
     """Turn vectorized messages into examples, stored safely for the many passes of a fit.
 
     Stock replies and mass mailings recur endlessly; after this, each costs one row per pass.
     """
-    return checkpoint(vectors.groupBy("features", "target", *strata).agg(F.count("*").alias("n")))
+    n_messages = F.sum(copies) if copies else F.count("*")
+    return checkpoint(vectors.groupBy("features", "target", *strata).agg(n_messages.alias("n")))
 
 
 def count_classes(examples: DataFrame) -> tuple[int, int]:
@@ -185,10 +193,10 @@ def _check_trainable(
     examples: DataFrame, n_features: int, settings: FitSettings
 ) -> tuple[int, int]:
     """The class sizes, if a finite model of acceptable size can be fitted."""
-    if n_features > MAX_FEATURES:
+    if n_features > settings.max_features:
         raise TooLargeError(
-            f"{n_features:,} features exceed the limit of {MAX_FEATURES:,}. "
-            "Raise the minimum count, or train on hashed features."
+            f"{n_features:,} features exceed the limit of {settings.max_features:,}. "
+            "Raise max_features or the minimum count, or train on hashed features."
         )
     n_ham, n_spam = count_classes(examples)
     if not (n_ham and n_spam if settings.intercept else n_ham or n_spam):

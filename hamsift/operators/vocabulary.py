@@ -41,9 +41,10 @@ class Vocabulary:
         tokenized: DataFrame,
         min_count: int = MIN_COUNT,
         max_broadcast_words: int = MAX_BROADCAST_WORDS,
+        copies: str | None = None,
     ) -> "Vocabulary":
         """The words that occur at least ``min_count`` times in the ``tokens`` column."""
-        frequent = checkpoint(count_frequent_words(tokenized, min_count))
+        frequent = checkpoint(count_frequent_words(tokenized, min_count, copies))
         return cls._number(frequent, max_broadcast_words)
 
     @classmethod

@@ -42,8 +42,10 @@ def flagged_occurrences(tokenized: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def count_words(tokenized: DataFrame) -> DataFrame:
-    """``word`` and ``freq``, its number of occurrences."""
+def count_words(tokenized: DataFrame, copies: str | None = None) -> DataFrame:
+    """``word`` and ``freq``, its number of occurrences; a row counts as often as its ``copies``."""
+    if copies:
+        return occurrences(tokenized, copies).groupBy("word").agg(F.sum(copies).alias("freq"))
     return occurrences(tokenized).groupBy("word").agg(F.count("*").alias("freq"))
 
 
@@ -56,9 +58,11 @@ def count_words_and_messages(tokenized: DataFrame) -> DataFrame:
     )
 
 
-def count_frequent_words(tokenized: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+def count_frequent_words(
+    tokenized: DataFrame, min_count: int = MIN_COUNT, copies: str | None = None
+) -> DataFrame:
     """The words with at least ``min_count`` occurrences, however many they are."""
-    return count_words(tokenized).where(F.col("freq") >= min_count)
+    return count_words(tokenized, copies).where(F.col("freq") >= min_count)
 
 
 def measure_vocabulary(tokenized: DataFrame) -> DataFrame:

@@ -97,6 +97,11 @@ def learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return experiments.trace_learning_curve(inputs.split_messages(spark, sf_dir), "sms_id")
 
 
+def cleaning_rule_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vocabulary size and test loss of the ridge model when one cleaning rule is left out."""
+    return experiments.ablate_cleaning_rules(inputs.split_messages(spark, sf_dir))
+
+
 def compare_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Test cells and rates of the main classifier, an SVM, a random forest and boosted trees."""
     corpus = Corpus.from_messages(inputs.split_messages(spark, sf_dir))
@@ -105,7 +110,7 @@ def compare_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def self_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Adapt the classifier to the unlabelled traffic and save it; test results per iteration."""
-    traffic = distinct_messages(read_table(spark, sf_dir, "incoming_sms"))
+    traffic = distinct_messages(read_table(spark, sf_dir, "incoming_sms"), "sms_text")
     results, model = experiments.self_train(inputs.split_messages(spark, sf_dir), traffic)
     model.save(new_work_folder(spark, "model"))
     return results

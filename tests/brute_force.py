@@ -20,10 +20,10 @@ _RULES = [
 ]
 
 
-def clean(text: str) -> str:
+def clean(text: str, left_out: int | None = None) -> str:
     text = text.lower()
-    for pattern, replacement in _RULES:
-        if "@" not in pattern or "@" in text:
+    for nth, (pattern, replacement) in enumerate(_RULES):
+        if nth != left_out and ("@" not in pattern or "@" in text):
             text = re.sub(pattern, replacement, text, flags=re.ASCII)
     return text
 

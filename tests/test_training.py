@@ -1,23 +1,27 @@
 """Fitted models against exact solutions found with NumPy."""
 
 import math
+import operator
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from hamsift.errors import EmptyVocabularyError, InputError, MissingClassError, TooLargeError
+from hamsift.functions.vectors import sparse_vector
 from hamsift.jobs import classify
 from hamsift.jobs.collections import fit_collection
+from hamsift.operators.experiments import compare_model_families, self_train
 from hamsift.operators.hashing import fit_hashed_classifier, score_hashed
 from hamsift.operators.newton import fit_with_errors
 from hamsift.operators.scoring import Scorer
-from hamsift.operators.training import MAX_FEATURES, FitSettings, fit_logistic
+from hamsift.operators.training import Corpus, FitSettings, fit_logistic
+from hamsift.operators.vocabulary import Vocabulary
 from hamsift.plans import collections, evaluation, inputs, labeled_files, sql, training
 from hamsift.plans.traffic import RESOLVE_REPORTED_LABELS_SQL
-from hamsift.runtime import local_frame
+from hamsift.runtime import checkpoint, local_frame
 from hamsift.sources.models import LinearModels
 from hamsift.sources.store import Store
 from hamsift.sources.tables import read_table
@@ -41,6 +45,14 @@ def examples(spark, *rows):
     return spark.createDataFrame(vectors, ["features", "target", "n"]).coalesce(1)
 
 
+def sparse_examples(spark, n_features, rows):
+    """Examples from rows of the positions that hold a 1, ``target`` and ``n``."""
+    frame = local_frame(spark, rows, "positions array<int>, target int, n bigint").coalesce(1)
+    ones = F.array_repeat(F.lit(1.0), F.size("positions"))
+    vector = sparse_vector(n_features, F.col("positions"), ones).alias("features")
+    return checkpoint(frame.select(vector, "target", "n"))
+
+
 def weights_of(rows, dataset):
     by_word = {row.word: row.weight for row in rows}
     assert sorted(by_word) == sorted(["(intercept)", *dataset.words])
@@ -66,7 +78,7 @@ def test_training_refuses_what_it_cannot_fit(spark, awkward_tables, folder):
     with pytest.raises(MissingClassError):
         fit_logistic(only_ham.limit(0), 1)
     with pytest.raises(TooLargeError):
-        fit_logistic(only_ham, MAX_FEATURES + 1)
+        fit_logistic(only_ham, 6, FitSettings(max_features=5))
     messages = inputs.split_messages(spark, awkward_tables)
     with pytest.raises(EmptyVocabularyError):
         classify.train_classifier(messages, folder, min_count=10**9)
@@ -129,6 +141,55 @@ def test_the_sparse_fit_meets_the_conditions_for_a_minimum(spark, small_tables,
     assert rows[0].objective == pytest.approx(small.mean_loss(weights, small.training) + penalty)
 
 
+@pytest.fixture(scope="module")
+def wide(spark):
+    """Examples over 3,000 words that all matter, and the slopes of their mean loss at a fit."""
+    chance = np.random.default_rng(1)
+    first = np.tile(np.arange(3000), 3)
+    pairs = np.sort(np.column_stack([first, (first + chance.integers(1, 3000, 9000)) % 3000]))
+    n_spam = np.rint(100 * brute_force.probabilities(chance.choice([-1, 1], 3000)[pairs].sum(1)))
+    counted = zip(pairs.tolist(), n_spam.astype(int).tolist(), strict=True)
+    rows = [row for pair, n in counted for row in ((pair, 1, n), (pair, 0, 100 - n))]
+
+    def slopes(fit):
+        expected = 100 * brute_force.probabilities(fit.intercept + fit.weights[pairs].sum(1))
+        return np.bincount(pairs.ravel(), np.repeat(expected - n_spam, 2)) / 900_000
+
+    return sparse_examples(spark, 3000, rows), slopes
+
+
+def test_the_sparse_fit_can_keep_thousands_of_words(wide):
+    rows, slopes = wide
+    fit = fit_logistic(rows, 3000, FitSettings.sparse(2e-5))
+
+    assert np.count_nonzero(fit.weights) > 2500
+    assert abs(slopes(fit) + 2e-5 * np.sign(fit.weights))[fit.weights != 0].max() < 2e-6
+    assert abs(slopes(fit)).max() < 2.2e-5
+
+
+def test_preconditioning_does_not_move_the_optimum_of_a_wide_vocabulary(wide):
+    rows, slopes = wide
+    fit = fit_logistic(rows, 3000, FitSettings.ridge(1e-4))
+    assert abs(slopes(fit) / 1e-4 + fit.weights).max() < 0.02 < abs(fit.weights).mean() / 10
+
+
+def test_leaving_out_each_cleaning_rule(spark, awkward_tables, awkward):
+    rows = training.cleaning_rule_ablation(spark, awkward_tables).collect()
+    texts = [row["sms_text"] for row in table_rows(awkward_tables, "labeled_sms")]
+
+    assert [row.left_out for row in rows] == ["none", *sql.CLEANING_RULES]
+    for nth, row in enumerate(rows, start=-1):
+        cleaned = [text and brute_force.clean(text, left_out=nth) for text in texts]
+        documents = [[] if text is None else text.split(" ") for text in cleaned]
+        counts = brute_force.count_matrix(documents, brute_force.frequent_words(documents))
+        fitted = awkward.training
+        weights, _ = brute_force.ridge(counts[fitted], awkward.targets[fitted], 0.01)
+        losses = brute_force.log_losses(brute_force.with_ones(counts) @ weights, awkward.targets)
+        n_changed = sum(map(operator.ne, documents, awkward.documents))
+        assert (row.n_changed, row.n_words) == (n_changed, counts.shape[1])
+        assert row.test_log_loss == pytest.approx(losses[~awkward.training].mean(), rel=1e-3)
+
+
 def test_the_main_job_evaluates_both_models_on_the_same_lines(spark, small_tables):
     columns, lines = run_sql(small_tables, f"FROM {sql.KEPT_LINES}")
     data = Dataset.of([dict(zip(columns, line, strict=True)) for line in lines], "raw_line")
@@ -222,6 +283,43 @@ def test_every_model_family_beats_guessing_ham(spark, small_tables, small):
         assert row.accuracy > 0.92 > (targets == 0).mean()
 
 
+def test_every_model_family_sees_every_position(spark, monkeypatch):
+    widths, fit = [], Estimator.fit
+
+    def recording_fit(estimator, rows):
+        model = fit(estimator, rows)
+        widths.append(model.numFeatures)
+        return model
+
+    monkeypatch.setattr(Estimator, "fit", recording_fit)
+    # Only the last word marks the second kind of spam. A forest draws it too rarely to rely on it.
+    kinds = [(list(range(300)), 1, 500), ([300], 1, 300), ([], 0, 200)]
+    both_sides = F.explode(F.lit([True, True, False]))
+    rows = sparse_examples(spark, 301, kinds).withColumn("is_training", both_sides)
+
+    results = compare_model_families(Corpus(Vocabulary(None, 301, None), rows)).collect()
+
+    assert widths == [301] * 4
+    assert {row.classifier for row in results if row.accuracy < 1} <= {"random_forest"}
+
+
+@pytest.mark.parametrize("n_ham", [0, 40], ids=["only_spam_adopted", "both_adopted"])
+def test_self_training_learns_a_word_that_only_the_traffic_has(spark, n_ham):
+    labeled = [("win prize", 1, True), ("see you", 0, True)] * 50 + [("crypto " * 9, 1, False)]
+    messages = local_frame(
+        spark, labeled + [("", 0, True)] * 5, "sms_text string, target int, is_training boolean"
+    )
+    texts = ["win prize crypto crypto crypto"] * 40 + ["see you"] * n_ham + ["win see"] * 5
+    traffic = local_frame(spark, zip(texts), "sms_text string")
+
+    results, model = self_train(messages, traffic, n_iterations=1, min_count=1)
+
+    before, after = results.orderBy("iteration").collect()
+    assert (after.n_added_ham, after.n_added_spam) == (n_ham, 40)
+    assert model.weights.where("word = 'crypto'").first().weight > 0.3
+    assert (before.n11, after.n11) == (0, 1)
+
+
 def test_self_training_adopts_both_classes_and_keeps_its_accuracy(spark, small_tables, small):
     first, *later = training.self_training(spark, small_tables).orderBy("iteration").collect()
 
