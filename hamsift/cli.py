@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hamsift.errors import InputError
 from hamsift.functions.labels import SPLIT_SEED, TRAIN_SHARE
 from hamsift.jobs import classify, export
-from hamsift.jobs.collections import copy_collection
+from hamsift.jobs.collections import copy_collection, refresh_collection
 from hamsift.jobs.daily_filter import filter_days
 from hamsift.operators.evaluation import summarize_models
 from hamsift.operators.scoring import Scorer, with_prediction
@@ -20,7 +20,7 @@ from hamsift.operators.word_counts import MIN_COUNT
 from hamsift.sources.collection import SAVE_MODES, Collection
 from hamsift.sources.labeled_text import read_labeled_tsv
 from hamsift.sources.models import STANDARD_MODEL, LinearModels
-from hamsift.sources.tables import DOCUMENT_SCHEMA, SCHEMAS
+from hamsift.sources.tables import SCHEMAS
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
@@ -65,9 +65,9 @@ def _word_list(spark: SparkSession, args: Arguments) -> None:
 
 
 def _matrix(spark: SparkSession, args: Arguments) -> None:
-    """Write classes and word counts as TSV files, and print their folder."""
+    """Write classes and word counts as TSV files, in place of an earlier export."""
     vocabulary = Vocabulary.load(spark, args.word_list)
-    print(export.export_matrix(spark, args.input, args.output, vocabulary))
+    export.export_matrix(spark, args.input, args.output, vocabulary)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -79,10 +79,24 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 
 def _copy(spark: SparkSession, args: Arguments) -> None:
-    """Copy a collection with its keys."""
+    """Copy a collection's documents whole, with their keys."""
     source = Collection(args.source_format, dict(args.source))
     target = Collection(args.target_format, dict(args.target))
-    copy_collection(spark, source, target, args.mode, args.schema)
+    copy_collection(spark, source, target, args.mode, args.quarantine)
+
+
+def _upsert(spark: SparkSession, args: Arguments) -> None:
+    """Save writes into a collection by key; the newest wins."""
+    collection = Collection(args.target_format, dict(args.target))
+    collection.upsert(spark.read.schema(SCHEMAS["doc_writes"]).parquet(args.input))
+    if args.compact:
+        collection.compact(spark)
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild a collection's cleaned texts and vectors in place."""
+    collection = Collection(args.target_format, dict(args.target))
+    refresh_collection(spark, collection, Vocabulary.load(spark, args.word_list))
 
 
 def _filter(spark: SparkSession, args: Arguments) -> None:
@@ -160,9 +174,12 @@ def build_parser() -> argparse.ArgumentParser:
     _add_collection(copy, "source")
     _add_collection(copy, "target")
     copy.add_argument("--mode", choices=SAVE_MODES, default="errorifexists")
-    copy.add_argument(
-        "--infer-schema", dest="schema", action="store_const", const=None, default=DOCUMENT_SCHEMA
-    )
+    copy.add_argument("--quarantine", help="set corrupt lines aside here instead of stopping")
+
+    upsert = add("upsert", _upsert, input="Parquet writes with _id, written_at and write_id")
+    _add_collection(upsert, "target")
+    upsert.add_argument("--compact", action="store_true", help="rewrite the files for other tools")
+    _add_collection(add("refresh", _refresh, word_list="a saved word list"), "target")
 
     daily = add("filter", _filter, input="Parquet deliveries", models=_MODELS, output="a folder")
     daily.add_argument("--first-day", type=date.fromisoformat, default=date.min)
@@ -185,5 +202,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("hamsift").getOrCreate()
     try:
         args.run(spark, args)
-    except (InputError, FileExistsError) as error:
+    except (InputError, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"hamsift: {error}") from error

@@ -10,7 +10,7 @@ class EmptyVocabularyError(InputError):
 
 
 class MalformedLineError(InputError):
-    """A strict load met a line that is not a label and a text."""
+    """A strict load met a line that is not a label and a text, or not a keyed document."""
 
 
 class MissingClassError(InputError):

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.operators.scoring import Scorer
-from hamsift.operators.traffic import distinct_messages, with_verdict
+from hamsift.operators.traffic import received_day, with_verdict
+from hamsift.sources.files import Files
+from hamsift.sources.history import FolderHistory
 from hamsift.sources.models import LinearModels
-from hamsift.sources.store import Store, Table
 from hamsift.sources.tables import SCHEMAS
 
-FILED = Table(
-    "messages",
+FILED_SCHEMA = (
     f"{SCHEMAS['incoming_sms']}, model_name string, margin double, "
-    "received_day date, verdict string",
-    partition_by=("received_day", "verdict"),
+    "received_day date, verdict string"
 )
+_DAY_FOLDER = "received_day="
 
 
 def filter_days(
@@ -26,24 +26,45 @@ def filter_days(
     first_day: date = date.min,
     last_day: date = date.max,
 ) -> None:
-    """File each message received from ``first_day`` to ``last_day`` under its day and verdict.
+    """File each message of these days as Parquet under ``received_day=.../verdict=...``.
 
-    These days replace what an earlier run filed for them, with all their verdict folders and
-    only once the run has succeeded. Other days stay as they are.
+    Once all is written, each day from ``first_day`` to ``last_day`` replaces what an earlier run
+    filed for it, with all its verdict folders. Other days stay as they are.
     """
-    messages = distinct_messages(_received_between(deliveries, first_day, last_day))
-    verdicts = with_verdict(messages, Scorer(models))
-    if first_day < last_day:
-        # Otherwise every task would write a small file for every day. Busy days are split.
-        verdicts = verdicts.hint("rebalance", *FILED.partition_by)
-    Store(deliveries.sparkSession, output_path).replace_partitions(
-        FILED, verdicts, lambda day: first_day <= date.fromisoformat(day) <= last_day
-    )
+    spark = deliveries.sparkSession
+    files, history = Files(spark), FolderHistory(spark, output_path)
+    draft = history.new_draft()
+    verdicts = daily_verdicts(_received_between(deliveries, first_day, last_day), Scorer(models))
+    verdicts.write.parquet(draft, partitionBy=["received_day", "verdict"])
+
+    history.finish()
+    files.make_folder(output_path)
+    written = files.names(draft)
+    for name in written:
+        history.replace(f"{draft}/{name}", name)
+    for name in set(files.names(output_path)) - set(written):
+        if f"{_DAY_FOLDER}{first_day}" <= name <= f"{_DAY_FOLDER}{last_day}":
+            history.retire(name)
+
+
+def daily_verdicts(deliveries: DataFrame, scorer: Scorer) -> DataFrame:
+    """Each distinct message with its verdict, after a single shuffle of the texts.
+
+    Over several days, each task gets slices of few of them, as it would otherwise write a small
+    file for every day. Repeats are dropped within these slices.
+    """
+    n_days = deliveries.select(received_day()).distinct().count()
+    if n_days > 1:
+        n_tasks = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        part = F.pmod(F.xxhash64("msg_id"), F.lit(4 * n_tasks // n_days + 1))
+        sliced = deliveries.withColumns({"_day": received_day(), "_part": part})
+        deliveries = sliced.repartition("_day", "_part")
+    return with_verdict(deliveries.distinct().drop("_day", "_part"), scorer)
 
 
 def read_filed_messages(spark: SparkSession, output_path: str) -> DataFrame:
     """All messages filed so far."""
-    return Store(spark, output_path).read(FILED)
+    return spark.read.schema(FILED_SCHEMA).parquet(output_path)
 
 
 def _received_between(deliveries: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -15,8 +15,10 @@ from hamsift.sources.labeled_text import (
     read_lines,
     write_lines,
 )
+from hamsift.sources.message_index import MessageIndex
 from hamsift.sources.store import Store, Table
 from hamsift.sources.tables import DOCUMENT_FIELDS, SCHEMAS
+from hamsift.streaming.time_range import days_covered
 
 
 def validate_delivery(lines: DataFrame, kept_path: str, quarantine_path: str) -> DataFrame:
@@ -81,7 +83,7 @@ class LabelTable:
         "n_reports bigint, disputed boolean, sms_text string",
         lambda labels: combine_resolutions(labels, "sms_text"),
     )
-    _COUNTED = Table("counted_reports", "report_id bigint")
+    _COUNTED = Table("counted_reports", "report_id bigint, day date", partition_by=("day",))
     _QUARANTINE = Table(
         "quarantine", f"{SCHEMAS['label_reports']}, reason string", lambda rows: rows.distinct()
     )
@@ -89,26 +91,29 @@ class LabelTable:
     def __init__(self, spark: SparkSession, path: str):
         self._store = Store(spark, path)
 
-    def merge(self, reports: DataFrame, deliveries: DataFrame) -> None:
+    def merge(self, reports: DataFrame, messages: MessageIndex) -> None:
         """Merge the reports that were not counted before.
 
         Reports without a label or a known message are quarantined. They can be offered again,
-        and count then if their message has arrived in the meantime.
+        and count then if their message has arrived in the meantime. A load reads only the counted
+        reports of its own days, as repeats bear the same time, and the id ranges that it names.
         """
-        counted = self._store.read(self._COUNTED)
-        offered = reports.dropDuplicates(["report_id"])
-        new = checkpoint(offered.join(counted, "report_id", "left_anti"))
-        labels = checkpoint(reported_messages(deliveries.select("msg_id", "sms_text"), new))
+        day = F.col("reported_at").cast("date")
+        is_same_day = F.col("day").isin(days_covered(reports, day, day))
+        counted = self._store.read(self._COUNTED).where(is_same_day)
+        new = checkpoint(reports.distinct().join(counted, "report_id", "left_anti"))
+        labels = checkpoint(reported_messages(messages.around(new), new))
 
         known = labels.select("msg_id", F.lit(True).alias("is_known"))
         reason = F.when(F.col("label").isNull(), "no_label").when(
             F.col("is_known").isNull(), "unknown_message"
         )
         checked = lookup_join(new, known, "msg_id", "left").withColumn("reason", reason)
+        usable = checked.where(F.col("reason").isNull())
         self._store.merge(
             {
                 self._LABELS: labels,
-                self._COUNTED: checked.where(F.col("reason").isNull()),
+                self._COUNTED: usable.withColumn("day", day).hint("rebalance", "day"),
                 self._QUARANTINE: checked.where(F.col("reason").isNotNull()),
             }
         )

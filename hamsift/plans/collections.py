@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.jobs import collections
+from hamsift.jobs.export import export_documents
 from hamsift.jobs.intake import load_dump
 from hamsift.operators.documents import build_documents, nonzero_terms, reconcile
 from hamsift.operators.evaluation import summarize_models
@@ -13,14 +14,16 @@ from hamsift.operators.scoring import (
     score_vectors,
     with_prediction,
 )
-from hamsift.plans import inputs, sql
-from hamsift.runtime import new_work_folder
+from hamsift.plans import inputs, labeled_files, sql
+from hamsift.runtime import broadcast_if_small, checkpoint, new_work_folder
 from hamsift.sources.collection import Collection
-from hamsift.sources.dump import parse_dump_lines
-from hamsift.sources.keyed_collection import KeyedCollection
+from hamsift.sources.dump import json_leaves, parse_dump_lines
 from hamsift.sources.labeled_text import write_lines
 from hamsift.sources.models import LinearModels
+from hamsift.sources.store import Store
 from hamsift.sources.tables import DOCUMENT_FIELDS, read_table, read_texts
+from hamsift.streaming.collections import export_messages
+from hamsift.streaming.replay import replay
 
 # The length of the word list that most stored vectors were made with.
 STORED_VECTOR_LENGTH = 102
@@ -91,6 +94,39 @@ def copy_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
 COPY_COLLECTION_SQL = "SELECT * FROM stored_docs"
 
 
+def copy_schemaless_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Copy the dump's documents whole, and list every value at any depth of the copy."""
+    folder = new_work_folder(spark, "copy-dump")
+    write_lines(read_table(spark, sf_dir, "collection_dump"), "doc_json", f"{folder}/dump")
+    source, target = (Collection.json_lines(f"{folder}/{name}") for name in ("dump", "copy"))
+    collections.copy_collection(
+        spark, source, target, quarantine_path=f"{folder}/quarantine", object_ids_only=True
+    )
+    key = F.get_json_object("_id", "$['$oid']")
+    return json_leaves(target.read_whole(spark).withColumn("_id", key))
+
+
+COPY_SCHEMALESS_DOCUMENTS_SQL = """
+WITH RECURSIVE nodes AS (
+    SELECT doc->>'/_id/$oid' AS _id, '' AS member_path, doc AS node
+    FROM (SELECT try_cast(doc_json AS JSON) AS doc FROM collection_dump)
+    WHERE json_type(doc, '/_id/$oid') = 'VARCHAR'
+    UNION ALL
+    SELECT _id, member_path || step, json_extract(node, step)
+    FROM (SELECT *, '/' || replace(replace(unnest(if(
+                     json_type(node) = 'ARRAY', range(json_array_length(node)::INT)::VARCHAR[],
+                     json_keys(node))), '~', '~0'), '/', '~1') AS step
+          FROM nodes))
+SELECT _id, member_path,
+       CASE WHEN kind = 'VARCHAR' THEN 'string'
+            WHEN kind IN ('BOOLEAN', 'NULL', 'ARRAY', 'OBJECT') THEN lower(kind)
+            ELSE 'number' END AS json_type,
+       if(kind IN ('VARCHAR', 'BOOLEAN'), node->>'$', NULL) AS text_value,
+       if(json_type = 'number', try_cast(node AS DOUBLE), NULL) AS number_value
+FROM (SELECT *, coalesce(json_type(node), 'NULL') AS kind FROM nodes)
+WHERE kind NOT IN ('ARRAY', 'OBJECT') OR node::VARCHAR IN ('[]', '{}')"""
+
+
 def append_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the labelled messages to the stored collection under fresh keys, and read it back.
 
@@ -109,10 +145,13 @@ UNION ALL SELECT NULL, * EXCLUDE (sms_id) FROM ({TO_DOCUMENTS_SQL})"""
 
 def upsert_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the waiting writes into the stored collection, and say what became of each key."""
-    stored = read_table(spark, sf_dir, "stored_docs")
-    collection = KeyedCollection.create(stored, new_work_folder(spark, "upsert"))
+    collection = inputs.stage_collection(spark, sf_dir, new_work_folder(spark, "upsert"), "parquet")
+    before = collection.read(spark).select("_id", F.lit("replaced").alias("outcome"))
     collection.upsert(read_table(spark, sf_dir, "doc_writes"))
-    return collection.read().drop("last_write_id")
+    written = collection.last_writes(spark).select("_id")
+    outcomes = checkpoint(written.join(before, "_id", "left").fillna({"outcome": "inserted"}))
+    documents = collection.read(spark).join(broadcast_if_small(outcomes), "_id", "left")
+    return documents.fillna({"outcome": "kept"})
 
 
 UPSERT_COLLECTION_SQL = f"""
@@ -124,11 +163,12 @@ FROM {sql.UPSERTED_DOCS}"""
 
 def refresh_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the stored collection's cleaned texts and vectors under the same keys."""
-    stored = read_texts(spark, sf_dir, "stored_docs")
-    collection = KeyedCollection.create(stored, new_work_folder(spark, "refresh"))
-    collections.refresh_collection(collection, inputs.word_list(spark, sf_dir, inputs.CORE_LIST))
+    folder = new_work_folder(spark, "refresh")
+    collection = inputs.stage_collection(spark, sf_dir, folder, "parquet")
+    vocabulary = inputs.word_list(spark, sf_dir, inputs.CORE_LIST)
+    collections.refresh_collection(spark, collection, vocabulary)
     rebuilt = F.col("original_text").isNotNull().alias("rebuilt")
-    return collection.read().select("_id", *DOCUMENT_FIELDS, rebuilt)
+    return collection.read(spark).select("_id", *DOCUMENT_FIELDS, rebuilt)
 
 
 REFRESH_COLLECTION_SQL = f"""
@@ -139,6 +179,56 @@ SELECT _id, label, original_text,
 FROM {sql.with_counts("stored_docs", sql.tokens("original_text"), sql.listed_words("core"))}"""
 
 
+def maintain_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export and stream into one collection, copy it, upsert and refresh it, and update the copy.
+
+    Returns the copy, with what the update did to each document. ``known_id`` is null where the
+    key was made up by an export.
+    """
+    folder = new_work_folder(spark, "maintain")
+    vocabulary = inputs.word_list(spark, sf_dir, inputs.CORE_LIST)
+    original = inputs.stage_collection(spark, sf_dir, folder, compression="gzip")
+    corpus = inputs.stage_corpus(spark, sf_dir, folder)
+    export_documents(spark, corpus, original, quarantine_path=f"{folder}/quarantine")
+    feed = inputs.stage_feed(spark, sf_dir, "labeled_sms")
+    progress = Store(spark, f"{folder}/stream")
+    replay(export_messages(feed.stream, vocabulary, original, progress), feed)
+
+    copy = original.with_options(path=f"{folder}/copy")
+    collections.copy_collection(spark, original, copy)
+    writes = read_table(spark, sf_dir, "doc_writes")
+    original.upsert(writes)
+    collections.refresh_collection(spark, original, vocabulary)
+    outcomes = collections.update_copy(spark, original, copy)
+
+    given_keys = read_table(spark, sf_dir, "stored_docs").select("_id").union(writes.select("_id"))
+    known = given_keys.distinct().withColumn("known_id", F.col("_id"))
+    documents = copy.read(spark).join(outcomes, "_id").join(known, "_id", "left")
+    return documents.select("known_id", *DOCUMENT_FIELDS, "outcome")
+
+
+_TOKENS = sql.tokens("original_text")
+_BEFORE_AND_AFTER_WRITES = f"""(
+    SELECT u._id AS known_id, u.label, u.original_text, u.cleaned_text, u.tf_vector,
+           if(s._id IS NULL, NULL, [s.label, s.original_text, s.cleaned_text, s.tf_vector])
+               AS copied
+    FROM {sql.UPSERTED_DOCS} u LEFT JOIN stored_docs s ON u._id = s._id
+    UNION ALL
+    SELECT NULL, *, [label, original_text, cleaned_text, tf_vector]
+    FROM (({labeled_files.PREPROCESS_AND_EXPORT_SQL})
+          UNION ALL SELECT * EXCLUDE (sms_id) FROM ({TO_DOCUMENTS_SQL})))"""
+MAINTAIN_COLLECTION_SQL = f"""
+SELECT * EXCLUDE (copied),
+       CASE WHEN copied IS NULL THEN 'inserted'
+            WHEN copied IS NOT DISTINCT FROM [label, original_text, cleaned_text, tf_vector]
+            THEN 'same' ELSE 'changed' END AS outcome
+FROM (SELECT known_id, label, original_text,
+             coalesce({sql.clean("original_text")}, cleaned_text) AS cleaned_text,
+             if(original_text IS NULL, tf_vector, array_to_string(counts, ', ')) AS tf_vector,
+             copied
+      FROM {sql.with_counts(_BEFORE_AND_AFTER_WRITES, _TOKENS, sql.listed_words("core"))})"""
+
+
 def reconcile_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents the dump lacks, adds or changes against the stored collection."""
     dump = read_texts(spark, sf_dir, "collection_dump").withColumnRenamed("doc_json", "raw_line")

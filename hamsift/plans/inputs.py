@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from hamsift.operators.scoring import Scorer
 from hamsift.operators.training import label_and_split
 from hamsift.operators.vocabulary import Vocabulary
+from hamsift.runtime import new_work_folder
 from hamsift.sources.collection import Collection
 from hamsift.sources.labeled_text import write_lines
 from hamsift.sources.models import STANDARD_MODEL, LinearModels
 from hamsift.sources.tables import read_table, read_texts
+from hamsift.streaming.replay import Feed, cut_into_loads, stored_order
 
 CORE_LIST = "core"
 WIDE_LIST = "wide"
+N_BATCHES = 3
 
 
 def split_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,8 +46,16 @@ def stage_corpus(spark: SparkSession, sf_dir: str, folder: str) -> str:
     return f"{folder}/corpus"
 
 
-def stage_collection(spark: SparkSession, sf_dir: str, folder: str) -> Collection:
-    """Write ``stored_docs`` as a collection in JSON Lines."""
-    collection = Collection.json_lines(f"{folder}/collection")
+def stage_feed(spark: SparkSession, sf_dir: str, table: str) -> Feed:
+    """Write a table as the loads of a stream, in the order of its rows."""
+    loads = cut_into_loads(read_table(spark, sf_dir, table), stored_order(), N_BATCHES)
+    return Feed(loads, new_work_folder(spark, "feed"))
+
+
+def stage_collection(
+    spark: SparkSession, sf_dir: str, folder: str, file_format: str = "json", **options: str
+) -> Collection:
+    """Write ``stored_docs`` as a collection."""
+    collection = Collection(file_format, {"path": f"{folder}/collection", **options})
     collection.write(read_table(spark, sf_dir, "stored_docs"))
     return collection

@@ -109,8 +109,8 @@ def write_tf_tsv(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "matrix")
     vocabulary = inputs.word_list(spark, sf_dir, inputs.CORE_LIST)
     corpus = inputs.stage_corpus(spark, sf_dir, folder)
-    matrix = export.export_matrix(spark, corpus, f"{folder}/output", vocabulary)
-    return spark.read.text(matrix).toDF("tsv_line")
+    export.export_matrix(spark, corpus, f"{folder}/output", vocabulary)
+    return spark.read.text(f"{folder}/output").toDF("tsv_line")
 
 
 WRITE_TF_TSV_SQL = f"""

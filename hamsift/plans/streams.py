@@ -4,20 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.plans import inputs, sql
+from hamsift.plans.inputs import N_BATCHES, stage_feed
 from hamsift.runtime import new_work_folder
-from hamsift.sources.keyed_collection import KeyedCollection
+from hamsift.sources.collection import Collection
+from hamsift.sources.message_index import MessageIndex
 from hamsift.sources.store import Store
 from hamsift.sources.tables import read_table
 from hamsift.streaming import collections, feedback, traffic
 from hamsift.streaming.replay import Feed, cut_into_loads, replay, stored_order
 
-N_BATCHES = 3
-
-
-def _feed(spark: SparkSession, sf_dir: str, table: str) -> Feed:
-    loads = cut_into_loads(read_table(spark, sf_dir, table), stored_order(), N_BATCHES)
-    return Feed(loads, new_work_folder(spark, "feed"))
-
 
 def _new_store(spark: SparkSession, purpose: str) -> Store:
     return Store(spark, new_work_folder(spark, purpose))
@@ -28,9 +23,10 @@ def stream_export_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     loads = cut_into_loads(read_table(spark, sf_dir, "corpus_lines"), stored_order(), N_BATCHES)
     feed = Feed([load.select("raw_line") for load in loads], new_work_folder(spark, "feed"), "text")
     vocabulary = inputs.word_list(spark, sf_dir, inputs.CORE_LIST)
-    store = _new_store(spark, "exported")
-    replay(collections.export_lines(feed.stream, vocabulary, store), feed)
-    return store.read(collections.EXPORTED)
+    collection = Collection.json_lines(new_work_folder(spark, "exported"))
+    store = _new_store(spark, "export")
+    replay(collections.export_lines(feed.stream, vocabulary, collection, store), feed)
+    return collection.read(spark).drop("_id")
 
 
 STREAM_EXPORT_DOCUMENTS_SQL = f"""
@@ -41,11 +37,10 @@ FROM {sql.with_counts(sql.KEPT_LINES, sql.tokens("sms_text"), sql.listed_words("
 
 def stream_sync_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the stored collection current from the stream of writes, and read it back."""
-    feed = _feed(spark, sf_dir, "doc_writes")
-    stored = read_table(spark, sf_dir, "stored_docs")
-    collection = KeyedCollection.create(stored, new_work_folder(spark, "synced"))
-    replay(collections.sync_collection(feed.stream, collection), feed)
-    return collection.read().drop("outcome")
+    feed = stage_feed(spark, sf_dir, "doc_writes")
+    collection = inputs.stage_collection(spark, sf_dir, new_work_folder(spark, "synced"), "parquet")
+    replay(collections.sync_collection(feed.stream, collection, _new_store(spark, "sync")), feed)
+    return collection.read(spark).join(collection.last_writes(spark), "_id", "left")
 
 
 STREAM_SYNC_COLLECTION_SQL = f"SELECT * FROM {sql.UPSERTED_DOCS}"
@@ -53,7 +48,7 @@ STREAM_SYNC_COLLECTION_SQL = f"SELECT * FROM {sql.UPSERTED_DOCS}"
 
 def stream_frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words of the traffic that have reached the minimum count."""
-    feed, store = _feed(spark, sf_dir, "incoming_sms"), _new_store(spark, "word-list")
+    feed, store = stage_feed(spark, sf_dir, "incoming_sms"), _new_store(spark, "word-list")
     replay(traffic.track_frequent_words(feed.stream, store), feed)
     return store.read(traffic.WORD_LIST)
 
@@ -65,7 +60,7 @@ FROM {sql.MESSAGE_WORDS} GROUP BY word HAVING count(*) >= 136"""
 
 def stream_filter_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver each message once to the inbox or the spam folder, and read both back."""
-    feed, store = _feed(spark, sf_dir, "incoming_sms"), _new_store(spark, "folders")
+    feed, store = stage_feed(spark, sf_dir, "incoming_sms"), _new_store(spark, "folders")
     scorer = inputs.standard_scorer(spark, sf_dir)
     replay(traffic.deliver_messages(feed.stream, scorer, store), feed)
     return store.read(traffic.DELIVERED).select("msg_id", "sender", "margin", "folder")
@@ -78,7 +73,7 @@ FROM {sql.STANDARD_MESSAGES}"""
 
 def stream_hourly_spam_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Traffic and spam share per hour of sending."""
-    feed, store = _feed(spark, sf_dir, "incoming_sms"), _new_store(spark, "hours")
+    feed, store = stage_feed(spark, sf_dir, "incoming_sms"), _new_store(spark, "hours")
     scorer = inputs.standard_scorer(spark, sf_dir)
     replay(traffic.track_hourly_spam(feed.stream, scorer, store), feed)
     return traffic.read_hours(store)
@@ -96,7 +91,7 @@ GROUP BY 1"""
 
 def stream_spam_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alert per burst of spam from one sender."""
-    feed, store = _feed(spark, sf_dir, "incoming_sms"), _new_store(spark, "bursts")
+    feed, store = stage_feed(spark, sf_dir, "incoming_sms"), _new_store(spark, "bursts")
     scorer = inputs.standard_scorer(spark, sf_dir)
     replay(traffic.alert_on_bursts(feed.stream, scorer, store), feed)
     return store.read(traffic.ALERTS)
@@ -116,7 +111,8 @@ GROUP BY sender, burst HAVING count(*) >= 5"""
 
 def stream_report_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standard model's live confusion matrix per day, from reports made within a day."""
-    deliveries, reports = (_feed(spark, sf_dir, name) for name in ("incoming_sms", "label_reports"))
+    deliveries = stage_feed(spark, sf_dir, "incoming_sms")
+    reports = stage_feed(spark, sf_dir, "label_reports")
     scorer, store = inputs.standard_scorer(spark, sf_dir), _new_store(spark, "confusion")
     job = feedback.track_confusion(deliveries.stream, reports.stream, scorer, store)
     replay(job, deliveries, reports)
@@ -140,6 +136,7 @@ def stream_online_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     loads = cut_into_loads(read_table(spark, sf_dir, "label_reports"), made_at, N_BATCHES)
     feed, store = Feed(loads, new_work_folder(spark, "feed")), _new_store(spark, "online-model")
     deliveries = read_table(spark, sf_dir, "incoming_sms")
+    messages = MessageIndex.build(deliveries, new_work_folder(spark, "messages"))
     model = inputs.standard_model(spark, sf_dir)
-    replay(feedback.learn_from_reports(feed.stream, deliveries, model, store), feed)
+    replay(feedback.learn_from_reports(feed.stream, messages, model, store), feed)
     return store.read(feedback.BATCH_RESULTS)

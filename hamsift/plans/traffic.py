@@ -10,6 +10,7 @@ from hamsift.operators.vocabulary import Vocabulary
 from hamsift.operators.word_counts import with_tokens
 from hamsift.plans import inputs, sql
 from hamsift.runtime import new_work_folder
+from hamsift.sources.message_index import MessageIndex
 from hamsift.sources.models import LinearModels
 from hamsift.sources.tables import read_table, read_texts
 from hamsift.streaming.replay import cut_into_loads, stored_order
@@ -66,9 +67,10 @@ FROM {sql.STANDARD_MESSAGES} WHERE sender IS NOT NULL GROUP BY sender"""
 def resolve_reported_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One label per reported message, merged into a stored table in two loads."""
     deliveries = read_table(spark, sf_dir, "incoming_sms")
+    messages = MessageIndex.build(deliveries, new_work_folder(spark, "messages"))
     labels = LabelTable(spark, new_work_folder(spark, "labels"))
     for load in cut_into_loads(read_table(spark, sf_dir, "label_reports"), stored_order(), 2):
-        labels.merge(load, deliveries)
+        labels.merge(load, messages)
     return labels.read()
 
 

@@ -1,18 +1,27 @@
-"""JSON Lines dumps of a document collection, with keys written as ``{"$oid": "..."}``."""
+"""Documents as lines of JSON, such as dumps with keys written as ``{"$oid": "..."}``."""
 
 import json
 import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hamsift.runtime import checkpoint
 from hamsift.sources.tables import DOCUMENT_FIELDS
 
-# The key is read as a variant because a string field would also accept numbers and objects.
-_DOCUMENT = "struct<_id: struct<`$oid`: variant>, {}>".format(
-    ", ".join(f"{name}: string" for name in DOCUMENT_FIELDS)
-)
-_ENVELOPE = f"items array<{_DOCUMENT}>, unreadable string"
+_MEMBERS = "map<string, variant>"
+# The type of a JSON value that is no number, by its first character.
+_OPENINGS = {
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "[": "array",
+    "{": "object",
+}
+_KEEP_NULLS = {"ignoreNullFields": "false"}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,27 +32,110 @@ _STRICT_JSON = {
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_document``, ``_id`` and the document fields to rows with a ``raw_line``.
 
-    A line is a document if it is exactly one complete JSON object with a string key. Spark's
-    parser ignores whatever follows a value, so each line is parsed inside a list that ends in a
-    marker, and counts only if the marker comes right after it.
+    A line is a document if it is exactly one complete JSON object whose ``$oid`` is a string.
+    """
+    key = _object_id(F.col("document._id"))
+    return _parse(lines, DOCUMENT_FIELDS).select(
+        *lines.columns,
+        key.isNotNull().alias("is_document"),
+        key.alias("_id"),
+        *(F.col("document")[name].alias(name) for name in DOCUMENT_FIELDS),
+    )
+
+
+def with_json_key(lines: DataFrame, object_ids_only: bool = False) -> DataFrame:
+    """Add ``_id``, the key of any type in ``raw_line`` as normalised JSON text.
+
+    It is null unless the line is one complete object with a key, or with a string ``$oid``.
+    """
+    key = F.col("document._id")
+    is_key = _object_id(key).isNotNull() if object_ids_only else ~F.is_variant_null(key)
+    return _parse(lines, ()).select(*lines.columns, F.when(is_key, F.to_json(key)).alias("_id"))
+
+
+def as_json_lines(documents: DataFrame) -> DataFrame:
+    """Each row as a ``raw_line``, with its ``_id`` as ``with_json_key`` would give it."""
+    key = F.variant_get(F.parse_json(F.to_json(F.struct("_id"))), "$._id", "variant")
+    line = F.to_json(F.struct("*"), _KEEP_NULLS)
+    return documents.select(line.alias("raw_line"), F.to_json(key).alias("_id"))
+
+
+def with_members(line: Column, members: Mapping[str, Column], before: Column) -> Column:
+    """A JSON object with those string ``members`` set that differ from the struct ``before``."""
+    entries = (
+        F.when(
+            ~value.eqNullSafe(before[name]),
+            F.struct(F.lit(name), F.coalesce(value.cast("variant"), F.parse_json(F.lit("null")))),
+        )
+        for name, value in members.items()
+    )
+    changes = F.map_from_entries(F.array_compact(F.array(*entries)))
+    merged = F.map_zip_with(F.from_json(line, _MEMBERS), changes, lambda _, a, b: F.coalesce(b, a))
+    return F.to_json(merged)
+
+
+def json_leaves(lines: DataFrame) -> DataFrame:
+    """For rows of ``_id`` and ``raw_line``, one row per scalar, empty array and empty object.
+
+    ``member_path`` is its JSON Pointer. ``text_value`` holds a string or boolean, and
+    ``number_value`` a number. Each level of nesting is one pass over the values that reach it.
+    """
+    value = F.col("value")
+    opening = F.substring(F.to_json(value), 1, 2)
+    is_branch = opening.rlike(r"\A(?:\{[^}]|\[[^\]])")
+    members = F.transform(
+        F.map_entries(F.try_variant_get(value, "$", _MEMBERS)),
+        lambda entry: F.struct(_pointer_step(entry.key).alias("step"), entry.value.alias("child")),
+    )
+    elements = F.transform(
+        F.try_variant_get(value, "$", "array<variant>"),
+        lambda child, nth: F.struct(nth.cast("string").alias("step"), child.alias("child")),
+    )
+
+    levels = []
+    branches = lines.select("_id", F.lit("").alias("path"), F.parse_json("raw_line").alias("value"))
+    while not (levels and branches.isEmpty()):
+        children = branches.select("_id", "path", F.inline(F.coalesce(members, elements))).select(
+            "_id", F.concat_ws("/", "path", "step").alias("path"), F.col("child").alias("value")
+        )
+        levels.append(children.where(~is_branch))
+        branches = checkpoint(children.where(is_branch))
+
+    by_opening = (F.when(opening.startswith(mark), name) for mark, name in _OPENINGS.items())
+    json_type = F.col("json_type")
+    leaves = reduce(DataFrame.union, levels)
+    return leaves.withColumn("json_type", F.coalesce(*by_opening, F.lit("number"))).select(
+        "_id",
+        F.col("path").alias("member_path"),
+        json_type,
+        F.when(json_type.isin("string", "boolean"), value.cast("string")).alias("text_value"),
+        F.when(json_type == "number", value.cast("double")).alias("number_value"),
+    )
+
+
+def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``document``: the ``_id`` and ``fields`` of a line that is exactly one JSON object.
+
+    Spark's parser ignores whatever follows a value, so each line is parsed inside a list that ends
+    in a marker, and counts only if the marker comes right after it. The key is read as a variant
+    because a string field would also accept numbers and objects.
     """
     marker = uuid.uuid4().hex
     envelope = F.concat(
-        F.lit('{"items":['), F.col("raw_line"), F.lit(f",{json.dumps({'label': marker})}]}}")
+        F.lit('{"items":['), F.col("raw_line"), F.lit(f",{json.dumps({'_id': marker})}]}}")
     )
+    members = ", ".join(["_id: variant", *(f"{name}: string" for name in fields)])
+    schema = f"items array<struct<{members}>>, unreadable string"
     # The generator keeps filters on the result from repeating the parse.
-    parsed = lines.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
-
-    document = F.get("items", 0)
-    key = document["_id"]["$oid"]
-    is_document = (
-        F.col("unreadable").isNull()
-        & F.get("items", 1)["label"].eqNullSafe(marker)
-        & F.schema_of_variant(key).eqNullSafe("STRING")
-    )
-    return parsed.select(
-        *lines.columns,
-        is_document.alias("is_document"),
-        key.cast("string").alias("_id"),
-        *(document[name].alias(name) for name in DOCUMENT_FIELDS),
-    )
+    parsed = lines.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
+    is_whole = F.col("unreadable").isNull() & (F.get("items", 1)["_id"].cast("string") == marker)
+    return parsed.select(*lines.columns, F.when(is_whole, F.get("items", 0)).alias("document"))
+
+
+def _object_id(key: Column) -> Column:
+    value = F.try_variant_get(key, "$['$oid']", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _pointer_step(name: Column) -> Column:
+    return F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))

@@ -42,6 +42,9 @@ class Files:
         """Whether ``folder`` holds more than markers and the leftovers of a stopped write."""
         return len(self._visible(folder)) > 0
 
+    def has_match(self, pattern: str) -> bool:
+        return len(self._glob(pattern)) > 0
+
     def size(self, folder: str) -> int:
         """The bytes stored under ``folder``."""
         system, location = self._locate(folder)
@@ -79,8 +82,11 @@ class Files:
         self.move(draft, path)
 
     def _visible(self, folder: str) -> list[JavaObject]:
-        system, pattern = self._locate(f"{folder}/[^_.]*")
-        return system.globStatus(pattern) or []
+        return self._glob(f"{folder}/[^_.]*")
+
+    def _glob(self, pattern: str) -> list[JavaObject]:
+        system, location = self._locate(pattern)
+        return system.globStatus(location) or []
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_class(path)

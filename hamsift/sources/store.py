@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hamsift.runtime import MAX_BROADCAST_ROWS, local_frame, map_concurrently
+from hamsift.runtime import local_frame, map_concurrently
 from hamsift.sources.files import Files
 
 MAX_FOLDERS = 32
@@ -33,15 +33,12 @@ class Table:
     """A stored table.
 
     ``combine`` folds the rows of several loads into one row per key, and must give the same
-    result however the loads are grouped. By default, loads simply add rows. Naming the ``key``
-    of a large table lets reads skip the shuffle for all rows that recent loads left alone.
+    result however the loads are grouped. By default, loads simply add rows.
     """
 
     name: str
     schema: str
     combine: Transform = _unchanged
-    key: str | None = None
-    file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
 
     @classmethod
@@ -92,15 +89,6 @@ class Store:
         """Replace all rows of each table."""
         self._publish({table: [folder] for table, folder in self._write_all(contents).items()})
 
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, is_replaced: Callable[[str], bool]
-    ) -> None:
-        """Put ``rows`` in place of the top-level partitions whose value ``is_replaced``."""
-        kept = [old for old in self._listed(table) if not is_replaced(old.rpartition("=")[2])]
-        folder = self._write(table, rows)
-        written = [f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}")]
-        self._publish({table: kept + written})
-
     def _listed(self, table: Table) -> list[str]:
         return self._folders.get(table.name, [])
 
@@ -129,19 +117,9 @@ class Store:
     def _read(self, table: Table, folders: list[str], narrow: Transform = _unchanged) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], table.schema)
-
-        def scan(chosen: list[str]) -> DataFrame:
-            paths, root = [f"{self.path}/{name}" for name in chosen], f"{self.path}/{table.name}"
-            stored = self.spark.read.load(paths, table.file_format, table.schema, basePath=root)
-            return narrow(stored.drop("update"))
-
-        if len(folders) == 1:
-            return scan(folders)
-        if table.key and (recent := scan(folders[1:])).count() <= MAX_BROADCAST_ROWS:
-            oldest, keys = scan(folders[:1]), F.broadcast(recent.select(table.key))
-            touched = table.combine(oldest.join(keys, table.key, "left_semi").unionByName(recent))
-            return oldest.join(keys, table.key, "left_anti").unionByName(touched)
-        rows = scan(folders)
+        root = f"{self.path}/{table.name}"
+        reader = self.spark.read.schema(table.schema).option("basePath", root)
+        rows = narrow(reader.parquet(*(f"{self.path}/{name}" for name in folders)).drop("update"))
         return table.combine(rows).select(rows.columns)
 
     def _write_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, str]:
@@ -152,5 +130,5 @@ class Store:
         folder = f"{table.name}/update={self.version + 1}-{uuid.uuid4().hex}"
         fields = StructType.fromDDL(table.schema)
         writer = rows.select([rows[field.name].cast(field.dataType) for field in fields]).write
-        writer.save(f"{self.path}/{folder}", table.file_format, partitionBy=table.partition_by)
+        writer.parquet(f"{self.path}/{folder}", partitionBy=table.partition_by)
         return folder

@@ -11,15 +11,20 @@ from hamsift.operators import online
 from hamsift.operators.lookup import lookup_join
 from hamsift.operators.scoring import Scorer
 from hamsift.operators.traffic import pick_messages, received_day
-from hamsift.runtime import checkpoint
+from hamsift.runtime import broadcast_if_small, checkpoint
+from hamsift.sources.message_index import MessageIndex
 from hamsift.sources.models import LinearModels
 from hamsift.sources.store import Store, Table
 from hamsift.streaming.job import StreamJob, first_deliveries
-from hamsift.streaming.time_range import near
+from hamsift.streaming.time_range import days_covered
 
 CELLS = Table.of_sums("cells", "received_day date, actual int, predicted int", ("n_reports",))
 # Messages with their predicted class and reports with their actual class.
-_EVENTS = Table("events", "is_report boolean, msg_id bigint, time timestamp_ntz, class int")
+_EVENTS = Table(
+    "events",
+    "is_report boolean, msg_id bigint, time timestamp_ntz, class int, day date",
+    partition_by=("day",),
+)
 
 BATCH_RESULTS = Table(
     "batch_results",
@@ -48,7 +53,7 @@ def track_confusion(
     A report counts if it was made within ``max_delay`` of its message's arrival. Either may be
     read first, by any length of time. Spark's stream-stream join would keep all reports on one
     message in a single task, so both sides are stored without their text instead, and each batch
-    is joined to the stored events of its period.
+    is joined to the stored events of just the days that its rows can match.
     """
     arrivals = deliveries.select(
         F.lit(False).alias("is_report"),
@@ -69,12 +74,21 @@ def track_confusion(
     def match(batch: DataFrame, batch_id: int) -> None:
         classified = F.coalesce("class", prediction(F.col("margin"))).alias("class")
         new = checkpoint(scorer.score(batch).select("is_report", "msg_id", "time", classified))
-        old = store.read(_EVENTS).where(near(new, "time", "time", max_delay))
-        store.merge({_EVENTS: new, CELLS: _count_new_matches(old, new, max_delay)}, batch_id)
+        old = checkpoint(_possible_partners(store, new, max_delay))
+        by_day = new.withColumn("day", F.col("time").cast("date")).hint("rebalance", "day")
+        store.merge({_EVENTS: by_day, CELLS: _count_new_matches(old, new, max_delay)}, batch_id)
 
     return StreamJob(first_deliveries(events, "is_report", "id"), store, match)
 
 
+def _possible_partners(store: Store, new: DataFrame, max_delay: timedelta) -> DataFrame:
+    """Stored events on the same messages, from the days before reports and after messages."""
+    start = F.when(F.col("is_report"), F.col("time") - F.lit(max_delay)).otherwise(F.col("time"))
+    days = days_covered(new, start, start + F.lit(max_delay))
+    nearby = store.read(_EVENTS).where(F.col("day").isin(days))
+    return nearby.join(broadcast_if_small(new), "msg_id", "left_semi").select(new.columns)
+
+
 def _count_new_matches(old: DataFrame, new: DataFrame, max_delay: timedelta) -> DataFrame:
     """A match is counted in the batch that brings the later of its two sides."""
     events = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
@@ -94,13 +108,13 @@ def _count_new_matches(old: DataFrame, new: DataFrame, max_delay: timedelta) ->
 
 
 def learn_from_reports(
-    reports: DataFrame, deliveries: DataFrame, start_from: LinearModels, store: Store
+    reports: DataFrame, messages: MessageIndex, start_from: LinearModels, store: Store
 ) -> StreamJob:
-    """Keep training one model on a stream of reports about the stored ``deliveries``.
+    """Keep training one model on a stream of reports about the stored ``messages``.
 
     Each batch first tests the model, which is noted in ``BATCH_RESULTS``, and then updates it. A
     message teaches each label once, however many recipients report it. ``start_from`` is used
-    only if the store holds no model yet.
+    only if the store holds no model yet. A batch reads only the id ranges that it names.
     """
     if not store.version:
         store.replace({_MODEL: online.initial_state(start_from).withColumn("batch_id", F.lit(-1))})
@@ -110,7 +124,8 @@ def learn_from_reports(
 
     def learn(batch: DataFrame, batch_id: int) -> None:
         targets = batch.groupBy("msg_id").agg(F.collect_set("target").alias("targets"))
-        examples = pick_messages(deliveries, targets).withColumn("target", F.explode("targets"))
+        reported = pick_messages(messages.around(batch), targets)
+        examples = reported.withColumn("target", F.explode("targets"))
         results, learned = online.score_then_learn(store.read(_MODEL), examples)
         loads = {
             BATCH_RESULTS: results.withColumn("batch_id", F.lit(batch_id)),

@@ -31,13 +31,15 @@ class StreamJob:
     """A stream whose batches are each merged into a store exactly once.
 
     ``merge_batch`` takes a batch and its id, and must end in one ``store.merge`` with that id.
-    The stream's progress is saved beside the store's tables.
+    The stream's progress is saved beside the store's tables. A batch is computed once and cached,
+    unless ``cache_batch`` is off; a stream with state must then read it whole and only once.
     """
 
     rows: DataFrame
     store: Store
     merge_batch: Callable[[DataFrame, int], None]
     output_mode: str = "append"
+    cache_batch: bool = True
 
     def start(self, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from saved progress. Takes the arguments of Spark's ``trigger``.
@@ -49,7 +51,7 @@ class StreamJob:
         if trigger:
             writer = writer.trigger(**trigger)
         with _state_settings(self.store.spark, state_partitions):
-            return writer.start(checkpointLocation=f"{self.store.path}/progress")
+            return writer.start(checkpointLocation=progress_folder(self.store))
 
     def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -62,14 +64,20 @@ class StreamJob:
         rebuild its own state.
         """
         last_merged = self.store.last_batch_id
-        if last_merged is None or batch_id > last_merged:
+        if last_merged is not None and batch_id < last_merged:
+            raise RuntimeError(f"The tables in {self.store.path} are ahead of the saved progress.")
+        if batch_id == last_merged:
+            _read_through(batch)
+        elif self.cache_batch:
             with cached(_in_session(self.store.spark, batch)) as new_rows:
                 _read_through(new_rows)
                 self.merge_batch(new_rows, batch_id)
-        elif batch_id == last_merged:
-            _read_through(batch)
         else:
-            raise RuntimeError(f"The tables in {self.store.path} are ahead of the saved progress.")
+            self.merge_batch(_in_session(self.store.spark, batch), batch_id)
+
+
+def progress_folder(store: Store) -> str:
+    return f"{store.path}/progress"
 
 
 def watch_folder(

@@ -1,11 +1,17 @@
 """Narrow a stored table to the period that a batch can affect."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def days_covered(batch: DataFrame, start: Column, end: Column) -> list[date]:
+    """Each day that some row's period from ``start`` to ``end`` touches, and none in between."""
+    days = F.explode(F.sequence(start.cast("date"), end.cast("date")))
+    return [day for (day,) in batch.select(days).distinct().collect()]
+
+
 def near(batch: DataFrame, start: str, end: str, reach: timedelta) -> Column:
     """Whether a row's period from ``start`` to ``end`` comes within ``reach`` of the batch's.
 

@@ -40,7 +40,8 @@ def deliver_messages(deliveries: DataFrame, scorer: Scorer, store: Store) -> Str
     def deliver(batch: DataFrame, batch_id: int) -> None:
         store.merge({DELIVERED: scorer.score(batch).withColumn("folder", folder)}, batch_id)
 
-    return StreamJob(first_deliveries(deliveries, "msg_id"), store, deliver)
+    messages = first_deliveries(deliveries, "msg_id")
+    return StreamJob(messages, store, deliver, cache_batch=scorer.rereads_messages)
 
 
 def track_frequent_words(

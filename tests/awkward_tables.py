@@ -229,6 +229,7 @@ def _dump(documents: list[dict]) -> list[dict]:
         documents[1] | {"label": "other"},
         documents[2] | {"tf_vector": None},
         documents[2] | {"original_text": "other", "extra": {"label": "nested"}},
+        documents[4] | {"a/b~": [[], {}, None, True, -1.5e30, 7, ["", {"": "é"}]], "7": "x"},
         documents[12] | {"tf_vector": "was null"},
         *[documents[3] | {"_id": "unknown"}] * 2,
     ]

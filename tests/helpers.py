@@ -4,14 +4,17 @@ import importlib
 import math
 import pkgutil
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsift import plans
 from hamsift.runtime import local_frame
+from hamsift.sources.files import Files
 from hamsift.sources.models import LinearModels
 from hamsift.sources.tables import SCHEMAS, table_path
 
@@ -59,6 +62,34 @@ def linear_model(spark, intercept: float, name: str = "standard", **weights) ->
     return LinearModels.from_word_weights(name, intercept, by_word)
 
 
+def text_file(folder, *lines: str, name: str = "input.tsv") -> str:
+    path = Path(folder, name)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def stop_at(monkeypatch, job, operation: str = "publish_text", after: int = 0) -> None:
+    """Run ``job`` until it has done a file operation ``after`` times and tries it once more."""
+    works, allowed = getattr(Files, operation), iter(range(after))
+
+    def stop(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        return works(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Files, operation, stop)
+        job()
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Overwrite files with made-up junk, so that a job fails if it reads them."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"x" * file.stat().st_size)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -37,8 +37,8 @@ def test_train_then_compare_and_predict(spark, run, corpus, folder, awkward_tabl
 
 def test_word_list_then_matrix(spark, run, corpus, folder):
     assert run(f"word-list --input {corpus} --output {folder}/words --min-count 40") == "1 words\n"
-    matrix = run(f"matrix --input {corpus} --word-list {folder}/words --output {folder}/out")
-    assert_same_rows(spark.read.text(matrix.strip()), [('"0"\t"1.0"',), ('"1"\t"1.0"',)] * 20)
+    run(f"matrix --input {corpus} --word-list {folder}/words --output {folder}/out")
+    assert_same_rows(spark.read.text(f"{folder}/out"), [('"0"\t"1.0"',), ('"1"\t"1.0"',)] * 20)
 
 
 def test_export_then_copy(spark, run, corpus, folder):
@@ -51,6 +51,18 @@ def test_export_then_copy(spark, run, corpus, folder):
         run(copy)
 
 
+def test_upsert_then_refresh(spark, run, corpus, folder, awkward_tables):
+    target = f"--target path={folder}/documents"
+    run(f"word-list --input {corpus} --output {folder}/words --min-count 40")
+    run(f"export --input {corpus} {target} --min-count 5")
+    run(f"upsert --input {awkward_tables}/doc_writes.parquet {target} --compact")
+    assert spark.read.json(f"{folder}/documents").count() == 40 + 6
+
+    run(f"refresh --word-list {folder}/words {target}")
+    documents = spark.read.json(f"{folder}/documents")
+    assert documents.where("original_text = 'win 7 free'").first().tf_vector == "1.0"
+
+
 def test_filter_a_range_of_days(spark, run, folder, awkward_tables):
     run(
         f"filter --input {awkward_tables}/incoming_sms.parquet --models {awkward_tables} "

@@ -1,26 +1,36 @@
 """What the batch jobs store, refuse and do on a rerun. Damaged lines are made up for the tests."""
 
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from hamsift.errors import EmptyVocabularyError, MalformedLineError
 from hamsift.jobs import collections, export, intake
-from hamsift.jobs.daily_filter import filter_days, read_filed_messages
+from hamsift.jobs.daily_filter import daily_verdicts, filter_days, read_filed_messages
+from hamsift.operators.scoring import Scorer
 from hamsift.operators.vocabulary import Vocabulary
 from hamsift.plans.labeled_files import MERGE_WORD_COUNTS_SQL
 from hamsift.plans.traffic import RESOLVE_REPORTED_LABELS_SQL
 from hamsift.runtime import local_frame
 from hamsift.sources.collection import Collection
-from hamsift.sources.files import Files
-from hamsift.sources.keyed_collection import KeyedCollection
 from hamsift.sources.labeled_text import read_labeled_tsv, read_lines
+from hamsift.sources.message_index import MessageIndex
 from hamsift.sources.models import LinearModels
 from hamsift.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import BAD_DUMP_LINES
-from tests.helpers import assert_same_rows, linear_model, run_sql
+from tests.helpers import (
+    assert_same_rows,
+    linear_model,
+    physical_plan,
+    run_sql,
+    spoil,
+    stop_at,
+    text_file,
+)
 
 
 @pytest.fixture
@@ -33,21 +43,6 @@ def vocabulary(spark):
     return Vocabulary.from_words(local_frame(spark, zip(["free", "ok"]), "word string"))
 
 
-def text_file(folder, *lines, name="input.tsv"):
-    path = Path(folder, name)
-    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
-    return str(path)
-
-
-def stop_before_publishing(monkeypatch, job):
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Files, "publish_text", stop)
-        job()
-
-
 def test_an_unclosed_quote_does_not_swallow_the_next_line(spark, folder):
     many_quotes = 'a"b"' * 50_000
     path = text_file(folder, 'ham\t"open', 'spam\t"a\tb"', f"ham\t{many_quotes}")
@@ -102,13 +97,33 @@ def test_exports_add_up_and_can_count_raw_or_cleaned_text(spark, folder):
     assert_same_rows(read_lines(spark, f"{folder}/bad"), [("no tab",)] * 2)
 
 
-def test_a_rerun_replaces_the_matrix(spark, folder, vocabulary):
+@pytest.mark.parametrize("n_words", [3, 2000])
+def test_exported_files_stay_small_at_any_size_of_the_word_list(spark, folder, n_words):
+    words = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)][:n_words]
+    path = text_file(folder, *(f"ham\t{words[nth % n_words]}" for nth in range(2000)))
+    collection, limit = Collection.json_lines(f"{folder}/out"), 20_000 + 500 * n_words
+
+    export.export_documents(spark, path, collection, min_count=1, max_file_bytes=limit)
+
+    assert collection.read(spark).count() == 2000
+    assert limit / 4 < max(file.stat().st_size for file in Path(folder).glob("out/part-*")) <= limit
+
+
+def test_a_rerun_replaces_the_matrix_for_any_reader(spark, folder, vocabulary):
     output = f"{folder}/out"
     export.export_matrix(spark, text_file(folder, "ham\tok", name="old"), output, vocabulary)
     export.export_matrix(spark, text_file(folder, "Ham\tFREE free"), output, vocabulary)
 
-    files = Path(export.matrix_folder(spark, output)).glob("part-*")
-    assert "".join(file.read_text() for file in files) == '"1"\t"2.0"\t"0.0"\n'
+    line = '"1"\t"2.0"\t"0.0"'
+    assert_same_rows(spark.read.text(output), [(line,)])
+    assert "".join(file.read_text() for file in Path(output).rglob("part-*")) == f"{line}\n"
+    earlier = spark.read.text(f"{folder}/_out.history/earlier/all/*")
+    assert_same_rows(earlier, [('"0"\t"0.0"\t"1.0"',)])
+
+
+def test_the_matrix_takes_the_place_of_nothing_but_a_matrix(spark, folder, vocabulary):
+    with pytest.raises(FileExistsError):
+        export.export_matrix(spark, text_file(folder, "ham\tok"), folder, vocabulary)
 
 
 def test_the_training_table_lies_beside_its_vocabulary(spark, folder):
@@ -120,86 +135,6 @@ def test_the_training_table_lies_beside_its_vocabulary(spark, folder):
     assert Vocabulary.load(spark, f"{folder}/vocabulary").words == ["a", "b"]
 
 
-def test_a_copy_refuses_an_existing_target_and_can_finish_a_partial_one(spark, folder, documents):
-    source = Collection.json_lines(f"{folder}/source")
-    target = Collection("parquet", {"path": f"{folder}/target"})
-    source.write(documents)
-    target.write(documents.where("_id < 'd2'"))
-    n_copied = target.read(spark).count()
-
-    with pytest.raises(FileExistsError):
-        collections.copy_collection(spark, source, target)
-    collections.copy_collection(spark, source, target, "ignore")
-    assert target.read(spark).count() == n_copied
-
-    for _ in range(2):
-        collections.copy_collection(spark, source, target, "append")
-        assert_same_rows(target.read(spark), documents)
-    assert_same_rows(source.read(spark), documents)
-
-
-def test_leftovers_of_a_stopped_copy_are_neither_a_collection_nor_copied(spark, folder, documents):
-    source, target = (Collection.json_lines(f"{folder}/{name}") for name in ("source", "target"))
-    source.write(documents)
-    finished_task = Path(folder, "target/_temporary/0/task_202501010000_0001_m_000000")
-    finished_task.mkdir(parents=True)
-    text_file(finished_task, '{"_id":"d1"}', name="part-00000-stopped.json")
-
-    collections.copy_collection(spark, source, target)
-
-    assert_same_rows(target.read(spark), documents)
-
-
-def test_a_copy_can_infer_unusual_fields(spark, folder):
-    source = Collection.json_lines(text_file(folder, '{"_id":1,"extra":{"tags":["a"]}}'))
-    target = Collection.json_lines(f"{folder}/target")
-    collections.copy_collection(spark, source, target, schema=None)
-    assert target.read(spark, None).first().asDict(True) == {"_id": 1, "extra": {"tags": ["a"]}}
-
-
-def test_a_stopped_upsert_leaves_the_collection_and_a_rerun_finishes(
-    spark, awkward_tables, folder, documents, monkeypatch
-):
-    writes = read_table(spark, awkward_tables, "doc_writes")
-    collection = KeyedCollection.create(documents, folder)
-
-    stop_before_publishing(monkeypatch, lambda: collection.upsert(writes))
-    assert_same_rows(KeyedCollection(spark, folder).read().select(documents.columns), documents)
-
-    KeyedCollection(spark, folder).upsert(writes)
-    once = KeyedCollection(spark, folder).read().collect()
-    KeyedCollection(spark, folder).upsert(writes)
-    assert len(once) > documents.count()
-    assert_same_rows(KeyedCollection(spark, folder).read(), once)
-    with pytest.raises(FileExistsError):
-        KeyedCollection.create(documents, folder)
-
-
-def test_many_writes_merge_like_few(spark, awkward_tables, folder, documents, monkeypatch):
-    collection = KeyedCollection.create(documents, folder)
-    collection.upsert(read_table(spark, awkward_tables, "doc_writes"))
-    with_broadcast_keys = collection.read()
-
-    monkeypatch.setattr("hamsift.sources.store.MAX_BROADCAST_ROWS", 1)
-
-    assert_same_rows(collection.read(), with_broadcast_keys)
-
-
-def test_neither_a_second_refresh_nor_a_replayed_write_undoes_a_refresh(
-    spark, awkward_tables, folder, documents, vocabulary
-):
-    writes = read_table(spark, awkward_tables, "doc_writes")
-    collection = KeyedCollection.create(documents, folder)
-    collection.upsert(writes)
-    collections.refresh_collection(collection, vocabulary)
-    refreshed = collection.read().collect()
-
-    collection.upsert(writes)
-    assert_same_rows(collection.read(), refreshed)
-    collections.refresh_collection(collection, vocabulary)
-    assert_same_rows(collection.read(), refreshed)
-
-
 def test_unpacking_accounts_for_every_document(spark, folder, documents):
     records = collections.unpack_documents(documents, f"{folder}/records", f"{folder}/bad")
     bad = spark.read.parquet(f"{folder}/bad")
@@ -212,7 +147,7 @@ def test_unpacking_accounts_for_every_document(spark, folder, documents):
 def test_word_counts_survive_stops_and_overlaps(spark, awkward_tables, folder, monkeypatch):
     lines = read_table(spark, awkward_tables, "corpus_lines")
     intake.WordCountTable(spark, folder).merge(lines.where("file_name = 'a.tsv'"))
-    stop_before_publishing(monkeypatch, lambda: intake.WordCountTable(spark, folder).merge(lines))
+    stop_at(monkeypatch, lambda: intake.WordCountTable(spark, folder).merge(lines))
     intake.WordCountTable(spark, folder).merge(lines)
 
     _, expected = run_sql(awkward_tables, MERGE_WORD_COUNTS_SQL)
@@ -225,10 +160,12 @@ def test_replayed_reports_change_nothing_and_quarantined_ones_can_return(
     reports = read_table(spark, awkward_tables, "label_reports")
     deliveries = read_table(spark, awkward_tables, "incoming_sms")
     labels = intake.LabelTable(spark, folder)
+    some = MessageIndex.build(deliveries.where("sender = 'bulk'"), f"{folder}/some")
+    every = MessageIndex.build(deliveries, f"{folder}/every", messages_per_range=50)
 
-    labels.merge(reports.where("report_id > 100"), deliveries.where("sender = 'bulk'"))
-    labels.merge(reports, deliveries)
-    labels.merge(reports, deliveries)
+    labels.merge(reports.where("report_id > 100"), some)
+    labels.merge(reports, every)
+    labels.merge(reports, every)
 
     assert_same_rows(labels.read(), run_sql(awkward_tables, RESOLVE_REPORTED_LABELS_SQL)[1])
     unlabeled = reports.where(F.col("label").isNull()).distinct().collect()
@@ -239,6 +176,25 @@ def test_replayed_reports_change_nothing_and_quarantined_ones_can_return(
     )
 
 
+def test_a_load_of_reports_reads_only_the_ranges_and_days_that_it_names(spark, folder):
+    ids = [-(2**63), 5, 2**40, 2**63 - 1]
+    times = [datetime(year, 1, 1) for year in (2001, 2010, 2020, 2025)]
+    rows = [(msg_id, None, None, times[0], str(msg_id)) for msg_id in ids]
+    deliveries = local_frame(spark, rows, SCHEMAS["incoming_sms"])
+    messages = MessageIndex.build(deliveries, f"{folder}/m", messages_per_range=1)
+    labels = intake.LabelTable(spark, f"{folder}/labels")
+    reports = list(zip(range(4), ids, times, ["ham"] * 4, strict=True))
+    labels.merge(local_frame(spark, reports, SCHEMAS["label_reports"]), messages)
+
+    spoil(Path(folder).glob("m/deliveries/id_range=[23]/part-*"))
+    spoil(Path(folder).glob("labels/counted_reports/*/day=20[12]0-*/part-*"))
+    late_and_new = [reports[0], (4, ids[0], times[0], "spam"), (5, ids[3], times[3], "spam")]
+    labels.merge(local_frame(spark, late_and_new, SCHEMAS["label_reports"]), messages)
+
+    expected = zip(map(str, ids), [1, 0, 0, 1], [2, 1, 1, 2], strict=True)
+    assert_same_rows(labels.read().select("sms_text", "target", "n_reports"), expected)
+
+
 def test_refiling_a_day_replaces_all_of_it_and_nothing_else(spark, folder):
     times = [datetime(2025, 3, 1, 23, 59, 59, 999_999), datetime(2025, 3, 2), datetime(2025, 3, 3)]
     rows = [(nth, "sender", None, time, "free") for nth, time in enumerate(times)]
@@ -246,10 +202,27 @@ def test_refiling_a_day_replaces_all_of_it_and_nothing_else(spark, folder):
     idle = linear_model(spark, 0.0, free=1.0)
     since = F.lit("2025-01-01").cast("timestamp_ntz")
     live = LinearModels(idle.models.withColumn("active_from", since), idle.weights)
+    output = f"{folder}/filed"
+
+    def filed():
+        return spark.read.parquet(output).select("msg_id", "verdict")
+
+    filter_days(deliveries, idle, output)
+    other_days = set(Path(output).glob("received_day=2025-03-0[13]/*/*"))
+    filter_days(deliveries, live, output, date(2025, 3, 2), date(2025, 3, 2))
+
+    assert_same_rows(filed(), [(0, "unscored"), (1, "spam"), (2, "unscored")])
+    assert [path.name for path in Path(output).glob("*03-02/*")] == ["verdict=spam"]
+    assert other_days < set(Path(output).glob("*/*/*"))
+    assert read_filed_messages(spark, output).first().sms_text == "free"
+
+    filter_days(deliveries.where("msg_id < 2"), idle, output, first_day=date(2025, 3, 2))
+    assert_same_rows(filed(), [(0, "unscored"), (1, "unscored")])
 
-    filter_days(deliveries, idle, folder)
-    filter_days(deliveries, live, folder, date(2025, 3, 2), date(2025, 3, 2))
 
-    filed = read_filed_messages(spark, folder).select("msg_id", "verdict", "sms_text")
-    assert_same_rows(filed, [(0, "unscored", "free"), (1, "spam", "free"), (2, "unscored", "free")])
-    assert list(Path(folder).glob("**/received_day=2025-03-02/verdict=spam/part-*"))
+@pytest.mark.parametrize("days", ["true", "received_at::date = '2025-03-11'"], ids=["all", "one"])
+def test_filing_shuffles_the_texts_once(spark, awkward_tables, days):
+    deliveries = read_table(spark, awkward_tables, "incoming_sms").where(days)
+    verdicts = daily_verdicts(deliveries, Scorer(LinearModels.from_tables(spark, awkward_tables)))
+    assert physical_plan(verdicts).count("Exchange") == 1
+    assert verdicts.count() == deliveries.select("msg_id").distinct().count() > 0
