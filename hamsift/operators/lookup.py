@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from hamsift.runtime import MAX_BROADCAST_ROWS, checkpoint
 
+MAX_BROADCAST_BYTES = 256 * 2**20
+
+# What a word costs in a worker's hash table besides its letters and values.
+_BYTES_PER_ENTRY = 80
 _ROW = "_row"
 
 
+def bytes_in_worker(table: DataFrame, value_bytes: int) -> int:
+    """The memory that a Python worker needs to look up ``value_bytes`` for each ``word``."""
+    return table.agg(F.sum(F.octet_length("word") + value_bytes + _BYTES_PER_ENTRY)).first()[0] or 0
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

@@ -8,13 +8,9 @@ from hamsift.functions.cleaning import tokenize
 from hamsift.functions.constants import constant
 from hamsift.functions.logistic import prediction
 from hamsift.functions.vectors import dot, is_valid_vector, parse_vector
+from hamsift.operators.lookup import MAX_BROADCAST_BYTES
 from hamsift.operators.vocabulary import Vocabulary
-from hamsift.operators.weight_sums import (
-    MAX_BROADCAST_BYTES,
-    MAX_INLINE_WEIGHTS,
-    JoinedSums,
-    choose_weight_sums,
-)
+from hamsift.operators.weight_sums import MAX_INLINE_WEIGHTS, JoinedSums, choose_weight_sums
 from hamsift.runtime import collect_bounded
 from hamsift.sources.models import LinearModels
 

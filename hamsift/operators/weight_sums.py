@@ -14,13 +14,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hamsift.functions.constants import dictionary
-from hamsift.operators.lookup import lookup_join
+from hamsift.operators.lookup import bytes_in_worker, lookup_join
 from hamsift.runtime import checkpoint, collect_if_small
 
 MAX_INLINE_WEIGHTS = 100_000
-MAX_BROADCAST_BYTES = 256 * 2**20
-# What a word costs in a worker's hash table besides its letters and weights.
-_BYTES_PER_ENTRY = 80
 
 Summed = tuple[DataFrame, Column]
 WeightSums = Callable[[DataFrame, Column, Column | None], Summed]
@@ -35,8 +32,7 @@ def choose_weight_sums(
     own_weights = (F.when(F.col("model_name") == name, F.col("weight")) for name in names)
     of_model = (F.zeroifnull(F.sum(own)) for own in own_weights)
     by_word = checkpoint(weights.groupBy("word").agg(F.array(*of_model).alias("weights")))
-    n_bytes = F.sum(F.octet_length("word") + 8 * len(names) + _BYTES_PER_ENTRY)
-    if by_word.agg(n_bytes).first()[0] <= max_broadcast_bytes:
+    if bytes_in_worker(by_word, 8 * len(names)) <= max_broadcast_bytes:
         return BroadcastSums(by_word)
     return JoinedSums(by_word, len(names))
 

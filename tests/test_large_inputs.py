@@ -2,6 +2,7 @@
 
 import random
 import re
+from dataclasses import replace
 from functools import reduce
 from itertools import accumulate, permutations
 from operator import add
@@ -122,9 +123,11 @@ def test_a_million_words_need_no_shuffle_or_checkpoint_of_the_corpus(spark, tiny
     assert scorer.score(probe).first().margin == 10**6 + 1
 
 
-def test_coverage_with_a_distributed_vocabulary(spark, awkward_tables):
+@pytest.mark.parametrize("max_bytes", [0, 10**6], ids=["joined", "broadcast"])
+def test_coverage_with_a_distributed_vocabulary(spark, awkward_tables, max_bytes):
     corpus = with_tokens(read_table(spark, awkward_tables, "labeled_sms"))
     vocabulary = Vocabulary.from_corpus(corpus, max_broadcast_words=1)
+    vocabulary = replace(vocabulary, max_broadcast_bytes=max_bytes)
     coverage = measure_coverage(read_table(spark, awkward_tables, "incoming_sms"), vocabulary)
     assert_same_rows(coverage, run_sql(awkward_tables, traffic.DAILY_VOCABULARY_COVERAGE_SQL)[1])
 

@@ -50,10 +50,17 @@ def test_row_by_row_queries_need_no_keyed_shuffle_and_no_python(spark, tiny_tabl
 @for_each(CLEANING_QUERIES)
 def test_text_is_cleaned_only_once(spark, tiny_tables, query):
     once = with_tokens(read_table(spark, tiny_tables, "labeled_sms"))
-    plan = physical_plan(query(spark, tiny_tables))
+    result = query(spark, tiny_tables)
+
+    # The physical plan does not print the expressions that an aggregate ends with.
+    plan, plain = (rows._jdf.queryExecution().optimizedPlan().toString() for rows in (result, once))
+    assert plan.count("[0-9]+") == plain.count("[0-9]+") > 0
+    assert not re.search("EvalPython|NestedLoop|Cartesian", physical_plan(result))
+
 
-    assert plan.count("[0-9]+") == physical_plan(once).count("[0-9]+")
-    assert not re.search("EvalPython|NestedLoop|Cartesian", plan)
+@for_each([traffic.emerging_words, traffic.approx_frequent_words, traffic.approx_distinct_words])
+def test_repeated_deliveries_are_dropped_without_sorting_texts(spark, tiny_tables, query):
+    assert "SortAggregate" not in physical_plan(query(spark, tiny_tables))
 
 
 @for_each([traffic.sender_spam_rates, traffic.daily_error_rates, traffic.approx_margin_quantiles])

@@ -1,5 +1,6 @@
 import logging
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.linalg import SparseVector
@@ -39,7 +40,9 @@ def test_a_corpus_without_tokens_measures_zero(spark):
     assert tuple(measure_vocabulary(tokenized(spark, None)).first()) == (0, 0, 0)
 
 
-@BROADCAST_AND_JOINED
+@pytest.mark.parametrize(
+    ("limit", "max_bytes"), [(100, 0), (1, 10**6), (1, 0)], ids=["mllib", "broadcast", "joined"]
+)
 @pytest.mark.parametrize(
     ("words", "expected"),
     [
@@ -54,8 +57,8 @@ def test_a_corpus_without_tokens_measures_zero(spark):
         ("b A a 😀 ｆ", {"b B a ｆ": [1, 2, 1, 0]}),
     ],
 )
-def test_vectors_ignore_case_and_unknown_words(spark, limit, words, expected):
-    vocabulary = vocabulary_of(spark, words.split(), limit)
+def test_vectors_ignore_case_and_unknown_words(spark, limit, max_bytes, words, expected):
+    vocabulary = replace(vocabulary_of(spark, words.split(), limit), max_broadcast_bytes=max_bytes)
     texts = local_frame(spark, zip([*expected, *expected]), "text string")
 
     rows = vocabulary.vectorize_any_case(texts, F.split("text", " ")).collect()
