@@ -61,18 +61,21 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def sample_documents(docs: DataFrame, limit: int, labels: DataFrame | None = None) -> DataFrame:
-    """``doc_id`` and ``text`` of at most ``limit`` documents, chosen by a hash of their ids.
+    """``doc_id``, ``text`` and ``label`` of at most ``limit`` documents, chosen by a hash of ids.
 
     With ``labels`` (``doc_id``, ``label``), only documents whose label is not null are chosen, and
-    the label is added. Of several labels for one document the highest counts.
+    of several labels for one document the highest counts. Without, every label is 0.
     """
     texts = ids_and_texts(docs)
     if labels is None:
-        eligible = texts.select("doc_id").distinct()
+        eligible = texts.select("doc_id", F.lit(0).alias("label"))
     else:
-        known = labels.where(F.col("label").isNotNull()).join(texts, "doc_id", "left_semi")
-        eligible = known.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
-    chosen = checkpoint(eligible.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+        eligible = labels.where(F.col("label").isNotNull()).join(texts, "doc_id", "left_semi")
+    # Ruling out high draws first keeps the final choice small, however many tasks contribute.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = eligible.where(draw * eligible.count() <= 2 * limit + 100).groupBy("doc_id")
+    labelled = drawn.agg(F.max(F.col("label").cast("int")).alias("label"))
+    chosen = checkpoint(labelled.orderBy(draw, "doc_id").limit(limit))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     sample = texts.join(F.broadcast(chosen), "doc_id").repartition(cores, "doc_id")
     return sample.dropDuplicates(["doc_id"])

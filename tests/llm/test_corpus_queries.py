@@ -6,13 +6,16 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from hamsift.llm import queries
-from hamsift.llm.tables import read_table, tokenizer_file
+from hamsift.llm.tables import SCHEMAS, read_table, tokenizer_file
+from hamsift.runtime import checkpoint, local_frame
 from hamsift.sources.tables import table_path
 from tests.helpers import assert_same_rows, table_rows
+from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 from tests.llm.test_near_duplicates import classes_by_all_pairs
 from tests.llm.test_pii import PLAIN_PATTERNS, plain_spans
 from tests.llm.test_quality import BASE_COLUMNS, plain_statistics
@@ -139,3 +142,21 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_tables, monkeypat
     assert len(unique) == len({texts[doc_id].encode().lower() for doc_id in clean})
     assert max(Counter(mixed).values()) in (2, 3)
     assert sorted(encoded) == sorted(mixed)
+
+
+@pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "empty"])
+def test_the_stages_cope_with_odd_rows_and_other_columns(spark, folder, texts):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)] * 2
+    rows += [(None, text, None, None, None) for text in texts[:1]]
+    docs = with_clashing_columns(local_frame(spark, rows, SCHEMAS["documents"]))
+    labels = local_frame(spark, [(0, None, 0), (1, None, None), (None, 1, 1)], SCHEMAS["labels"])
+    labels.write.parquet(table_path(folder, "labels"))
+
+    columns, sizes = docs.columns, []
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.columns == columns
+        docs = checkpoint(stage(spark, docs, folder))
+        sizes.append(docs.count())
+
+    # Null equals empty and "one" equals "One"; then four blank texts are one, which has no words.
+    assert sizes == ([27, 11, 8, 7, 7] if texts else [0] * 5)
