@@ -2,6 +2,11 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet under
 ``spark.checkpoint.dir``, so a lost executor never sends the job back to an earlier stage.
+
+Every stage reads whole texts, takes null text as empty, and turns an empty table into an empty one.
+All but the last keep every column, whatever its name. Removing exact copies also reduces repeated
+rows to one and drops rows without an id. Mixing takes a null source as one of its own, and never
+takes a document without words.
 """
 
 from pyspark.sql import DataFrame, SparkSession
