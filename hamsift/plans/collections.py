@@ -187,14 +187,14 @@ def maintain_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     folder = new_work_folder(spark, "maintain")
     vocabulary = inputs.word_list(spark, sf_dir, inputs.CORE_LIST)
-    original = inputs.stage_collection(spark, sf_dir, folder, compression="gzip")
+    original = inputs.stage_collection(spark, sf_dir, folder)
     corpus = inputs.stage_corpus(spark, sf_dir, folder)
     export_documents(spark, corpus, original, quarantine_path=f"{folder}/quarantine")
     feed = inputs.stage_feed(spark, sf_dir, "labeled_sms")
     progress = Store(spark, f"{folder}/stream")
     replay(export_messages(feed.stream, vocabulary, original, progress), feed)
 
-    copy = original.with_options(path=f"{folder}/copy")
+    copy = Collection.json_lines(f"{folder}/copy")
     collections.copy_collection(spark, original, copy)
     writes = read_table(spark, sf_dir, "doc_writes")
     original.upsert(writes)

@@ -53,9 +53,9 @@ def stage_feed(spark: SparkSession, sf_dir: str, table: str) -> Feed:
 
 
 def stage_collection(
-    spark: SparkSession, sf_dir: str, folder: str, file_format: str = "json", **options: str
+    spark: SparkSession, sf_dir: str, folder: str, file_format: str = "json"
 ) -> Collection:
     """Write ``stored_docs`` as a collection."""
-    collection = Collection(file_format, {"path": f"{folder}/collection", **options})
+    collection = Collection(file_format, {"path": f"{folder}/collection"})
     collection.write(read_table(spark, sf_dir, "stored_docs"))
     return collection
