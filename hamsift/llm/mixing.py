@@ -66,8 +66,8 @@ def mix_sources(
     not on partitioning. Texts are read once and not shuffled, and no source has to fit in a task.
 
     Null is a source of its own. Documents without words, null text included, are never taken.
-    Rows without an id are left out, repeated rows count once, other columns are ignored, and an
-    empty table gives an empty mix.
+    Of equal finish times, the smaller id goes first. Rows without an id are left out, repeated rows
+    count once, other columns are ignored, and an empty table gives an empty mix.
     """
     if budget_share < 0 or max_repeats < 1:
         raise InputError("The budget share must not be negative, nor the repeats fewer than one.")

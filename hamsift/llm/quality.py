@@ -49,8 +49,8 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     A document is kept if there is neither. Each row is judged alone, without a shuffle, so repeated
     rows agree. Columns with the new names are replaced and all others kept.
     """
-    statistics = text_statistics("text")
-    measured = docs.withColumns({name: statistics[name] for name in STATISTICS})
+    # Spark pushes no filter below a generator, so filtering the result measures no text twice.
+    measured = docs.drop(*STATISTICS).select("*", F.inline(F.array(text_statistics("text"))))
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
     judged = measured.withColumns(

@@ -62,9 +62,13 @@ def assign_shards(docs: DataFrame, n_shards: int, carry: Sequence[str] = ()) ->
 
 
 def write_shards(docs: DataFrame, n_shards: int, folder: str) -> None:
-    """Write ids and texts to ``folder/shard=N``, whose files in name order hold slots in order."""
-    slots = assign_shards(docs, n_shards).select("doc_id", "shard", "slot")
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
+    """Write ids and texts to ``folder/shard=N``, whose files in name order hold slots in order.
+
+    Rows without an id are left out.
+    """
+    named = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    slots = assign_shards(named, n_shards).select("doc_id", "shard", "slot")
+    texts = named.dropDuplicates(["doc_id"])
     in_order = slots.join(texts, "doc_id").repartitionByRange("shard", "slot")
     in_order.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 

@@ -7,6 +7,7 @@ system that both Spark and PyArrow reach.
 
 import io
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -108,7 +109,7 @@ def _write_file(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     documents = _encoded(chain([first], batches), TextEncoder(definition), end_id, id_bytes)
 
-    system, root = FileSystem.from_uri(folder)
+    system, root = _file_system(folder)
     name = f"tokens-{TaskContext.get().partitionId():07}.zst"
     draft = f"{root}/.draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=MEGABYTE) as sink:
@@ -164,8 +165,13 @@ def _read_files(
                 )
 
 
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """What Hadoop calls s3a, PyArrow calls s3."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+
+
 @contextmanager
 def _opened(folder: str, name: str, buffer_size: int) -> Iterator[SeekableReader]:
-    system, root = FileSystem.from_uri(folder)
+    system, root = _file_system(folder)
     with io.BufferedReader(system.open_input_file(f"{root}/{name}"), buffer_size) as source:
         yield SeekableReader(source)

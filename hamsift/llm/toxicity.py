@@ -57,7 +57,8 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """How likely a whole text is toxic, from 0 to 1, without a shuffle.
 
-        Null and empty texts score like any text without a match.
+        Null and empty texts score like any text without a match. Equal texts score the same, and
+        no other column plays a part.
         """
         intercept, *weights = self.coefficients
         features = _features(text, self.lexicon)
