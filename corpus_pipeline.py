@@ -9,6 +9,8 @@ rows to one and drops rows without an id. Mixing takes a null source as one of i
 takes a document without words.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hamsift.llm.exact_duplicates import drop_exact_duplicates
@@ -61,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="holds documents and labels as Parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
