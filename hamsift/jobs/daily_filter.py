@@ -37,11 +37,9 @@ def filter_days(
     verdicts = daily_verdicts(_received_between(deliveries, first_day, last_day), Scorer(models))
     verdicts.write.parquet(draft, partitionBy=["received_day", "verdict"])
 
-    history.finish()
     files.make_folder(output_path)
     written = files.names(draft)
-    for name in written:
-        history.replace(f"{draft}/{name}", name)
+    history.replace_partitions(draft)
     for name in set(files.names(output_path)) - set(written):
         if f"{_DAY_FOLDER}{first_day}" <= name <= f"{_DAY_FOLDER}{last_day}":
             history.retire(name)

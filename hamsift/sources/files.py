@@ -22,7 +22,7 @@ class Files:
     """File operations with the session's Hadoop configuration. None of them deletes anything."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def uri(self, path: str) -> str:

@@ -18,7 +18,7 @@ class FolderHistory:
     """Drafts and earlier versions of ``folder``, kept in ``_<name>.history`` beside it.
 
     A replacement is decided by one rename, into ``next``. If the job stops after that, ``current``
-    already names the new content and ``finish`` puts it in place. There is one writer at a time.
+    already names the new content and the next run puts it in place. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,12 +39,18 @@ class FolderHistory:
         decided = f"{self._history}/next/{_WHOLE}"
         return decided if self._files.exists(decided) else self.folder
 
-    def replace(self, draft: str, partition: str = _WHOLE) -> None:
-        """Put ``draft`` in the place of the folder, or of its sub-folder ``partition``."""
-        self.finish()
-        self._files.make_folder(f"{self._history}/next")
-        self._files.move(draft, f"{self._history}/next/{partition}")
-        self.finish()
+    def replace(self, draft: str) -> None:
+        """Put ``draft`` in the place of the whole folder."""
+        wrapper = self.new_draft()
+        self._files.make_folder(wrapper)
+        self._files.move(draft, f"{wrapper}/{_WHOLE}")
+        self.replace_partitions(wrapper)
+
+    def replace_partitions(self, draft: str) -> None:
+        """Put each sub-folder of ``draft`` in the place of the one with its name."""
+        self._finish()
+        self._files.move(draft, f"{self._history}/next")
+        self._finish()
 
     def retire(self, partition: str = _WHOLE) -> None:
         """Keep the folder, or its sub-folder ``partition``, only as an earlier version."""
@@ -54,13 +60,14 @@ class FolderHistory:
             moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
             self._files.move(self._place(partition), f"{versions}/{moment}")
 
-    def finish(self) -> None:
-        """Carry out the replacements that are decided."""
-        for partition in self._files.names(f"{self._history}/next"):
-            self.retire(partition)
-            if partition != _WHOLE:
-                self._files.make_folder(self.folder)
-            self._files.move(f"{self._history}/next/{partition}", self._place(partition))
+    def _finish(self) -> None:
+        """Carry out a replacement that is decided; its emptied folder then is a draft again."""
+        decided = f"{self._history}/next"
+        if self._files.exists(decided):
+            for partition in self._files.names(decided):
+                self.retire(partition)
+                self._files.move(f"{decided}/{partition}", self._place(partition))
+            self._files.move(decided, self.new_draft())
 
     def _place(self, partition: str) -> str:
         return self.folder if partition == _WHOLE else f"{self.folder}/{partition}"
