@@ -13,7 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.llm.arrays import MEGABYTE, WordMemo, Words, owners_of, pack, split_words, unpack
+from hamsift.llm.arrays import (
+    MEGABYTE,
+    WordMemo,
+    Words,
+    count_per_row,
+    offsets_of,
+    owners_of,
+    pack,
+    split_words,
+    unpack,
+)
 from hamsift.llm.frames import text_slices
 from hamsift.llm.levenshtein import MAX_EDITS, MAX_TERM_LETTERS, Trie
 from hamsift.runtime import checkpoint
@@ -22,6 +32,8 @@ from hamsift.runtime import checkpoint
 SEPARATORS = ".,:;?/\\|()[]{}<>=_-"
 QUOTATION_MARKS = "\"'`‘’‚“”„«»‹›"
 SYMBOLS = "!#$%&*+@^~¡¿…"
+# Digits and symbols that writers put for letters to slip past a filter.
+LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "$": "s", "@": "a"}
 
 # The least length of a term that tolerates one and two edits.
 LETTERS_FOR_EDITS = (4, 7)
@@ -34,10 +46,11 @@ MIN_TERM_PRECISION = 0.5
 MIN_MISSPELLING_PRECISION = 0.35
 
 _TO_SPACES = bytes.maketrans(SEPARATORS.encode(), b" " * len(SEPARATORS))
+_TO_LETTERS = np.array([ord(LOOK_ALIKES.get(chr(byte), chr(byte))) for byte in range(256)], "u1")
 
 
 class Tokens(NamedTuple):
-    """Texts as they are ``written``, and word for word lower-cased and ``bare`` of outer marks."""
+    """Texts as ``written``, and word for word ``bare`` of case, outer marks and disguises."""
 
     written: Words
     bare: Words
@@ -48,11 +61,25 @@ def tokenize(texts: pa.Array) -> Tokens:
     spaced = np.frombuffer(data.tobytes().translate(_TO_SPACES), np.uint8)
     written = split_words(pack(spaced, offsets).view(pa.string()))
     bare = pc.utf8_lower(pc.utf8_trim(written.distinct, QUOTATION_MARKS + SYMBOLS))
-    encoded = bare.dictionary_encode()
+    encoded = _undisguised(bare).dictionary_encode()
     codes = encoded.indices.to_numpy()[written.codes]
     return Tokens(written, Words(encoded.dictionary, codes, written.offsets))
 
 
+def _undisguised(words: pa.Array) -> pa.Array:
+    """In words with a letter, read look-alikes as letters and cut runs of one letter to two."""
+    data, offsets = unpack(words)
+    owners = owners_of(offsets)
+    has_letter = count_per_row((data >= ord("a")) & (data <= ord("z")), offsets) > 0
+    may_change = has_letter[owners] & (data < 0x80)
+    data = np.where(may_change, _TO_LETTERS[data], data)
+    placed = owners << 8 | data
+    is_surplus = np.zeros(len(data), bool)
+    is_surplus[2:] = may_change[2:] & (placed[2:] == placed[1:-1]) & (placed[2:] == placed[:-2])
+    offsets = offsets - offsets_of(count_per_row(is_surplus, offsets))
+    return pack(data[~is_surplus], offsets).view(pa.string())
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """``weights`` has, for each term, the evidence of a match at 0, 1, ... edits.
@@ -83,9 +110,10 @@ def learn_lexicon(examples: DataFrame, max_terms: int, seed_terms: Sequence[str]
     """Find the words that mark the ``examples`` (``text``, ``label``) whose label is 1.
 
     The ``max_terms`` most telling words are tried. One becomes a term if it, alone or with its
-    misspellings, occurs in toxic texts more often than chance allows among so many words. Seed
-    terms always do. Toxic uses are counted by the different words that precede them, so that many
-    copies of one toxic text do not make all its rare words look abusive.
+    misspellings, occurs in toxic texts more often than chance allows among so many words. A seed
+    term needs no such evidence, but is dropped if the examples show it to be an ordinary word.
+    Toxic uses are counted by the different words that precede them, so that many copies of one
+    toxic text do not make all its rare words look abusive.
     """
     uses = examples.mapInArrow(_word_uses, "word string, previous string, clean long")
     counts = checkpoint(
@@ -96,13 +124,14 @@ def learn_lexicon(examples: DataFrame, max_terms: int, seed_terms: Sequence[str]
     n_words, toxic, clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     base_rate = ((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2)
 
-    seeds = {term.lower() for term in seed_terms}
+    seeds = set(_undisguised(pc.utf8_lower(pa.array(seed_terms, pa.string()))).to_pylist())
     candidates = seeds | _most_telling(counts, max_terms)
     trie = Trie({term: sum(len(term) >= n for n in LETTERS_FOR_EDITS) for term in candidates})
     schema = "word string, toxic long, clean long, term string, edits long"
     neighbours = counts.mapInArrow(partial(_neighbours, trie), schema).toArrow().to_pandas()
     neighbours["is_ordinary"] = (neighbours.clean >= 2) & (neighbours.clean > neighbours.toxic)
     unusual = neighbours[~neighbours.is_ordinary]
+    seeds -= set(neighbours.word[neighbours.is_ordinary])
     terms = seeds | _significant(unusual, base_rate, math.log(n_words + 1))
     return _weighted(terms, neighbours[neighbours.term.isin(terms)])
 

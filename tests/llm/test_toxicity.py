@@ -1,6 +1,7 @@
 """The insults and the texts around them are made up for the tests."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hamsift.llm.levenshtein import Trie
-from hamsift.llm.lexicon import Lexicon
+from hamsift.llm.lexicon import Lexicon, tokenize
 from hamsift.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, train_toxicity_model
 from hamsift.runtime import local_frame
 from tests.helpers import assert_same_rows, evaluate
@@ -90,6 +91,32 @@ def test_misspellings_never_seen_are_caught_and_similar_words_are_not(spark, tra
     assert [score >= THRESHOLD for score in evaluate(spark, trained.score, texts)] == [1, 1, 0]
 
 
+def test_look_alikes_and_stretched_letters_cost_no_edits(spark):
+    texts = ["idiot", "1d107", "worthless", "w0r7hl3$sssss", "idioot", "idiooooot", "fine", "10107"]
+    scores = evaluate(spark, GIVEN_MODEL.score, texts)
+    assert scores[::2] == scores[1::2]
+    assert min(scores[:6]) > scores[6]
+
+
+@settings(max_examples=150, deadline=None, database=None)
+@given(st.lists(st.text("ao04 ₂é", max_size=12), min_size=1))
+def test_only_words_with_a_letter_lose_their_disguise(texts):
+    def undisguised(word):
+        lettered = word.replace("0", "o").replace("4", "a")
+        return re.sub(r"([ao])\1+", r"\1\1", lettered) if re.search("[ao]", word) else word
+
+    bare = tokenize(pa.array(texts)).bare
+    expected = [undisguised(word) for text in texts for word in text.split()]
+    assert bare.distinct.take(bare.codes).to_pylist() == expected
+
+
+def test_a_seed_that_the_labels_show_to_be_ordinary_is_dropped(spark):
+    docs = documents(spark, ["take the trash out", "a trash can", "nothing to see"])
+    labels = local_frame(spark, enumerate([0, 0, 0]), LABELS)
+    model = train_toxicity_model(docs, labels, seed_terms=["trash", "idiot"])
+    assert list(model.lexicon.weights) == ["idiot"]
+
+
 def test_dropping_keeps_odd_and_repeated_rows_with_their_columns(spark, trained):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "idiot loser"]))
     clean = docs.where(f"doc_id < {len(ODD_TEXTS)}")
