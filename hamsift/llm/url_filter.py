@@ -18,6 +18,9 @@ MAX_BLOCKS = 2**20
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _HOST_DECORATION = r"\A(?:.*@)?(?:www\.)?|\.?(?::80|:443)?\z"
+# A percent sign, unless it escapes a letter, a digit or one of -._~, which mean the same unescaped.
+_MEANINGFUL_PERCENT = r"(?i)%(?!2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+_IDLE_SEGMENT = r"/\.?(?=/|\z)"
 _TRACKING_OR_EMPTY_PARAMETER = r"\A(?:utm_|fbclid=|gclid=|\z)"
 
 
@@ -47,12 +50,14 @@ def canonical_url(url: Column) -> Column:
     """One spelling for URLs that name the same page; null for a URL without a host.
 
     It lacks the scheme, user, leading ``www.``, default port, trailing slash, fragment and
-    tracking parameters, and has the other parameters in sorted order.
+    tracking parameters, and has the other parameters in sorted order. Needless escapes are undone,
+    and empty, ``.`` and ``..`` segments resolved, so that no such spelling slips past a list.
     """
+    url = _without_needless_escapes(url)
     host = F.regexp_replace(url_host(url), _HOST_DECORATION, "")
     parameters = F.filter(F.split(_part(url, 3), "&"), _is_meaningful)
     query = F.array_join(F.sort_array(parameters), "&")
-    path = F.rtrim(url_path(url), F.lit("/"))
+    path = _resolved_path(url_path(url))
     return F.concat(F.nullif(host, F.lit("")), path, F.lit("?"), query)
 
 
@@ -131,6 +136,32 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_PATH_QUERY, group)
 
 
+def _without_needless_escapes(url: Column) -> Column:
+    """Decode after escaping once more all that must stay as it is."""
+    shielded = F.regexp_replace(url, _MEANINGFUL_PERCENT, "%25")
+    decoded = F.url_decode(F.replace(shielded, F.lit("+"), F.lit("%2B")))
+    return F.when(url.contains("%"), decoded).otherwise(url)
+
+
+def _resolved_path(path: Column) -> Column:
+    """Read from the right, each ``..`` cancels the next segment that is not itself one."""
+
+    def state(tail: Column, owed: Column) -> Column:
+        return F.struct(tail.alias("tail"), owed.alias("owed"))
+
+    def prepend(later: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == "..", state(later.tail, later.owed + 1))
+            .when(later.owed > 0, state(later.tail, later.owed - 1))
+            .otherwise(state(F.concat(F.lit("/"), segment, later.tail), later.owed))
+        )
+
+    tidy = F.regexp_replace(path, _IDLE_SEGMENT, "")
+    backwards = F.reverse(F.array_remove(F.split(tidy, "/"), ""))
+    resolved = F.aggregate(backwards, state(F.lit(""), F.lit(0)), prepend).tail
+    return F.when(path.contains("/.."), resolved).otherwise(tidy)
+
+
 def _is_meaningful(parameter: Column) -> Column:
     return ~parameter.rlike(_TRACKING_OR_EMPTY_PARAMETER)
 

@@ -1,6 +1,9 @@
 """All URLs are made up for the tests."""
 
+import posixpath
 import re
+from itertools import product
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +57,26 @@ def test_spellings_of_one_page_have_one_canonical_form(spark):
     assert len(set(forms)) == 4
 
 
+def test_dot_segments_resolve_as_in_a_file_system(spark):
+    segments = product(["", ".", "..", "...", "a", ".b"], repeat=4)
+    paths = ["/top/" + "/".join(parts) for parts in segments] + ["/a/../b" * 5000]
+    forms = evaluate(spark, canonical_url, [f"http://a.test{path}" for path in paths])
+    assert forms == [f"a.test{posixpath.normpath(path).rstrip('/')}?" for path in paths]
+
+
+def test_only_escapes_that_change_no_meaning_are_undone(spark):
+    escapes = {f"%{byte:02X}": quote(bytes([byte]), safe="") for byte in range(256)}
+    escapes |= {"%7e": "~", "%": "%", "%zz": "%zz", "%2561": "%2561", "é+😀%61": "é+😀a"}
+    forms = evaluate(spark, canonical_url, [f"http://a.test/x{own}?y{own}" for own in escapes])
+    assert forms == [f"a.test/x{plain}?y{plain}" for plain in escapes.values()]
+
+
+def test_a_disguised_url_does_not_slip_past_the_list(spark):
+    urls = ["http://%42ad.test//x/%2e%2E/./%61/b", "http://bad.test/a%2Fb"]
+    judged = judge_urls(pages(spark, urls), pages(spark, ["http://bad.test/a/b"]))
+    assert_same_rows(judged.select("page_id", "verdict"), [(0, "block"), (1, "allow")])
+
+
 @pytest.mark.parametrize("max_blocks", [1, 1000], ids=["overfilled", "roomy"])
 def test_false_hits_never_block_a_page(spark, many_tasks, max_blocks):
     urls = [f"http://a.test/{nth}" for nth in range(2000)] + ["http://a.test/0"] * 1000
