@@ -1,18 +1,18 @@
 """A tokenized corpus as compressed files from which single documents can be read.
 
-The folder holds ``tokens-N.zst`` in the format of ``seekable``, with ascending document ids within
-and across files, and the Parquet table ``manifest`` with one row per file. It may lie on any file
-system that both Spark and PyArrow reach.
+The folder holds ``tokens-N-M.zst`` in the format of ``seekable``, with ascending document ids
+within and across files, and the Parquet table ``manifest`` with one row per file. It may lie on any
+file system that both Spark and PyArrow reach.
 """
 
 import io
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
 from pathlib import Path
 
 import numpy as np
@@ -31,15 +31,22 @@ from hamsift.runtime import collect_bounded
 from hamsift.sources.files import Files
 
 MAX_FILES = 2_000_000
+FILE_BYTES = 256 * MEGABYTE
 
+# About what a document costs besides its ids: its frame's header, its id and its seek entry.
+_FRAME_BYTES = 32
 _FILES = "name string, first_id long, last_id long, n_docs long, n_tokens long, id_bytes long"
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_bytes: int = FILE_BYTES
+) -> None:
     """Encode each whole ``text``, append ``end_id`` and write the ids to a new ``folder``.
 
-    Ids take two bytes if the vocabulary allows, and else four. Each range of document ids becomes
-    one file, which appears whole or not at all, so tasks can be retried. The manifest comes last.
+    Ids take two bytes if the vocabulary allows, and else four. A task writes one range of
+    document ids and starts a new file at the first new id after ``file_bytes`` uncompressed bytes.
+    That bounds each seek table and each reading task, however few the partitions. A file appears
+    whole or not at all, so tasks can be retried. The manifest comes last.
 
     Null or empty text gives just the end id. Rows without an id are left out, a repeated row is
     written as often as it occurs, other columns are ignored, and an empty table gives no files.
@@ -53,7 +60,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     id_bytes = 2 if largest_id < 2**16 else 4
 
     ranges = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    write = partial(_write_file, files.uri(folder), definition, end_id, id_bytes)
+    write = partial(_write_range, files.uri(folder), definition, end_id, id_bytes, file_bytes)
     earlier_files = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
     start = F.zeroifnull(F.sum("n_tokens").over(earlier_files))
     ranges.mapInArrow(write, _FILES).withColumn("start", start).write.parquet(f"{folder}/manifest")
@@ -99,8 +106,13 @@ def _wanted_by_file(wanted: DataFrame, manifest: DataFrame, max_files: int) -> D
     return placed.groupBy("first_id").agg(F.collect_set("doc_id").alias("wanted"))
 
 
-def _write_file(
-    folder: str, definition: str, end_id: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
+def _write_range(
+    folder: str,
+    definition: str,
+    end_id: int,
+    id_bytes: int,
+    file_bytes: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
@@ -108,9 +120,32 @@ def _write_file(
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     documents = _encoded(chain([first], batches), TextEncoder(definition), end_id, id_bytes)
+    for number, of_file in groupby(documents, _FileNumbers(file_bytes)):
+        name = f"tokens-{TaskContext.get().partitionId():07}-{number:07}.zst"
+        yield _write_file(folder, name, of_file, id_bytes)
+
+
+class _FileNumbers:
+    """Gives each document in turn its file's number. Rows that share an id share a file."""
 
+    def __init__(self, file_bytes: int):
+        self._file_bytes = file_bytes
+        self._number, self._filled, self._last_id = 0, 0, None
+
+    def __call__(self, document: tuple[int, bytes]) -> int:
+        doc_id, content = document
+        if self._filled >= self._file_bytes and doc_id != self._last_id:
+            self._number, self._filled = self._number + 1, 0
+        self._filled += len(content) + _FRAME_BYTES
+        self._last_id = doc_id
+        return self._number
+
+
+def _write_file(
+    folder: str, name: str, documents: Iterable[tuple[int, bytes]], id_bytes: int
+) -> pa.RecordBatch:
+    """Write one file and return its row of the manifest."""
     system, root = _file_system(folder)
-    name = f"tokens-{TaskContext.get().partitionId():07}.zst"
     draft = f"{root}/.draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=MEGABYTE) as sink:
         write_documents(sink, documents)
@@ -129,7 +164,7 @@ def _write_file(
             "n_tokens": reader.offsets[-1:] // id_bytes,
             "id_bytes": [id_bytes],
         }
-    yield pa.record_batch(summary)
+    return pa.record_batch(summary)
 
 
 def _encoded(

@@ -62,6 +62,22 @@ def test_files_hold_all_ids_in_document_order(spark, many_tasks, folder, tokeniz
     assert_same_rows(chosen, [expected[0], expected[40], expected[62]])
 
 
+def test_a_full_file_is_followed_by_another_but_no_id_is_split(spark, folder, tokenizer_path):
+    ids = sorted([*range(40), *[7] * 9])
+    docs = local_frame(spark, [(doc_id, " a" * 33) for doc_id in ids], "doc_id long, text string")
+    write_token_files(docs, folder, tokenizer_path, end_id=0, file_bytes=400)
+
+    files = sorted(Path(folder).glob("*.zst"))
+    by_file = [SeekableReader(io.BytesIO(file.read_bytes())).ids.tolist() for file in files]
+    assert [doc_id for own in by_file for doc_id in own] == ids
+    assert max(len(set(own)) for own in by_file) == 4
+
+    expected = [(doc_id, 34 * nth) for nth, doc_id in enumerate(ids)]
+    assert_same_rows(read_token_files(spark, folder).select("doc_id", "start"), expected)
+    chosen = read_token_files(spark, folder, docs.where("doc_id IN (7, 8)"))
+    assert_same_rows(chosen.select("doc_id", "start"), expected[7:18])
+
+
 def test_repeated_rows_wide_ids_and_an_existing_folder(spark, folder, tokenizer_path):
     docs = local_frame(spark, [(-5, None), (-5, None), (None, "x")], "doc_id long, text string")
     write_token_files(docs, folder, tokenizer_path, end_id=70_000)
