@@ -64,7 +64,9 @@ def map_tfidf_vectors(
     n_docs, n_bytes = sizes.agg(F.count_distinct("doc_id"), F.zeroifnull(F.sum("size"))).first()
     n_blocks = max(n_bytes // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
     block_of_text = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
-    blocks = texts.withColumn("block", block_of_text).groupBy("block")
+    dealt = texts.withColumn("block", block_of_text).repartition("block")
+    # Repeats of an id go in the sort that forms the blocks, which can spill; a block cannot.
+    blocks = dealt.groupBy("block", "doc_id").agg(F.min("text").alias("text")).groupBy("block")
 
     def report(block: pa.Table) -> pa.Table:
         return _report(_count_shingles(block, n_words), block["block"][0].as_py(), n_blocks)
@@ -84,9 +86,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def _count_shingles(block: pa.Table, n_words: int) -> _Counts:
-    docs = block.group_by("doc_id", use_threads=False).aggregate([("text", "min")])
-    hashes, per_text = _hash_shingles(docs["text_min"].combine_chunks(), n_words)
+def _count_shingles(docs: pa.Table, n_words: int) -> _Counts:
+    hashes, per_text = _hash_shingles(docs["text"].combine_chunks(), n_words)
     distinct, codes = np.unique(hashes, return_inverse=True)
     text_keys = np.arange(len(docs) + 1) << 32
     text_and_code = np.repeat(text_keys[:-1], per_text) | codes

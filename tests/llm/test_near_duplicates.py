@@ -4,15 +4,16 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hamsift.llm import near_duplicates
 from hamsift.llm.components import connected_components
 from hamsift.llm.near_duplicates import MinHashSettings, drop_near_duplicates, find_near_duplicates
-from hamsift.llm.shingles import scramble
+from hamsift.llm.shingles import map_tfidf_vectors, scramble
 from hamsift.llm.weighted_minhash import ConsistentSampler, weighted_jaccard
 from hamsift.runtime import local_frame
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -98,6 +99,20 @@ def test_a_tie_with_the_threshold_links_and_odd_rows_are_defined(spark):
     assert_same_rows(kept.select("doc_id", "class_id"), [(1, "own"), (3, "own"), (4, "own")])
 
 
+def test_many_repeats_of_an_id_count_once_and_cost_no_second_shuffle_of_texts(spark):
+    rows = [(1, "a b")] * 5000 + [(1, "z"), (2, "b c")]
+    docs = local_frame(spark, rows, "doc_id long, text string")
+
+    def total_weights(vectors):
+        totals = np.add.reduceat(vectors.weights, vectors.offsets[:-1], dtype=float).round(4)
+        return pa.table({"doc_id": vectors.doc_ids, "weight": totals})
+
+    weighed = map_tfidf_vectors(docs, 1, total_weights, "doc_id long, weight double")
+
+    assert_same_rows(weighed, [(doc_id, round(2 + math.log(3 / 2), 4)) for doc_id in (1, 2)])
+    assert "ReusedExchange" in physical_plan(weighed)
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
