@@ -50,7 +50,7 @@ class Mix:
 
     def arrange(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` in the order of the mix, each as often as it is taken."""
-        rows = docs.select("doc_id", F.struct("*").alias("row")).dropDuplicates(["doc_id"])
+        rows = _one_per_id(docs, F.struct("*"))
         return self.schedule.join(rows, "doc_id").orderBy("position").select("row.*")
 
 
@@ -66,22 +66,16 @@ def mix_sources(
     not on partitioning. Texts are read once and not shuffled, and no source has to fit in a task.
 
     Null is a source of its own. Documents without words, null text included, are never taken.
-    Of equal finish times, the smaller id goes first. Rows without an id are left out, repeated rows
-    count once, other columns are ignored, and an empty table gives an empty mix.
+    Of equal finish times, the smaller id goes first. Rows without an id are left out. Of rows that
+    share an id, one counts, chosen by a hash of source and text. Other columns are ignored, and an
+    empty table gives an empty mix.
     """
     if budget_share < 0 or max_repeats < 1:
         raise InputError("The budget share must not be negative, nor the repeats fewer than one.")
-    sized = checkpoint(
-        docs.where(F.col("doc_id").isNotNull())
-        .select(
-            "doc_id",
-            "source",
-            # A key that is never null and sorts the null source last.
-            F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("queue"),
-            F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
-        )
-        .distinct()
-    )
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")
+    # A key that is never null and sorts the null source last.
+    queue = F.coalesce(F.concat(F.lit("0"), "row.source"), F.lit("1")).alias("queue")
+    sized = checkpoint(_one_per_id(docs, F.struct("source", size)).select("doc_id", "row.*", queue))
     sources = checkpoint(sized.groupBy("queue", "source").agg(F.sum("size").alias("source_size")))
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     sizes = lookup_join(sized, _targets(sources, weight, float(budget), max_repeats), "queue")
@@ -91,6 +85,14 @@ def mix_sources(
     )
 
 
+def _one_per_id(docs: DataFrame, row: Column) -> DataFrame:
+    """``doc_id`` and ``row`` of one row for each id, the same one whatever ``row`` holds."""
+    drawn = docs.where(F.col("doc_id").isNotNull()).select(
+        "doc_id", row.alias("row"), F.xxhash64("source", "text").alias("draw")
+    )
+    return drawn.groupBy("doc_id").agg(F.min_by("row", "draw").alias("row"))
+
+
 def _targets(sources: DataFrame, weight: Column, budget: float, max_repeats: int) -> DataFrame:
     """Each source's share of the budget, by raising a common level of words per unit of weight.
 

@@ -62,5 +62,16 @@ def test_odd_rows_and_the_order_of_arranged_documents(spark):
     assert [row.doc_id for row in arranged.collect()] == [1, 4, 1, 4]
 
 
+def test_of_different_rows_with_one_id_the_one_measured_is_the_one_taken(spark):
+    rows = [(1, source, "w " * size) for source in "abc" for size in range(1, 5)]
+    docs = local_frame(spark, rows, SCHEMA)
+
+    mix = mix_sources(docs, repeating_weights(1), budget_share=3)
+
+    (used,) = mix.usage().collect()
+    assert used.taken == 3 * used.size
+    assert_same_rows(mix.arrange(docs.repartition(5)), [(1, used.source, "w " * used.size)] * 3)
+
+
 def test_an_empty_table(spark):
     assert mix_sources(local_frame(spark, [], SCHEMA), repeating_weights(1)).usage().collect() == []
