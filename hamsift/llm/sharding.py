@@ -64,12 +64,14 @@ def assign_shards(docs: DataFrame, n_shards: int, carry: Sequence[str] = ()) ->
 def write_shards(docs: DataFrame, n_shards: int, folder: str) -> None:
     """Write ids and texts to ``folder/shard=N``, whose files in name order hold slots in order.
 
-    Rows without an id are left out.
+    Rows without an id are left out. All others are written, also those that share an id.
     """
-    named = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    slots = assign_shards(named, n_shards).select("doc_id", "shard", "slot")
-    texts = named.dropDuplicates(["doc_id"])
-    in_order = slots.join(texts, "doc_id").repartitionByRange("shard", "slot")
+    named = docs.where(F.col("doc_id").isNotNull())
+    texts = named.select("doc_id", "text", F.xxhash64("text").alias("variant"))
+    slots = assign_shards(texts, n_shards, carry=["variant"]).drop("size")
+    key = ["doc_id", "variant"]
+    placed = slots.join(texts.dropDuplicates(key), key).drop("variant")
+    in_order = placed.repartitionByRange("shard", "slot")
     in_order.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 

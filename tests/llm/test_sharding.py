@@ -86,3 +86,9 @@ def test_written_shards_hold_every_text(spark, folder):
     written = spark.read.parquet(f"{folder}/out")
     assert_same_rows(written.select("doc_id", "text"), docs)
     assert_same_rows(written.select("shard", "slot"), [divmod(nth, 2) for nth in range(6)])
+
+
+def test_rows_that_share_an_id_are_written_with_their_own_texts(spark, folder):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (1, None), (1, "")]
+    write_shards(local_frame(spark, rows, "doc_id long, text string"), 2, f"{folder}/out")
+    assert_same_rows(spark.read.parquet(f"{folder}/out").select("doc_id", "text"), rows)
