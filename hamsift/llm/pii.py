@@ -27,7 +27,8 @@ def pii_spans(text: Column | str, tagger: Tagger | None) -> Column:
 
     All spans of ``pattern_spans`` are there, marked ``by_pattern``. The tagger reads every
     character and adds the spans that overlap none of them; its card and phone numbers must be
-    valid too. Null and empty texts have no spans, and equal texts have equal ones.
+    valid too. Null and empty texts have no spans, and a long one is read window by window to its
+    end. Each row is read on its own, so repeated rows agree and other columns play no part.
     """
 
     def as_structs(texts: pa.Array) -> pa.Array:
@@ -41,7 +42,10 @@ def pii_spans(text: Column | str, tagger: Tagger | None) -> Column:
 
 
 def redact(text: Column | str, tagger: Tagger | None) -> Column:
-    """The text with a mark such as ``[EMAIL]`` for each span; overlapping spans get one mark."""
+    """The text with a mark such as ``[EMAIL]`` for each span; overlapping spans get one mark.
+
+    The spans are those of ``pii_spans``. Null becomes the empty text.
+    """
     return map_texts(text, lambda: partial(_redact, tagger), "string")
 
 

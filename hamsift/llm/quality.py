@@ -47,7 +47,8 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     ``base_failed`` marks texts of fewer than 50 words, null and empty ones among them, or with more
     than half of their words in repeats. ``failed_rule`` words the first of ``rules`` that applies.
     A document is kept if there is neither. Each row is judged alone, without a shuffle, so repeated
-    rows agree. Columns with the new names are replaced and all others kept.
+    rows agree and an empty table stays empty. Columns with the new names are replaced and all
+    others kept.
     """
     # Spark pushes no filter below a generator, so filtering the result measures no text twice.
     measured = docs.drop(*STATISTICS).select("*", F.inline(F.array(text_statistics("text"))))

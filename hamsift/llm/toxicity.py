@@ -87,7 +87,11 @@ def train_toxicity_model(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, repeated ones too, whose ``text`` scores below ``threshold``."""
+    """The rows of ``docs``, repeated ones too, whose ``text`` scores below ``threshold``.
+
+    A score equal to it rejects. Rows keep all their columns, null or not, and an empty table stays
+    empty.
+    """
     return docs.where(model.score("text") < threshold)
 
 
