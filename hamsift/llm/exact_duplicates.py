@@ -6,10 +6,10 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.llm.frames import ids_and_texts, keep_documents
+from hamsift.llm.frames import ids_and_texts, text_or_empty
 from hamsift.operators.lookup import lookup_join
 from hamsift.runtime import checkpoint
 
@@ -17,7 +17,8 @@ Keep = Literal["smallest", "largest"]
 
 SPLITTER_BYTES = 48
 
-_RUNS = "doc_id long, text_sha256 string, run_keep_id long, run_size long, edge_content binary"
+_ROW = "doc_id long, variant long"
+_RUNS = f"{_ROW}, text_sha256 string, run_keep_id long, run_size long, edge_content binary"
 
 
 def find_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
@@ -34,8 +35,30 @@ def find_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame
     Null text equals empty text. Rows without an id are left out, a repeated row counts as often as
     it occurs, other columns are ignored, and an empty table gives an empty result.
     """
+    return _judge_rows(docs, keep).drop("variant")
+
+
+def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
+    """One row of ``docs``, with all its columns, for each group of equal texts.
+
+    Different texts that share an id are judged apart, so that id may stay more than once.
+    """
+    key = ["doc_id", "variant"]
+    groups = _judge_rows(docs, keep).where("kept").groupBy("doc_id", "text_sha256")
+    kept = groups.agg(F.min("variant").alias("variant"))
+    rows = docs.select("doc_id", _variant().alias("variant"), F.struct("*").alias("row"))
+    return rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
+
+
+def _variant() -> Column:
+    """Tells apart the texts that share an id."""
+    return F.xxhash64(text_or_empty("text"))
+
+
+def _judge_rows(docs: DataFrame, keep: Keep) -> DataFrame:
     by_id, best_id = {"smallest": (F.asc, F.min), "largest": (F.desc, F.max)}[keep]
-    normalized = ids_and_texts(docs).mapInArrow(_normalize, "doc_id long, content binary")
+    texts = ids_and_texts(docs).withColumn("variant", _variant())
+    normalized = texts.mapInArrow(_normalize, f"{_ROW}, content binary")
     runs = checkpoint(
         normalized.withColumn("head", F.substring("content", 1, SPLITTER_BYTES))
         .withColumn("text_sha256", F.sha2("content", 256))
@@ -58,18 +81,14 @@ def find_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame
         F.coalesce("group_size", "run_size").alias("group_size"),
         (F.col("doc_id") == keep_id).alias("kept"),
         "text_sha256",
+        "variant",
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
-    """One row of ``docs``, with all its columns, for each group of equal texts."""
-    return keep_documents(docs, find_exact_duplicates(docs, keep))
-
-
 def _normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         content = pc.ascii_lower(batch["text"]).cast(pa.binary())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "content": content})
+        yield batch.drop_columns("text").append_column("content", content)
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +103,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "variant": batch["variant"],
                 "text_sha256": batch["text_sha256"],
                 "run_keep_id": batch["doc_id"].take(np.repeat(starts, sizes)),
                 "run_size": np.repeat(sizes, sizes),

@@ -44,5 +44,15 @@ def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
     assert_same_rows(sizes, [(1, 3), (1, 3), (2, 3), (3, 2), (4, 2)])
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark, many_tasks):
+    rows = [(1, "copy"), (1, "own"), (2, "COPY"), (3, "x"), (3, "y"), (4, "Case"), (4, "case")]
+    docs = local_frame(spark, rows, "doc_id long, text string")
+
+    kept = drop_exact_duplicates(docs, keep="largest").select("doc_id", F.lower("text"))
+
+    assert_same_rows(kept, [(1, "own"), (2, "copy"), (3, "x"), (3, "y"), (4, "case")])
+
+
 def test_an_empty_table(spark):
     assert find_exact_duplicates(documents(spark, [])).collect() == []
+    assert drop_exact_duplicates(documents(spark, [])).collect() == []
