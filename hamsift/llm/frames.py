@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hamsift.llm.arrays import MEGABYTE, even_slices
@@ -82,9 +82,14 @@ def sample_documents(docs: DataFrame, limit: int, labels: DataFrame | None = Non
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``verdicts`` (``doc_id``, ``kept``) keeps, one for each id."""
-    kept = verdicts.where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(docs.schema)
+    """The rows of ``docs`` that ``verdicts`` (``doc_id``, ``kept``) keeps, one for each id.
+
+    Of rows that share an id, the one whose text comes first in byte order stays.
+    """
+    rows = docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
+    unused_name = "_" * (1 + max(map(len, docs.columns)))
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    return rows.withColumn(unused_name, nth).where(F.col(unused_name) == 1).to(docs.schema)
 
 
 def salted_join(

@@ -66,8 +66,8 @@ def find_near_duplicates(
 
     Case and the kind of white space do not matter. A text shorter than a shingle matches only
     texts of the same words, so all null, empty and blank texts form one class. Rows without an id
-    are left out, rows that share an id count once, other columns are ignored, and an empty table
-    gives an empty result.
+    are left out. Of texts that share an id, the first in byte order counts. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     sketch = partial(_sketch, settings)
     sketches = stored(

@@ -99,6 +99,12 @@ def test_a_tie_with_the_threshold_links_and_odd_rows_are_defined(spark):
     assert_same_rows(kept.select("doc_id", "class_id"), [(1, "own"), (3, "own"), (4, "own")])
 
 
+def test_of_different_texts_under_one_id_the_one_compared_is_the_one_kept(spark):
+    rows = [(1, "taken text"), (2, "taken text"), (2, "own text"), (2, "taken  text")]
+    docs = local_frame(spark, rows, "doc_id long, text string").coalesce(1)
+    assert_same_rows(drop_near_duplicates(docs), [(1, "taken text"), (2, "own text")])
+
+
 def test_many_repeats_of_an_id_count_once_and_cost_no_second_shuffle_of_texts(spark):
     rows = [(1, "a b")] * 5000 + [(1, "z"), (2, "b c")]
     docs = local_frame(spark, rows, "doc_id long, text string")
