@@ -142,7 +142,7 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that the standard mix takes from every document, beside its source's target."""
-    usage = standard_mix(read_documents(spark, sf_dir)).usage()
+    usage = standard_mix(read_table(spark, sf_dir, "documents")).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
