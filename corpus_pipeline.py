@@ -5,8 +5,9 @@ Each stage takes all that the one before it kept. Its result is written as Parqu
 
 Every stage reads whole texts, takes null text as empty, and turns an empty table into an empty one.
 All but the last keep every column, whatever its name. Removing exact copies also reduces repeated
-rows to one and drops rows without an id. Mixing takes a null source as one of its own, and never
-takes a document without words.
+rows to one and drops rows without an id. Of different texts that share an id, removing near copies
+keeps at most the first in byte order. Mixing takes a null source as one of its own, and never takes
+a document without words.
 """
 
 import argparse
