@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.llm.exact_duplicates import find_exact_duplicates
+from hamsift.llm.filter_audit import audit_filters, measure_documents
+from hamsift.llm.importance import HashedNgrams, resample
 from hamsift.llm.mixing import Mix, mix_sources, repeating_weights
 from hamsift.llm.near_duplicates import find_near_duplicates
+from hamsift.llm.packing import cut_documents, place_pieces
 from hamsift.llm.piece_codec import encode_and_decode, load_codec
 from hamsift.llm.pii import pii_spans
 from hamsift.llm.pii_patterns import PATTERN_KINDS
@@ -24,6 +27,7 @@ from hamsift.llm.toxicity import THRESHOLD, train_toxicity_model
 from hamsift.runtime import new_work_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 0
 N_SHARDS = 24
@@ -149,3 +153,81 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def standard_mix(docs: DataFrame) -> Mix:
     """A mix as large as ``docs``, with weights 5, 2, 1 in turn and at most three repeats."""
     return mix_sources(docs, repeating_weights(*SOURCE_WEIGHTS), budget_share=1.0, max_repeats=3)
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to ``benchmark`` by single words, and its rank in a draw of 10%."""
+    docs, target = read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark")
+    features = HashedNgrams(min_words=1, max_words=1, n_buckets=10_000)
+    draw = resample(docs, target, percent=10, features=features, min_words=20, seed=2024)
+    return draw.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per source, what five filters remove at each step of each of their 120 orders.
+
+    A fails short texts, B repetitive ones, C shouting, D symbols, and E copies of an earlier text.
+    The losses among the documents that are labelled good or toxic are counted too.
+    """
+    filters = {
+        "A": F.col("n_words") < 50,
+        "B": 100 * F.col("n_distinct_words") < 65 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 5 * F.col("n_characters"),
+        "D": F.col("n_symbols") > 0,
+        "E": F.col("is_copy"),
+    }
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id")
+    marks = labels.agg(*(F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")))
+    docs = measure_documents(read_documents(spark, sf_dir)).join(marks, "doc_id", "left")
+    groups = {"good": F.col("quality"), "toxic": F.col("toxic")}
+    audit = audit_filters(docs, filters, F.coalesce("source", F.lit("")), groups)
+    order = F.array_join("filter_order", "").alias("filter_order")
+    counts = "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
+    return audit.steps().select("part", order, "step", *counts)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS _(letter)
+    WHERE NOT contains(filter_order, letter)
+),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           concat(if(len(words) < 50, 'A', ''),
+                  if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts
+),
+walked AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') = failed AS arrives
+    FROM judged, orders, range(1, 6) AS _(step) WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step::INT AS step,
+       count(*) FILTER (arrives AND NOT fails) AS kept,
+       count(*) FILTER (arrives AND fails) AS removed,
+       count(*) FILTER (fails AND NOT arrives) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (arrives AND fails AND good) AS good_lost,
+       count(*) FILTER (arrives AND fails AND toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM walked GROUP BY part, filter_order, walked.step, letter
+"""
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every piece of every document, with its checksum and its place in a 2,048-token sequence."""
+    docs = read_documents(spark, sf_dir)
+    pieces = cut_documents(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT_ID)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))

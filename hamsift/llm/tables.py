@@ -12,6 +12,7 @@ from hamsift.sources.tables import table_path
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
 N_FOLDS = 4

@@ -2,7 +2,9 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "block", "bucket", "canonical", "class_id", "content", "host", "kept", "label", "n_words",
     "page", "position", "queue", "row", "rows", "score", "shard", "size", "verdict", "weight",
-    "_salt", "dotted.name",
+    "_salt", "dotted.name", "buckets", "counts", "digest", "failed", "is_hit", "n", "part", "rank",
+    "scan", "variant",
 )
 
 
@@ -44,3 +47,12 @@ def prose(chance: random.Random, n_words: int) -> list[str]:
     """Nonsense words of one to three syllables."""
     syllables = "an be co di el fa gu ho in ka lo mi nu or pe ra si tu".split()
     return ["".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(n_words)]
+
+
+def sql_rows(tables: str, sql: str) -> list[tuple]:
+    """What DuckDB gives for the Parquet files and folders in ``tables``."""
+    with duckdb.connect() as database:
+        for table in Path(tables).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.read_parquet(str(files)).create_view(table.stem)
+        return database.sql(sql).fetchall()
