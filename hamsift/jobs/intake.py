@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamsift.operators.label_audit import SUSPECT_ODDS, judge_labels
 from hamsift.operators.lookup import lookup_join
 from hamsift.operators.reports import combine_resolutions, reported_messages
 from hamsift.operators.word_counts import MIN_COUNT, occurrences, with_tokens
-from hamsift.runtime import checkpoint
+from hamsift.runtime import cached, checkpoint
 from hamsift.sources.dump import parse_dump_lines
 from hamsift.sources.labeled_text import (
     line_verdict,
@@ -41,6 +42,20 @@ def load_dump(spark: SparkSession, dump_path: str, quarantine_path: str) -> Data
     return parsed.where("is_document").select("_id", *DOCUMENT_FIELDS)
 
 
+def audit_corpus(
+    messages: DataFrame, corpus_path: str, quarantine_path: str, odds: float = SUSPECT_ODDS
+) -> DataFrame:
+    """Write the messages whose label is plausible for training, and the others for review.
+
+    Rows stay unchanged; those set aside also get their ``margin``. Returns every row without its
+    text, and with the ``target``, ``margin`` and ``suspect`` of ``judge_labels``.
+    """
+    with cached(judge_labels(messages, odds)) as judged:
+        judged.where("NOT suspect").select(messages.columns).write.parquet(corpus_path)
+        judged.where("suspect").select(*messages.columns, "margin").write.parquet(quarantine_path)
+        return checkpoint(judged.drop("sms_text"))
+
+
 class WordCountTable:
     """Stored word counts to which whole labelled files are added, each file only once."""
 

@@ -116,7 +116,7 @@ def compare_raw_and_cleaned(messages: DataFrame, min_count: int = MIN_COUNT) ->
         vocabulary = Vocabulary.from_corpus(tokenized, min_count)
         if not vocabulary.size:
             return local_frame(messages.sparkSession, [], _RAW_VS_CLEANED)
-        vectors = vocabulary.vectorize(tokenized, F.col("tokens"), "cleaned")
+        vectors = vocabulary.vectorize(tokenized, F.col("tokens"), "cleaned", own_corpus=True)
         vectors = vocabulary.vectorize(vectors, raw_pieces(F.col("raw_text")), "raw")
 
         side_by_side = F.map_zip_with(

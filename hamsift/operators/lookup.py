@@ -11,12 +11,15 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 
 # What a word costs in a worker's hash table besides its letters and values.
 _BYTES_PER_ENTRY = 80
-_ROW = "_row"
+
+
+def entry_bytes(value_bytes: int) -> Column:
+    """The memory that a Python worker needs to look up ``value_bytes`` for one ``word``."""
+    return F.octet_length("word") + value_bytes + _BYTES_PER_ENTRY
 
 
 def bytes_in_worker(table: DataFrame, value_bytes: int) -> int:
-    """The memory that a Python worker needs to look up ``value_bytes`` for each ``word``."""
-    return table.agg(F.sum(F.octet_length("word") + value_bytes + _BYTES_PER_ENTRY)).first()[0] or 0
+    return table.agg(F.sum(entry_bytes(value_bytes))).first()[0] or 0
 
 
 def lookup_join(
@@ -43,27 +46,3 @@ def lookup_join(
     tail = keyed.join(frequent, key, "left_anti")
     head_table = F.broadcast(table.join(frequent, key, "left_semi"))
     return head.join(head_table, key, how).unionByName(tail.join(table, key, how))
-
-
-def with_matched_words(rows: DataFrame, tokens: Column, table: DataFrame, output: str) -> DataFrame:
-    """Add to each row the words of ``table`` among its ``tokens``, for tables of any size.
-
-    ``output`` is an array, in word order, of structs with the table's columns and ``tf``, the
-    number of occurrences. The checkpoint pins the row numbers that lead the words back.
-    """
-    numbered = checkpoint(rows.withColumns({output: tokens, _ROW: F.monotonically_increasing_id()}))
-    occurrences = numbered.select(_ROW, F.explode(output).alias("word"))
-    attributes = [name for name in table.columns if name != "word"]
-    matches = (
-        lookup_join(occurrences, table, "word")
-        .repartition(_ROW)
-        .groupBy(_ROW, "word", *attributes)
-        .agg(F.count("*").cast("double").alias("tf"))
-        .groupBy(_ROW)
-        .agg(F.sort_array(F.collect_list(F.struct("word", "tf", *attributes))).alias(output))
-    )
-    return (
-        numbered.drop(output)
-        .join(matches, _ROW, "left")
-        .select(*rows.columns, F.coalesce(output, F.array()).alias(output))
-    )

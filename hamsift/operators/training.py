@@ -96,7 +96,7 @@ class Corpus:
         """
         vocabulary = Vocabulary.from_corpus(tokenized, min_count, copies=copies)
         kept = tokenized if keep_test else tokenized.where("is_training")
-        vectors = vocabulary.vectorize(kept, F.col("tokens"))
+        vectors = vocabulary.vectorize(kept, F.col("tokens"), own_corpus=True)
         return cls(vocabulary, merge_equal_examples(vectors, "is_training", *strata, copies=copies))
 
     @property

@@ -1,12 +1,11 @@
 """Vocabularies, which fix the positions of words, and the term-frequency vectors built on them."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +15,10 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from hamsift.errors import EmptyVocabularyError, InputError
 from hamsift.functions.cleaning import clean_text
 from hamsift.functions.vectors import sparse_vector
-from hamsift.operators.lookup import MAX_BROADCAST_BYTES, bytes_in_worker, with_matched_words
+from hamsift.operators.lookup import MAX_BROADCAST_BYTES
 from hamsift.operators.ordering import with_position
 from hamsift.operators.word_counts import MIN_COUNT, count_frequent_words
+from hamsift.operators.word_table import WordTable
 from hamsift.runtime import cached, checkpoint, collect_if_small, local_frame
 
 MAX_BROADCAST_WORDS = 200_000
@@ -84,47 +84,28 @@ class Vocabulary:
                 "Supply a list with words, or lower the minimum count."
             )
 
-    def vectorize(self, rows: DataFrame, tokens: Column, output: str = "features") -> DataFrame:
+    def vectorize(
+        self, rows: DataFrame, tokens: Column, output: str = "features", own_corpus: bool = False
+    ) -> DataFrame:
         """Add a sparse ML vector that counts each word among the lower-case ``tokens``.
 
         Unknown words are ignored and null tokens give the zero vector. A vocabulary within
-        ``max_broadcast_bytes`` is broadcast and needs no shuffle; a larger one is joined.
+        ``max_broadcast_bytes`` is broadcast and needs no shuffle; of a larger one, the frequent
+        words are, as ``WordTable`` describes. Pass ``own_corpus`` if the vocabulary was counted
+        from these very tokens, which saves counting them again to find the frequent ones.
         """
         self.require_words()
         if self.words is not None:
             counter = CountVectorizerModel.from_vocabulary(self.words, "_tokens", output)
             with_tokens = rows.withColumn("_tokens", F.coalesce(tokens, F.array()))
             return counter.transform(with_tokens).drop("_tokens")
-        if self._count_in_workers:
-            matched = rows.withColumn(output, self._count_in_workers(tokens))
-        else:
-            terms = self.terms.select("word", "term_index")
-            matched = with_matched_words(rows, tokens, terms, output)
+        matched = self._positions.match(rows, tokens, output, F.col("freq") if own_corpus else None)
         vector = sparse_vector(self.size, F.col(output)["term_index"], F.col(output)["tf"])
         return matched.withColumn(output, vector)
 
     @cached_property
-    def _count_in_workers(self) -> Callable[[Column], Column] | None:
-        """From tokens to the ascending ``term_index`` and ``tf`` of known words, if those fit."""
-        if bytes_in_worker(self.terms, 0) > self.max_broadcast_bytes:
-            return None
-        in_order = self.terms.select("word", "term_index").toArrow().sort_by("term_index")
-        words = pd.Index(in_order["word"].to_numpy(), dtype=object)
-        shared = self.terms.sparkSession.sparkContext.broadcast(words)
-
-        @F.arrow_udf("term_index array<int>, tf array<double>")
-        def count(lists: pa.Array) -> pa.Array:
-            encoded = lists.flatten().dictionary_encode()
-            distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-            places = shared.value.get_indexer(distinct)[encoded.indices.to_numpy()]
-            row_and_place = lists.value_parent_indices().to_numpy() << 32 | places
-            entries, counts = np.unique(row_and_place[places >= 0], return_counts=True)
-            offsets = np.searchsorted(entries >> 32, np.arange(len(lists) + 1)).astype(np.int32)
-            columns = (entries & 0xFFFFFFFF).astype(np.int32), counts.astype(float)
-            arrays = [pa.ListArray.from_arrays(offsets, column) for column in columns]
-            return pa.StructArray.from_arrays(arrays, ["term_index", "tf"])
-
-        return count
+    def _positions(self) -> WordTable:
+        return WordTable(self.terms, ["term_index"], self.max_broadcast_bytes)
 
     def vectorize_any_case(
         self, rows: DataFrame, tokens: Column, output: str = "features"

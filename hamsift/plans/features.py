@@ -1,6 +1,7 @@
 """Word counts, vocabularies, vectors, labels and the split of ``labeled_sms``."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,16 @@ from hamsift.functions.vectors import entries, format_sparse
 from hamsift.jobs.export import export_training_table
 from hamsift.operators import feature_reports, word_counts
 from hamsift.operators.lookup import lookup_join
-from hamsift.operators.vocabulary import empty_word_lists, index_word_lists
+from hamsift.operators.vocabulary import Vocabulary, empty_word_lists, index_word_lists
 from hamsift.plans import inputs, sql
 from hamsift.runtime import new_work_folder
 from hamsift.sources.tables import read_table, read_texts
 
 logger = logging.getLogger(__name__)
 
+# Room for a few thousand words, which already cover most tokens of short messages.
+SMALL_BROADCAST_BYTES = 256 * 2**10
+
 
 def _tokenized(spark: SparkSession, sf_dir: str) -> DataFrame:
     return word_counts.with_tokens(read_texts(spark, sf_dir, "labeled_sms"))
@@ -83,6 +87,29 @@ JOIN ({VOCABULARY_INDEX_SQL}) USING (word)
 WHERE list_name = 'wide' GROUP BY ALL"""
 
 
+def full_vocabulary_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each message's vector over every word of the corpus, however rare, as text.
+
+    Such a vocabulary grows with the corpus, so only its most frequent words go to the workers.
+    """
+    tokenized = _tokenized(spark, sf_dir)
+    vocabulary = Vocabulary.from_corpus(tokenized, min_count=1, max_broadcast_words=0)
+    vocabulary = replace(vocabulary, max_broadcast_bytes=SMALL_BROADCAST_BYTES)
+    return vocabulary.vectorize(tokenized, F.col("tokens"), own_corpus=True).select(
+        "sms_id",
+        F.lit(vocabulary.size).alias("n_terms"),
+        format_sparse(F.col("features")).alias("features"),
+    )
+
+
+FULL_VOCABULARY_VECTORS_SQL = f"""
+WITH counts AS (SELECT sms_id, dense_rank() OVER (ORDER BY word) - 1 AS term_index, count(*) AS tf
+                FROM {sql.LABELED_WORDS} GROUP BY sms_id, word)
+SELECT sms_id, (SELECT max(term_index) + 1 FROM counts)::INT AS n_terms,
+       coalesce(string_agg(term_index || ':' || tf, ' ' ORDER BY term_index), '') AS features
+FROM labeled_sms LEFT JOIN counts USING (sms_id) GROUP BY sms_id"""
+
+
 def encode_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which class each spelling of a label ends up in, and how many messages have it."""
     return (

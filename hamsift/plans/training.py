@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.jobs import classify
+from hamsift.jobs.intake import audit_corpus
 from hamsift.operators import experiments
 from hamsift.operators.hashing import fit_hashed_classifier, score_hashed
 from hamsift.operators.naive_bayes import fit_naive_bayes
@@ -125,3 +126,35 @@ def retrain_from_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
         LinearModels.from_tables(spark, sf_dir),
         new_work_folder(spark, "published-models"),
     )
+
+
+def audit_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each message's margin under a model of all the others, and whether it belies the label.
+
+    The suspect messages are set aside for review, and the others written as a corpus to train on.
+    """
+    folder = new_work_folder(spark, "label-audit")
+    messages = read_texts(spark, sf_dir, "labeled_sms")
+    judged = audit_corpus(messages, f"{folder}/corpus", f"{folder}/quarantine")
+    return judged.select("sms_id", "target", "margin", "suspect")
+
+
+AUDIT_LABELS_SQL = f"""
+WITH uses AS (SELECT sms_id, {sql.TARGET} AS target, word, count(*) AS tf
+              FROM {sql.LABELED_WORDS} GROUP BY ALL),
+others AS (
+    SELECT sms_id, tf, (SELECT count(DISTINCT word) FROM uses) AS n_words,
+           sum(tf * target) OVER (PARTITION BY word) - tf * target AS in_spam,
+           sum(tf * (1 - target)) OVER (PARTITION BY word) - tf * (1 - target) AS in_ham,
+           sum(tf * target) OVER () - sum(tf * target) OVER own AS spam_tokens,
+           sum(tf * (1 - target)) OVER () - sum(tf * (1 - target)) OVER own AS ham_tokens
+    FROM uses WINDOW own AS (PARTITION BY sms_id)),
+evidence AS (
+    SELECT sms_id, sum(tf * ln((in_spam + 1) / (spam_tokens + n_words)
+                               / ((in_ham + 1) / (ham_tokens + n_words)))) AS total
+    FROM others GROUP BY sms_id)
+SELECT sms_id, target,
+       ln((sum(target) OVER () - target + 1) / (sum(1 - target) OVER () - (1 - target) + 1))
+           + coalesce(total, 0) AS margin,
+       if(target = 0, margin > ln(99), margin < -ln(99)) AS suspect
+FROM (SELECT sms_id, {sql.TARGET} AS target FROM labeled_sms) LEFT JOIN evidence USING (sms_id)"""

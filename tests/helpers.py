@@ -94,6 +94,23 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(rows: DataFrame) -> list[tuple[str, int]]:
+    """For each shuffle that collecting ``rows`` has run, its schema and its number of rows."""
+    found, waiting = [], [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        plan = waiting.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            n_rows = plan.metrics().apply("shuffleRecordsWritten").value()
+            found.append((plan.schema().catalogString(), n_rows))
+        elif kind == "AdaptiveSparkPlanExec":
+            waiting.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(plan.plan())
+        waiting += map(plan.children().apply, range(plan.children().size()))
+    return found
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(v is None, round(v, 6) if isinstance(v, float) else v) for v in row]
