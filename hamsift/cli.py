@@ -12,7 +12,9 @@ from hamsift.functions.labels import SPLIT_SEED, TRAIN_SHARE
 from hamsift.jobs import classify, export
 from hamsift.jobs.collections import copy_collection, refresh_collection
 from hamsift.jobs.daily_filter import filter_days
+from hamsift.jobs.intake import audit_corpus
 from hamsift.operators.evaluation import summarize_models
+from hamsift.operators.label_audit import SUSPECT_ODDS
 from hamsift.operators.scoring import Scorer, with_prediction
 from hamsift.operators.training import FitSettings, label_and_split
 from hamsift.operators.vocabulary import Vocabulary
@@ -58,6 +60,12 @@ def _predict(spark: SparkSession, args: Arguments) -> None:
     with_prediction(scored).write.parquet(args.output)
 
 
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Set aside the messages whose label a model of all the others confidently contradicts."""
+    judged = audit_corpus(spark.read.parquet(args.input), args.output, args.quarantine, args.odds)
+    judged.groupBy("target", "suspect").count().orderBy("target", "suspect").show()
+
+
 def _word_list(spark: SparkSession, args: Arguments) -> None:
     """Save the sorted list of frequent words."""
     vocabulary = export.build_word_list(spark, args.input, args.output, args.min_count)
@@ -93,6 +101,11 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
         collection.compact(spark)
 
 
+def _bucket(spark: SparkSession, args: Arguments) -> None:
+    """Sort a collection's documents into files by key, so that small saves touch few files."""
+    Collection(args.target_format, dict(args.target)).bucket(spark)
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild a collection's cleaned texts and vectors in place."""
     collection = Collection(args.target_format, dict(args.target))
@@ -162,6 +175,10 @@ def build_parser() -> argparse.ArgumentParser:
     penalty.add_argument("--sparse", type=float, metavar="PENALTY", help="absolute-value penalty")
 
     add("predict", _predict, input="Parquet with sms_text", models=_MODELS, output="a new folder")
+    folders = {"output": "a new folder for the plausible rows", "quarantine": "one for the others"}
+    audit = add("audit", _audit, input="Parquet with label and sms_text", **folders)
+    audit.add_argument("--odds", type=float, default=SUSPECT_ODDS, help="needed against a label")
+
     words = add("word-list", _word_list, input=_LABELED_FILES, output="a new folder")
     add("matrix", _matrix, input=_LABELED_FILES, word_list="a saved word list", output="a folder")
 
@@ -178,7 +195,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     upsert = add("upsert", _upsert, input="Parquet writes with _id, written_at and write_id")
     _add_collection(upsert, "target")
-    upsert.add_argument("--compact", action="store_true", help="rewrite the files for other tools")
+    upsert.add_argument("--compact", action="store_true", help="put the writes into the files too")
+    _add_collection(add("bucket", _bucket), "target")
     _add_collection(add("refresh", _refresh, word_list="a saved word list"), "target")
 
     daily = add("filter", _filter, input="Parquet deliveries", models=_MODELS, output="a folder")

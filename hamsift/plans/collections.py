@@ -1,8 +1,11 @@
 """Reading, writing, converting and checking document collections."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamsift.functions import json_text
 from hamsift.jobs import collections
 from hamsift.jobs.export import export_documents
 from hamsift.jobs.intake import load_dump
@@ -17,13 +20,13 @@ from hamsift.operators.scoring import (
 from hamsift.plans import inputs, labeled_files, sql
 from hamsift.runtime import broadcast_if_small, checkpoint, new_work_folder
 from hamsift.sources.collection import Collection
-from hamsift.sources.dump import json_leaves, parse_dump_lines
+from hamsift.sources.dump import as_json_lines, json_leaves, parse_dump_lines, with_members
 from hamsift.sources.labeled_text import write_lines
 from hamsift.sources.models import LinearModels
 from hamsift.sources.store import Store
-from hamsift.sources.tables import DOCUMENT_FIELDS, read_table, read_texts
+from hamsift.sources.tables import DOCUMENT_FIELDS, DOCUMENT_SCHEMA, read_table, read_texts
 from hamsift.streaming.collections import export_messages
-from hamsift.streaming.replay import replay
+from hamsift.streaming.replay import cut_into_loads, replay
 
 # The length of the word list that most stored vectors were made with.
 STORED_VECTOR_LENGTH = 102
@@ -161,6 +164,89 @@ SELECT * EXCLUDE (last_write_id),
 FROM {sql.UPSERTED_DOCS}"""
 
 
+def save_under_any_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep documents under string, number and object keys in one collection, load after load.
+
+    It starts with the stored documents and the labelled messages, these under their numbers. The
+    dump and then the waiting writes are saved under object keys, and last all labels are
+    lower-cased. Returns each document with its number of further members and its ``last_load``.
+    """
+    folder = new_work_folder(spark, "any-key")
+    collection = inputs.stage_collection(spark, sf_dir, folder)
+    messages = read_table(spark, sf_dir, "labeled_sms").select("sms_id", "label", "sms_text")
+    collection.write(messages.toDF("_id", "label", "original_text"), "append")
+
+    writes = _writes_under_object_keys(spark, sf_dir)
+    version = F.struct("written_at", "write_id").alias("version")
+    loads = [
+        collection.save(inputs.dumped_documents(spark, sf_dir, folder), "dump_line_id"),
+        collection.save(
+            as_json_lines(writes.select("_id", *DOCUMENT_FIELDS, version), "version"), "version"
+        ),
+        collections.edit_field(spark, collection, "label", F.lower),
+    ]
+    numbered = (keys.withColumn("load", F.lit(nth)) for nth, keys in enumerate(loads, start=1))
+    last_loads = reduce(DataFrame.union, numbered).groupBy("_id").agg(F.max("load").alias("load"))
+
+    members, key = F.col("members"), F.col("key")
+    key_text = F.coalesce(json_text.decoded(key), F.get_json_object(key, "$['$oid']"), key)
+    others = F.array_except(members["name"], F.lit(["_id", *DOCUMENT_FIELDS]))
+    documents = collection.read_whole(spark).join(broadcast_if_small(last_loads), "_id", "left")
+    return (
+        with_members(documents, DOCUMENT_FIELDS)
+        .withColumn("key", json_text.member_value(members, "_id"))
+        .select(
+            json_text.json_type(key).alias("key_type"),
+            key_text.alias("key_text"),
+            *DOCUMENT_FIELDS,
+            F.size(others).alias("n_other"),
+            F.zeroifnull("load").alias("last_load"),
+        )
+    )
+
+
+def _writes_under_object_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    key = F.struct(F.col("_id").alias("$oid"))
+    return read_table(spark, sf_dir, "doc_writes").withColumn("_id", key)
+
+
+_FIELDS = ", ".join(DOCUMENT_FIELDS)
+_DUMP_AFTER_WRITES = f"""(
+    SELECT _id, {_FIELDS}, 0 AS n_other, 2 AS last_load FROM {sql.WINNING_WRITES}
+    UNION ALL
+    SELECT _id, {", ".join(f"doc->>'{name}'" for name in DOCUMENT_FIELDS)},
+           len(list_filter(list_distinct(json_keys(doc)),
+                           lambda name: name NOT IN {("_id", *DOCUMENT_FIELDS)}))::INT, 1
+    FROM {sql.LAST_DUMPED} WHERE _id NOT IN (SELECT _id FROM doc_writes))"""
+SAVE_UNDER_ANY_KEY_SQL = f"""
+SELECT * REPLACE (lower(label) AS label, if(lower(label) <> label, 3, last_load) AS last_load)
+FROM (SELECT 'string' AS key_type, _id AS key_text, {_FIELDS}, 0 AS n_other, 0 AS last_load
+      FROM stored_docs
+      UNION ALL SELECT 'number', sms_id::VARCHAR, label, sms_text, NULL, NULL, 0, 0 FROM labeled_sms
+      UNION ALL SELECT 'object', * FROM {_DUMP_AFTER_WRITES})"""
+
+
+def upsert_object_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Restore the dump, replay the timed writes onto its object keys, and publish the result.
+
+    The writes come in loads, the newest first, and each load is put into the files. Returns those
+    files as another tool reads them.
+    """
+    folder = new_work_folder(spark, "restore")
+    collection = Collection.json_lines(f"{folder}/collection")
+    collection.save(inputs.dumped_documents(spark, sf_dir, folder), "dump_line_id")
+    writes = _writes_under_object_keys(spark, sf_dir)
+    for load in reversed(cut_into_loads(writes, F.col("write_id"), 2)):
+        collection.upsert(load)
+        collection.compact(spark)
+    schema = DOCUMENT_SCHEMA.replace("_id string", "_id struct<`$oid`: string>")
+    published = spark.read.json(f"{folder}/collection", schema)
+    return published.withColumn("_id", F.col("_id")["$oid"])
+
+
+UPSERT_OBJECT_KEYS_SQL = f"SELECT _id, {_FIELDS} FROM {_DUMP_AFTER_WRITES}"
+
+
 def refresh_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the stored collection's cleaned texts and vectors under the same keys."""
     folder = new_work_folder(spark, "refresh")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamsift.jobs.collections import keyed_lines
 from hamsift.operators.scoring import Scorer
 from hamsift.operators.training import label_and_split
 from hamsift.operators.vocabulary import Vocabulary
@@ -59,3 +60,9 @@ def stage_collection(
     collection = Collection(file_format, {"path": f"{folder}/collection"})
     collection.write(read_table(spark, sf_dir, "stored_docs"))
     return collection
+
+
+def dumped_documents(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """The dump's whole documents with their ``dump_line_id``; other lines go to a quarantine."""
+    lines = read_texts(spark, sf_dir, "collection_dump").withColumnRenamed("doc_json", "raw_line")
+    return keyed_lines(lines, f"{folder}/quarantine", object_ids_only=True)

@@ -120,3 +120,8 @@ UPSERTED_DOCS = f"""(
     FROM {WINNING_WRITES}
     UNION ALL
     SELECT *, NULL FROM stored_docs WHERE _id NOT IN (SELECT _id FROM doc_writes))"""
+LAST_DUMPED = """(
+    SELECT doc->>'/_id/$oid' AS _id, *
+    FROM (SELECT dump_line_id, try_cast(doc_json AS JSON) AS doc FROM collection_dump)
+    WHERE json_type(doc, '/_id/$oid') = 'VARCHAR'
+    QUALIFY dump_line_id = max(dump_line_id) OVER (PARTITION BY _id))"""

@@ -2,26 +2,17 @@
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
+from hamsift.functions import json_text, keys
 from hamsift.runtime import checkpoint
 from hamsift.sources.tables import DOCUMENT_FIELDS
 
-_MEMBERS = "map<string, variant>"
-# The type of a JSON value that is no number, by its first character.
-_OPENINGS = {
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-    "[": "array",
-    "{": "object",
-}
-_KEEP_NULLS = {"ignoreNullFields": "false"}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,7 +25,7 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
 
     A line is a document if it is exactly one complete JSON object whose ``$oid`` is a string.
     """
-    key = _object_id(F.col("document._id"))
+    key = keys.object_id(F.col("document._id"))
     return _parse(lines, DOCUMENT_FIELDS).select(
         *lines.columns,
         key.isNotNull().alias("is_document"),
@@ -44,73 +35,83 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_json_key(lines: DataFrame, object_ids_only: bool = False) -> DataFrame:
-    """Add ``_id``, the key of any type in ``raw_line`` as normalised JSON text.
+    """Add ``_id``, the key of any type in ``raw_line``, in the text form of ``functions.keys``.
 
     It is null unless the line is one complete object with a key, or with a string ``$oid``.
     """
-    key = F.col("document._id")
-    is_key = _object_id(key).isNotNull() if object_ids_only else ~F.is_variant_null(key)
-    return _parse(lines, ()).select(*lines.columns, F.when(is_key, F.to_json(key)).alias("_id"))
-
+    parsed = F.col("document._id")
+    key = keys.object_key(keys.object_id(parsed)) if object_ids_only else _key_in_line(parsed)
+    return _parse(lines, ()).select(*lines.columns, key.alias("_id"))
 
-def as_json_lines(documents: DataFrame) -> DataFrame:
-    """Each row as a ``raw_line``, with its ``_id`` as ``with_json_key`` would give it."""
-    key = F.variant_get(F.parse_json(F.to_json(F.struct("_id"))), "$._id", "variant")
-    line = F.to_json(F.struct("*"), _KEEP_NULLS)
-    return documents.select(line.alias("raw_line"), F.to_json(key).alias("_id"))
 
+def as_json_lines(documents: DataFrame, *beside: str) -> DataFrame:
+    """Each row as a ``raw_line``, with its ``_id`` as ``with_json_key`` would give it.
 
-def with_members(line: Column, members: Mapping[str, Column], before: Column) -> Column:
-    """A JSON object with those string ``members`` set that differ from the struct ``before``."""
-    entries = (
-        F.when(
-            ~value.eqNullSafe(before[name]),
-            F.struct(F.lit(name), F.coalesce(value.cast("variant"), F.parse_json(F.lit("null")))),
-        )
-        for name, value in members.items()
-    )
-    changes = F.map_from_entries(F.array_compact(F.array(*entries)))
-    merged = F.map_zip_with(F.from_json(line, _MEMBERS), changes, lambda _, a, b: F.coalesce(b, a))
-    return F.to_json(merged)
-
-
-def json_leaves(lines: DataFrame) -> DataFrame:
+    A key keeps the type of its column. In a string column, its text form tells the type. The
+    columns named in ``beside`` stay columns and do not go into the line.
+    """
+    key, key_type = F.col("_id"), documents.schema["_id"].dataType
+    written = keys.key_as_json(key) if isinstance(key_type, StringType) else json_text.encoded(key)
+    others = F.lit("}")
+    if documents.drop("_id", *beside).columns:
+        members = F.to_json(F.struct("*").dropFields("_id", *beside), json_text.KEEP_NULLS)
+        others = F.overlay(members, F.lit(","), 1)
+    line = F.concat(F.lit('{"_id":'), written, others).alias("raw_line")
+    return documents.select(line, keys.key_of_value(key, key_type).alias("_id"), *beside)
+
+
+def from_json_lines(lines: DataFrame, schema: StructType, **options: str) -> DataFrame:
+    """Undo ``as_json_lines``. Blank lines are skipped, and a corrupt one fails the scan."""
+    has_text_key = "_id" in schema.names and isinstance(schema["_id"].dataType, StringType)
+    typed = {"_id": StructField("_id", VariantType())} if has_text_key else {}
+    fields = StructType([typed.get(field.name, field) for field in schema])
+    document = F.from_json("raw_line", fields, {"mode": "FAILFAST", **options})
+    parsed = lines.select("raw_line", _once(document, "document")).where("document IS NOT NULL")
+    columns = {name: F.col("document")[name] for name in schema.names}
+    columns |= {name: _key_in_line(columns[name]) for name in typed}
+    return parsed.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def with_members(lines: DataFrame, strings: Sequence[str] = ()) -> DataFrame:
+    """Add the ``members`` of ``raw_line``, and the text of those named that are ``strings``."""
+    values = {name: json_text.member_value(F.col("members"), name) for name in strings}
+    split = lines.select("*", _once(json_text.members_of(F.col("raw_line")), "members"))
+    return split.withColumns(values).withColumns({n: json_text.decoded(F.col(n)) for n in strings})
+
+
+def written_leaves(lines: DataFrame) -> DataFrame:
     """For rows of ``_id`` and ``raw_line``, one row per scalar, empty array and empty object.
 
-    ``member_path`` is its JSON Pointer. ``text_value`` holds a string or boolean, and
-    ``number_value`` a number. Each level of nesting is one pass over the values that reach it.
+    ``member_path`` is its JSON Pointer and ``json_type`` its type. ``leaf_text`` is a string's
+    text, or a number or boolean as it is written. Of members with the same name the last counts.
+    Each level of nesting is one pass over the values that reach it.
     """
-    value = F.col("value")
-    opening = F.substring(F.to_json(value), 1, 2)
-    is_branch = opening.rlike(r"\A(?:\{[^}]|\[[^\]])")
-    members = F.transform(
-        F.map_entries(F.try_variant_get(value, "$", _MEMBERS)),
-        lambda entry: F.struct(_pointer_step(entry.key).alias("step"), entry.value.alias("child")),
-    )
-    elements = F.transform(
-        F.try_variant_get(value, "$", "array<variant>"),
-        lambda child, nth: F.struct(nth.cast("string").alias("step"), child.alias("child")),
-    )
+    value, kind = F.col("value"), F.col("json_type")
+    is_branch = value.rlike(r"\A[\[{]\s*+[^\]}]")
+    step = F.replace(F.replace("name", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
 
     levels = []
-    branches = lines.select("_id", F.lit("").alias("path"), F.parse_json("raw_line").alias("value"))
+    branches = lines.select("_id", F.lit("").alias("member_path"), F.col("raw_line").alias("value"))
     while not (levels and branches.isEmpty()):
-        children = branches.select("_id", "path", F.inline(F.coalesce(members, elements))).select(
-            "_id", F.concat_ws("/", "path", "step").alias("path"), F.col("child").alias("value")
+        children = (
+            branches.select("_id", "member_path", _once(json_text.members_of(value), "members"))
+            .select("_id", "member_path", F.inline(json_text.last_of_each_name(F.col("members"))))
+            .select("_id", F.concat_ws("/", "member_path", step).alias("member_path"), value)
         )
         levels.append(children.where(~is_branch))
         branches = checkpoint(children.where(is_branch))
 
-    by_opening = (F.when(opening.startswith(mark), name) for mark, name in _OPENINGS.items())
-    json_type = F.col("json_type")
-    leaves = reduce(DataFrame.union, levels)
-    return leaves.withColumn("json_type", F.coalesce(*by_opening, F.lit("number"))).select(
-        "_id",
-        F.col("path").alias("member_path"),
-        json_type,
-        F.when(json_type.isin("string", "boolean"), value.cast("string")).alias("text_value"),
-        F.when(json_type == "number", value.cast("double")).alias("number_value"),
-    )
+    leaves = reduce(DataFrame.union, levels).withColumn("json_type", json_text.json_type(value))
+    text = F.when(kind.isin("number", "boolean"), value).otherwise(json_text.decoded(value))
+    return leaves.select("_id", "member_path", kind, text.alias("leaf_text"))
+
+
+def json_leaves(lines: DataFrame) -> DataFrame:
+    """Like ``written_leaves``, with ``number_value`` for a number and else ``text_value``."""
+    text, is_number = F.col("leaf_text"), F.col("json_type") == "number"
+    number = F.when(is_number, text.cast("double"))
+    values = {"text_value": F.when(~is_number, text), "number_value": number}
+    return written_leaves(lines).withColumns(values).drop("leaf_text")
 
 
 def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -132,10 +133,11 @@ def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     return parsed.select(*lines.columns, F.when(is_whole, F.get("items", 0)).alias("document"))
 
 
-def _object_id(key: Column) -> Column:
-    value = F.try_variant_get(key, "$['$oid']", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _key_in_line(parsed: Column) -> Column:
+    written = json_text.member_value(json_text.members_of(F.col("raw_line")), "_id")
+    return keys.key_of_variant(parsed, written)
 
 
-def _pointer_step(name: Column) -> Column:
-    return F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+def _once(value: Column, name: str) -> Column:
+    """Behind a generator, a costly value is computed once however often it is read or filtered."""
+    return F.explode(F.array(value)).alias(name)

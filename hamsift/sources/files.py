@@ -34,6 +34,10 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.isFile(location)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``, without those that Spark treats as hidden."""
         return sorted(status.getPath().getName() for status in self._visible(folder))

@@ -25,6 +25,7 @@ class FolderHistory:
         self.folder = folder.rstrip("/")
         parent, slash, name = self.folder.rpartition("/")
         self._history = f"{parent}{slash}_{name}.history"
+        self.decided = f"{self._history}/next"
         self._files = Files(spark)
 
     def new_draft(self) -> str:
@@ -36,8 +37,8 @@ class FolderHistory:
 
     def current(self) -> str:
         """Where to read the whole folder, even after a replacement that stopped halfway."""
-        decided = f"{self._history}/next/{_WHOLE}"
-        return decided if self._files.exists(decided) else self.folder
+        whole = f"{self.decided}/{_WHOLE}"
+        return whole if self._files.exists(whole) else self.folder
 
     def replace(self, draft: str) -> None:
         """Put ``draft`` in the place of the whole folder."""
@@ -49,7 +50,7 @@ class FolderHistory:
     def replace_partitions(self, draft: str) -> None:
         """Put each sub-folder of ``draft`` in the place of the one with its name."""
         self._finish()
-        self._files.move(draft, f"{self._history}/next")
+        self._files.move(draft, self.decided)
         self._finish()
 
     def retire(self, partition: str = _WHOLE) -> None:
@@ -62,12 +63,11 @@ class FolderHistory:
 
     def _finish(self) -> None:
         """Carry out a replacement that is decided; its emptied folder then is a draft again."""
-        decided = f"{self._history}/next"
-        if self._files.exists(decided):
-            for partition in self._files.names(decided):
+        if self._files.exists(self.decided):
+            for partition in self._files.names(self.decided):
                 self.retire(partition)
-                self._files.move(f"{decided}/{partition}", self._place(partition))
-            self._files.move(decided, self.new_draft())
+                self._files.move(f"{self.decided}/{partition}", self._place(partition))
+            self._files.move(self.decided, self.new_draft())
 
     def _place(self, partition: str) -> str:
         return self.folder if partition == _WHOLE else f"{self.folder}/{partition}"
