@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hamsift.llm.arrays import code_points, offsets_of, run_indices
 
@@ -28,14 +29,19 @@ class Matches(NamedTuple):
 
 
 class Trie:
-    """Terms, each with the number of edits that it tolerates. Nodes are in breadth-first order."""
+    """Terms, each with the number of edits that it tolerates. Nodes are in breadth-first order.
+
+    A term of more than ``MAX_TERM_LETTERS`` does not fit a bit mask, and can only match exactly.
+    """
 
     def __init__(self, edits: Mapping[str, int]):
         for term, n_edits in edits.items():
-            if not (0 < len(term) <= MAX_TERM_LETTERS and 0 <= n_edits <= MAX_EDITS):
-                raise ValueError(f"The term {term!r} is empty, too long or has too many edits.")
-        self.terms = sorted(edits)
-        prefixes = {term[:end] for term in edits for end in range(1, len(term) + 1)}
+            if not (term and 0 <= n_edits <= MAX_EDITS * (len(term) <= MAX_TERM_LETTERS)):
+                raise ValueError(f"The term {term!r} is empty or has too many edits.")
+        short = sorted(term for term in edits if len(term) <= MAX_TERM_LETTERS)
+        self._long_terms = pa.array(sorted(edits.keys() - short), pa.string())
+        self.terms = short + self._long_terms.to_pylist()
+        prefixes = {term[:end] for term in short for end in range(1, len(term) + 1)}
         nodes = ["", *sorted(prefixes, key=lambda prefix: (len(prefix), prefix))]
         node_of = {prefix: node for node, prefix in enumerate(nodes)}
         parents = np.array([node_of[prefix[:-1]] for prefix in nodes[1:]], np.int64)
@@ -46,7 +52,7 @@ class Trie:
         self._term, self._edits, self._longest = np.full((3, len(nodes)), -1)
         self._shortest = np.full(len(nodes), MAX_TERM_LETTERS)
         self._term_edits = np.array([edits[term] for term in self.terms], np.int64)
-        for index, term in enumerate(self.terms):
+        for index, term in enumerate(short):
             path = [node_of[term[:end]] for end in range(len(term) + 1)]
             self._term[path[-1]] = index
             np.maximum.at(self._edits, path, edits[term])
@@ -58,7 +64,9 @@ class Trie:
         points, offsets = code_points(words)
         letters, lengths = self._alphabet.get_indexer(points.astype(np.int64)), np.diff(offsets)
         eligible = np.flatnonzero((lengths >= self._shortest[0]) & (lengths <= self._longest[0]))
-        found = [np.empty((3, 0), np.int64)]
+        among_long = pc.index_in(words.cast(pa.string()), self._long_terms).fill_null(-1).to_numpy()
+        exact, first_long = np.flatnonzero(among_long >= 0), len(self.terms) - len(self._long_terms)
+        found = [np.stack([exact, first_long + among_long[exact], np.zeros_like(exact)])]
         for start in range(0, len(eligible), _WORDS_AT_ONCE):
             block = eligible[start : start + _WORDS_AT_ONCE]
             masks = self._letter_masks(letters, offsets[block], lengths[block])

@@ -26,7 +26,7 @@ from hamsift.llm.arrays import (
 )
 from hamsift.llm.frames import text_slices
 from hamsift.llm.levenshtein import MAX_EDITS, MAX_TERM_LETTERS, Trie
-from hamsift.runtime import checkpoint
+from hamsift.runtime import checkpoint, local_frame
 
 # Characters that end a word, quotation marks, and symbols that can stand for a letter inside one.
 SEPARATORS = ".,:;?/\\|()[]{}<>=_-"
@@ -106,10 +106,10 @@ class Lexicon:
         return WordMemo(match)
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int, seed_terms: Sequence[str] = ()) -> Lexicon:
+def learn_lexicon(examples: DataFrame, seed_terms: Sequence[str] = ()) -> Lexicon:
     """Find the words that mark the ``examples`` (``text``, ``label``) whose label is 1.
 
-    The ``max_terms`` most telling words are tried. One becomes a term if it, alone or with its
+    All words that are mostly toxic are tried. One becomes a term if it, alone or with its
     misspellings, occurs in toxic texts more often than chance allows among so many words. A seed
     term needs no such evidence, but is dropped if the examples show it to be an ordinary word.
     Toxic uses are counted by the different words that precede them, so that many copies of one
@@ -125,15 +125,22 @@ def learn_lexicon(examples: DataFrame, max_terms: int, seed_terms: Sequence[str]
     base_rate = ((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2)
 
     seeds = set(_undisguised(pc.utf8_lower(pa.array(seed_terms, pa.string()))).to_pylist())
-    candidates = seeds | _most_telling(counts, max_terms)
-    trie = Trie({term: sum(len(term) >= n for n in LETTERS_FOR_EDITS) for term in candidates})
+    trie = Trie({term: _edits_allowed(term) for term in seeds | _mostly_toxic(counts)})
     schema = "word string, toxic long, clean long, term string, edits long"
-    neighbours = counts.mapInArrow(partial(_neighbours, trie), schema).toArrow().to_pandas()
-    neighbours["is_ordinary"] = (neighbours.clean >= 2) & (neighbours.clean > neighbours.toxic)
-    unusual = neighbours[~neighbours.is_ordinary]
-    seeds -= set(neighbours.word[neighbours.is_ordinary])
-    terms = seeds | _significant(unusual, base_rate, math.log(n_words + 1))
-    return _weighted(terms, neighbours[neighbours.term.isin(terms)])
+    near = counts.mapInArrow(partial(_neighbours, trie), schema)
+    neighbours = checkpoint(near.withColumn("is_ordinary", F.expr("clean >= 2 AND clean > toxic")))
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    rings = neighbours.groupBy("term", "edits", "is_ordinary").agg(*sums).toArrow().to_pandas()
+    seeds -= set(rings.term[rings.is_ordinary & (rings.edits == 0)])
+    terms = seeds | _significant(rings[~rings.is_ordinary], base_rate, math.log(n_words + 1))
+
+    chosen = local_frame(examples.sparkSession, zip(terms), "term string")
+    return _weighted(terms, neighbours.join(chosen, "term", "left_semi").toArrow().to_pandas())
+
+
+def _edits_allowed(term: str) -> int:
+    """A term that is too long for the automata must match exactly."""
+    return sum(n <= len(term) <= MAX_TERM_LETTERS for n in LETTERS_FOR_EDITS)
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,13 +169,11 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _most_telling(counts: DataFrame, max_terms: int) -> set[str]:
+def _mostly_toxic(counts: DataFrame) -> set[str]:
+    """Each occurs in two toxic examples or more, so the bound on those also bounds these."""
     toxic, clean = F.col("toxic"), F.col("clean")
-    surplus = toxic - MIN_CANDIDATE_PRECISION * (toxic + clean)
-    plausible = counts.where(
-        (toxic >= 2) & (surplus >= 0) & F.length("word").between(1, MAX_TERM_LETTERS)
-    )
-    return {row.word for row in plausible.orderBy(surplus.desc(), "word").take(max_terms)}
+    is_telling = (toxic >= 2) & (toxic >= MIN_CANDIDATE_PRECISION * (toxic + clean))
+    return set(counts.where(is_telling).select("word").toArrow()["word"].to_pylist()) - {""}
 
 
 def _neighbours(trie: Trie, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +207,7 @@ def _weighted(terms: set[str], neighbours: pd.DataFrame) -> Lexicon:
     weights = {}
     for term in sorted(terms):
         weights[term] = []
-        for edits in range(1 + sum(len(term) >= n for n in LETTERS_FOR_EDITS)):
+        for edits in range(1 + _edits_allowed(term)):
             toxic, clean = seen.get((term, edits), (0, 0))
             assumed = PRIOR_STRENGTH * PRIOR_PRECISION[edits]
             share = (toxic + assumed) / (toxic + clean + PRIOR_STRENGTH)

@@ -21,7 +21,6 @@ from hamsift.runtime import cached
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 500
 
 # Words in English, German, French and Spanish that report speech, and that address the reader.
 REPORTING_WORDS = (
@@ -71,15 +70,15 @@ def train_toxicity_model(
     labels: DataFrame,
     seed_terms: Sequence[str] = (),
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` documents in ``labels`` (doc_id, label).
 
     Null labels and labels of unknown documents are ignored, and a repeated row counts once. With
-    no example at all, the model has the ``seed_terms`` and its prior coefficients.
+    no example at all, the model has the ``seed_terms`` and its prior coefficients. The lexicon
+    takes every term that the examples give evidence for.
     """
     with cached(sample_documents(docs, max_examples, labels)) as examples:
-        lexicon = learn_lexicon(examples, max_terms, seed_terms)
+        lexicon = learn_lexicon(examples, seed_terms)
         measured = examples.select("label", _features("text", lexicon).alias("features"))
         table = measured.select("label", "features.*").toArrow()
     design = np.column_stack([np.ones(len(table)), *(table[name] for name in FEATURES)])
@@ -124,11 +123,11 @@ def _context_factors(
 ) -> np.ndarray:
     """A factor for each hit, from the words around it between its text's start and end."""
 
-    def nearest(words: Words, is_wanted: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """How far back and ahead the nearest wanted word lies, the hit itself included."""
+    def nearest(words: Words, is_wanted: pa.Array, skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """How far back, at least ``skip``, and how far ahead the nearest wanted word lies."""
         places = np.flatnonzero(is_wanted.to_numpy(zero_copy_only=False)[words.codes])
         padded = np.concatenate([[-1], places, [len(words.codes)]])
-        last = padded[np.searchsorted(places, hits, side="right")]
+        last = padded[np.searchsorted(places, hits - skip, side="right")]
         upcoming = padded[np.searchsorted(places, hits) + 1]
         back = np.where(last >= starts, hits - last, np.inf)
         return back, np.where(upcoming < ends, upcoming - hits, np.inf)
@@ -137,9 +136,8 @@ def _context_factors(
     has_opening = pc.not_equal(pc.utf8_ltrim(marked, QUOTATION_MARKS), marked)
     has_closing = pc.not_equal(pc.utf8_rtrim(marked, QUOTATION_MARKS), marked)
     opened, _ = nearest(tokens.written, has_opening)
-    closed, closes = nearest(tokens.written, has_closing)
-    is_still_open = (closed > opened) | (closed == 0)
-    is_quoted = is_still_open & (np.maximum(opened, closes) <= QUOTATION_WINDOW)
+    closed, closes = nearest(tokens.written, has_closing, skip=1)
+    is_quoted = (closed > opened) & (np.maximum(opened, closes) <= QUOTATION_WINDOW)
 
     bare = tokens.bare
     reported, _ = nearest(bare, pc.is_in(bare.distinct, pa.array(REPORTING_WORDS)))

@@ -1,13 +1,16 @@
 """The insults and the texts around them are made up for the tests."""
 
+import math
 import random
 import re
+import string
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hamsift.llm import toxicity
 from hamsift.llm.levenshtein import Trie
 from hamsift.llm.lexicon import Lexicon, tokenize
 from hamsift.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, train_toxicity_model
@@ -35,7 +38,7 @@ def edit_distance(one, other):
     words=st.lists(st.text("abéx😀", max_size=8)),
 )
 def test_the_automata_find_exactly_the_terms_within_their_edits(edits, words):
-    edits, words = edits | {"ab" * 30: 2}, [*words, "ab" * 31, "ab" * 40]
+    edits, words = edits | {"ab" * 30: 2, "ab" * 40: 0}, [*words, "ab" * 31, "ab" * 40]
     trie = Trie(edits)
 
     found = zip(*trie.search(pa.array(words)), strict=True)
@@ -69,6 +72,65 @@ def test_a_score_depends_on_its_own_whole_text_only(spark):
     assert together[3][0] > THRESHOLD
 
 
+def plain_score(model, text):
+    """The score of lower-case words with plain quotation marks, worked out word by word."""
+    written = text.split()
+    words, abuse = [word.strip('"') for word in written], []
+    for place, word in enumerate(words):
+        distances = [(edit_distance(word, t), own) for t, own in model.lexicon.weights.items()]
+        weight = max((own[edits] for edits, own in distances if edits < len(own)), default=0)
+        is_open = False
+        for nth in range(max(0, place - 25), place + 1):
+            is_open |= written[nth].startswith('"')
+            is_open &= nth == place or not written[nth].endswith('"')
+        if is_open and any(later.endswith('"') for later in written[place : place + 26]):
+            weight *= 0.2
+        elif set(words[max(0, place - 4) : place + 5]) & set(toxicity.ADDRESSING_WORDS):
+            weight *= 1.3
+        if set(words[max(0, place - 4) : place + 1]) & set(toxicity.REPORTING_WORDS):
+            weight *= 0.5
+        abuse.append(round(weight, 3))
+
+    worst = max((sum(abuse[start : start + 100]) for start in range(len(words))), default=0)
+    features = sum(abuse), worst, sum(abuse) * 100 / max(len(words), 100)
+    intercept, *weights = model.coefficients
+    margin = intercept + sum(w * math.log1p(x) for w, x in zip(weights, features, strict=True))
+    return 1 / (1 + math.exp(-margin))
+
+
+def test_scores_equal_those_worked_out_word_by_word(spark):
+    chance = random.Random(2)
+    marked = ["idiot", "idiit", "wortles", "you", "said", '"so', 'so"', '"idiot"', 'idiot"', '"so"']
+    words = [*marked, *["an"] * 60]
+    texts = [" ".join(chance.choices(words, k=chance.randrange(250))) for _ in range(150)]
+    model = ToxicityModel(GIVEN_MODEL.lexicon, (-2.0, 0.3, 0.5, 0.2))
+
+    scores = evaluate(spark, model.score, texts)
+
+    assert scores == pytest.approx([plain_score(model, text) for text in texts])
+
+
+def test_a_score_that_equals_the_threshold_rejects(spark):
+    docs = documents(spark, ["idiot"])
+    (score,) = evaluate(spark, GIVEN_MODEL.score, ["idiot"])
+    assert drop_toxic(docs, GIVEN_MODEL, score).count() == 0
+    assert drop_toxic(docs, GIVEN_MODEL, math.nextafter(score, 1)).count() == 1
+
+
+def test_every_one_of_a_thousand_terms_is_learned_however_long(spark):
+    chance = random.Random(3)
+    terms = ["".join(chance.sample(string.ascii_lowercase, 9)) for _ in range(999)] + ["xy" * 50]
+    toxic = [[*prose(chance, 20), term] for term in terms * 4]
+    texts = [" ".join(words) for words in toxic + [prose(chance, 150) for _ in range(15_000)]]
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
+
+    model = train_toxicity_model(documents(spark, texts), local_frame(spark, labels, LABELS))
+
+    unseen = [" ".join([*prose(chance, 20), term]) for term in [*terms, *[""] * 100]]
+    flagged = [score >= THRESHOLD for score in evaluate(spark, model.score, unseen)]
+    assert flagged == [True] * 1000 + [False] * 100
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     chance = random.Random(1)
