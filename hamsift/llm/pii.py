@@ -1,6 +1,9 @@
 """Find and redact personal data, by patterns and by a trained character tagger."""
 
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +11,13 @@ from pyspark.sql import Column
 
 from hamsift.llm.arrays import code_points
 from hamsift.llm.frames import map_texts
-from hamsift.llm.pii_patterns import KINDS, Span, in_text_order, is_plausible, pattern_spans
+from hamsift.llm.pii_patterns import KINDS, Span, in_text_order, pattern_spans, plausible_kind
 from hamsift.llm.tagger import Tagger, character_codes, tag_texts
 
-# Nothing that the tagger is meant to find is shorter than an IP address of single digits.
-MIN_TAGGED_LENGTH = 7
+# After tag 0 for no span, each kind has one for a span's first character and one for the others.
+N_TAGS = 1 + 2 * len(KINDS)
+
+_LIST_ITEMS = re.compile(r"[^,;/\s](?:[^,;/\n]*[^,;/\s])?"), re.compile(r"[^,;\s]+")
 
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 _SPANS = pa.list_(
@@ -26,9 +31,11 @@ def pii_spans(text: Column | str, tagger: Tagger | None) -> Column:
     """The spans of personal data in a whole text, by start and then kind, without a shuffle.
 
     All spans of ``pattern_spans`` are there, marked ``by_pattern``. The tagger reads every
-    character and adds the spans that overlap none of them; its card and phone numbers must be
-    valid too. Null and empty texts have no spans, and a long one is read window by window to its
-    end. Each row is read on its own, so repeated rows agree and other columns play no part.
+    character and adds each span, of any length, that has a letter or digit outside those. It needs
+    a kind that it is valid for, so a mere word or a card number that fails its checksum is none.
+
+    Null and empty texts have no spans, a long one is read to its end, and an empty table stays
+    empty. Each row is read on its own, so repeated rows agree and other columns play no part.
     """
 
     def as_structs(texts: pa.Array) -> pa.Array:
@@ -70,20 +77,41 @@ def _find(tagger: Tagger | None, texts: pa.Array) -> list[dict[Span, bool]]:
     points, offsets = code_points(texts)
     tags = tag_texts(tagger, character_codes(points), offsets)
     for row in np.unique(np.searchsorted(offsets, np.flatnonzero(tags), side="right") - 1):
-        for span in _tagged_spans(tags[offsets[row] : offsets[row + 1]], list(found[row])):
-            if is_plausible(span.kind, strings[row][span.start : span.end]):
+        text, is_taken = strings[row], np.zeros(len(strings[row]), bool)
+        for span in found[row]:
+            is_taken[span.start : span.end] = True
+        for span in tagged_spans(text, tags[offsets[row] : offsets[row + 1]]):
+            beyond = span.start + np.flatnonzero(~is_taken[span.start : span.end])
+            if any(text[place].isalnum() for place in beyond):
                 found[row][span] = False
     return found
 
 
-def _tagged_spans(tags: np.ndarray, taken: list[Span]) -> list[Span]:
-    """Runs of tagged characters, joined across windows; where these disagree, the majority wins."""
-    is_taken = np.zeros(len(tags), bool)
-    for span in taken:
-        is_taken[span.start : span.end] = True
+def span_tags(kind: str, length: int) -> list[int]:
+    """The tags of a span's characters."""
+    first = 1 + 2 * KINDS.index(kind)
+    return [first, *[first + 1] * (length - 1)]
+
+
+def tagged_spans(text: str, tags: np.ndarray) -> Iterator[Span]:
+    """The valid spans in each run of tagged characters.
+
+    A run is cut where the tags begin a span. If that leaves something invalid, it is also read as
+    one value and as a list of them, and the first reading that covers the most counts.
+    """
+
+    def valid_spans(bounds: Iterable[tuple[int, int]]) -> Iterator[Span]:
+        for start, end in bounds:
+            tagged = KINDS[np.bincount((tags[start:end] - 1) // 2).argmax()]
+            if kind := plausible_kind(text[start:end], tagged):
+                yield Span(kind, start, end)
+
+    def coverage(spans: list[Span]) -> int:
+        return sum(sum(map(str.isalnum, text[span.start : span.end])) for span in spans)
+
     runs = np.flatnonzero(np.diff(tags > 0, prepend=False, append=False)).reshape(-1, 2)
-    return [
-        Span(KINDS[np.bincount(tags[start:end]).argmax() - 1], start, end)
-        for start, end in runs.tolist()
-        if end - start >= MIN_TAGGED_LENGTH and not is_taken[start:end].any()
-    ]
+    for start, end in runs.tolist():
+        cuts = start + 1 + np.flatnonzero(tags[start + 1 : end] % 2)
+        readings = [pairwise([start, *cuts.tolist(), end]), [(start, end)]]
+        readings += ((m.span() for m in item.finditer(text, start, end)) for item in _LIST_ITEMS)
+        yield from max((list(valid_spans(reading)) for reading in readings), key=coverage)

@@ -14,7 +14,9 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MORE_THAN_WORDS = re.compile(r"[0-9@]|[(\[]at")
+# What an address has in any notation.
+_AT_SIGN = re.compile(r"\w ?(?:@|[(\[]at[)\]]| at ) ?\w")
+_ADDRESS_PARTS = re.compile(r"[0-9](?:\[?\.\]?[0-9]{1,3}){3}|(?::[0-9a-fA-F]{0,4}){3}")
 # A number as long as a card's, a cloud access key id, and a value assigned to a credential.
 _SHAPES = (
     ("card", re.compile(r"\b([0-9]{13,19})\b")),
@@ -55,10 +57,17 @@ def shape_spans(text: str) -> list[Span]:
     return in_text_order({*pattern_spans(text), *shaped})
 
 
-def is_plausible(kind: str, value: str) -> bool:
-    """Whether a card or phone number in any notation is valid, or another kind no mere word."""
-    check = {"card": _is_card, "phone": _is_phone}.get(kind, _MORE_THAN_WORDS.search)
-    return bool(check(value))
+def plausible_kind(value: str, tagged: str) -> str | None:
+    """The ``tagged`` kind if the value is valid for it in some notation, else any other that is."""
+    is_number = not any(map(str.isalpha, value))
+    is_valid = {
+        "email": _AT_SIGN.search(value),
+        "ip": _ADDRESS_PARTS.search(value),
+        "card": _is_card(value) and (is_number or tagged == "card"),
+        "phone": _is_phone(value) and (is_number or tagged == "phone"),
+        "secret": _digits(value) and (not is_number or tagged == "secret"),
+    }
+    return next(filter(is_valid.get, (tagged, *KINDS)), None)
 
 
 def _emails(text: str) -> Iterator[Span]:

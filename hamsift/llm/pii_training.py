@@ -2,7 +2,8 @@
 
 Tasks cut short snippets from the texts, and a bounded number of them is fitted. Each time that a
 snippet is drawn, its spans get other digits and often another notation, or are swapped for a
-harmless number. The tagger thus learns shapes instead of values, and finds what patterns miss.
+harmless number, and some get another value right behind them. The tagger thus learns shapes instead
+of values, tells neighbours apart, and finds what patterns miss.
 """
 
 import re
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.llm.frames import map_texts, sample_documents, text_or_empty
+from hamsift.llm.pii import N_TAGS, span_tags
 from hamsift.llm.pii_patterns import KINDS, Span, shape_spans
 from hamsift.llm.tagger import PADDING, Tagger, character_codes, train_tagger
 
@@ -49,6 +51,7 @@ _ALPHABETS = {
     "~": string.ascii_lowercase,
 }
 _SURROUNDINGS = (("", ","), ("", "."), ("", ";"), ("", "!"), ("(", ")"), ("<", ">"), ('"', '"'))
+_LIST_SEPARATORS = (" ", " ", ", ", ", ", "; ", "\n", " / ")
 _UNUSUAL = re.compile(r"[0-9@=+|#*&!]|[A-Z]{4}")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -94,7 +97,7 @@ def train_pii_tagger(
         codes, tags = np.stack(windows, axis=2)
         return codes, tags
 
-    return train_tagger(draw_batch, 1 + len(KINDS), n_steps, seed)
+    return train_tagger(draw_batch, N_TAGS, n_steps, seed)
 
 
 def _cut_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +135,9 @@ def _draw_window(snippet: Snippet, random: Random) -> np.ndarray:
     """The character codes and the tags of a random window on a varied copy of the snippet."""
     varied = [stretch for text, tag in snippet for stretch in _vary(text, tag, random)]
     points = np.frombuffer("".join(text for text, _ in varied).encode("utf-32-le"), "<u4")
-    tags = np.repeat([tag for _, tag in varied], [len(text) for text, _ in varied])
+    tags = []
+    for text, tag in varied:
+        tags += span_tags(KINDS[tag - 1], len(text)) if tag else [0] * len(text)
 
     margin = max(8, WINDOW_LENGTH - len(points))
     padded = np.zeros((2, len(points) + 2 * margin), np.uint8)
@@ -147,16 +152,19 @@ def _vary(text: str, tag: int, random: Random) -> Snippet:
         return [(text.upper() if random.random() < 0.1 else text, tag)]
     draw = random.random()
     if draw < 0.2:
-        notation, tag = random.choice(HARMLESS_NOTATIONS), 0
+        notation, new_tag = random.choice(HARMLESS_NOTATIONS), 0
     elif draw < 0.65:
-        tag = random.randint(1, len(KINDS))
-        notation = random.choice(NOTATIONS[KINDS[tag - 1]])
+        new_tag = random.randint(1, len(KINDS))
+        notation = random.choice(NOTATIONS[KINDS[new_tag - 1]])
     else:
-        notation = re.sub("[0-9]", "#", text)
+        notation, new_tag = re.sub("[0-9]", "#", text), tag
 
     def fill(mark: re.Match) -> str:
         length = random.randint(3, 8) if mark[0] == "~" else 1
         return "".join(random.choices(_ALPHABETS[mark[0]], k=length))
 
     before, after = random.choice(_SURROUNDINGS) if random.random() < 0.4 else ("", "")
-    return [(before, 0), (re.sub("[#?^~]", fill, notation), tag), (after, 0)]
+    varied = [(before, 0), (re.sub("[#?^~]", fill, notation), new_tag), (after, 0)]
+    if random.random() < 0.3:
+        varied += [(random.choice(_LIST_SEPARATORS), 0), *_vary(text, tag, random)]
+    return varied

@@ -17,7 +17,7 @@ PADDING = 129
 EMBEDDING_SIZE = 8
 HIDDEN_SIZE = 8
 
-# A window decides the characters of its core, and reads a margin on either side as context.
+# A window scores the characters of its core, and reads a margin on either side as context.
 WINDOW_CORE = 384
 WINDOW_MARGIN = 32
 WINDOWS_AT_ONCE = 1024
@@ -52,29 +52,37 @@ def character_codes(points: np.ndarray) -> np.ndarray:
 def tag_texts(tagger: Tagger, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The tag of every character of the texts, however long they are.
 
-    Each text is covered by overlapping windows of its own. Every window is decoded whole, and a
-    character takes its tag from the window in whose core it lies.
+    Each text is covered by overlapping windows of its own, and a character takes its scores from
+    the window in whose core it lies. The result is the one best path through the whole text's
+    scores. Most characters are provably outside on that path, which leaves short stretches that
+    can be decoded side by side.
     """
     lengths = np.diff(offsets)
-    n_windows = -(-lengths // WINDOW_CORE)
+    # The last core of a text always ends in padding, so no stretch runs on into the next text.
+    n_windows = lengths // WINDOW_CORE + 1
     bounds = offsets_of(n_windows * WINDOW_CORE + 2 * WINDOW_MARGIN)
-    trailing = np.diff(bounds) - lengths - WINDOW_MARGIN
-    stretches = np.column_stack([np.full_like(lengths, WINDOW_MARGIN), lengths, trailing])
-    is_text = np.repeat(np.tile([False, True, False], len(lengths)), stretches.ravel())
-    line, tags = np.full(bounds[-1], PADDING, np.uint8), np.zeros(bounds[-1], np.uint8)
-    line[is_text] = codes
-
-    nth = run_indices(np.zeros_like(n_windows), n_windows)
-    starts = np.repeat(bounds[:-1], n_windows) + nth * WINDOW_CORE
-    times = np.arange(WINDOW_CORE + 2 * WINDOW_MARGIN)[:, None]
-    core = slice(WINDOW_MARGIN, -WINDOW_MARGIN)
-    for first in range(0, len(starts), WINDOWS_AT_ONCE):
-        places = times + starts[first : first + WINDOWS_AT_ONCE]
-        scores = emissions(tagger, line[places])
-        undecided = ~_is_all_outside(scores, tagger.transitions)
-        if undecided.any():
-            paths = viterbi(scores.compress(undecided, axis=2), tagger.transitions)
-            tags[places[core, undecided]] = paths[core]
+    line = np.full(bounds[-1], PADDING, np.uint8)
+    line[run_indices(bounds[:-1] + WINDOW_MARGIN, lengths)] = codes
+    before = run_indices(np.zeros_like(n_windows), n_windows) * WINDOW_CORE
+    starts = np.repeat(bounds[:-1], n_windows) + before
+    is_text = np.arange(WINDOW_CORE) < (np.repeat(lengths, n_windows) - before)[:, None]
+
+    def core_scores(windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        times = np.arange(WINDOW_CORE + 2 * WINDOW_MARGIN)[:, None]
+        for first in range(0, len(windows), WINDOWS_AT_ONCE):
+            some = windows[first : first + WINDOWS_AT_ONCE]
+            yield some, emissions(tagger, line[times + starts[some]])[WINDOW_MARGIN:-WINDOW_MARGIN]
+
+    # Only one number per character is kept; the few windows that matter are scored again.
+    leads, tags = np.empty(is_text.shape, np.float32), np.zeros(is_text.shape, np.uint8)
+    for some, scores in core_scores(np.arange(len(starts))):
+        leads[some] = (scores[:, 1:].max(axis=1) - scores[:, 0]).T
+    is_open = may_be_inside(leads.ravel(), tagger.transitions).reshape(leads.shape) & is_text
+    if is_open.any():
+        rescored = core_scores(np.flatnonzero(is_open.any(axis=1)))
+        joined = np.vstack([scores.transpose(2, 0, 1)[is_open[some]] for some, scores in rescored])
+        edges = np.flatnonzero(np.diff(is_open.ravel(), prepend=False))
+        tags[is_open] = viterbi(joined, offsets_of(edges[1::2] - edges[::2]), tagger.transitions)
     return tags[is_text]
 
 
@@ -90,18 +98,37 @@ def emissions(tagger: Tagger, codes: np.ndarray, trace: list[_Step] | None = Non
     return scores
 
 
-def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The tags of the best path through each window."""
-    best = scores.copy()
-    for time in range(1, len(best)):
-        best[time] += (best[time - 1][:, None] + transitions[..., None]).max(axis=0)
-    tags = np.empty((len(best), best.shape[2]), np.uint8)
-    tags[-1] = best[-1].argmax(axis=0)
-    for time in range(len(best) - 2, -1, -1):
-        tags[time] = (best[time] + transitions[:, tags[time + 1]]).argmax(axis=0)
+def viterbi(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For stretches of rows of tag scores, the best paths that come from tag 0 and return to it."""
+    longest_first = np.argsort(-np.diff(offsets))
+    starts, ends = offsets[longest_first], offsets[longest_first + 1]
+    n_longer = np.searchsorted(starts - ends, -np.arange(ends[0] - starts[0]))
+
+    best = scores.astype(np.float64)
+    best[starts] += transitions[0]
+    for time, n_stretches in enumerate(n_longer[1:]):
+        rows = starts[:n_stretches] + time
+        best[rows + 1] += (best[rows, :, None] + transitions).max(axis=1)
+    tags, following = np.empty(len(best), np.uint8), np.zeros(len(starts), np.int64)
+    for time, n_stretches in enumerate(n_longer, start=1):
+        rows, onward = ends[:n_stretches] - time, transitions.T[following[:n_stretches]]
+        tags[rows] = following = (best[rows] + onward).argmax(axis=1)
     return tags
 
 
+def may_be_inside(leads: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Where the best path could have a tag other than 0, if such tags lead by at most ``leads``.
+
+    A run of other tags is on the best path only if it gains something over tag 0 throughout. The
+    most that a run through a place can gain comes from its best start and its best end.
+    """
+    gains = transitions - transitions[0, 0]
+    enter, stay, leave = gains[0, 1:].max(), gains[1:, 1:].max(), gains[1:, 0].max()
+    running = np.append(0, np.cumsum(leads + stay, dtype=np.float64))
+    best_end = np.maximum.accumulate(running[:0:-1])[::-1]
+    return best_end - np.minimum.accumulate(running[:-1]) >= stay - enter - leave - _ROUNDING
+
+
 def train_tagger(
     draw_batch: Callable[[], tuple[np.ndarray, np.ndarray]], n_tags: int, n_steps: int, seed: int
 ) -> Tagger:
@@ -193,18 +220,6 @@ def _steps(tagger: Tagger, codes: np.ndarray) -> Iterator[_Step]:
         yield _Step(inputs, gates, previous_cell, squashed, hidden)
 
 
-def _is_all_outside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Windows whose best path is all 0, as no stretch of other tags could gain anything."""
-    gains = transitions - transitions[0, 0]
-    enter, stay, leave = gains[0, 1:].max(), gains[1:, 1:].max(), gains[1:, 0].max()
-    lead = scores[:, 1:].max(axis=1) - scores[:, 0] + stay
-    closing = np.cumsum(lead, axis=0)
-    opening = lead - closing - stay
-    opening[1:] += enter
-    closing[:-1] += leave
-    return (np.maximum.accumulate(opening) + closing).max(axis=0) < -_ROUNDING
-
-
 def _crf_loss(
     scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:

@@ -6,10 +6,12 @@ import time
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hamsift.llm import tagger as network
-from hamsift.llm.pii import pii_spans, redact
+from hamsift.llm.arrays import code_points, offsets_of
+from hamsift.llm.pii import pii_spans, redact, span_tags, tagged_spans
 from hamsift.llm.pii_patterns import pattern_spans
 from hamsift.llm.pii_training import label_by_patterns, train_pii_tagger
 from hamsift.runtime import local_frame
@@ -71,19 +73,39 @@ def test_gradients_equal_finite_differences():
         assert change == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
-def test_decoding_finds_the_best_of_all_paths_and_skips_only_empty_windows():
+def test_decoding_finds_the_best_of_all_paths_and_skips_only_what_is_outside():
     chance = np.random.default_rng(2)
-    scores, transitions = chance.normal(0, 1, (5, 3, 200)), chance.normal(0, 0.5, (3, 3))
-    scores[:, 0] += 2
+    offsets, transitions = offsets_of(chance.integers(1, 6, 300)), chance.normal(0, 0.5, (3, 3))
+    scores = chance.normal([2, 0, 0], 1, (offsets[-1], 3))
 
-    def total(path, window):
-        return scores[range(5), path, window].sum() + transitions[path[:-1], path[1:]].sum()
+    def best_path(own):
+        def total(path):
+            return own[range(len(own)), path].sum() + transitions[(0, *path), (*path, 0)].sum()
 
-    best = [max(product(range(3), repeat=5), key=lambda path: total(path, w)) for w in range(200)]
-    assert list(map(tuple, network.viterbi(scores, transitions).T)) == best
-    skipped = network._is_all_outside(scores, transitions)
+        return max(product(range(3), repeat=len(own)), key=total)
+
+    best = np.concatenate([best_path(own) for own in np.split(scores, offsets[1:-1])])
+    assert network.viterbi(scores, offsets, transitions).tolist() == best.tolist()
+    skipped = ~network.may_be_inside(scores[:, 1:].max(axis=1) - scores[:, 0], transitions)
     assert skipped.any()
-    assert not np.array(best)[skipped].any()
+    assert not best[skipped].any()
+
+
+def tags_by_one_pass(tagger, codes):
+    """Join the scores of the windows' cores, and decode the whole text in one plain pass."""
+    core, margin = network.WINDOW_CORE, network.WINDOW_MARGIN
+    padded = np.pad(codes, (margin, core + margin), constant_values=network.PADDING)
+    best, origins = np.where(np.arange(len(tagger.transitions)), -np.inf, 0), []
+    for start in range(0, len(codes), core):
+        window = network.emissions(tagger, padded[start : start + core + 2 * margin, None])
+        for scores in window[margin:-margin, :, 0][: len(codes) - start]:
+            moves = best[:, None] + tagger.transitions
+            best = moves.max(axis=0) + scores
+            origins.append(moves.argmax(axis=0))
+    path = [(best + tagger.transitions[:, 0]).argmax()]
+    for origin in reversed(origins):
+        path.append(origin[path[-1]])
+    return path[-2::-1] if origins else []
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +142,48 @@ def test_the_tagger_adds_what_patterns_miss_wherever_windows_meet(spark, tagger)
     assert np.mean([spans == wanted for spans, wanted in zip(found, expected, strict=True)]) >= 0.9
 
 
+def test_windows_are_reconciled_into_the_best_path_through_the_whole_text(tagger):
+    chance = random.Random(6)
+    values = ["415-555-0134", "joe[at]example.com", "10.1.2.3", "2021", chance.randbytes(500).hex()]
+    words = [*prose(chance, 40), *values]
+    texts = [" ".join(chance.choices(words, k=chance.randrange(300))) for _ in range(12)]
+    texts += ["", values[-1][: network.WINDOW_CORE], values[0]]
+    points, offsets = code_points(pa.array(texts))
+    codes = network.character_codes(points)
+
+    tags = network.tag_texts(tagger, codes, offsets)
+
+    each = (tags_by_one_pass(tagger, own) for own in np.split(codes, offsets[1:-1]))
+    assert tags.tolist() == [tag for path in each for tag in path]
+    assert 0 < np.count_nonzero(tags) < len(tags)
+
+
+def test_neighbouring_values_and_values_around_a_pattern_are_redacted(spark, tagger):
+    expected = {
+        "call 415-555-0134, 415-555-0199 now": "call [PHONE], [PHONE] now",
+        "here 415-555-0134 10.1.2.3 end": "here [PHONE] [IP] end",
+        f"an be 9f3ab07c5de1f{CARD}e7c09ba4d3f8a2 co di": "an be [SECRET] co di",
+    }
+    assert evaluate(spark, lambda text: redact(text, tagger), expected) == list(expected.values())
+
+
+@pytest.mark.parametrize(
+    ("parts", "expected"),
+    [
+        ([("phone", "415 555 0134, 415 555 0199")], [("phone", 0, 12), ("phone", 14, 26)]),
+        ([("card", "415-555-0134")], [("phone", 0, 12)]),
+        ([("phone", "415-555"), ("ip", "-0134")], [("phone", 0, 12)]),
+        ([("phone", "4155550134"), ("phone", "4155550199")], [("phone", 0, 10), ("phone", 10, 20)]),
+        ([("secret", "1234")], [("secret", 0, 4)]),
+        ([("secret", "word")], []),
+        ([("card", "4111111111111112")], []),
+    ],
+)
+def test_a_tagged_run_is_dropped_only_if_no_reading_of_it_is_valid(parts, expected):
+    tags = np.array([tag for kind, value in parts for tag in span_tags(kind, len(value))])
+    assert list(tagged_spans("".join(value for _, value in parts), tags)) == expected
+
+
 def test_clean_and_odd_texts_have_no_spans(spark, tagger):
     chance = random.Random(5)
     texts = [" ".join(prose(chance, 2000)), "In 2021 version 2.0 cost $12.50.", *ODD_TEXTS[:8]]
