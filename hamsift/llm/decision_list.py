@@ -54,7 +54,8 @@ def learn_rules(features: Mapping[str, np.ndarray], is_target: np.ndarray) -> li
     """Rules that cover the target examples; the examples should come in random order.
 
     Learning ends with the first rule that is wrong on half of the pruning examples it covers, or
-    that covers fewer than ``MIN_COVERED`` targets in all.
+    that covers fewer than ``MIN_COVERED`` targets in all. Of conditions with equal gain, the one
+    in the widest gap between values wins, then the earlier feature, and then the stricter one.
     """
     rules = []
     remaining = np.ones(len(is_target), bool)

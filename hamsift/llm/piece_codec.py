@@ -43,7 +43,8 @@ def encode_pieces(text: Column | str, codec: "PieceCodec") -> Column:
     """The ids of a whole text of any length, without begin or end ids and without a shuffle.
 
     Null and empty texts have none. Of equally good merges the leftmost comes first. Each row is
-    encoded on its own, so repeated rows agree and other columns play no part.
+    encoded on its own, so repeated rows agree, other columns play no part and an empty table stays
+    empty.
     """
     return map_texts(text, codec.encoder, "array<int>", 4 * MEGABYTE)
 

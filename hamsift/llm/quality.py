@@ -32,6 +32,7 @@ def learn_quality_rules(
 
     They are learned from the statistics of at most ``max_examples`` documents in ``labels``
     (``doc_id``, ``label``). Null labels are ignored, and without examples there are no rules.
+    ``learn_rules`` states how ties between conditions are broken.
     """
     examples = judge_quality(sample_documents(docs, max_examples, labels), []).where("kept")
     features = _features()

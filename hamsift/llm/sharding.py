@@ -30,8 +30,10 @@ def assign_shards(docs: DataFrame, n_shards: int, carry: Sequence[str] = ()) ->
     Texts are read once and never shuffled. The search for the cuts fetches a bounded number of
     group boundaries per shard and step, however many groups there are.
 
-    Null text equals empty text. Repeated rows and rows without an id get slots like any other,
-    further columns are ignored, and an empty table gives an empty result.
+    Null text equals empty text, and a very long one counts with all its bytes. Slots follow the
+    texts' digests, and among equal texts the ids, null first. Repeated rows get a slot each.
+    Carried columns named ``size``, ``shard`` or ``slot`` are replaced by the new ones, further
+    columns are ignored, and an empty table gives an empty result.
     """
     if n_shards < 1:
         raise InputError("There must be at least one shard.")

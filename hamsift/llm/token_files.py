@@ -48,8 +48,9 @@ def write_token_files(
     That bounds each seek table and each reading task, however few the partitions. A file appears
     whole or not at all, so tasks can be retried. The manifest comes last.
 
-    Null or empty text gives just the end id. Rows without an id are left out, a repeated row is
-    written as often as it occurs, other columns are ignored, and an empty table gives no files.
+    Null or empty text gives just the end id, and a very long one a single long frame. Texts that
+    share an id are all written, in byte order, and so is each of repeated rows. Rows without an id
+    are left out, other columns are ignored, and an empty table gives no files.
     """
     files = Files(docs.sparkSession)
     if files.has_data(folder):

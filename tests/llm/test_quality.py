@@ -67,6 +67,13 @@ def test_nothing_is_learned_from_ties_or_a_single_class():
         assert learn_rules(features, labels) == []
 
 
+def test_of_equal_gains_the_widest_gap_and_then_the_first_feature_wins():
+    places = np.arange(60.0)
+    parted = places + 100 * (places >= 30)
+    (rule,) = learn_rules({"narrow": places, "wide": parted, "twin": parted}, places >= 30)
+    assert [condition.feature for condition in rule.conditions] == ["wide"]
+
+
 def test_the_first_rule_that_applies_is_named(spark):
     above, up_to = Condition("x", True, 1), Condition("x", False, 2)
     named = first_rule([Rule((above, up_to)), Rule((above,))], {"x": F.col("id")})

@@ -76,6 +76,17 @@ def test_repeated_and_nameless_rows_get_slots_and_carry_their_columns(spark):
     assert_same_rows(assigned, [(None, "own", 9, 0, 0), (1, "own", 9, 0, 1), (1, "own", 9, 0, 2)])
 
 
+def test_equal_texts_take_slots_by_id_and_new_columns_replace_carried_ones(spark):
+    rows = [(doc_id, "same", "own") for doc_id in (5, None, -1)]
+    docs = with_clashing_columns(local_frame(spark, rows, "doc_id long, text string, slot string"))
+
+    placed = assign_shards(docs, 1, carry=["size", "shard", "slot", "kept"])
+
+    assert placed.columns == ["doc_id", "kept", "size", "shard", "slot"]
+    expected = [(doc_id, "own", 12, 0, slot) for slot, doc_id in enumerate([None, -1, 5])]
+    assert_same_rows(placed, expected)
+
+
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark, []), 3).collect() == []
 

@@ -89,6 +89,15 @@ def test_repeated_rows_wide_ids_and_an_existing_folder(spark, folder, tokenizer_
         write_token_files(docs, folder, tokenizer_path, end_id=0)
 
 
+def test_texts_that_share_an_id_are_written_in_byte_order(spark, folder, tokenizer_path):
+    docs = local_frame(spark, [(1, text) for text in "bZa"], "doc_id long, text string")
+    write_token_files(docs, folder, tokenizer_path, end_id=0)
+
+    in_order = enumerate(library_ids(tokenizer_path, "Zab"))
+    expected = [(1, 2 * nth, 2, [*ids, 0]) for nth, ids in in_order]
+    assert_same_rows(read_token_files(spark, folder), expected)
+
+
 def test_an_empty_table(spark, folder, tokenizer_path):
     write_token_files(documents(spark, []), folder, tokenizer_path, end_id=0)
     assert read_token_files(spark, folder).collect() == []
