@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamsift.llm.blocklist import UNWANTED_CONTENT, UNWANTED_HOST, harvest_blocklist
 from hamsift.llm.exact_duplicates import find_exact_duplicates
 from hamsift.llm.filter_audit import audit_filters, measure_documents
 from hamsift.llm.importance import HashedNgrams, resample
@@ -24,6 +25,7 @@ from hamsift.llm.tables import (
 )
 from hamsift.llm.token_files import read_token_files, write_token_files
 from hamsift.llm.toxicity import THRESHOLD, train_toxicity_model
+from hamsift.llm.url_filter import UrlRule, judge_urls
 from hamsift.runtime import new_work_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -32,6 +34,13 @@ PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 0
 N_SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,16 +125,17 @@ def piece_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     return piece_digests(read_documents(spark, sf_dir)).drop("token_ids")
 
 
-def piece_digests(docs: DataFrame) -> DataFrame:
-    """Per row ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``token_ids``."""
+def piece_digests(docs: DataFrame, *carry: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``, ``token_ids`` and ``carry``."""
     codec = load_codec(tokenizer_file(PIECE_MODEL))
     ids = F.col("pieces.token_ids")
-    return docs.select("doc_id", encode_and_decode("text", codec).alias("pieces")).select(
+    return docs.select("doc_id", *carry, encode_and_decode("text", codec).alias("pieces")).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
         ids,
+        *carry,
     )
 
 
@@ -144,6 +154,53 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's verdict, by the standard rules and else by a blocklist from the crawl."""
+    pages = read_table(spark, sf_dir, "pages")
+    return judge_urls(pages.drop("html"), harvest_blocklist(pages), URL_RULES).drop("url")
+
+
+# This holds where URLs have no escapes or dot segments, and links start at the root.
+URL_VERDICTS_SQL = rf"""
+WITH rules(verdict, host, path) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)}),
+flagged AS (
+    SELECT *, regexp_matches(lower(regexp_extract(url, '://([^/?#]*)', 1)), '{UNWANTED_HOST}')
+                  AS on_unwanted_host
+    FROM pages
+),
+urls AS (
+    SELECT page_id, coalesce(url, '') AS url,
+           on_unwanted_host OR regexp_matches(html, '{UNWANTED_CONTENT}') AS is_listed
+    FROM flagged
+    UNION ALL
+    SELECT NULL, regexp_extract(url, '://[^/?#]*')
+                     || unnest(regexp_extract_all(html, '<a href="(/[^"#]*)', 1)), true
+    FROM flagged WHERE on_unwanted_host
+),
+parsed AS (
+    SELECT page_id, is_listed,
+           translate(regexp_extract(url, '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(url, '://[^/?#]*([^?#]*)', 1) AS path,
+           nullif(regexp_replace(host, '^(.*@)?(www\.)?(.*?)\.?(:80|:443)?$', '\3'), '')
+               || rtrim(path, '/')
+               || list_sort(list_filter(
+                      string_split(regexp_extract(url, '://[^?#]*\?([^#]*)', 1), '&'),
+                      lambda p: NOT regexp_matches(p, '^(utm_|fbclid=|gclid=|$)')))::VARCHAR
+               AS canonical
+    FROM urls
+)
+SELECT page_id, p.host, p.path, r.host || r.path AS rule,
+       coalesce(r.verdict,
+                if(canonical IN (SELECT canonical FROM parsed WHERE is_listed), 'block', 'allow'))
+           AS verdict
+FROM parsed p
+LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+WHERE page_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
+"""
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that the standard mix takes from every document, beside its source's target."""
     usage = standard_mix(read_table(spark, sf_dir, "documents")).usage()

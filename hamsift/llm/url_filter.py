@@ -1,21 +1,16 @@
 """Judge URLs by a few host and path rules and by a blocklist of any length."""
 
-import operator
 import string
 from collections.abc import Sequence
-from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hamsift.llm.bloom import MAX_BLOCKS, with_bloom_hits
 from hamsift.llm.frames import salted_join
 from hamsift.runtime import checkpoint
 
-WORDS_PER_BLOCK = 8
-URLS_PER_BLOCK = 40
-MAX_BLOCKS = 2**20
-
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _HOST_DECORATION = r"\A(?:.*@)?(?:www\.)?|\.?(?::80|:443)?\z"
 # A percent sign, unless it escapes a letter, a digit or one of -._~, which mean the same unescaped.
@@ -77,8 +72,8 @@ def judge_urls(
     overfills it sends more pages to the join, and changes no verdict.
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed; on the list it
-    is ignored. Every row is judged, repeated ones too. Columns with the four new names are
-    replaced and all others kept. Either table may be empty.
+    is ignored. A very long one is compared in full. Every row is judged, repeated ones too. Columns
+    with the four new names are replaced and all others kept. Either table may be empty.
     """
     url = F.col("url")
     listed = checkpoint(blocklist.select(canonical_url(url).alias("canonical")).dropna().distinct())
@@ -92,7 +87,7 @@ def judge_urls(
     probed = with_bloom_hits(parsed, listed, "canonical", max_blocks)
     is_suspect = F.col("ruling").isNull() & F.col("is_hit")
     confirmed = salted_join(
-        probed.where(is_suspect),
+        checkpoint(probed.where(is_suspect)),
         listed.withColumn("by_list", F.lit("block")),
         "canonical",
         F.col("page")[id_column],
@@ -110,28 +105,6 @@ def judge_urls(
     return judged.select(*(column.alias(name) for name, column in (kept | added).items()))
 
 
-def with_bloom_hits(rows: DataFrame, listed: DataFrame, key: str, max_blocks: int) -> DataFrame:
-    """Add ``is_hit``: true wherever ``key`` is in ``listed``, and for a few other rows.
-
-    One hash picks a key's block of eight 64-bit words, and another picks one bit in each word.
-    """
-    n_blocks = min(max_blocks, listed.count() // URLS_PER_BLOCK + 1)
-    block = F.pmod(F.xxhash64(key), F.lit(n_blocks))
-    choices = F.xxhash64(F.lit("bits"), key)
-    one = F.lit(1).cast("long")
-    bits = {
-        f"word_{i}": F.call_function("shiftleft", one, F.shiftright(choices, 6 * i).bitwiseAND(63))
-        for i in range(WORDS_PER_BLOCK)
-    }
-    blocks = listed.groupBy(block.alias("block")).agg(
-        *(F.bit_or(bit).alias(word) for word, bit in bits.items())
-    )
-    all_set = reduce(operator.and_, (F.col(w).bitwiseAND(bit) != 0 for w, bit in bits.items()))
-    return rows.join(F.broadcast(blocks), block == F.col("block"), "left").select(
-        *rows.columns, (F.col(key).isNotNull() & all_set.eqNullSafe(True)).alias("is_hit")
-    )
-
-
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_PATH_QUERY, group)
 

@@ -1,17 +1,23 @@
-"""All URLs are made up for the tests."""
+"""All URLs, pages and keys are made up for the tests."""
 
 import posixpath
+import random
 import re
 from itertools import product
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urljoin, urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from hamsift.llm.url_filter import UrlRule, canonical_url, judge_urls, with_bloom_hits
+from hamsift.llm import queries
+from hamsift.llm.blocklist import harvest_blocklist
+from hamsift.llm.bloom import with_bloom_hits
+from hamsift.llm.tables import SCHEMAS
+from hamsift.llm.url_filter import UrlRule, canonical_url, judge_urls
 from hamsift.runtime import local_frame
+from hamsift.sources.tables import table_path
 from tests.helpers import assert_same_rows, evaluate, physical_plan
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import sql_rows, with_clashing_columns
 
 RULES = [
     UrlRule("allow", "com", "/"),
@@ -107,3 +113,59 @@ def test_empty_tables(spark):
     some, none = pages(spark, ["http://a.test"]), pages(spark, [])
     assert judge_urls(none, some).collect() == []
     assert judge_urls(some, none).first().verdict == "allow"
+    assert harvest_blocklist(none.withColumn("html", F.lit(""))).collect() == []
+
+
+def page_named(url):
+    parts = urlsplit(url)
+    parameters = [own for own in parts.query.split("&") if own and not own.startswith("utm_")]
+    path = posixpath.normpath(unquote(parts.path) or "/")
+    return parts.hostname.removeprefix("www."), path, *sorted(parameters)
+
+
+def test_the_query_equals_a_plain_filter_on_a_crawl_with_many_spellings(spark, folder):
+    chance = random.Random(1)
+
+    def any_url():
+        hosts = ["a.test", "B.test", "shop.net", "example.com", "free-bets.test"]
+        choices = (
+            ["http://", "https://", "https://www."], hosts, ["/en/", "/fr/", "/x/../fr/", "/"],
+            [*"abcdefghijklmnop", "%61"], ["", "/", "#top", "?utm_source=x", "?p=1&q", "?q&p=1"],
+        )
+        return "".join(map(chance.choice, choices))
+
+    def any_page():
+        links = ["mailto:a@b.test", "../c", "d", "?p=1&q", "//a.test/unseen", "/e", any_url()]
+        body = chance.choice([*unwanted, *["<p>the token is a word</p>"] * 40])
+        return any_url(), chance.sample(links, 3), body
+
+    unwanted = ['<meta name="robots" content="noai">', "AKIA" + "X" * 16]
+    crawl = [any_page() for _ in range(600)]
+    rows = [
+        (nth, url, "".join(f'<a id="x" href="{link}">' for link in links) + body)
+        for nth, (url, links, body) in enumerate(crawl)
+    ]
+    rows += [(-1, None, unwanted[0]), (-2, "http://other.test", None)]
+    local_frame(spark, rows, SCHEMAS["pages"]).write.parquet(table_path(folder, "pages"))
+
+    listed = {url for url, _, body in crawl if "bets" in url or body in unwanted}
+    listed |= {urljoin(url, link) for url, links, _ in crawl if "bets" in url for link in links}
+    blocked = {page_named(url) for url in listed if "://" in url}
+    expected, respelled = [(-1, "allow"), (-2, "allow")], []
+    for nth, (url, _, _) in enumerate(crawl):
+        host, path = f".{urlsplit(url).hostname}", urlsplit(url).path
+        of_host = [rule for rule in queries.URL_RULES if host.endswith(f".{rule.host}")]
+        ruled = [(len(rule.name), rule.verdict) for rule in of_host if path.startswith(rule.path)]
+        _, verdict = max(ruled, default=(0, "block" if page_named(url) in blocked else "allow"))
+        expected.append((nth, verdict))
+        respelled += [url] * (verdict == "block" and not ruled and url not in listed)
+
+    assert_same_rows(queries.url_verdicts(spark, folder).select("page_id", "verdict"), expected)
+    assert len(respelled) > 30
+    assert blocked - {page_named(url) for url, _, _ in crawl}
+
+
+def test_the_query_agrees_with_its_sql(spark, large_tables):
+    expected = sql_rows(large_tables, queries.URL_VERDICTS_SQL)
+    assert_same_rows(queries.url_verdicts(spark, large_tables), expected)
+    assert {verdict for *_, rule, verdict in expected if rule is None} == {"allow", "block"}
