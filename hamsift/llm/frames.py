@@ -4,13 +4,15 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hamsift.llm.arrays import MEGABYTE, even_slices
-from hamsift.runtime import checkpoint, new_work_folder, session_setting
+from hamsift.runtime import broadcast_if_small, checkpoint, new_work_folder, session_setting
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_IDS_PER_PARTITION = 2**33
 _SALT = "_salt"
 
 
@@ -81,6 +83,30 @@ def sample_documents(docs: DataFrame, limit: int, labels: DataFrame | None = Non
     return sample.dropDuplicates(["doc_id"])
 
 
+def with_stored_position(rows: DataFrame, output: str) -> DataFrame:
+    """Number from 0 the rows of a Parquet folder in the order in which Spark wrote them.
+
+    A scan deals files out by size, so that order must be recovered from each row's file name and
+    its index there. No row is shuffled. Rows from any other source are numbered as they come.
+    """
+    try:
+        file, index = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+        placed = rows.select(F.struct("*").alias("row"), file.alias("file"), index.alias("index"))
+    except AnalysisException:
+        file = F.concat(F.lit("part-"), F.spark_partition_id())
+        index = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+        placed = rows.select(F.struct("*").alias("row"), file.alias("file"), index.alias("index"))
+        placed = checkpoint(placed)
+
+    # One row per file, in the order of the tasks that wrote them.
+    files = placed.groupBy("file").agg((F.max("index") + 1).alias("n_rows"))
+    task = F.regexp_extract("file", r"\Apart-(\d+)", 1).try_cast("long")
+    end = F.sum("n_rows").over(Window.orderBy(task, F.length("file"), "file"))
+    starts = checkpoint(files.select("file", (end - F.col("n_rows")).alias("start")))
+    row = F.col("row").withField(output, F.col("start") + F.col("index"))
+    return placed.join(broadcast_if_small(starts), "file").select(row.alias("row")).select("row.*")
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``verdicts`` (``doc_id``, ``kept``) keeps, one for each id.
 

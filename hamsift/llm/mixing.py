@@ -49,7 +49,10 @@ class Mix:
         return counted.withColumn("taken", F.col("copies") * F.col("size"))
 
     def arrange(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` in the order of the mix, each as often as it is taken."""
+        """The rows of ``docs`` in the order of the mix, each as often as it is taken.
+
+        Written as Parquet, they get their positions back from ``frames.with_stored_position``.
+        """
         rows = _one_per_id(docs, F.struct("*"))
         return self.schedule.join(rows, "doc_id").orderBy("position").select("row.*")
 
@@ -65,10 +68,11 @@ def mix_sources(
     whole, so a source misses its target by about one document. The result depends on ``seed`` and
     not on partitioning. Texts are read once and not shuffled, and no source has to fit in a task.
 
-    Null is a source of its own. Documents without words, null text included, are never taken.
-    Of equal finish times, the smaller id goes first. Rows without an id are left out. Of rows that
-    share an id, one counts, chosen by a hash of source and text. Other columns are ignored, and an
-    empty table gives an empty mix.
+    Null is a source of its own. Documents without words, null text included, are never taken. A
+    very long one is counted in full, and taken only if all of it fits the budget. Of equal finish
+    times, the smaller id goes first. Rows without an id are left out. Of rows that share an id, one
+    counts, chosen by a hash of source and text. Other columns are ignored, and an empty table gives
+    an empty mix.
     """
     if budget_share < 0 or max_repeats < 1:
         raise InputError("The budget share must not be negative, nor the repeats fewer than one.")

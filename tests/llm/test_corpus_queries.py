@@ -11,8 +11,9 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from hamsift.llm import queries
+from hamsift.llm.frames import stored
 from hamsift.llm.tables import SCHEMAS, read_table, tokenizer_file
-from hamsift.runtime import checkpoint, local_frame
+from hamsift.runtime import checkpoint, local_frame, session_setting
 from hamsift.sources.tables import table_path
 from tests.helpers import assert_same_rows, table_rows
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
@@ -142,6 +143,21 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_tables, monkeypat
     assert len(unique) == len({texts[doc_id].encode().lower() for doc_id in clean})
     assert max(Counter(mixed).values()) in (2, 3)
     assert sorted(encoded) == sorted(mixed)
+    schedule = queries.standard_mix(outputs[2]).schedule.select("position", "doc_id")
+    assert_same_rows(outputs[-1].select("position", "doc_id"), schedule)
+
+
+def test_the_schedule_of_the_mix_comes_back_from_several_files(spark, tiny_tables, many_tasks):
+    docs = read_table(spark, tiny_tables, "documents")
+    with session_setting(spark, "spark.sql.files.maxRecordsPerFile", "9"):
+        mixed = stored(corpus_pipeline.mix_to_targets(spark, docs, tiny_tables), "mixed")
+
+    encoded = corpus_pipeline.encode_pieces(spark, mixed, tiny_tables)
+
+    schedule = queries.standard_mix(docs).schedule
+    assert len(mixed.inputFiles()) > 10
+    assert not schedule.where("repeat > 0").isEmpty()
+    assert_same_rows(encoded.select("position", "doc_id"), schedule.drop("repeat"))
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "empty"])
