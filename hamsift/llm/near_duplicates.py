@@ -2,14 +2,16 @@
 
 Two documents are linked if they share a band and their weighted Jaccard similarity reaches the
 threshold. Classes are the connected components of the links. A bucket, the documents that share a
-band, is never capped and never expanded into all pairs. Its members are compared with one central
-pivot, which settles a group of near copies. Members still outside the bucket's largest class then
-become pivots in turn, until every bucket holds a single class.
+band, is never capped. Its members are first compared with one central pivot, which settles a group
+of near copies in linear time. Members still outside the bucket's largest class are then compared
+with the rest of it, tile against tile. No pair is compared twice. In a family of texts that are
+alike but not linked, such as form letters, that work is quadratic, at one matrix product per pair
+of tiles.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,24 +19,21 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hamsift.llm.arrays import pack, unpack
+from hamsift.llm.arrays import pack
 from hamsift.llm.components import connected_components
-from hamsift.llm.frames import keep_documents, salted_join, stored
-from hamsift.llm.shingles import BLOCK_BYTES, Vectors, map_tfidf_vectors
-from hamsift.llm.weighted_minhash import ConsistentSampler, weighted_jaccard
+from hamsift.llm.frames import keep_documents, stored
+from hamsift.llm.shingles import BLOCK_BYTES, KEY_BYTES, Vectors, map_tfidf_vectors
+from hamsift.llm.tiles import compare_in_tiles
+from hamsift.llm.weighted_minhash import ConsistentSampler
 from hamsift.operators.lookup import lookup_join
-from hamsift.runtime import broadcast_if_small, checkpoint
+from hamsift.runtime import checkpoint
 
-# Pivots per bucket and pass. Up to 1,000, Spark picks them within each task before it shuffles.
-FIRST_PIVOTS = (1, 100)
-LATER_PIVOTS = 1000
-MEMBERS_PER_TILE = 256
 # Weights have single precision; a similarity that equals the threshold must still reach it.
 TOLERANCE = 1e-6
 
 _SKETCHES = (
-    "doc_id long, fingerprint binary, weight double, reach double, bands array<long>, "
-    "hashes binary, weights binary"
+    "doc_id long, fingerprint binary, n_shingles long, weight double, reach double, "
+    "bands array<long>, hashes binary, weights binary"
 )
 
 
@@ -43,6 +42,8 @@ class MinHashSettings:
     """A pair of similarity ``s`` shares no band with chance ``(1 - s ** band_size) ** n_bands``.
 
     With the defaults, that is 4 in 10,000 at the threshold and 2 in 100 million at 0.9.
+    Shingles are counted under ``key_bytes`` of their hash. With 5, about one in a million shares
+    another's count; 8 uses the whole hash, for three more shuffled bytes per shingle.
     """
 
     threshold: float = 0.8
@@ -50,10 +51,13 @@ class MinHashSettings:
     n_bands: int = 20
     band_size: int = 5
     block_bytes: int = BLOCK_BYTES
+    key_bytes: int = KEY_BYTES
 
     def __post_init__(self):
         if not TOLERANCE < self.threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1.")
+        if not 1 <= self.key_bytes <= 8:
+            raise ValueError("A shingle's key has 1 to 8 bytes.")
 
 
 DEFAULT_SETTINGS = MinHashSettings()
@@ -65,23 +69,23 @@ def find_near_duplicates(
     """For each document ``doc_id``, ``class_id`` (the smallest id of its class) and ``kept``.
 
     Case and the kind of white space do not matter. A text shorter than a shingle matches only
-    texts of the same words, so all null, empty and blank texts form one class. Rows without an id
+    texts of the same words, so all null, empty and blank texts form one class. A very long text is
+    sketched and compared whole. A similarity that equals the threshold links. Rows without an id
     are left out. Of texts that share an id, the first in byte order counts. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    sketch = partial(_sketch, settings)
+    sketch, sizes = partial(_sketch, settings), (settings.block_bytes, settings.key_bytes)
     sketches = stored(
-        map_tfidf_vectors(docs, settings.shingle_words, sketch, _SKETCHES, settings.block_bytes),
-        "sketches",
+        map_tfidf_vectors(docs, settings.shingle_words, sketch, _SKETCHES, *sizes), "sketches"
     )
 
     # Documents with equal vectors take part through one representative, however many they are.
     banded = sketches.where(F.col("bands").isNotNull())
-    first = F.min(F.struct("doc_id", "weight", "reach", "bands")).alias("first")
+    first = F.min(F.struct("doc_id", "n_shingles", "weight", "reach", "bands")).alias("first")
     representatives = checkpoint(
         banded.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
     )
-    vectors = banded.select("doc_id", "hashes", "weights")
+    vectors = banded.drop("fingerprint", "n_shingles")
     classes = _classes(_shared_buckets(representatives), vectors, settings.threshold - TOLERANCE)
 
     class_id = F.coalesce("class_id", "doc_id").alias("class_id")
@@ -123,6 +127,7 @@ def _sketch(settings: MinHashSettings, vectors: Vectors) -> pa.Table:
         {
             "doc_id": vectors.doc_ids,
             "fingerprint": fingerprints,
+            "n_shingles": np.diff(vectors.offsets),
             "weight": weight,
             "reach": shared * (1 + threshold) / threshold - weight,
             "bands": pa.array([bands.get(key) for key in fingerprints], pa.list_(pa.int64())),
@@ -133,76 +138,38 @@ def _sketch(settings: MinHashSettings, vectors: Vectors) -> pa.Table:
 
 
 def _shared_buckets(representatives: DataFrame) -> DataFrame:
-    """The members of buckets of two or more; the more company a document has, the more central."""
+    """The members of buckets of two or more, each with the buckets that it is the ``pivot_of``.
+
+    A bucket's pivot is the member that has the most company in all its buckets.
+    """
     bucket = F.explode("bands").alias("bucket")
-    entries = representatives.select("doc_id", "weight", "reach", bucket)
+    entries = representatives.select("doc_id", "n_shingles", "weight", "reach", bucket)
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = lookup_join(entries, checkpoint(sizes), "bucket").withColumns(
-        {
-            "centrality": F.sum("size").over(Window.partitionBy("doc_id")),
-            "class_id": F.col("doc_id"),
-            "may_pivot": F.lit(True),
-        }
-    )
-    return checkpoint(members)
+    company = F.sum("size").over(Window.partitionBy("doc_id")).alias("company")
+    members = checkpoint(lookup_join(entries, checkpoint(sizes), "bucket").select("*", company))
+    central = F.max_by("doc_id", F.struct("company", "doc_id")).alias("doc_id")
+    pivots = members.groupBy("bucket").agg(central).groupBy("doc_id")
+    marked = members.join(pivots.agg(F.collect_list("bucket").alias("pivot_of")), "doc_id", "left")
+    return checkpoint(marked.withColumn("pivot_of", F.coalesce("pivot_of", F.array())))
 
 
 def _classes(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    classes = members.select("doc_id", "class_id").limit(0)
-    by_centrality = Window.partitionBy("bucket").orderBy(F.desc("centrality"), "doc_id")
-    quotas = chain(FIRST_PIVOTS, repeat(LATER_PIVOTS))
-    while members.count():
-        ranked = members.where("may_pivot").withColumn("nth", F.row_number().over(by_centrality))
-        pivots = checkpoint(ranked.where(F.col("nth") <= next(quotas)))
-        pairs = checkpoint(_candidate_pairs(pivots, members))
-        if pairs.count():
-            classes = connected_components(_links(pairs, vectors, threshold).union(classes))
-        members = _unsettled(members.join(pivots, ["bucket", "doc_id"], "left_anti"), classes)
-    return classes
-
-
-def _candidate_pairs(pivots: DataFrame, members: DataFrame) -> DataFrame:
-    """Pivots with the members of other classes within reach; large buckets are cut into tiles."""
-    n_tiles = F.ceil(F.col("size") / MEMBERS_PER_TILE)
-    facts = F.struct("doc_id", "class_id", "weight", "reach")
-    every_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile")
-    own_tile = F.pmod(F.xxhash64("doc_id"), n_tiles).alias("tile")
-    return (
-        pivots.select("bucket", every_tile, facts.alias("p"))
-        .join(members.select("bucket", own_tile, facts.alias("m")), ["bucket", "tile"])
-        .where("p.class_id != m.class_id AND p.weight <= m.reach AND m.weight <= p.reach")
-        .select(F.col("p.doc_id").alias("pivot_id"), "m.doc_id")
-        .distinct()
-    )
-
-
-def _links(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose whole vectors are similar enough. Only their vectors are shuffled."""
-    involved = pairs.select(F.explode(F.array("pivot_id", "doc_id")).alias("doc_id"))
-    needed = vectors.join(broadcast_if_small(involved), "doc_id", "left_semi")
-    of_pivots = needed.toDF("pivot_id", "pivot_hashes", "pivot_weights")
-    paired = salted_join(pairs, of_pivots, "pivot_id", "doc_id").join(needed, "doc_id")
-    similarity = F.arrow_udf(_similarities, "double")
-    is_similar = similarity("hashes", "weights", "pivot_hashes", "pivot_weights") >= threshold
-    return paired.where(is_similar).select("doc_id", "pivot_id")
-
-
-def _similarities(
-    hashes: pa.Array, weights: pa.Array, other_hashes: pa.Array, other_weights: pa.Array
-) -> pa.Array:
-    def rows(column: pa.Array, dtype: type) -> list[np.ndarray]:
-        values, offsets = unpack(column, dtype)
-        return [values[start:end] for start, end in pairwise(offsets.tolist())]
+    def links(waiting: DataFrame, with_pivots: bool) -> DataFrame:
+        outcomes = compare_in_tiles(waiting, vectors, threshold, with_pivots)
+        return outcomes.select(F.explode("links").alias("link")).selectExpr("link[0]", "link[1]")
 
-    own = rows(hashes, np.uint64), rows(weights, np.float32)
-    other = rows(other_hashes, np.uint64), rows(other_weights, np.float32)
-    return pa.array(map(weighted_jaccard, *own, *other), pa.float64())
+    alone = {"class_id": F.col("doc_id"), "leads": F.array_contains("pivot_of", F.col("bucket"))}
+    members = members.withColumns(alone)
+    classes = connected_components(links(members, with_pivots=True))
+    if (unsettled := _unsettled(members.where("NOT leads"), classes)).isEmpty():
+        return classes
+    return connected_components(links(unsettled, with_pivots=False).union(classes))
 
 
 def _unsettled(waiting: DataFrame, classes: DataFrame) -> DataFrame:
     """The members that a comparison within their bucket could still link to another class."""
     placed = checkpoint(
-        waiting.drop("class_id", "size", "may_pivot")
+        waiting.drop("class_id", "size", "leads")
         .join(classes, "doc_id", "left")
         .withColumn("class_id", F.coalesce("class_id", "doc_id"))
     )
@@ -219,5 +186,5 @@ def _unsettled(waiting: DataFrame, classes: DataFrame) -> DataFrame:
     return checkpoint(
         lookup_join(placed, mixed, "bucket")
         .where("least_weight <= reach AND weight <= most_reach")
-        .select(*placed.columns, "size", F.expr("class_id != largest.class_id").alias("may_pivot"))
+        .select(*placed.columns, "size", F.expr("class_id != largest.class_id").alias("leads"))
     )

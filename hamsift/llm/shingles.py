@@ -21,8 +21,8 @@ from hamsift.llm.arrays import MEGABYTE, offsets_of, pack, run_indices, split_wo
 from hamsift.llm.frames import ids_and_texts
 
 BLOCK_BYTES = 6 * MEGABYTE
-# The top of a shingle's hash picks its bucket, and these lowest bytes name it there. A bucket has
-# about a million shingles at any corpus size, so about one in a million shares another's count.
+# The top of a shingle's hash picks its bucket, and by default these lowest bytes name it there. A
+# bucket has about a million shingles at any corpus size, so one in a million then shares a count.
 KEY_BYTES = 5
 
 _ADDRESS = "sender long, bucket long"
@@ -53,6 +53,7 @@ def map_tfidf_vectors(
     function: Callable[[Vectors], pa.Table],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
+    key_bytes: int = KEY_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to the vectors of each block of documents; texts are shuffled once.
 
@@ -69,13 +70,17 @@ def map_tfidf_vectors(
     blocks = dealt.groupBy("block", "doc_id").agg(F.min("text").alias("text")).groupBy("block")
 
     def report(block: pa.Table) -> pa.Table:
-        return _report(_count_shingles(block, n_words), block["block"][0].as_py(), n_blocks)
+        counts = _count_shingles(block, n_words)
+        return _report(counts, block["block"][0].as_py(), n_blocks, key_bytes)
+
+    def answer(reports: pa.Table) -> pa.Table:
+        return _answer(reports, key_bytes)
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
         return function(_weigh(_count_shingles(block, n_words), answers, n_docs))
 
     reports = blocks.applyInArrow(report, f"{_ADDRESS}, keys binary, counts binary")
-    answers = reports.groupBy("bucket").applyInArrow(_answer, f"{_ADDRESS}, totals binary")
+    answers = reports.groupBy("bucket").applyInArrow(answer, f"{_ADDRESS}, totals binary")
     return blocks.cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)
 
 
@@ -114,24 +119,24 @@ def _hash_shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarra
     return scramble(rolled[run_indices(padded[:-1], per_text)]), per_text
 
 
-def _report(counts: _Counts, block: int, n_buckets: int) -> pa.Table:
+def _report(counts: _Counts, block: int, n_buckets: int, key_bytes: int) -> pa.Table:
     buckets = ((counts.distinct >> 32) * n_buckets >> 32).astype(np.int64)
     bounds = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
-    keys = counts.distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+    keys = counts.distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
     return pa.table(
         {
             "sender": np.full(len(bounds) - 1, block),
             "bucket": buckets[bounds[:-1]],
-            "keys": pack(keys.ravel(), bounds * KEY_BYTES),
+            "keys": pack(keys.ravel(), bounds * key_bytes),
             "counts": pack(np.bincount(counts.codes).astype(np.uint32), bounds),
         }
     )
 
 
-def _answer(reports: pa.Table) -> pa.Table:
+def _answer(reports: pa.Table, key_bytes: int) -> pa.Table:
     counts, offsets = unpack(reports["counts"].combine_chunks(), np.uint32)
     keys = np.zeros((len(counts), 8), np.uint8)
-    keys[:, :KEY_BYTES] = unpack(reports["keys"].combine_chunks())[0].reshape(-1, KEY_BYTES)
+    keys[:, :key_bytes] = unpack(reports["keys"].combine_chunks())[0].reshape(-1, key_bytes)
     _, codes = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
     totals = np.bincount(codes, counts).astype(np.float32)[codes]
     return reports.select(["sender", "bucket"]).append_column("totals", pack(totals, offsets))

@@ -6,11 +6,15 @@ Weighted Minhash and L1 Sketching", ICDM 2010.
 
 import numpy as np
 
+from hamsift.llm.arrays import owners_of
 from hamsift.llm.shingles import scramble
 
 # Shingles that are sampled together; their random numbers stay within a processor's cache.
 _STRIDE = 384
 _UNIFORMS = 5
+_COLUMNS_AT_ONCE = 2048
+# More than the relative rounding error of a product of such matrices in single precision.
+_SLACK = 1e-3
 
 
 def weighted_jaccard(
@@ -23,6 +27,35 @@ def weighted_jaccard(
     return common / (weights.sum(dtype=np.float64) + other_weights.sum(dtype=np.float64) - common)
 
 
+def overlap_bounds(
+    hashes: np.ndarray,
+    weights: np.ndarray,
+    offsets: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+) -> np.ndarray:
+    """Per pair of a ``left`` and another ``right`` vector, at least the sum of smaller weights.
+
+    The smaller of two weights is at most their geometric mean, and sums of those are a matrix
+    product. The bound is tight where shared shingles occur equally often in both texts.
+    """
+    owners = owners_of(offsets)
+    _, codes, n_holders = np.unique(hashes, return_inverse=True, return_counts=True)
+    is_shared = n_holders > 1
+    for side in left, right:
+        is_shared &= np.bincount(codes[np.isin(owners, side)], minlength=len(n_holders)) > 0
+    entries = np.flatnonzero(is_shared[codes])
+    parts, columns = np.divmod(np.cumsum(is_shared)[codes[entries]] - 1, _COLUMNS_AT_ONCE)
+
+    bounds = np.zeros((len(left), len(right)))
+    for part in range(parts.max(initial=-1) + 1):
+        own = entries[parts == part]
+        roots = np.zeros((len(offsets) - 1, _COLUMNS_AT_ONCE), np.float32)
+        roots[owners[own], columns[parts == part]] = np.sqrt(weights[own])
+        bounds += roots[left] @ roots[right].T
+    return bounds * (1 + _SLACK)
+
+
 class ConsistentSampler:
     """Draws the same ``n_samples`` from equal vectors, in any process."""
 

@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hamsift.llm import near_duplicates
+from hamsift.llm import near_duplicates, tiles
+from hamsift.llm.arrays import offsets_of
 from hamsift.llm.components import connected_components
 from hamsift.llm.near_duplicates import MinHashSettings, drop_near_duplicates, find_near_duplicates
 from hamsift.llm.shingles import map_tfidf_vectors, scramble
-from hamsift.llm.weighted_minhash import ConsistentSampler, weighted_jaccard
-from hamsift.runtime import local_frame
+from hamsift.llm.weighted_minhash import ConsistentSampler, overlap_bounds, weighted_jaccard
+from hamsift.runtime import checkpoint, local_frame
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -49,9 +50,23 @@ def edited(chance, words, n_edits):
     return words
 
 
+@pytest.fixture
+def work(monkeypatch):
+    """Adds up the vectors that are moved, the pairs looked at and the pairs verified."""
+    totals = Counter()
+
+    def counting(*arguments):
+        outcomes = checkpoint(tiles.compare_in_tiles(*arguments))
+        for row in outcomes.drop("links").collect():
+            totals.update(row.asDict())
+        return outcomes
+
+    monkeypatch.setattr(near_duplicates, "compare_in_tiles", counting)
+    return totals
+
+
 def test_classes_equal_those_of_comparing_all_pairs(spark, many_tasks, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "FIRST_PIVOTS", (1, 2))
-    monkeypatch.setattr(near_duplicates, "MEMBERS_PER_TILE", 4)
+    monkeypatch.setattr(tiles, "MEMBERS_PER_TILE", 4)
     chance = random.Random(1)
     base, passage, chain = prose(chance, 200), prose(chance, 60), [prose(chance, 200)]
     for _ in range(12):
@@ -70,14 +85,7 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, many_tasks, monkeypat
     assert 40 < len(set(expected)) < len(set(texts)) - 30
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, links = [], near_duplicates._links
-
-    def counting_links(pairs, *others):
-        compared.append(pairs.count())
-        return links(pairs, *others)
-
-    monkeypatch.setattr(near_duplicates, "_links", counting_links)
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, work):
     chance = random.Random(2)
     base = prose(chance, 600)
     texts = [" ".join(edited(chance, base, 1)) for _ in range(400)] + [" ".join(base)] * 400
@@ -85,7 +93,37 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     found = find_near_duplicates(documents(spark, texts))
 
     assert [row.class_id for row in found.collect()] == [0] * 800
-    assert sum(compared) < 3 * 400
+    assert work["n_candidates"] < 3 * 400
+
+
+def test_form_letters_lose_no_link_and_no_pair_is_looked_at_twice(spark, work, monkeypatch):
+    monkeypatch.setattr(tiles, "MEMBERS_PER_TILE", 64)
+    chance = random.Random(3)
+    form = [f"{{{nth // 20}}}" if nth % 20 == 9 else f"w{nth}" for nth in range(240)]
+    texts = [" ".join(form).format(*chance.choices("abcd", k=12)) for _ in range(256)]
+
+    # Bands of one sample put nearly every pair into many buckets at once.
+    settings = MinHashSettings(band_size=1, key_bytes=8)
+    found = find_near_duplicates(documents(spark, texts), settings)
+
+    expected = classes_by_all_pairs(texts, 0.8)
+    assert_same_rows(found.drop("kept"), enumerate(expected))
+    assert 200 < len(set(expected)) < 256
+    assert 0.99 * math.comb(256, 2) < work["n_candidates"] <= math.comb(256, 2)
+    assert work["n_verified"] < 4 * work["n_vectors"] <= 4 * 2 * 4 * 256
+
+
+def test_the_matrix_bound_is_never_below_the_overlap_and_tight_for_equal_weights():
+    chance = np.random.default_rng(1)
+    dense = (chance.random((30, 5000)) < 0.3) * chance.lognormal(0, 1, 5000).astype(np.float32)
+    dense[20:] *= chance.integers(1, 4, (10, 5000))
+    ragged = np.nonzero(dense)[1], dense[dense > 0], offsets_of(np.count_nonzero(dense, axis=1))
+
+    bounds = overlap_bounds(*ragged, np.arange(10), np.arange(10, 30))
+
+    overlaps = np.minimum(dense[:10, None], dense[10:]).sum(axis=2, dtype=float)
+    assert (bounds >= overlaps).all()
+    assert bounds[:, :10] == pytest.approx(overlaps[:, :10], rel=2e-3)
 
 
 def test_a_tie_with_the_threshold_links_and_odd_rows_are_defined(spark):
