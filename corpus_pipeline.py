@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from hamsift.llm.exact_duplicates import drop_exact_duplicates
-from hamsift.llm.frames import stored
+from hamsift.llm.frames import stored, with_stored_position
 from hamsift.llm.near_duplicates import drop_near_duplicates
 from hamsift.llm.queries import piece_digests, standard_mix
 from hamsift.llm.tables import read_table, training_labels
@@ -45,8 +45,13 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's SentencePiece ids, with their number and digests of them and of their text."""
-    return piece_digests(spread(docs))
+    """Each row's SentencePiece ids, with their number and digests of them and of their text.
+
+    ``position`` is the row's place in the mix, from 0. In that order, every prefix of the result
+    has the target proportions of the sources.
+    """
+    numbered = with_stored_position(docs.select("doc_id", "text"), "position")
+    return piece_digests(spread(numbered), "position")
 
 
 STAGES = [
