@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.llm.frames import ids_and_texts, text_or_empty
+from hamsift.llm.thinning import thin_documents
 from hamsift.operators.lookup import lookup_join
 from hamsift.runtime import checkpoint
 
@@ -32,8 +33,9 @@ def find_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame
     It is therefore short whatever the text's length, and can fall inside a huge group of copies,
     which then spreads over many tasks.
 
-    Null text equals empty text. Rows without an id are left out, a repeated row counts as often as
-    it occurs, other columns are ignored, and an empty table gives an empty result.
+    Null text equals empty text, and a very long one is compared to its end. Rows without an id are
+    left out, a repeated row counts as often as it occurs, other columns are ignored, and an empty
+    table gives an empty result.
     """
     return _judge_rows(docs, keep).drop("variant")
 
@@ -41,13 +43,20 @@ def find_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame
 def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """One row of ``docs``, with all its columns, for each group of equal texts.
 
-    Different texts that share an id are judged apart, so that id may stay more than once.
+    Different texts that share an id are judged apart, so that id may stay more than once. Sorting
+    shuffles the texts once; the rows that stay are not shuffled again.
     """
-    key = ["doc_id", "variant"]
-    groups = _judge_rows(docs, keep).where("kept").groupBy("doc_id", "text_sha256")
-    kept = groups.agg(F.min("variant").alias("variant"))
-    rows = docs.select("doc_id", _variant().alias("variant"), F.struct("*").alias("row"))
-    return rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
+    judged = _judge_rows(docs, keep).where("group_size > 1")
+    copies = judged.groupBy("doc_id", "variant", "text_sha256", "kept").count()
+    of_best_id = copies.where("kept").groupBy("doc_id", "text_sha256")
+    winners = of_best_id.agg(F.min("variant").alias("winner"))
+    exceptions = (
+        copies.join(winners, ["doc_id", "text_sha256"], "left")
+        .withColumn("kept", F.col("variant").eqNullSafe(F.col("winner")))
+        .where("NOT kept OR count > 1")
+        .select("doc_id", "variant", "kept")
+    )
+    return thin_documents(docs, ["doc_id", _variant().alias("variant")], exceptions)
 
 
 def _variant() -> Column:

@@ -107,17 +107,6 @@ def with_stored_position(rows: DataFrame, output: str) -> DataFrame:
     return placed.join(broadcast_if_small(starts), "file").select(row.alias("row")).select("row.*")
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``verdicts`` (``doc_id``, ``kept``) keeps, one for each id.
-
-    Of rows that share an id, the one whose text comes first in byte order stays.
-    """
-    rows = docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
-    unused_name = "_" * (1 + max(map(len, docs.columns)))
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return rows.withColumn(unused_name, nth).where(F.col(unused_name) == 1).to(docs.schema)
-
-
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:

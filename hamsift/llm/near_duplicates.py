@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from hamsift.llm.arrays import pack
 from hamsift.llm.components import connected_components
-from hamsift.llm.frames import keep_documents, stored
+from hamsift.llm.frames import stored
 from hamsift.llm.shingles import BLOCK_BYTES, KEY_BYTES, Vectors, map_tfidf_vectors
+from hamsift.llm.thinning import thin_documents
 from hamsift.llm.tiles import compare_in_tiles
 from hamsift.llm.weighted_minhash import ConsistentSampler
 from hamsift.operators.lookup import lookup_join
@@ -98,8 +99,14 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, settings: MinHashSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each class of near duplicates."""
-    return keep_documents(docs, find_near_duplicates(docs, settings))
+    """One row of ``docs``, with all its columns, for each class of near duplicates.
+
+    Finding the classes shuffles the texts once; the rows that stay are not shuffled again.
+    """
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    judged = find_near_duplicates(docs, settings).join(repeated, "doc_id", "left")
+    exceptions = judged.where("NOT kept OR count > 1").select("doc_id", "kept")
+    return thin_documents(docs, ["doc_id"], exceptions)
 
 
 def _sketch(settings: MinHashSettings, vectors: Vectors) -> pa.Table:
