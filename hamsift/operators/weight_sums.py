@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hamsift.functions.constants import dictionary
-from hamsift.operators.lookup import bytes_in_worker, lookup_join
+from hamsift.operators.lookup import bytes_in_worker
+from hamsift.operators.word_table import WordTable
 from hamsift.runtime import checkpoint, collect_if_small
 
 MAX_INLINE_WEIGHTS = 100_000
@@ -34,7 +35,7 @@ def choose_weight_sums(
     by_word = checkpoint(weights.groupBy("word").agg(F.array(*of_model).alias("weights")))
     if bytes_in_worker(by_word, 8 * len(names)) <= max_broadcast_bytes:
         return BroadcastSums(by_word)
-    return JoinedSums(by_word, len(names))
+    return JoinedSums(by_word, len(names), max_broadcast_bytes)
 
 
 class InlineSums:
@@ -79,22 +80,17 @@ class BroadcastSums:
 
 
 class JoinedSums:
-    """The weights stay distributed. Only the distinct token lists are stored and joined by word."""
+    """Only the weights of frequent words are broadcast; rare tokens are joined by word."""
 
-    def __init__(self, by_word: DataFrame, n_models: int):
-        self._by_word, self._n_models = by_word, n_models
+    def __init__(self, by_word: DataFrame, n_models: int, max_broadcast_bytes: int):
+        self._names = [f"weight_{nth}" for nth in range(n_models)]
+        columns = {name: F.col("weights")[nth] for nth, name in enumerate(self._names)}
+        self._table = WordTable(by_word.withColumns(columns), self._names, max_broadcast_bytes)
 
     def __call__(self, rows: DataFrame, tokens: Column, only: Column | None) -> Summed:
-        keyed = rows.withColumn("_tokens", F.coalesce(tokens, F.array())).withColumn(
-            "_text", F.unhex(F.sha2(F.to_json("_tokens"), 256))
-        )
-        texts = checkpoint(keyed.select("_text", "_tokens").distinct())
-        occurrences = texts.select("_text", F.posexplode("_tokens").alias("position", "word"))
-        found = F.sort_array(F.collect_list(F.struct("position", "weights")))["weights"]
-        matched = lookup_join(occurrences, self._by_word, "word").groupBy("_text")
-        sums = checkpoint(matched.agg(_add_up(found, range(self._n_models)).alias("_sums")))
-        summed = lookup_join(keyed.drop("_tokens"), sums, "_text", "left")
-        return summed, _chosen(F.coalesce("_sums", F.lit([0.0] * self._n_models)), only)
+        found = F.transform("_known", lambda token: F.array(*(token[n] for n in self._names)))
+        sums = _add_up(found, range(len(self._names)) if only is None else [only])
+        return self._table.match(rows, tokens, "_known", in_order=True), sums
 
 
 def _add_up(found: Column, models: Sequence[int | Column]) -> Column:

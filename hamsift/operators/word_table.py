@@ -6,11 +6,12 @@ that have such tokens are shuffled to meet their matches. No key of these joins
 word that many rows share is frequent.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from hamsift.runtime import checkpoint
 
 _VALUE_BYTES = 8
 _REST = "_rest"
-_TOKEN = "word: string, tf: double"
+_MATCHES = "_matches"
 
 
 class WordTable:
@@ -35,93 +36,110 @@ class WordTable:
     ):
         self._table, self._values, self._max_bytes = table, list(values), max_broadcast_bytes
         self._value_bytes = _VALUE_BYTES * len(values)
-        self._count_all = self._counter(table, is_complete=True) if self._fits(table) else None
+        self._whole = self._broadcast(table, is_complete=True) if self._fits(table) else None
 
     def match(
-        self, rows: DataFrame, tokens: Column, output: str, frequency: Column | None = None
+        self,
+        rows: DataFrame,
+        tokens: Column,
+        output: str,
+        frequency: Column | None = None,
+        in_order: bool = False,
     ) -> DataFrame:
         """Add ``output``: per known word among ``tokens`` its values and ``tf``, by rising values.
 
+        With ``in_order``, each known token has its own entry of ``position`` and values instead.
         Null tokens give an empty array. If the table is too large to broadcast, the words of
         ``rows`` are counted first, unless ``frequency`` gives that count from the table's columns.
         ``rows`` is then never stored but read up to four times, so it must not change between
         reads. The result is the same however much is broadcast.
         """
-        if self._count_all:
-            return rows.withColumn(output, self._count_all(tokens)["found"])
-        if frequency is not None:
-            used = self._table.select("word", *self._values, frequency.alias("freq"))
-            return self._match_in_two_parts(rows, tokens, output, used)
-
-        # Unknown words stay in, so that the frequent ones among them are not shuffled either.
-        counts = count_words(rows.select(tokens.alias("tokens")))
-        used = checkpoint(counts.join(self._table.select("word", *self._values), "word", "left"))
-        if self._fits(known := used.dropna()):
-            return rows.withColumn(output, self._counter(known, is_complete=True)(tokens)["found"])
-        return self._match_in_two_parts(rows, tokens, output, used)
-
-    def _match_in_two_parts(
-        self, rows: DataFrame, tokens: Column, output: str, used: DataFrame
-    ) -> DataFrame:
-        sized = used.withColumns({"rarity": -F.col("freq"), "size": entry_bytes(self._value_bytes)})
-        ranked = checkpoint(with_running_totals(sized, ["rarity", "word"], ["size"]))
-        is_frequent = F.col("running_size") <= self._max_bytes
-        count = self._counter(ranked.where(is_frequent), is_complete=False)
-        rare_words = ranked.where(~is_frequent).select("word", *self._values).dropna()
-
-        # The generator keeps the filters below from counting a row's tokens twice.
-        counted = rows.withColumn(output, F.explode(F.array(count(tokens))))
+        kinds = dict(self._table.select(self._values).dtypes)
+        fields = {"position": "int", **kinds} if in_order else {**kinds, "tf": "double"}
+        frequent, rare = self._split(rows, tokens, frequency)
+        looked_up = _look_up(frequent, tokens, fields)
+        if rare is None:
+            return rows.withColumn(output, looked_up["found"])
+
+        # The generator keeps the filters below from looking up a row's tokens twice.
+        counted = rows.withColumn(output, F.explode(F.array(looked_up)))
         found, rest = F.col(output)["found"], F.col(output)["rest"]
         digest = F.unhex(F.sha2(F.to_json(F.sort_array(rest)), 256))
         waiting = counted.where(F.size(rest) > 0).withColumn(_REST, digest)
         matches = (
             waiting.select(_REST, F.inline(rest))
-            .join(rare_words, "word")
+            .join(rare, "word")
             .distinct()
             .groupBy(_REST)
-            .agg(F.collect_list(F.struct(*self._values, "tf")).alias("_matches"))
+            .agg(F.collect_list(F.struct(*fields)).alias(_MATCHES))
         )
-        merged = F.sort_array(F.concat(output, F.coalesce("_matches", F.array())))
+        merged = F.sort_array(F.concat(output, F.coalesce(_MATCHES, F.array())))
         completed = waiting.withColumn(output, found).join(matches, _REST, "left")
         done = counted.where(F.size(rest) == 0).withColumn(output, found)
-        return done.unionByName(completed.withColumn(output, merged).drop(_REST, "_matches"))
+        return done.unionByName(completed.withColumn(output, merged).drop(_REST, _MATCHES))
+
+    def _split(
+        self, rows: DataFrame, tokens: Column, frequency: Column | None
+    ) -> tuple[Broadcast, DataFrame | None]:
+        """The most frequent words of ``rows``, and the table's rows for the others, if any."""
+        if self._whole:
+            return self._whole, None
+        if frequency is None:
+            # Unknown words stay in, so that the frequent ones among them are not shuffled either.
+            counts = count_words(rows.select(tokens.alias("tokens")))
+            table = self._table.select("word", *self._values)
+            used = checkpoint(counts.join(table, "word", "left"))
+            if self._fits(known := used.dropna()):
+                return self._broadcast(known, is_complete=True), None
+        else:
+            used = self._table.select("word", *self._values, frequency.alias("freq"))
+        sized = used.withColumns({"rarity": -F.col("freq"), "size": entry_bytes(self._value_bytes)})
+        ranked = checkpoint(with_running_totals(sized, ["rarity", "word"], ["size"]))
+        is_frequent = F.col("running_size") <= self._max_bytes
+        rare = ranked.where(~is_frequent).select("word", *self._values).dropna()
+        return self._broadcast(ranked.where(is_frequent), is_complete=False), rare
 
     def _fits(self, words: DataFrame) -> bool:
         return bytes_in_worker(words, self._value_bytes) <= self._max_bytes
 
-    def _counter(self, words: DataFrame, is_complete: bool) -> Callable[[Column], Column]:
-        """From tokens to those ``found`` with values in ``words``, and the ``rest`` not listed.
-
-        If the words are complete, other tokens are simply unknown and there is no rest.
-        """
+    def _broadcast(self, words: DataFrame, is_complete: bool) -> Broadcast:
+        """The words by rising values, unknown ones last. If complete, no other is known."""
         order = [(name, "ascending") for name in self._values]
         table = words.select("word", *self._values).toArrow().sort_by(order)
         index = pd.Index(table["word"].to_numpy(), dtype=object)
         values = {name: table[name].drop_null().to_numpy() for name in self._values}
-        n_known = len(values[self._values[0]])
-        shared = words.sparkSession.sparkContext.broadcast((index, values))
-        fields = ", ".join(f"{name}: {kind}" for name, kind in words.select(self._values).dtypes)
-        returns = f"found array<struct<{fields}, tf: double>>, rest array<struct<{_TOKEN}>>"
-
-        @F.arrow_udf(returns)
-        def count(lists: pa.Array) -> pa.Array:
-            listed, columns = shared.value
-            encoded = lists.flatten().dictionary_encode("encode")
-            places = listed.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
-            places = np.where(places < 0, len(listed) + np.arange(len(places)), places)
-            owners = lists.value_parent_indices().to_numpy()
-            entries, tf = np.unique(owners << 32 | places[encoded.indices], return_counts=True)
-            owners, places = entries >> 32, entries & 0xFFFFFFFF
-
-            def per_row(chosen: np.ndarray, parts: dict) -> pa.ListArray:
-                offsets = np.searchsorted(owners[chosen], np.arange(len(lists) + 1))
-                structs = pa.record_batch(parts | {"tf": tf[chosen].astype(float)})
-                return pa.ListArray.from_arrays(offsets.astype(np.int32), structs.to_struct_array())
-
-            is_known, is_rest = places < n_known, (places >= len(listed)) & (not is_complete)
-            known = {name: column[places[is_known]] for name, column in columns.items()}
-            rest = {"word": encoded.dictionary.take(places[is_rest] - len(listed))}
-            both = per_row(is_known, known), per_row(is_rest, rest)
-            return pa.StructArray.from_arrays(both, ["found", "rest"])
-
-        return count
+        return words.sparkSession.sparkContext.broadcast((index, values, is_complete))
+
+
+def _look_up(shared: Broadcast, tokens: Column, fields: Mapping[str, str]) -> Column:
+    """The entries ``found`` among the broadcast words, and the ``rest`` of words still to join."""
+    own = "tf" if "tf" in fields else "position"
+    entry = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    token = f"word: string, {own}: {fields[own]}"
+
+    @F.arrow_udf(f"found array<struct<{entry}>>, rest array<struct<{token}>>")
+    def look_up(lists: pa.Array) -> pa.Array:
+        listed, values, is_complete = shared.value
+        encoded = lists.flatten().dictionary_encode("encode")
+        places = listed.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
+        places = np.where(places < 0, len(listed) + np.arange(len(places)), places)[encoded.indices]
+        owners = lists.value_parent_indices().to_numpy()
+        if own == "tf":
+            entries, counts = np.unique(owners << 32 | places, return_counts=True)
+            owners, places, numbers = entries >> 32, entries & 0xFFFFFFFF, counts.astype(float)
+        else:
+            numbers = (np.arange(len(owners)) - np.searchsorted(owners, owners)).astype(np.int32)
+
+        def per_row(chosen: np.ndarray, columns: dict, names: list[str]) -> pa.ListArray:
+            offsets = np.searchsorted(owners[chosen], np.arange(len(lists) + 1))
+            structs = pa.record_batch(columns | {own: numbers[chosen]}).select(names)
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), structs.to_struct_array())
+
+        is_known = places < min(map(len, values.values()))
+        is_rest = (places >= len(listed)) & (not is_complete)
+        known = {name: column[places[is_known]] for name, column in values.items()}
+        rest = {"word": encoded.dictionary.take(places[is_rest] - len(listed))}
+        both = per_row(is_known, known, list(fields)), per_row(is_rest, rest, ["word", own])
+        return pa.StructArray.from_arrays(both, ["found", "rest"])
+
+    return look_up(tokens)

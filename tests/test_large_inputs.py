@@ -97,7 +97,9 @@ def test_large_models_score_like_inlined_ones(spark, awkward_tables, max_bytes):
     assert_same_rows(large.score_as_of(deliveries, time), inlined.score_as_of(deliveries, time))
 
 
-@pytest.mark.parametrize("limits", [(9, 0), (0, 999), (0, 0)], ids=["inline", "broadcast", "join"])
+@pytest.mark.parametrize(
+    "limits", [(9, 0), (0, 999), (0, 200), (0, 0)], ids=["inline", "broadcast", "split", "join"]
+)
 def test_margins_are_equal_to_the_last_bit_at_any_model_size(spark, limits):
     weights = {"a": 0.1, "b": 0.2, "c": 0.3, "d": -0.6}
     orders = [*permutations(weights), "a" * 10, "adxada", "x"]
