@@ -4,10 +4,13 @@ Nearly all shingles are unique, so their frequency table is larger than the corp
 broadcast. Instead, documents are dealt into blocks of bounded size, and shingles into as many
 buckets. A block reports each of its distinct shingles once, packed per bucket; a bucket adds up
 the reports and answers each with the totals. A shingle that occurs everywhere thus costs its
-bucket one entry per block.
+bucket one entry per block. With very many blocks, reports pass through relays, so that each
+shuffled row still holds hundreds of shingles.
 """
 
+import math
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +27,12 @@ BLOCK_BYTES = 6 * MEGABYTE
 # The top of a shingle's hash picks its bucket, and by default these lowest bytes name it there. A
 # bucket has about a million shingles at any corpus size, so one in a million then shares a count.
 KEY_BYTES = 5
+# The most buckets that a block reports to directly.
+MAX_DIRECT_BUCKETS = 4096
 
-_ADDRESS = "sender long, bucket long"
+_REPORTS = "sender long, bucket long, keys binary, counts binary"
+_ANSWERS = "sender long, bucket long, totals binary"
+_HASH_BYTES = 8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,18 +76,19 @@ def map_tfidf_vectors(
     # Repeats of an id go in the sort that forms the blocks, which can spill; a block cannot.
     blocks = dealt.groupBy("block", "doc_id").agg(F.min("text").alias("text")).groupBy("block")
 
-    def report(block: pa.Table) -> pa.Table:
-        counts = _count_shingles(block, n_words)
-        return _report(counts, block["block"][0].as_py(), n_blocks, key_bytes)
+    n_buckets, sent_bytes, answered = n_blocks, key_bytes, _answers
+    if n_blocks > MAX_DIRECT_BUCKETS:
+        n_buckets, sent_bytes = math.isqrt(n_blocks) + 1, _HASH_BYTES
+        answered = partial(_answers_through_relays, n_buckets)
 
-    def answer(reports: pa.Table) -> pa.Table:
-        return _answer(reports, key_bytes)
+    def report(block: pa.Table) -> pa.Table:
+        counts, sender = _count_shingles(block, n_words), block["block"][0].as_py()
+        return _report(counts.distinct, np.bincount(counts.codes), sender, n_buckets, sent_bytes)
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return function(_weigh(_count_shingles(block, n_words), answers, n_docs))
+        return function(_weigh(_count_shingles(block, n_words), _totals_in(answers), n_docs))
 
-    reports = blocks.applyInArrow(report, f"{_ADDRESS}, keys binary, counts binary")
-    answers = reports.groupBy("bucket").applyInArrow(answer, f"{_ADDRESS}, totals binary")
+    answers = answered(blocks.applyInArrow(report, _REPORTS), key_bytes)
     return blocks.cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)
 
 
@@ -119,31 +127,71 @@ def _hash_shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarra
     return scramble(rolled[run_indices(padded[:-1], per_text)]), per_text
 
 
-def _report(counts: _Counts, block: int, n_buckets: int, key_bytes: int) -> pa.Table:
-    buckets = ((counts.distinct >> 32) * n_buckets >> 32).astype(np.int64)
+def _answers(reports: DataFrame, key_bytes: int) -> DataFrame:
+    def answer(received: pa.Table) -> pa.Table:
+        _, codes, totals = _add_up(received, key_bytes)
+        return _replies(received, totals[codes])
+
+    return reports.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+
+
+def _answers_through_relays(n_ranges: int, reports: DataFrame, key_bytes: int) -> DataFrame:
+    """Answer reports on ``n_ranges`` wide ranges of hashes, each of which has as many buckets.
+
+    A relay adds up what ``n_ranges`` blocks report on one range, which is one block's worth, and
+    then reports on it like a block.
+    """
+    relay = F.col("sender") - F.col("sender") % n_ranges + F.col("bucket")
+    relays = reports.withColumn("relay", relay).repartition("relay").groupBy("relay")
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        distinct, _, totals = _add_up(received, _HASH_BYTES)
+        return _report(distinct, totals, received["relay"][0].as_py(), n_ranges**2, key_bytes)
+
+    def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        _, codes, _ = _add_up(received, _HASH_BYTES)
+        return _replies(received, _totals_in(answers)[codes])
+
+    answers = _answers(relays.applyInArrow(pass_on, _REPORTS), key_bytes)
+    return relays.cogroup(answers.groupBy("sender")).applyInArrow(hand_back, _ANSWERS)
+
+
+def _report(
+    distinct: np.ndarray, counts: np.ndarray, sender: int, n_buckets: int, key_bytes: int
+) -> pa.Table:
+    buckets = ((distinct >> 32) * n_buckets >> 32).astype(np.int64)
     bounds = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
-    keys = counts.distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
+    keys = distinct.astype("<u8").view(np.uint8).reshape(-1, _HASH_BYTES)[:, :key_bytes]
     return pa.table(
         {
-            "sender": np.full(len(bounds) - 1, block),
+            "sender": np.full(len(bounds) - 1, sender),
             "bucket": buckets[bounds[:-1]],
             "keys": pack(keys.ravel(), bounds * key_bytes),
-            "counts": pack(np.bincount(counts.codes).astype(np.uint32), bounds),
+            "counts": pack(counts.astype(np.uint32), bounds),
         }
     )
 
 
-def _answer(reports: pa.Table, key_bytes: int) -> pa.Table:
-    counts, offsets = unpack(reports["counts"].combine_chunks(), np.uint32)
-    keys = np.zeros((len(counts), 8), np.uint8)
+def _add_up(reports: pa.Table, key_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, each entry's place among them, and their totals."""
+    counts, _ = unpack(reports["counts"].combine_chunks(), np.uint32)
+    keys = np.zeros((len(counts), _HASH_BYTES), np.uint8)
     keys[:, :key_bytes] = unpack(reports["keys"].combine_chunks())[0].reshape(-1, key_bytes)
-    _, codes = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
-    totals = np.bincount(codes, counts).astype(np.float32)[codes]
-    return reports.select(["sender", "bucket"]).append_column("totals", pack(totals, offsets))
+    distinct, codes = np.unique(keys.view("<u8").ravel(), return_inverse=True)
+    return distinct, codes, np.bincount(codes, counts)
+
+
+def _replies(reports: pa.Table, totals: np.ndarray) -> pa.Table:
+    _, offsets = unpack(reports["counts"].combine_chunks(), np.uint32)
+    packed = pack(totals.astype(np.float32), offsets)
+    return reports.select(["sender", "bucket"]).append_column("totals", packed)
+
+
+def _totals_in(answers: pa.Table) -> np.ndarray:
+    return unpack(answers.sort_by("bucket")["totals"].combine_chunks(), np.float32)[0]
 
 
-def _weigh(counts: _Counts, answers: pa.Table, n_docs: int) -> Vectors:
-    frequencies, _ = unpack(answers.sort_by("bucket")["totals"].combine_chunks(), np.float32)
+def _weigh(counts: _Counts, frequencies: np.ndarray, n_docs: int) -> Vectors:
     rarity = 1 + np.log((1 + n_docs) / (1 + frequencies.astype(np.float64)))
     weights = (counts.occurrences * rarity[counts.codes]).astype(np.float32)
     is_shared = (frequencies > 1)[counts.codes]

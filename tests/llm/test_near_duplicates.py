@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hamsift.llm import near_duplicates, tiles
+from hamsift.llm import near_duplicates, shingles, tiles
 from hamsift.llm.arrays import offsets_of
 from hamsift.llm.components import connected_components
 from hamsift.llm.near_duplicates import MinHashSettings, drop_near_duplicates, find_near_duplicates
@@ -157,6 +157,24 @@ def test_many_repeats_of_an_id_count_once_and_cost_no_second_shuffle_of_texts(sp
     assert "ReusedExchange" in physical_plan(weighed)
 
 
+@pytest.mark.parametrize("direct_buckets", [1000, 1], ids=["direct", "relayed"])
+def test_frequencies_cover_all_blocks_by_either_route(spark, monkeypatch, direct_buckets):
+    monkeypatch.setattr(shingles, "MAX_DIRECT_BUCKETS", direct_buckets)
+    chance = random.Random(4)
+    lists = [prose(chance, 30) for _ in range(200)]
+
+    def total_weights(vectors):
+        totals = np.add.reduceat(vectors.weights, vectors.offsets[:-1], dtype=float)
+        return pa.table({"doc_id": vectors.doc_ids, "weight": totals})
+
+    docs = documents(spark, map(" ".join, lists))
+    weighed = map_tfidf_vectors(docs, 1, total_weights, "doc_id long, weight double", 1000)
+
+    frequency = Counter(word for words in lists for word in set(words))
+    expected = [sum(1 + math.log(201 / (1 + frequency[word])) for word in own) for own in lists]
+    assert dict(weighed.collect()) == pytest.approx(dict(enumerate(expected)))
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
