@@ -24,7 +24,9 @@ from hamsift.llm.tagger import PADDING, Tagger, character_codes, train_tagger
 
 MAX_DOCUMENTS = 5_000
 MAX_SNIPPETS = 20_000
-TRAINING_STEPS = 400
+TRAINING_STEPS = 600
+# A leak costs more than a false alarm, so every character leans this much towards being tagged.
+RECALL_BIAS = 0.3
 BATCH_SIZE = 48
 WINDOW_LENGTH = 96
 CONTEXT = 96
@@ -97,7 +99,9 @@ def train_pii_tagger(
         codes, tags = np.stack(windows, axis=2)
         return codes, tags
 
-    return train_tagger(draw_batch, N_TAGS, n_steps, seed)
+    tagger = train_tagger(draw_batch, N_TAGS, n_steps, seed)
+    tagger.output_bias[0] -= RECALL_BIAS
+    return tagger
 
 
 def _cut_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
