@@ -63,6 +63,22 @@ def test_upsert_then_refresh(spark, run, corpus, folder, awkward_tables):
     assert documents.where("original_text = 'win 7 free'").first().tf_vector == "1.0"
 
 
+def test_bucket_an_exported_collection(spark, run, corpus, folder):
+    run(f"export --input {corpus} --target path={folder}/documents --min-count 5")
+    exported = spark.read.text(f"{folder}/documents").collect()
+
+    run(f"bucket --target path={folder}/documents")
+
+    assert_same_rows(spark.read.text(f"{folder}/documents", pathGlobFilter="part-key*"), exported)
+
+
+def test_audit_splits_a_corpus(spark, run, folder, tiny_tables):
+    messages = f"{tiny_tables}/labeled_sms.parquet"
+    assert "true" in run(f"audit --input {messages} --output {folder}/a --quarantine {folder}/b")
+    kept, suspect = (spark.read.parquet(f"{folder}/{name}") for name in "ab")
+    assert_same_rows(kept.union(suspect.drop("margin")), spark.read.parquet(messages))
+
+
 def test_filter_a_range_of_days(spark, run, folder, awkward_tables):
     run(
         f"filter --input {awkward_tables}/incoming_sms.parquet --models {awkward_tables} "
