@@ -5,6 +5,8 @@ documents thus belongs to one pair of tiles, however many buckets it shares, and
 A vector travels once to each tile that holds a possible partner.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,14 +39,20 @@ def compare_in_tiles(
     def compare(docs: pa.Table) -> pa.Table:
         return _compare(threshold, with_pivots, docs)
 
-    routes = broadcast_if_small(checkpoint(_routes(checkpoint(_tiled(members)))))
+    # A tile meets the tiles of a few pivots, but without those it may meet all others.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = checkpoint(_tiled(members, n_tasks if with_pivots else math.isqrt(2 * n_tasks)))
+    routes = broadcast_if_small(checkpoint(_routes(tiled)))
     is_pivot = F.transform("bands", lambda bucket: F.array_contains("pivot_of", bucket))
     sent = vectors.join(routes, "doc_id").withColumn("is_pivot", is_pivot).drop("pivot_of")
     return sent.groupBy("low_tile", "high_tile").applyInArrow(compare, _OUTCOMES)
 
 
-def _tiled(members: DataFrame) -> DataFrame:
-    """Leaders get tiles of their own where they are many, so that few tiles meet all others."""
+def _tiled(members: DataFrame, least_tiles: int) -> DataFrame:
+    """Fill tiles only partly if that is needed for ``least_tiles``, which keep all tasks busy.
+
+    Leaders get tiles of their own where they are many, so that few tiles meet all others.
+    """
     facts = "doc_id", "class_id", "weight", "reach", "pivot_of"
     docs = members.groupBy(*facts).agg(
         F.max_by("bucket", F.struct("size", "bucket")).alias("largest_bucket"),
@@ -53,7 +61,8 @@ def _tiled(members: DataFrame) -> DataFrame:
         F.collect_list(F.struct("bucket", "leads")).alias("seats"),
     )
     lined_up = with_running_totals(docs, ["largest_bucket", "ever_leads", "doc_id"], ["load"])
-    tile = F.expr(f"(running_load - load) DIV {SHINGLES_PER_TILE}").alias("tile")
+    per_tile = f"least({SHINGLES_PER_TILE}, ceil(total_load / {least_tiles}))"
+    tile = F.expr(f"(running_load - load) DIV {per_tile}").alias("tile")
     return lined_up.select(*facts, tile, "seats")
 
 
