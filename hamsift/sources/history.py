@@ -49,9 +49,9 @@ class FolderHistory:
 
     def replace_partitions(self, draft: str) -> None:
         """Put each sub-folder of ``draft`` in the place of the one with its name."""
-        self._finish()
+        self.finish()
         self._files.move(draft, self.decided)
-        self._finish()
+        self.finish()
 
     def retire(self, partition: str = _WHOLE) -> None:
         """Keep the folder, or its sub-folder ``partition``, only as an earlier version."""
@@ -61,7 +61,7 @@ class FolderHistory:
             moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
             self._files.move(self._place(partition), f"{versions}/{moment}")
 
-    def _finish(self) -> None:
+    def finish(self) -> None:
         """Carry out a replacement that is decided; its emptied folder then is a draft again."""
         if self._files.exists(self.decided):
             for partition in self._files.names(self.decided):
