@@ -44,7 +44,7 @@ class HashedNgrams:
 
     def __post_init__(self):
         if not (1 <= self.min_words <= self.max_words and 1 <= self.n_buckets <= MAX_BUCKETS):
-            raise InputError(f"Use runs of one word or more, and 1 to {MAX_BUCKETS:,} buckets.")
+            raise ValueError(f"Use runs of one word or more, and 1 to {MAX_BUCKETS:,} buckets.")
 
     @property
     def dtype(self) -> np.dtype:

@@ -2,10 +2,13 @@ import hashlib
 import math
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import pytest
+from pyspark import cloudpickle
 
 from hamsift.errors import InputError
 from hamsift.llm import queries
@@ -96,12 +99,18 @@ def test_nothing_is_drawn_from_too_few_documents(spark, texts, percent):
 
 
 def test_impossible_settings_are_refused(spark):
-    with pytest.raises(InputError):
+    with pytest.raises(ValueError, match="runs of one word"):
         HashedNgrams(min_words=2, max_words=1)
     with pytest.raises(InputError):
         resample(documents(spark, []), documents(spark, []), 101)
 
 
+def test_the_features_load_in_a_worker_without_the_library(folder):
+    load = "import pickle, sys; sys.modules['hamsift'] = None; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps(HashedNgrams())
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=folder, check=True)
+
+
 def test_the_query_equals_a_plain_draw(spark, small_tables):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(small_tables, "documents")]
     target = [row["text"] for row in table_rows(small_tables, "benchmark")]
