@@ -45,7 +45,9 @@ def compare_in_tiles(
     routes = broadcast_if_small(checkpoint(_routes(tiled)))
     is_pivot = F.transform("bands", lambda bucket: F.array_contains("pivot_of", bucket))
     sent = vectors.join(routes, "doc_id").withColumn("is_pivot", is_pivot).drop("pivot_of")
-    return sent.groupBy("low_tile", "high_tile").applyInArrow(compare, _OUTCOMES)
+    # Similar vectors compress so well that Spark, going by bytes, would give one task many pairs.
+    dealt = sent.repartitionByRange(n_tasks, "low_tile", "high_tile")
+    return dealt.groupBy("low_tile", "high_tile").applyInArrow(compare, _OUTCOMES)
 
 
 def _tiled(members: DataFrame, least_tiles: int) -> DataFrame:
