@@ -9,9 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
-from hamsift.functions.json_text import encoded, member_value, members_of
+from hamsift.functions.json_text import encoded, first_value
 
 _MARK = '{"$'
+_WRAPPER = '{"$json":'
 
 
 def key_of_variant(key: Column, written: Column) -> Column:
@@ -24,7 +25,7 @@ def key_of_variant(key: Column, written: Column) -> Column:
     return F.coalesce(
         F.when((kind == "STRING") & ~text.startswith(_MARK), text),
         object_key(object_id(key)),
-        F.concat(F.lit('{"$json":'), exact, F.lit("}")),
+        F.concat(F.lit(_WRAPPER), exact, F.lit("}")),
     )
 
 
@@ -38,8 +39,8 @@ def key_of_value(key: Column, data_type: DataType) -> Column:
 
 def key_as_json(key: Column) -> Column:
     """The JSON text of the key that has this text form."""
-    parsed = F.try_parse_json(key)
-    typed = F.coalesce(object_key(object_id(parsed)), member_value(members_of(key), "$json"))
+    parsed, wrapped = F.try_parse_json(key), F.when(key.startswith(_WRAPPER), first_value(key))
+    typed = F.coalesce(object_key(object_id(parsed)), wrapped)
     return F.coalesce(F.when(key.startswith(_MARK) & parsed.isNotNull(), typed), encoded(key))
 
 

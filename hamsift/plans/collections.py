@@ -173,7 +173,7 @@ def save_under_any_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     folder = new_work_folder(spark, "any-key")
     collection = inputs.stage_collection(spark, sf_dir, folder)
-    messages = read_table(spark, sf_dir, "labeled_sms").select("sms_id", "label", "sms_text")
+    messages = read_texts(spark, sf_dir, "labeled_sms").select("sms_id", "label", "sms_text")
     collection.write(messages.toDF("_id", "label", "original_text"), "append")
 
     writes = _writes_under_object_keys(spark, sf_dir)

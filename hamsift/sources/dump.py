@@ -66,7 +66,7 @@ def from_json_lines(lines: DataFrame, schema: StructType, **options: str) -> Dat
     typed = {"_id": StructField("_id", VariantType())} if has_text_key else {}
     fields = StructType([typed.get(field.name, field) for field in schema])
     document = F.from_json("raw_line", fields, {"mode": "FAILFAST", **options})
-    parsed = lines.select("raw_line", _once(document, "document")).where("document IS NOT NULL")
+    parsed = lines.select("raw_line", once(document, "document")).where("document IS NOT NULL")
     columns = {name: F.col("document")[name] for name in schema.names}
     columns |= {name: _key_in_line(columns[name]) for name in typed}
     return parsed.select(*(column.alias(name) for name, column in columns.items()))
@@ -75,7 +75,7 @@ def from_json_lines(lines: DataFrame, schema: StructType, **options: str) -> Dat
 def with_members(lines: DataFrame, strings: Sequence[str] = ()) -> DataFrame:
     """Add the ``members`` of ``raw_line``, and the text of those named that are ``strings``."""
     values = {name: json_text.member_value(F.col("members"), name) for name in strings}
-    split = lines.select("*", _once(json_text.members_of(F.col("raw_line")), "members"))
+    split = lines.select("*", once(json_text.members_of(F.col("raw_line")), "members"))
     return split.withColumns(values).withColumns({n: json_text.decoded(F.col(n)) for n in strings})
 
 
@@ -94,7 +94,7 @@ def written_leaves(lines: DataFrame) -> DataFrame:
     branches = lines.select("_id", F.lit("").alias("member_path"), F.col("raw_line").alias("value"))
     while not (levels and branches.isEmpty()):
         children = (
-            branches.select("_id", "member_path", _once(json_text.members_of(value), "members"))
+            branches.select("_id", "member_path", once(json_text.members_of(value), "members"))
             .select("_id", "member_path", F.inline(json_text.last_of_each_name(F.col("members"))))
             .select("_id", F.concat_ws("/", "member_path", step).alias("member_path"), value)
         )
@@ -114,6 +114,11 @@ def json_leaves(lines: DataFrame) -> DataFrame:
     return written_leaves(lines).withColumns(values).drop("leaf_text")
 
 
+def once(value: Column, name: str) -> Column:
+    """Behind a generator, a costly value is computed once however often it is read or filtered."""
+    return F.explode(F.array(value)).alias(name)
+
+
 def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``document``: the ``_id`` and ``fields`` of a line that is exactly one JSON object.
 
@@ -134,10 +139,4 @@ def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _key_in_line(parsed: Column) -> Column:
-    written = json_text.member_value(json_text.members_of(F.col("raw_line")), "_id")
-    return keys.key_of_variant(parsed, written)
-
-
-def _once(value: Column, name: str) -> Column:
-    """Behind a generator, a costly value is computed once however often it is read or filtered."""
-    return F.explode(F.array(value)).alias(name)
+    return keys.key_of_variant(parsed, json_text.number_member(F.col("raw_line"), "_id"))

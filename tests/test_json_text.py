@@ -76,6 +76,12 @@ def test_setting_a_member_changes_no_other(spark, lines):
     assert list(map(parsed, changed)) == [parsed(line) | {"a": '"new"'} for line in lines]
 
 
+def test_a_number_is_found_at_the_top_level_under_any_spelling_of_its_name(spark):
+    lines = ['{"a":{"_id":1}, "\\u005Fid" : 2E0 ,"b":"\\"_id\\":3"}', '{"_id":1,"_id":-2,"c":[]}']
+    numbers = evaluate(spark, lambda line: json_text.number_member(line, "_id"), [*lines, "{}"])
+    assert numbers == ["2E0", "-2", None]
+
+
 def test_long_wide_and_deep_values(spark):
     def values_of(line):
         return json_text.members_of(line)["value"]
