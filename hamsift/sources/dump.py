@@ -54,7 +54,7 @@ def as_json_lines(documents: DataFrame, *beside: str) -> DataFrame:
     written = keys.key_as_json(key) if isinstance(key_type, StringType) else json_text.encoded(key)
     others = F.lit("}")
     if documents.drop("_id", *beside).columns:
-        members = F.to_json(F.struct("*").dropFields("_id", *beside), json_text.KEEP_NULLS)
+        members = F.to_json(F.struct("*").dropFields("_id", *beside), json_text.LOSSLESS)
         others = F.overlay(members, F.lit(","), 1)
     line = F.concat(F.lit('{"_id":'), written, others).alias("raw_line")
     return documents.select(line, keys.key_of_value(key, key_type).alias("_id"), *beside)
