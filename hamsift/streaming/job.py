@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hamsift.runtime import cached, local_frame
@@ -99,15 +100,18 @@ def first_deliveries(stream: DataFrame, *keys: str) -> DataFrame:
 
     That rules out a watermark, so the state keeps every key, though nothing else. Spark sends all
     rows of a key to one task, so repeats that lie close together are dropped before the shuffle.
+    Only the keys go to a Python worker for that; the other columns stay in the JVM.
     """
 
-    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            firsts = rows.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(*columns: pa.Array) -> pa.Array:
+        places = np.arange(len(columns[0]))
+        rows = pa.table([*columns, places], [*keys, "_place"])
+        firsts = rows.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+        return pa.array(np.isin(places, firsts["_place_min"].to_numpy()))
 
-    return stream.mapInArrow(drop_nearby_repeats, stream.schema).dropDuplicates(list(keys))
+    is_first = is_first_in_batch.asNondeterministic()(*keys)
+    return stream.where(is_first).dropDuplicates(list(keys))
 
 
 @contextmanager
