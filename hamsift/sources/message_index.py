@@ -7,9 +7,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamsift.operators.ordering import with_position
+from hamsift.runtime import checkpoint
 from hamsift.sources.files import Files
 
 MESSAGES_PER_RANGE = 1_000_000
+# Enough to keep most ranges within a tenth of their intended size.
+SAMPLES_PER_RANGE = 200
 
 _SCHEMA = "msg_id bigint, sms_text string, id_range int"
 
@@ -26,9 +30,7 @@ class MessageIndex:
         cls, deliveries: DataFrame, path: str, messages_per_range: int = MESSAGES_PER_RANGE
     ) -> "MessageIndex":
         """Store ``msg_id`` and ``sms_text`` in ranges of even size, however the ids are spread."""
-        n_ranges = deliveries.count() // messages_per_range + 1
-        shares = [nth / n_ranges for nth in range(n_ranges)]
-        splits = sorted(set(deliveries.approxQuantile("msg_id", shares, 0.1 / n_ranges))) or [0.0]
+        splits = _range_starts(deliveries.select("msg_id"), messages_per_range) or [0.0]
         ranged = _with_range(deliveries.select("msg_id", "sms_text"), splits)
         writer = ranged.hint("rebalance", "id_range").write.partitionBy("id_range")
         writer.parquet(f"{path}/deliveries")
@@ -42,6 +44,16 @@ class MessageIndex:
         return self._deliveries.where(F.col("id_range").isin(ranges)).drop("id_range")
 
 
+def _range_starts(ids: DataFrame, messages_per_range: int) -> list[float]:
+    """The executors sort a sample of the ids, and only one id per range is collected."""
+    if ids.count() <= messages_per_range:
+        return []
+    step = min(SAMPLES_PER_RANGE, messages_per_range)
+    sample = checkpoint(ids.dropna().sample(step / messages_per_range, seed=0))
+    starts = with_position(sample, "msg_id", "place").where(F.col("place") % step == 0)
+    return sorted({float(row.msg_id) for row in starts.collect()})
+
+
 def _with_range(rows: DataFrame, splits: list[float]) -> DataFrame:
     bounds = [-math.inf, *splits, math.inf]
     ranges = Bucketizer(splits=bounds, inputCol="msg_id", outputCol="id_range")

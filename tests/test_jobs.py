@@ -195,6 +195,18 @@ def test_a_load_of_reports_reads_only_the_ranges_and_days_that_it_names(spark, f
     assert_same_rows(labels.read().select("sms_text", "target", "n_reports"), expected)
 
 
+def test_ranges_of_messages_are_even_however_the_ids_are_spread(spark, folder):
+    deliveries = spark.range(20_000).selectExpr("id * id * id AS msg_id", "'text' AS sms_text")
+
+    MessageIndex.build(deliveries, folder, messages_per_range=2_000)
+
+    ranges = spark.read.parquet(f"{folder}/deliveries").groupBy("id_range").count()
+    sizes = [n_messages for _, n_messages in ranges.collect()]
+    assert sum(sizes) == 20_000
+    assert len(sizes) <= 12
+    assert max(sizes) < 2_600
+
+
 def test_refiling_a_day_replaces_all_of_it_and_nothing_else(spark, folder):
     times = [datetime(2025, 3, 1, 23, 59, 59, 999_999), datetime(2025, 3, 2), datetime(2025, 3, 3)]
     rows = [(nth, "sender", None, time, "free") for nth, time in enumerate(times)]
