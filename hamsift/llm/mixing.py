@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from hamsift.errors import InputError
 from hamsift.operators.lookup import lookup_join
 from hamsift.operators.ordering import with_position, with_running_totals
-from hamsift.runtime import checkpoint
+from hamsift.runtime import broadcast_if_small, checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
+# A route is five numbers, and there are about two routes per source and partition.
+MAX_BROADCAST_ROUTES = 2_000_000
 
 
 def repeating_weights(*weights: float) -> Column:
@@ -36,11 +38,13 @@ class Mix:
 
     ``sizes`` has ``doc_id``, ``source``, ``size``, ``source_size`` and ``target`` of every
     document. ``schedule`` has ``position`` (from 0), ``doc_id`` and ``repeat`` (from 0) for each
-    time that a document is taken.
+    time that a document is taken. ``shared_ids`` lists each ``doc_id`` that several rows have.
     """
 
     sizes: DataFrame
     schedule: DataFrame
+    shared_ids: DataFrame
+    seed: int
 
     def usage(self) -> DataFrame:
         """``sizes`` with the ``copies`` that the mix takes, and the words ``taken`` by that."""
@@ -48,13 +52,50 @@ class Mix:
         counted = self.sizes.join(copies, "doc_id", "left").fillna({"copies": 0})
         return counted.withColumn("taken", F.col("copies") * F.col("size"))
 
-    def arrange(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` in the order of the mix, each as often as it is taken.
+    def arrange(
+        self, docs: DataFrame, max_broadcast_routes: int = MAX_BROADCAST_ROUTES
+    ) -> DataFrame:
+        """The rows of ``docs``, as they were mixed, in the order of the mix and as often as taken.
 
-        Written as Parquet, they get their positions back from ``frames.with_stored_position``.
+        The mix is cut into one part per shuffle partition, and a part takes an unbroken stretch of
+        each source's queue. The ends of these stretches, the routes, tell a row its parts where it
+        is read, so texts are shuffled once. Beyond ``max_broadcast_routes`` it takes two shuffles.
+
+        Written as Parquet, the rows get their positions back from ``frames.with_stored_position``.
         """
-        rows = _one_per_id(docs, F.struct("*"))
-        return self.schedule.join(rows, "doc_id").orderBy("position").select("row.*")
+        n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        draw = _place_in_queue(self.seed)
+        # Cutting each queue into lanes leaves a row only a few routes to try.
+        lane = F.xxhash64("source", F.floor(draw / 2.0**64 * n_parts)).alias("lane")
+
+        visits = checkpoint(self.schedule.join(self.sizes.select("doc_id", lane), "doc_id"))
+        part_rows = F.lit(visits.count() // n_parts + 1)
+        part = F.call_function("div", F.col("position"), part_rows).cast("int")
+        visits = visits.withColumn("part", part)
+        ends = F.min(draw).alias("first"), F.max(draw).alias("last")
+        routes = checkpoint(visits.groupBy("lane", "repeat", "part").agg(*ends))
+
+        visit = ["part", "doc_id", "repeat"]
+        routed = (
+            self._measured_rows(docs)
+            .select("doc_id", lane, F.struct("*").alias("row"))
+            .join(broadcast_if_small(routes, max_broadcast_routes), "lane")
+            .where(draw.between(F.col("first"), F.col("last")))
+            .select(*visit, "row")
+        )
+        places = visits.drop("lane").repartitionById(n_parts, "part").hint("shuffle_hash")
+        placed = routed.repartitionById(n_parts, "part").join(places, visit)
+        return placed.sortWithinPartitions("position").select("row.*")
+
+    def _measured_rows(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with one row per id. Only the rows that share an id are shuffled for that."""
+        if self.shared_ids.isEmpty():
+            return docs
+        shared = broadcast_if_small(self.shared_ids)
+        rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
+        chosen = _one_per_id(rows.join(shared, "doc_id", "left_semi"), F.col("row"))
+        unrivalled = rows.join(shared, "doc_id", "left_anti")
+        return unrivalled.select("row").union(chosen.select("row")).select("row.*")
 
 
 def mix_sources(
@@ -79,22 +120,30 @@ def mix_sources(
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")
     # A key that is never null and sorts the null source last.
     queue = F.coalesce(F.concat(F.lit("0"), "row.source"), F.lit("1")).alias("queue")
-    sized = checkpoint(_one_per_id(docs, F.struct("source", size)).select("doc_id", "row.*", queue))
+    measured = _one_per_id(docs, F.struct("source", size))
+    sized = checkpoint(measured.select("doc_id", "row.*", queue, "n_rows"))
     sources = checkpoint(sized.groupBy("queue", "source").agg(F.sum("size").alias("source_size")))
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     sizes = lookup_join(sized, _targets(sources, weight, float(budget), max_repeats), "queue")
     return Mix(
         sizes.select("doc_id", "source", "size", "source_size", "target"),
-        _schedule(sizes, budget, max_repeats, seed),
+        _schedule(sizes.drop("n_rows"), budget, max_repeats, seed),
+        sized.where(F.col("n_rows") > 1).select("doc_id"),
+        seed,
     )
 
 
+def _place_in_queue(seed: int) -> Column:
+    return F.xxhash64("doc_id", F.lit(seed))
+
+
 def _one_per_id(docs: DataFrame, row: Column) -> DataFrame:
-    """``doc_id`` and ``row`` of one row for each id, the same one whatever ``row`` holds."""
+    """Per ``doc_id`` its ``n_rows`` and ``row`` of one, the same one whatever ``row`` holds."""
     drawn = docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id", row.alias("row"), F.xxhash64("source", "text").alias("draw")
     )
-    return drawn.groupBy("doc_id").agg(F.min_by("row", "draw").alias("row"))
+    chosen = F.min_by("row", "draw").alias("row")
+    return drawn.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows"))
 
 
 def _targets(sources: DataFrame, weight: Column, budget: float, max_repeats: int) -> DataFrame:
@@ -120,7 +169,7 @@ def _targets(sources: DataFrame, weight: Column, budget: float, max_repeats: int
 
 def _schedule(sizes: DataFrame, budget: float, max_repeats: int, seed: int) -> DataFrame:
     waiting = sizes.where((F.col("size") > 0) & (F.col("target") > 0)).drop("source")
-    shuffled = waiting.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    shuffled = waiting.withColumn("draw", _place_in_queue(seed))
     queued = with_running_totals(shuffled, ["draw", "doc_id"], ["size"], ["queue"])
     served = F.col("repeat") * F.col("source_size") + F.col("running_size")
     visits = queued.withColumn("repeat", F.explode(F.lit(list(range(max_repeats))))).select(

@@ -2,11 +2,12 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
-from hamsift.llm.mixing import mix_sources, named_weights, repeating_weights
-from hamsift.runtime import local_frame
-from tests.helpers import assert_same_rows
+from hamsift.llm.mixing import MAX_BROADCAST_ROUTES, mix_sources, named_weights, repeating_weights
+from hamsift.runtime import local_frame, session_setting
+from tests.helpers import assert_same_rows, shuffles
 from tests.llm.corpora import with_clashing_columns
 
 SCHEMA = "doc_id long, source string, text string"
@@ -45,6 +46,24 @@ def test_the_schedule_is_that_of_a_plain_fair_queue(spark, many_tasks):
     assert any(repeat for _, _, repeat, _ in visits[:n_taken])
 
 
+@pytest.mark.parametrize(("max_routes", "n_shuffles"), [(MAX_BROADCAST_ROUTES, 1), (0, 2)])
+def test_texts_go_straight_to_their_part_of_the_mix(spark, many_tasks, max_routes, n_shuffles):
+    chance = random.Random(5)
+    sources = chance.choices(["hot", "b", "c", None], [12, 3, 1, 2], k=600)
+    rows = [(nth, source, f"{nth} " * chance.randint(1, 9)) for nth, source in enumerate(sources)]
+    docs = local_frame(spark, rows, SCHEMA)
+    mix = mix_sources(docs, repeating_weights(5, 2, 1), seed=7)
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        arranged = mix.arrange(docs, max_routes)
+        result = list(map(tuple, arranged.collect()))
+
+    assert result == [rows[visit.doc_id] for visit in sorted(mix.schedule.collect())]
+    moved = [n_rows for schema, n_rows in shuffles(arranged) if "text" in schema]
+    assert len(moved) == n_shuffles
+    assert moved[0] <= len(result)
+
+
 def test_odd_rows_and_the_order_of_arranged_documents(spark):
     long_text = "w\t" * 50_000
     rows = [(1, "a", "x\vy"), (1, "a", "x\vy"), (2, "a", None), (3, "blank", " "), (None, "a", "z")]
@@ -74,4 +93,6 @@ def test_of_different_rows_with_one_id_the_one_measured_is_the_one_taken(spark):
 
 
 def test_an_empty_table(spark):
-    assert mix_sources(local_frame(spark, [], SCHEMA), repeating_weights(1)).usage().collect() == []
+    docs = local_frame(spark, [], SCHEMA)
+    mix = mix_sources(docs, repeating_weights(1))
+    assert mix.usage().collect() == mix.arrange(docs).collect() == []
