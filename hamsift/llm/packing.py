@@ -2,15 +2,15 @@
 
 This is best-fit packing as in H. Ding et al., "Fewer Truncations Improve Language Modeling", ICML
 2024. It is planned for the whole corpus at once from the number of pieces of each length, so no
-room is lost at the edges of partitions. Tasks then look up the place of each piece by its rank.
+room is lost at the edges of partitions. Tasks then find each piece's place by binary search.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.errors import InputError
@@ -19,12 +19,11 @@ from hamsift.llm.best_fit import Placement, best_fit_decreasing
 from hamsift.llm.frames import ids_and_texts, stored, text_slices
 from hamsift.llm.word_encoder import encoder_for
 from hamsift.operators.ordering import with_running_totals
-from hamsift.runtime import broadcast_if_small, checkpoint, local_frame
+from hamsift.runtime import broadcast_if_small, checkpoint
 
 CAPACITY = 2048
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
-_PLACEMENTS = ", ".join(f"{name} long" for name in Placement._fields)
 
 
 def pack_sequences(
@@ -99,21 +98,35 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts = dict(rows.groupBy(fitting_length).count().collect())
     if None in counts:
         raise InputError(f"{counts[None]:,} pieces do not have a length from 1 to {capacity}.")
-    plan = local_frame(pieces.sparkSession, best_fit_decreasing(counts, capacity), _PLACEMENTS)
+    plan = best_fit_decreasing(counts, capacity)
 
-    counted = rows.withColumn("n", F.lit(1))
-    ranked = with_running_totals(counted, ["doc_id", "piece"], ["n"], group_by=["length"])
-    rank = F.col("running_n") - 1
-    nth, each = rank - F.col("first_rank"), F.col("per_sequence")
-    return (
-        ranked.join(broadcast_if_small(plan), "length")
-        .where((nth >= 0) & (rank < F.col("end_rank")))
-        .select(
-            "row.*",
-            (F.col("first_sequence") + F.call_function("div", nth, each)).alias("sequence_id"),
-            (F.col("filled") + nth % each * F.col("length")).alias("offset"),
-        )
-    )
+    counted = rows.withColumns({"shortness": -F.col("length"), "n": F.lit(1)})
+    ranked = with_running_totals(counted, ["shortness", "doc_id", "piece"], ["n"])
+    place = _place_in_turn(pieces.sparkSession, plan, F.col("running_n") - 1)
+    return ranked.select("row", place.alias("place")).select("row.*", "place.*")
+
+
+def _place_in_turn(spark: SparkSession, plan: Iterable[Placement], turn: Column) -> Column:
+    """``sequence_id`` and ``offset`` of the piece that ``plan`` places after ``turn`` others.
+
+    The capacity bounds the size of the plan. One length may have most of its placements, so they
+    are searched rather than joined.
+    """
+    table = np.array(list(plan), np.int64).reshape(-1, len(Placement._fields))
+    shared = spark.sparkContext.broadcast(table)
+
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        runs = Placement(*shared.value.T)
+        first_turns = offsets_of(runs.end_rank - runs.first_rank)
+        for turns in map(np.asarray, batches):
+            run = np.searchsorted(first_turns, turns, side="right") - 1
+            nth_sequence, nth_piece = np.divmod(turns - first_turns[run], runs.per_sequence[run])
+            sequences = runs.first_sequence[run] + nth_sequence
+            offsets = runs.filled[run] + nth_piece * runs.length[run]
+            yield pa.StructArray.from_arrays([sequences, offsets], ["sequence_id", "offset"])
+
+    return place(turn)
 
 
 def _as_pieces(

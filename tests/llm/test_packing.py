@@ -92,6 +92,21 @@ def test_places_are_those_of_one_global_best_fit(spark, many_tasks):
     assert_same_rows(found, plain_places(rows, 50))
 
 
+def test_one_frequent_length_fills_thousands_of_different_rooms(spark):
+    capacity, n_long, short = 32_768, 4000, 100
+    rooms = range(1, n_long + 1)
+    n_short = sum(room // short for room in rooms)
+    length = F.when(F.col("id") < n_long, capacity - 1 - F.col("id")).otherwise(short)
+    pieces = spark.range(n_long + n_short).select("id", F.lit(0), length)
+
+    placed = place_pieces(pieces.toDF("doc_id", "piece", "length"), capacity)
+
+    places = [(room - 1, 0) for room in rooms]
+    places += [(r - 1, capacity - r + n * short) for r in rooms for n in range(r // short)]
+    found = placed.orderBy("doc_id").select("sequence_id", "offset")
+    assert list(map(tuple, found.collect())) == places
+
+
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
 def test_sequences_give_back_every_document(spark, many_tasks, name):
     texts, path = [*ODD_TEXTS, *("a" + " a" * n for n in (62, 63, 126))], tokenizer_file(name)
