@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from hamsift.errors import InputError
 from hamsift.llm.arrays import MEGABYTE, offsets_of, unpack
+from hamsift.llm.bloom import with_bloom_hits
 from hamsift.llm.frames import ids_and_texts, map_texts, stored, text_slices
 from hamsift.operators.ordering import with_running_totals
-from hamsift.runtime import broadcast_if_small, checkpoint
+from hamsift.runtime import MAX_BROADCAST_ROWS, checkpoint
 
 # What separates words once A to Z are lower-cased: all of ASCII but digits and small letters.
 SEPARATORS = rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -115,10 +116,23 @@ def resample(
     return _rank_highest(scored, F.col("n_words") >= min_words, percent)
 
 
-def drawn_documents(docs: DataFrame, draw: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id ``resample`` has drawn."""
+def drawn_documents(
+    docs: DataFrame, draw: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose id ``resample`` has drawn.
+
+    Up to ``max_broadcast_rows`` ids are broadcast. Beyond that, a Bloom filter drops undrawn rows
+    where they are read, and only its hits are shuffled to an exact join.
+    """
     drawn = checkpoint(draw.where(F.col("rank").isNotNull()).select("doc_id"))
-    return docs.join(broadcast_if_small(drawn), "doc_id", "left_semi").to(docs.schema)
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    if drawn.count() <= max_broadcast_rows:
+        drawn = F.broadcast(drawn)
+    else:
+        # The generator keeps Spark from moving the exact join ahead of the filter.
+        hit = F.explode(F.when(F.col("is_hit"), F.array("doc_id"))).alias("doc_id")
+        rows = with_bloom_hits(rows, drawn, "doc_id").select(hit, "row")
+    return rows.join(drawn, "doc_id", "left_semi").select("row.*")
 
 
 def bucket_gains(in_corpus: np.ndarray, in_target: np.ndarray) -> np.ndarray:

@@ -13,8 +13,8 @@ from pyspark import cloudpickle
 from hamsift.errors import InputError
 from hamsift.llm import queries
 from hamsift.llm.importance import HashedNgrams, drawn_documents, resample
-from hamsift.runtime import local_frame
-from tests.helpers import assert_same_rows, table_rows
+from hamsift.runtime import local_frame, session_setting
+from tests.helpers import assert_same_rows, shuffles, table_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -92,6 +92,20 @@ def test_documents_like_the_target_are_drawn_and_keep_their_columns(spark):
     assert sum(likes) >= 45
 
 
+def test_a_large_draw_shuffles_few_texts_but_the_drawn_ones(spark):
+    rows = [(nth, f"text {nth}") for nth in range(5000)] + [(0, None), (None, "nameless")]
+    docs = with_clashing_columns(local_frame(spark, rows, "doc_id int, text string"))
+    draw = spark.range(5000).selectExpr("id AS doc_id", "if(id % 10 = 0, id + 1, NULL) AS rank")
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        drawn = drawn_documents(docs, draw, max_broadcast_rows=100)
+        found = drawn.collect()
+
+    assert drawn.dtypes == docs.dtypes
+    assert_same_rows([(row.doc_id, row.text) for row in found], rows[::10])
+    assert max(n_rows for _, n_rows in shuffles(drawn)) < 600
+
+
 @pytest.mark.parametrize(("texts", "percent"), [([], 100), (["a", None], 100), (["a " * 20], 99)])
 def test_nothing_is_drawn_from_too_few_documents(spark, texts, percent):
     draw = resample(documents(spark, texts), documents(spark, ["a"]), percent)
