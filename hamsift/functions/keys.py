@@ -3,25 +3,32 @@
 A string is its own text. An object id is written ``{"$oid":"..."}``, whatever else its object
 holds. Any other key is wrapped, as in ``{"$json":7}``, and so is a string that starts like these
 forms. Spacing, escapes, the order of members and zeros after a decimal point make no difference.
+Nor does the exponent with which doubles are written: a key ``1.0E7`` is the key ``10000000``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
-from hamsift.functions.json_text import encoded, first_value
+from hamsift.functions.json_text import encoded, first_value, normalized
 
 _MARK = '{"$'
 _WRAPPER = '{"$json":'
+# Such a number fits the decimal type exactly, unless it has over 20 digits before the point.
+_SCALED_UP, _DECIMAL = r"\A-?\d+(?:\.\d{1,18})?[eE]\+?\d\d?\z", "decimal(38, 18)"
 
 
 def key_of_variant(key: Column, written: Column) -> Column:
     """The text form of a parsed key; null for null.
 
-    A number that a variant can only approximate, such as one of 40 digits, is taken as ``written``.
+    A variant only approximates numbers of over 38 digits or with an exponent. At any depth, these
+    are taken as ``written``, so that different keys never meet.
     """
     kind, text = F.schema_of_variant(key), key.cast("string")
-    exact = F.when(kind == "DOUBLE", written).when(~F.is_variant_null(key), F.to_json(key))
+    plain = F.regexp_extract(written, _SCALED_UP, 0).try_cast(_DECIMAL).cast("variant")
+    unrounded = F.coalesce(F.to_json(plain), normalized(written))
+    may_be_rounded = kind.rlike("DOUBLE|VARIANT")
+    exact = F.when(may_be_rounded, unrounded).when(~F.is_variant_null(key), F.to_json(key))
     return F.coalesce(
         F.when((kind == "STRING") & ~text.startswith(_MARK), text),
         object_key(object_id(key)),

@@ -139,4 +139,4 @@ def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _key_in_line(parsed: Column) -> Column:
-    return keys.key_of_variant(parsed, json_text.number_member(F.col("raw_line"), "_id"))
+    return keys.key_of_variant(parsed, json_text.last_member(F.col("raw_line"), "_id"))

@@ -78,7 +78,7 @@ def test_setting_a_member_changes_no_other(spark, lines):
 
 def test_a_number_is_found_at_the_top_level_under_any_spelling_of_its_name(spark):
     lines = ['{"a":{"_id":1}, "\\u005Fid" : 2E0 ,"b":"\\"_id\\":3"}', '{"_id":1,"_id":-2,"c":[]}']
-    numbers = evaluate(spark, lambda line: json_text.number_member(line, "_id"), [*lines, "{}"])
+    numbers = evaluate(spark, lambda line: json_text.last_member(line, "_id"), [*lines, "{}"])
     assert numbers == ["2E0", "-2", None]
 
 
@@ -108,6 +108,16 @@ def test_keys_are_equal_exactly_where_their_text_forms_are(spark):
         ['{"a":1,"b":[true]}', '{"b": [true], "a": 1}'],
         [f"{10**41}"],
         [f"{10**41 + 1}"],
+        ["10000000", "1.0E7", "1e+07", "10000000.0"],
+        ["-12345678.5", "-1.23456785E7"],
+        ["1e99"],
+        [f'{{"n":{10**41},"s":"#1e2\\""}}', f'{{ "s": "\\u00231e2\\"", "n": {10**41} }}'],
+        [f'{{"n":{10**41 + 1},"s":"#1e2\\""}}'],
+        [f'{{"n":"#{10**41}","s":"#1e2\\""}}'],
+        [f'["$",-2,null,{10**41}]', f'["$", -2.0, null, {10**41}]'],
+        [f'["$",-2,null,{10**41 + 1}]'],
+        ["[1e2]"],
+        ["[1e999]"],
     ]
 
     def text_forms(written):
