@@ -1,5 +1,6 @@
 """Vocabularies, which fix the positions of words, and the term-frequency vectors built on them."""
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -96,7 +97,8 @@ class Vocabulary:
         """
         self.require_words()
         if self.words is not None:
-            counter = CountVectorizerModel.from_vocabulary(self.words, "_tokens", output)
+            counter = _word_counter(rows.sparkSession, self.words)
+            counter.setInputCol("_tokens").setOutputCol(output)
             with_tokens = rows.withColumn("_tokens", F.coalesce(tokens, F.array()))
             return counter.transform(with_tokens).drop("_tokens")
         matched = self._positions.match(rows, tokens, output, F.col("freq") if own_corpus else None)
@@ -150,5 +152,14 @@ def empty_word_lists(word_lists: DataFrame) -> DataFrame:
     return sizes.where(F.col("n_words") == 0).select("list_name")
 
 
+def _word_counter(spark: SparkSession, words: Sequence[str]) -> CountVectorizerModel:
+    """The words go to the JVM as one string, where ``from_vocabulary`` makes two calls a word."""
+    separator = uuid.uuid4().hex
+    pattern = getattr(spark._jvm, "java.util.regex.Pattern").compile(separator)
+    model_class = getattr(spark._jvm, "org.apache.spark.ml.feature.CountVectorizerModel")
+    model = model_class(pattern.split(separator.join(words), -1))
+    return CountVectorizerModel(model)
+
+
 def _distinct_lower_case(words: DataFrame) -> DataFrame:
     return words.where(F.col("word").isNotNull()).withColumn("word", F.lower("word")).distinct()

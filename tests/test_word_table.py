@@ -81,6 +81,21 @@ def test_frequent_unknown_words_and_unused_known_ones_cost_no_shuffle(spark):
     assert not shuffles(matched)
 
 
+def test_a_long_list_of_any_words_gives_the_same_vectors_on_every_path(spark):
+    odd = ["", " ", "\n", "\r\n", "\\", "\\n", "\x00", "a b", "é", "😀"]
+    words = sorted([*odd, *(f"w{nth}" for nth in range(50_000))])
+    listed = Vocabulary.from_words(local_frame(spark, zip(words), "word string"))
+    tokens = [*odd, "w49999", "😀", "unknown"]
+    rows = local_frame(spark, [(tokens,)], "tokens array<string>")
+
+    whole = replace(listed, words=None)
+    expected = Counter(words.index(token) for token in tokens[:-1])
+    for vocabulary in listed, whole, replace(whole, max_broadcast_bytes=300):
+        (vector,) = vocabulary.vectorize(rows, F.col("tokens")).select("features").first()
+        assert vector.size == len(words)
+        assert dict(zip(vector.indices, vector.values, strict=True)) == expected
+
+
 def margin_by_retraining(rows, left_out):
     def tokens(text):
         return [] if text is None else text.lower().split(" ")
