@@ -42,6 +42,10 @@ class Files:
         """The sorted names in ``folder``, without those that Spark treats as hidden."""
         return sorted(status.getPath().getName() for status in self._visible(folder))
 
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The bytes of each of the ``names`` in ``folder``."""
+        return {status.getPath().getName(): status.getLen() for status in self._visible(folder)}
+
     def has_data(self, folder: str) -> bool:
         """Whether ``folder`` holds more than markers and the leftovers of a stopped write."""
         return len(self._visible(folder)) > 0
