@@ -21,8 +21,9 @@ _SCALED_UP, _DECIMAL = r"\A-?\d+(?:\.\d{1,18})?[eE]\+?\d\d?\z", "decimal(38, 18)
 def key_of_variant(key: Column, written: Column) -> Column:
     """The text form of a parsed key; null for null.
 
-    A variant only approximates numbers of over 38 digits or with an exponent. At any depth, these
-    are taken as ``written``, so that different keys never meet.
+    A variant only approximates numbers of over 38 digits or with an exponent. These are taken as
+    ``written`` at any depth, so that different keys never meet. Only a key that is itself a number
+    of up to 20 whole digits has its positive exponent multiplied out.
     """
     kind, text = F.schema_of_variant(key), key.cast("string")
     plain = F.regexp_extract(written, _SCALED_UP, 0).try_cast(_DECIMAL).cast("variant")

@@ -76,6 +76,33 @@ def test_setting_a_member_changes_no_other(spark, lines):
     assert list(map(parsed, changed)) == [parsed(line) | {"a": '"new"'} for line in lines]
 
 
+def plain_normal_form(value):
+    if isinstance(value, dict):
+        members = (f"{plain_normal_form(n)}:{plain_normal_form(value[n])}" for n in sorted(value))
+        return "{" + ",".join(members) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(plain_normal_form, value)) + "]"
+    if isinstance(value, Number):
+        return {"2.0": "2", "-0": "0", "1.50": "1.5"}.get(value, value)
+    return json.dumps(value, ensure_ascii=False)
+
+
+def test_normalizing_rounds_no_number_and_is_stable(spark, lines):
+    def has_distinct_names(line):
+        objects = []
+        json.loads(line, object_pairs_hook=objects.append)
+        return all(len(dict(members)) == len(members) for members in objects)
+
+    longest_exact = ["9" * 38, "-0." + "1" * 38, "1." + "1" * 37]
+    values = [*filter(has_distinct_names, lines), *(f"[{n},{n}1]" for n in longest_exact)]
+
+    normal = evaluate(spark, json_text.normalized, values)
+
+    assert len(values) > 200
+    assert normal == [plain_normal_form(parsed(value)) for value in values]
+    assert evaluate(spark, json_text.normalized, normal) == normal
+
+
 def test_a_number_is_found_at_the_top_level_under_any_spelling_of_its_name(spark):
     lines = ['{"a":{"_id":1}, "\\u005Fid" : 2E0 ,"b":"\\"_id\\":3"}', '{"_id":1,"_id":-2,"c":[]}']
     numbers = evaluate(spark, lambda line: json_text.last_member(line, "_id"), [*lines, "{}"])
