@@ -7,6 +7,10 @@ of near copies in linear time. Members still outside the bucket's largest class
 with the rest of it, tile against tile. No pair is compared twice. In a family of texts that are
 alike but not linked, such as form letters, that work is quadratic, at one matrix product per pair
 of tiles.
+
+Shingles are sketched and compared under two weightings, and either can link a pair. TF-IDF sees
+past added boilerplate. But copies make their own text frequent, so in a large group TF-IDF lets a
+few edits outweigh it. Term frequency alone does not depend on how many copies there are.
 """
 
 from dataclasses import dataclass
@@ -24,7 +28,7 @@ from hamsift.llm.components import connected_components
 from hamsift.llm.frames import stored
 from hamsift.llm.shingles import BLOCK_BYTES, KEY_BYTES, Vectors, map_tfidf_vectors
 from hamsift.llm.thinning import thin_documents
-from hamsift.llm.tiles import compare_in_tiles
+from hamsift.llm.tiles import BOUNDS, WEIGHTINGS, compare_in_tiles, in_reach_of, widest_bounds
 from hamsift.llm.weighted_minhash import ConsistentSampler
 from hamsift.operators.lookup import lookup_join
 from hamsift.runtime import checkpoint
@@ -32,9 +36,9 @@ from hamsift.runtime import checkpoint
 # Weights have single precision; a similarity that equals the threshold must still reach it.
 TOLERANCE = 1e-6
 
-_SKETCHES = (
-    "doc_id long, fingerprint binary, n_shingles long, weight double, reach double, "
-    "bands array<long>, hashes binary, weights binary"
+_SKETCHES = ", ".join(
+    ["doc_id long, fingerprint binary, n_shingles long, bands array<long>, hashes binary"]
+    + [f"{name} binary, {name}_weight double, {name}_reach double" for name in WEIGHTINGS]
 )
 
 
@@ -82,7 +86,7 @@ def find_near_duplicates(
 
     # Documents with equal vectors take part through one representative, however many they are.
     banded = sketches.where(F.col("bands").isNotNull())
-    first = F.min(F.struct("doc_id", "n_shingles", "weight", "reach", "bands")).alias("first")
+    first = F.min(F.struct("doc_id", "n_shingles", *BOUNDS, "bands")).alias("first")
     representatives = checkpoint(
         banded.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
     )
@@ -110,38 +114,41 @@ def drop_near_duplicates(
 
 
 def _sketch(settings: MinHashSettings, vectors: Vectors) -> pa.Table:
-    """Band keys and two exact bounds, which follow from the weight that other documents share.
+    """Per weighting, band keys and two exact bounds, which follow from the weight that is shared.
 
     Only shared shingles can lie in an intersection. A document that shares less than the threshold
-    of its weight has no near duplicate and needs no bands. Any other cannot be similar to a
+    of either weight has no near duplicate and needs no bands. Any other cannot be similar to a
     document that is heavier than its ``reach``.
     """
     threshold, starts = settings.threshold - TOLERANCE, vectors.offsets[:-1]
-    weight = np.add.reduceat(vectors.weights, starts, dtype=np.float64)
-    shared = np.add.reduceat(vectors.weights * vectors.is_shared, starts, dtype=np.float64)
-    may_match = shared >= threshold * weight
+    weightings = np.stack([vectors.weights, vectors.counts])
+    weight = np.add.reduceat(weightings, starts, axis=1, dtype=np.float64)
+    shared = np.add.reduceat(weightings * vectors.is_shared, starts, axis=1, dtype=np.float64)
+    may_match = (shared >= threshold * weight).any(axis=0)
+    reach = shared * (1 + threshold) / threshold - weight
 
     sampler = ConsistentSampler(settings.n_bands * settings.band_size)
     fingerprints, bands = [], {}
     for (start, end), needs_bands in zip(pairwise(vectors.offsets), may_match, strict=True):
-        hashes, weights = vectors.hashes[start:end], vectors.weights[start:end]
+        hashes, weights = vectors.hashes[start:end], weightings[:, start:end]
         fingerprints.append(xxhash.xxh3_128_digest(hashes.tobytes() + weights.tobytes()))
         if needs_bands and fingerprints[-1] not in bands:
-            bands[fingerprints[-1]] = sampler.band_keys(hashes, weights, settings.n_bands)
+            # Adding its number keeps the buckets of each weighting apart.
+            keys = [sampler.band_keys(hashes, own, settings.n_bands) for own in weights]
+            bands[fingerprints[-1]] = np.concatenate([own + nth for nth, own in enumerate(keys)])
 
     banded_rows = pa.array(np.arange(len(starts)), mask=~may_match)
-    return pa.table(
-        {
-            "doc_id": vectors.doc_ids,
-            "fingerprint": fingerprints,
-            "n_shingles": np.diff(vectors.offsets),
-            "weight": weight,
-            "reach": shared * (1 + threshold) / threshold - weight,
-            "bands": pa.array([bands.get(key) for key in fingerprints], pa.list_(pa.int64())),
-            "hashes": pack(vectors.hashes, vectors.offsets).take(banded_rows),
-            "weights": pack(vectors.weights, vectors.offsets).take(banded_rows),
-        }
-    )
+    columns = {
+        "doc_id": vectors.doc_ids,
+        "fingerprint": fingerprints,
+        "n_shingles": np.diff(vectors.offsets),
+        "bands": pa.array([bands.get(key) for key in fingerprints], pa.list_(pa.int64())),
+        "hashes": pack(vectors.hashes, vectors.offsets).take(banded_rows),
+    }
+    for nth, name in enumerate(WEIGHTINGS):
+        columns[name] = pack(weightings[nth], vectors.offsets).take(banded_rows)
+        columns |= {f"{name}_weight": weight[nth], f"{name}_reach": reach[nth]}
+    return pa.table(columns)
 
 
 def _shared_buckets(representatives: DataFrame) -> DataFrame:
@@ -150,7 +157,7 @@ def _shared_buckets(representatives: DataFrame) -> DataFrame:
     A bucket's pivot is the member that has the most company in all its buckets.
     """
     bucket = F.explode("bands").alias("bucket")
-    entries = representatives.select("doc_id", "n_shingles", "weight", "reach", bucket)
+    entries = representatives.select("doc_id", "n_shingles", *BOUNDS, bucket)
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     company = F.sum("size").over(Window.partitionBy("doc_id")).alias("company")
     members = checkpoint(lookup_join(entries, checkpoint(sizes), "bucket").select("*", company))
@@ -181,17 +188,16 @@ def _unsettled(waiting: DataFrame, classes: DataFrame) -> DataFrame:
         .withColumn("class_id", F.coalesce("class_id", "doc_id"))
     )
     per_class = placed.groupBy("bucket", "class_id").agg(
-        F.count("*").alias("size"), F.min("weight").alias("weight"), F.max("reach").alias("reach")
+        F.count("*").alias("size"), *widest_bounds()
     )
     buckets = per_class.groupBy("bucket").agg(
         F.sum("size").alias("size"),
         F.max(F.struct("size", "class_id")).alias("largest"),
-        F.min("weight").alias("least_weight"),
-        F.max("reach").alias("most_reach"),
+        F.struct(*widest_bounds()).alias("widest"),
     )
     mixed = checkpoint(buckets.where("size > largest.size"))
     return checkpoint(
         lookup_join(placed, mixed, "bucket")
-        .where("least_weight <= reach AND weight <= most_reach")
+        .where(in_reach_of("widest"))
         .select(*placed.columns, "size", F.expr("class_id != largest.class_id").alias("leads"))
     )

@@ -37,12 +37,13 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vectors(NamedTuple):
-    """Per document, its distinct shingle hashes in ascending order with their weights."""
+    """Per document, its distinct shingle hashes in ascending order, with weights and counts."""
 
     doc_ids: np.ndarray
     offsets: np.ndarray
     hashes: np.ndarray
     weights: np.ndarray
+    counts: np.ndarray
     is_shared: np.ndarray
 
 
@@ -195,5 +196,5 @@ def _weigh(counts: _Counts, frequencies: np.ndarray, n_docs: int) -> Vectors:
     rarity = 1 + np.log((1 + n_docs) / (1 + frequencies.astype(np.float64)))
     weights = (counts.occurrences * rarity[counts.codes]).astype(np.float32)
     is_shared = (frequencies > 1)[counts.codes]
-    hashes = counts.distinct[counts.codes]
-    return Vectors(counts.doc_ids, counts.offsets, hashes, weights, is_shared)
+    hashes, occurrences = counts.distinct[counts.codes], counts.occurrences.astype(np.float32)
+    return Vectors(counts.doc_ids, counts.offsets, hashes, weights, occurrences, is_shared)

@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.llm.arrays import unpack
@@ -23,9 +23,24 @@ SHINGLES_PER_TILE = 2**19
 # With more candidates than this per document, a matrix product rules most of them out first.
 _FEW_CANDIDATES = 4
 
+# The columns of a vector's weights. Under each, similar documents are within each other's reach.
+WEIGHTINGS = ("tfidf", "tf")
+BOUNDS = tuple(f"{name}_{bound}" for name in WEIGHTINGS for bound in ("weight", "reach"))
+
 _OUTCOMES = "n_vectors long, n_candidates long, n_verified long, links array<array<long>>"
 
 
+def widest_bounds() -> list[Column]:
+    """Aggregates for the least weight and the most reach in a group, named as in ``BOUNDS``."""
+    return [(F.min if name.endswith("weight") else F.max)(name).alias(name) for name in BOUNDS]
+
+
+def in_reach_of(group: str) -> Column:
+    """Whether a document may be similar to one in a ``group``, a struct of ``widest_bounds``."""
+    fits = "({0}.{1}_weight <= {1}_reach AND {1}_weight <= {0}.{1}_reach)"
+    return F.expr(" OR ".join(fits.format(group, name) for name in WEIGHTINGS))
+
+
 def compare_in_tiles(
     members: DataFrame, vectors: DataFrame, threshold: float, with_pivots: bool
 ) -> DataFrame:
@@ -55,7 +70,7 @@ def _tiled(members: DataFrame, least_tiles: int) -> DataFrame:
 
     Leaders get tiles of their own where they are many, so that few tiles meet all others.
     """
-    facts = "doc_id", "class_id", "weight", "reach", "pivot_of"
+    facts = "doc_id", "class_id", *BOUNDS, "pivot_of"
     docs = members.groupBy(*facts).agg(
         F.max_by("bucket", F.struct("size", "bucket")).alias("largest_bucket"),
         F.bool_or("leads").alias("ever_leads"),
@@ -74,14 +89,13 @@ def _routes(tiled: DataFrame) -> DataFrame:
     Members are summed up per tile before a bucket is joined to itself, so no join has a hot key.
     """
     seats, crowd = tiled.select("*", F.inline("seats")), ["bucket", "tile", "leads"]
-    bounds = F.min("weight").alias("least_weight"), F.max("reach").alias("most_reach")
-    crowds = seats.groupBy(crowd).agg(*bounds).select("bucket", F.struct("*").alias("one"))
+    crowds = seats.groupBy(crowd).agg(*widest_bounds()).select("bucket", F.struct("*").alias("one"))
     meetings = crowds.where("one.leads").join(crowds.toDF("bucket", "other"), "bucket")
     mirrored = F.struct(F.col("other").alias("one"), F.col("one").alias("other"))
     both_ways = meetings.select(F.inline(F.array(F.struct("one", "other"), mirrored)))
     return (
         seats.join(both_ways.select(*(f"one.{name}" for name in crowd), "other"), crowd)
-        .where("other.least_weight <= reach AND weight <= other.most_reach")
+        .where(in_reach_of("other"))
         .select(
             "doc_id",
             "class_id",
@@ -96,19 +110,26 @@ def _routes(tiled: DataFrame) -> DataFrame:
 
 def _compare(threshold: float, with_pivots: bool, docs: pa.Table) -> pa.Table:
     """Verify the candidates of two tiles, skipping those that earlier links already connect."""
-    tiles, totals = docs["tile"].to_numpy(), docs["weight"].to_numpy()
+    tiles = docs["tile"].to_numpy()
     left, right = (np.flatnonzero(tiles == docs[n][0].as_py()) for n in ("low_tile", "high_tile"))
     hashes, offsets = unpack(docs["hashes"].combine_chunks(), np.uint64)
-    weights, _ = unpack(docs["weights"].combine_chunks(), np.float32)
+    weights = {name: unpack(docs[name].combine_chunks(), np.float32)[0] for name in WEIGHTINGS}
+
+    def may_overlap(name: str) -> np.ndarray:
+        totals = docs[f"{name}_weight"].to_numpy()
+        needed = (totals[left, None] + totals[right]) * (threshold / (1 + threshold))
+        return overlap_bounds(hashes, weights[name], offsets, left, right) >= needed
 
     candidates = _candidates(docs, left, right, with_pivots)
     if (n_candidates := np.count_nonzero(candidates)) > _FEW_CANDIDATES * len(docs):
-        needed = (totals[left, None] + totals[right]) * (threshold / (1 + threshold))
-        candidates &= overlap_bounds(hashes, weights, offsets, left, right) >= needed
+        candidates &= np.any([may_overlap(name) for name in WEIGHTINGS], axis=0)
 
-    def vector(row: int) -> tuple[np.ndarray, np.ndarray]:
+    def vector(row: int, name: str) -> tuple[np.ndarray, np.ndarray]:
         own = slice(offsets[row], offsets[row + 1])
-        return hashes[own], weights[own]
+        return hashes[own], weights[name][own]
+
+    def is_similar(one: int, other: int, name: str) -> bool:
+        return weighted_jaccard(*vector(one, name), *vector(other, name)) >= threshold
 
     doc_ids, classes = docs["doc_id"].to_numpy(), docs["class_id"].to_numpy().copy()
     links, n_verified = [], 0
@@ -116,7 +137,7 @@ def _compare(threshold: float, with_pivots: bool, docs: pa.Table) -> pa.Table:
         for other in right[is_partner & (classes[right] != classes[one])]:
             if classes[other] != classes[one]:
                 n_verified += 1
-                if weighted_jaccard(*vector(one), *vector(other)) >= threshold:
+                if any(is_similar(one, other, name) for name in WEIGHTINGS):
                     classes[classes == classes[other]] = classes[one]
                     links.append(doc_ids[[one, other]])
     work = {"n_vectors": [len(docs)], "n_candidates": [n_candidates], "n_verified": [n_verified]}
@@ -132,6 +153,10 @@ def _candidates(
         values = docs[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         return values.reshape(len(docs), -1).T
 
+    def in_reach(name: str) -> np.ndarray:
+        weight, reach = docs[f"{name}_weight"].to_numpy(), docs[f"{name}_reach"].to_numpy()
+        return (weight[left, None] <= reach[right]) & (reach[left, None] >= weight[right])
+
     in_a_bucket, with_its_pivot = np.zeros((2, len(left), len(right)), bool)
     for keys, is_pivot in zip(by_band("bands"), by_band("is_pivot"), strict=True):
         is_shared = keys[left, None] == keys[right]
@@ -139,7 +164,7 @@ def _candidates(
         with_its_pivot |= is_shared & (is_pivot[left, None] | is_pivot[right])
     candidates = with_its_pivot if with_pivots else in_a_bucket & ~with_its_pivot
 
-    weight, reach, classes = (docs[name].to_numpy() for name in ("weight", "reach", "class_id"))
-    candidates &= (weight[left, None] <= reach[right]) & (reach[left, None] >= weight[right])
+    classes = docs["class_id"].to_numpy()
+    candidates &= np.any([in_reach(name) for name in WEIGHTINGS], axis=0)
     candidates &= classes[left, None] != classes[right]
     return np.triu(candidates, 1) if np.array_equal(left, right) else candidates

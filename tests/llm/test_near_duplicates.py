@@ -32,12 +32,13 @@ def classes_by_all_pairs(texts, threshold):
     frequency = Counter(shingle for own in counts for shingle in own)
     rarity = {key: 1 + math.log((1 + len(texts)) / (1 + n)) for key, n in frequency.items()}
     vectors = [{key: n * rarity[key] for key, n in own.items()} for own in counts]
-    totals = [sum(vector.values()) for vector in vectors]
+
+    def jaccard(one, other):
+        common = sum(min(one[key], other[key]) for key in one.keys() & other.keys())
+        return common / (sum(one.values()) + sum(other.values()) - common)
 
     def similarity(a, b):
-        keys = vectors[a].keys() & vectors[b].keys()
-        common = sum(min(vectors[a][key], vectors[b][key]) for key in keys)
-        return common / (totals[a] + totals[b] - common)
+        return max(jaccard(vectors[a], vectors[b]), jaccard(counts[a], counts[b]))
 
     pairs = combinations(range(len(texts)), 2)
     return components(len(texts), (pair for pair in pairs if similarity(*pair) >= threshold - 1e-9))
@@ -96,6 +97,30 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, work):
     assert work["n_candidates"] < 3 * 400
 
 
+@pytest.mark.parametrize("n_copies", [1, 500])
+def test_near_copies_are_found_however_many_copies_there_are(spark, n_copies):
+    chance = random.Random(5)
+    base = prose(chance, 400)
+    # Eight edits leave at least 356 of 396 shingles, which is a similarity above 0.81.
+    near = [edited(chance, base, 8) for _ in range(40)]
+    others = [edited(chance, base, 30), base[:200] + prose(chance, 200), prose(chance, 400)]
+    lists = [*others, *near, *near[:10], *[base] * n_copies]
+
+    found = find_near_duplicates(documents(spark, map(" ".join, lists)))
+
+    assert_same_rows(found.drop("kept"), [(nth, min(nth, 3)) for nth in range(len(lists))])
+
+
+def test_a_long_common_footer_does_not_hide_a_copy(spark):
+    chance = random.Random(6)
+    footer, bodies = prose(chance, 50), [prose(chance, 100) for _ in range(100)]
+    lists = [*(body + footer for body in bodies), bodies[7]]
+
+    found = find_near_duplicates(documents(spark, map(" ".join, lists)))
+
+    assert_same_rows(found.drop("kept"), enumerate([*range(100), 7]))
+
+
 def test_form_letters_lose_no_link_and_no_pair_is_looked_at_twice(spark, work, monkeypatch):
     monkeypatch.setattr(tiles, "MEMBERS_PER_TILE", 64)
     chance = random.Random(3)
@@ -108,11 +133,24 @@ def test_form_letters_lose_no_link_and_no_pair_is_looked_at_twice(spark, work, m
 
     expected = classes_by_all_pairs(texts, 0.8)
     assert_same_rows(found.drop("kept"), enumerate(expected))
-    assert 200 < len(set(expected)) < 256
+    assert set(expected) == {0, 44, 74, 123, 191}
     assert 0.99 * math.comb(256, 2) < work["n_candidates"] <= math.comb(256, 2)
     assert work["n_verified"] < 4 * work["n_vectors"] <= 4 * 2 * 4 * 256
 
 
+def test_form_letters_with_few_links_lose_none(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MEMBERS_PER_TILE", 64)
+    chance = random.Random(3)
+    form = [f"{{{nth // 20}}}" if nth % 20 == 9 else f"w{nth}" for nth in range(240)]
+    texts = [" ".join(form).format(*chance.choices("abcdefg", k=12)) for _ in range(256)]
+
+    found = find_near_duplicates(documents(spark, texts))
+
+    expected = classes_by_all_pairs(texts, 0.8)
+    assert_same_rows(found.drop("kept"), enumerate(expected))
+    assert 200 < len(set(expected)) < 256
+
+
 def test_the_matrix_bound_is_never_below_the_overlap_and_tight_for_equal_weights():
     chance = np.random.default_rng(1)
     dense = (chance.random((30, 5000)) < 0.3) * chance.lognormal(0, 1, 5000).astype(np.float32)
