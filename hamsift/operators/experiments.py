@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from statistics import fmean
 
@@ -17,6 +17,7 @@ from hamsift.functions.logistic import prediction
 from hamsift.operators.evaluation import cell_counts, with_accuracy, with_rates
 from hamsift.operators.scoring import with_prediction
 from hamsift.operators.training import Corpus, FitSettings, count_classes, fit_logistic
+from hamsift.operators.trees import N_BINS, fit_boosted_trees, fit_forest
 from hamsift.operators.word_counts import MIN_COUNT
 from hamsift.runtime import cached, checkpoint, local_frame, map_concurrently
 from hamsift.sources.models import LinearModels
@@ -25,6 +26,8 @@ INVERSE_PENALTIES = (10, 100, 1000)
 TRAIN_PERCENTS = (10, 20, 40, 60)
 # A light penalty, so that the model can be sure about anything at all.
 SELF_TRAINING_FIT = FitSettings(l2=0.001, intercept=True, tolerance=1e-3)
+# Rows times words up to which MLlib's trees are used. They keep four bytes for each, zeros included.
+MAX_DENSE_CELLS = 2**25
 
 
 def cross_validate(
@@ -125,19 +128,38 @@ def ablate_cleaning_rules(
 def compare_model_families(corpus: Corpus) -> DataFrame:
     """Test cells and rates of logistic regression, a linear SVM, a forest and boosted trees.
 
-    All four learn from the same rows and from every position of the same vectors.
+    All four learn from the same rows and from every position of the same vectors. A small corpus
+    gets MLlib's trees, which start faster. A larger one gets those of ``operators.trees``, with
+    the same settings, which never make a vector dense; its forest draws other random numbers.
     """
     columns = {"labelCol": "target", "weightCol": "n"}
-    trees = columns | {"maxBins": 8, "seed": SPLIT_SEED}
+    trees = columns | {"maxBins": N_BINS, "seed": SPLIT_SEED}
+    forest = RandomForestClassifier(numTrees=30, maxDepth=12, **trees)
+    boosting = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, **trees)
     rivals = {
-        "linear_svm": LinearSVC(regParam=0.01, maxIter=40, tol=1e-4, **columns),
-        "random_forest": RandomForestClassifier(numTrees=30, maxDepth=12, **trees),
-        "boosted_trees": GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, **trees),
+        "linear_svm": LinearSVC(regParam=0.01, maxIter=40, tol=1e-4, **columns).fit,
+        "random_forest": forest.fit,
+        "boosted_trees": boosting.fit,
     }
+    if corpus.training.count() * corpus.vocabulary.size > MAX_DENSE_CELLS:
+        rivals["random_forest"] = partial(
+            fit_forest,
+            n_words=corpus.vocabulary.size,
+            n_trees=forest.getNumTrees(),
+            max_depth=forest.getMaxDepth(),
+            seed=forest.getSeed(),
+        )
+        rivals["boosted_trees"] = partial(
+            fit_boosted_trees,
+            n_words=corpus.vocabulary.size,
+            n_trees=boosting.getMaxIter(),
+            max_depth=boosting.getMaxDepth(),
+            step=boosting.getStepSize(),
+        )
 
     def train_and_test(name: str) -> DataFrame:
         if name in rivals:
-            predicted = rivals[name].fit(corpus.training).transform(corpus.test)
+            predicted = rivals[name](corpus.training).transform(corpus.test)
         else:
             fit = fit_logistic(corpus.training, corpus.vocabulary.size)
             predicted = with_prediction(fit.with_margin(corpus.test))
